@@ -38,12 +38,3 @@ def parse_vector(text: str) -> Column:
                   AND NOT contains({text}, 'E') THEN {numbers}
              WHEN NOT arrays_overlap({numbers}, array(double('inf'), double('-inf'))) THEN {numbers}
         END""")
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a generated column, which later filters read instead of recomputing.
-
-    Catalyst copies a projected expression into every predicate that it pushes down. That repeats
-    an expensive parse once per predicate, while a one-row generator stops the copying.
-    """
-    return F.explode(F.array(value))

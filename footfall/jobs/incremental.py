@@ -13,6 +13,7 @@ from footfall.arguments import require_integer
 from footfall.operators.popularity import count_customers, distinct_pairs
 from footfall.operators.traversal import farthest_first
 from footfall.plans.bounded import lookup_join
+from footfall.plans.ranking import with_position
 from footfall.plans.scratch import materialize_counted
 from footfall.sources.points import accepted_points, parse_points
 from footfall.sources.quarantine import accepted, rejected_lines
@@ -88,10 +89,14 @@ def update_coreset_store(
     """
     require_integer("files_per_commit", files_per_commit, 1)
     pending, n_pending = _unseen_files(store, lines)
-    n_portions = -(-n_pending // files_per_commit)
-    for portion in range(n_portions):
-        files = pending.where(f"pmod(xxhash64(file_name), {n_portions}) = {portion}")
-        checked = parse_points(lookup_join(lines, files, n_pending, ["file_name"]), dim)
+    if n_pending > files_per_commit:
+        queue = with_position(pending, ["file_name"], "turn")
+        starts = range(0, n_pending, files_per_commit)
+        portions = [queue.where(F.col("turn").between(n, n + files_per_commit - 1)).drop("turn") for n in starts]
+    else:
+        portions = [pending] if n_pending or "files" not in store else []
+    for files in portions:
+        checked = parse_points(lookup_join(lines, files, min(n_pending, files_per_commit), ["file_name"]), dim)
         picks = farthest_first(accepted_points(checked), dim, picks_per_file, by=_DELIVERY)
         coresets = picks.selectExpr(*_DELIVERY, "pick_rank", "point_id AS line_id", "coords", "weight")
         with store.commit() as commit:

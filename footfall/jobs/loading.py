@@ -1,13 +1,13 @@
 """Loading raw files into typed tables. Every line ends up accepted or in quarantine, never both."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.options import JobOptions
 from footfall.operators.audit import with_verdict
+from footfall.plans.bounded import union_all
 from footfall.plans.ranking import with_position
 from footfall.plans.scratch import materialize_measured
 from footfall.sources.lines import read_lines
@@ -53,9 +53,8 @@ def load_points(
 
 def validate_points(tables: Mapping[str, tuple[DataFrame, int]], folder: str, strict: bool = False) -> DataFrame:
     """Check named tables, each with its dimension. Quarantine failing rows and count all verdicts."""
-    verdicts = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (with_verdict(rows, dim).withColumn("source_table", F.lit(name)) for name, (rows, dim) in tables.items()),
+    verdicts = union_all(
+        with_verdict(rows, dim).withColumn("source_table", F.lit(name)) for name, (rows, dim) in tables.items()
     )
     quarantine(verdicts.where("verdict != 'ok'"), f"{folder}/quarantine", strict)
     return verdicts.groupBy("source_table", "verdict").agg(

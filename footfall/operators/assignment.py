@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_non_negative
 from footfall.functions.arrays import BLOCK_ENTRIES, box_gap, box_span, squared_distances, to_matrix
+from footfall.functions.reuse import evaluated_once
 from footfall.functions.vectors import axes, fixed_axes, squared_sql
 from footfall.operators.neighbours import nearest_center_join
 from footfall.operators.points import weighted
@@ -77,17 +78,16 @@ def _assign_by_expression(points: DataFrame, ranks: np.ndarray, locations: np.nd
     names = [f"_x{axis}" for axis in range(dim)]
     # Coordinates are never null here; saying so spares a null test in every term.
     flat = [f"coalesce({axis}, 0D) AS {name}" for axis, name in zip(axes("coords", dim), names)]
-    squares = ", ".join(squared_sql(names, fixed_axes(location)) for location in locations)
-    labels = ", ".join(f"{rank}L" for rank in ranks)
+    squares = [f"_square{index}" for index in range(len(ranks))]
+    formulas = [f"{squared_sql(names, fixed_axes(at))} AS {square}" for at, square in zip(locations, squares)]
+    cases = " ".join(f"WHEN {square} THEN {rank}L" for square, rank in zip(squares, ranks))
+    others = ", ".join(f"if(center_rank = {rank}L, NULL, {square})" for square, rank in zip(squares, ranks))
     return (
         points.selectExpr("*", *flat)
-        .selectExpr("*", f"array({squares}) AS _squares")
-        .selectExpr(
-            "*",
-            f"get(array({labels}), int(array_position(_squares, array_min(_squares))) - 1) AS center_rank",
-            "array_min(_squares) AS squared_distance",
-            "get(sort_array(_squares), 1) AS runner_up_squared",
-        )
+        .selectExpr("*", *formulas)
+        .withColumn("squared_distance", evaluated_once(F.expr(f"least({', '.join(squares)}, double('inf'))")))
+        .selectExpr("*", f"CASE squared_distance {cases} ELSE {ranks[0]}L END AS center_rank")
+        .selectExpr("*", f"least({others}, NULL) AS runner_up_squared")
     )
 
 

@@ -10,7 +10,6 @@ affect it will be taken by a greedy cover whatever happens elsewhere, so one sea
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from footfall.functions.grid import cell_names, cell_of
 from footfall.functions.vectors import axes, box_gap_sql, box_span_sql, fixed_axes, literal, per_axis
 from footfall.operators.points import Sites
 from footfall.operators.proximity import ball_totals, neighbour_candidates
-from footfall.plans.bounded import lookup_join
+from footfall.plans.bounded import lookup_join, union_all
 from footfall.plans.scratch import materialize_counted
 
 # Contenders are weighed point by point once there are this few, or this few pairs at worst.
@@ -163,7 +162,7 @@ class BallSearch:
 
     def _best_regions(self, cells: list[DataFrame]) -> _Regions:
         table = (
-            reduce(lambda left, right: left.unionByName(right), cells)
+            union_all(cells)
             .groupBy(*cell_of("coords", self.dim, self.radius / 2))
             .agg(
                 F.expr("min(struct(-most AS lightness, point_id, least, coords)) AS best"),

@@ -10,7 +10,7 @@ from footfall.functions.curves import Curve
 from footfall.functions.vectors import axes, box_gap_sql, per_axis, squared_sql
 from footfall.operators.points import merge_locations, sample_points
 from footfall.plans.bounded import lookup_join
-from footfall.plans.ranking import with_position
+from footfall.plans.ranking import freeze_order, with_position
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured, parallelism
 
 # Children per node in the tree of bounding boxes.
@@ -66,11 +66,11 @@ def _box_tree(centers: DataFrame, dim: int) -> list[tuple[DataFrame, int]]:
 
 
 def _descend(probes: DataFrame, levels: list[tuple[DataFrame, int]], dim: int) -> DataFrame:
-    """The nearest site of each ``(point_id, coords, skipped)``, other than the one it skips."""
+    """The nearest site of each ``(probe, coords, skipped)``, other than the one it skips."""
     at = axes("coords", dim)
     gap = box_gap_sql((at, at), (axes("low", dim), axes("high", dim)))
     to_site = f"if(site_id <=> skipped, NULL, {squared_sql(at, axes('site', dim))})"
-    carried = ["point_id", "coords", "skipped"]
+    carried = ["probe", "coords", "skipped"]
     front = probes.selectExpr(
         *carried, "double('inf') AS bound", f"explode(sequence(0L, {levels[0][1] - 1})) AS opened"
     )
@@ -83,17 +83,18 @@ def _descend(probes: DataFrame, levels: list[tuple[DataFrame, int]], dim: int) -
             lookup_join(searching, nodes.withColumn("opened", entered_by), n_nodes, ["opened"])
             .selectExpr(*carried, "bound", "node", "site_id", "n_points", f"{gap} AS gap", f"{to_site} AS d")
             .where("gap <= bound")
-            .withColumn("bound", F.expr("least(bound, min(d) OVER (PARTITION BY point_id))"))
+            .withColumn("bound", F.expr("least(bound, min(d) OVER (PARTITION BY probe))"))
             .where("gap <= bound")
             .withColumnRenamed("node", "opened")
         )
     return (
         front.where("d IS NOT NULL")
-        .groupBy("point_id")
+        .groupBy("probe")
         .agg(
+            per_axis("first({})", "coords", dim).alias("coords"),
             F.expr("min(site_id) AS center_rank"),
             F.expr("min(d) AS squared_distance"),
-            F.expr("min_by(n_points, site_id) > 1 AS _shared"),
+            F.expr("min_by(n_points, site_id) > 1 AS is_shared"),
         )
     )
 
@@ -101,18 +102,16 @@ def _descend(probes: DataFrame, levels: list[tuple[DataFrame, int]], dim: int) -
 def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_up: bool) -> DataFrame:
     """Add the exact nearest ``center_rank`` and ``squared_distance``, for one center or billions.
 
-    All points walk down a tree of bounding boxes together, one equi-join per level. A point keeps
+    All locations walk down a tree of bounding boxes together, one equi-join per level. Each keeps
     only the boxes that are no farther than the best center it has seen.
     """
     levels = _box_tree(centers, dim)
-    probes = points.selectExpr("point_id", "coords", "bigint(NULL) AS skipped")
-    found = points.join(_descend(probes.repartition(parallelism(points), "point_id"), levels, dim), "point_id")
+    probes = freeze_order(points.select("coords").distinct()).withColumnRenamed("_row", "probe")
+    found, n_found = materialize_counted(_descend(probes.selectExpr("*", "bigint(NULL) AS skipped"), levels, dim))
     if runner_up:
-        found = materialize(found)
-        probes = found.selectExpr("point_id", "coords", "if(_shared, NULL, center_rank) AS skipped")
-        second = _descend(probes, levels, dim).selectExpr("point_id", "squared_distance AS runner_up_squared")
-        found = found.join(second, "point_id", "left")
-    return found.drop("_shared")
+        second = _descend(found.selectExpr("*", "if(is_shared, NULL, center_rank) AS skipped"), levels, dim)
+        found = found.join(second.selectExpr("probe", "squared_distance AS runner_up_squared"), "probe", "left")
+    return lookup_join(points, found.drop("probe", "is_shared"), n_found, ["coords"])
 
 
 def near_neighbours(points: DataFrame, dim: int, n_curves: int = 5, window: int = 1024) -> DataFrame:

@@ -6,7 +6,6 @@ distance of the next is the objective. Functions that take ``assigned`` expect t
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from footfall.arguments import require_integer
 from footfall.functions.arrays import in_blocks, to_matrix, with_columns
 from footfall.functions.vectors import literal
 from footfall.operators.assignment import assign_nearest, collect_centers, nearest_in_block
+from footfall.plans.bounded import union_all
 from footfall.plans.ranking import nth_largest, nth_largest_per_group, top_per_group, top_rows, with_position
 from footfall.plans.scratch import materialize
 
@@ -190,7 +190,7 @@ def _farthest_plan_by_plan(points: DataFrame, plans: DataFrame, dim: int, n: int
         assigned = assign_nearest(points, plans.where(F.col("plan_name") == name), dim)
         farthest = top_rows(assigned, farthest_first_order("squared_distance"), n, "place")
         scored.append(materialize(farthest.drop("place").withColumn("plan_name", F.lit(name))))
-    return reduce(lambda left, right: left.union(right), scored)
+    return union_all(scored)
 
 
 def plan_objectives(points: DataFrame, plans: DataFrame, dim: int, allowances: Sequence[int]) -> DataFrame:

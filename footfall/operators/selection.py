@@ -10,6 +10,8 @@ from footfall.operators.assignment import assign_nearest
 from footfall.plans.bounded import small_frame
 from footfall.plans.ranking import band_of
 
+# Choices of z whose merit differs by less than this factor count as equal, and the least is taken.
+_AS_GOOD = 1.1
 _SCHEMA = "k bigint, z bigint, n_points bigint, objective double, center_rank bigint, point_id bigint"
 
 
@@ -44,7 +46,7 @@ def choose_k_and_z(
     radii, sizes = bands["radius"].to_numpy(), bands["n"].to_numpy()
     dropped = np.cumsum(sizes) - sizes
     penalty = _log(radii) + np.log(min_gain) * dropped / max(max_z, 1)
-    best = np.argmin(penalty[dropped <= max_z])
+    best = np.argmax(penalty <= penalty[dropped <= max_z].min() + np.log(_AS_GOOD))
     chosen = centers.select("center_rank", "point_id").collect()
     rows = [(len(chosen), dropped[best], n_points, radii[best], *center) for center in chosen]
     return small_frame(points.sparkSession, rows, _SCHEMA)

@@ -22,7 +22,7 @@ from footfall.arguments import require_integer
 from footfall.functions.arrays import in_blocks, squared_distances, to_matrix, with_columns
 from footfall.functions.vectors import per_axis
 from footfall.operators.assignment import assign_nearest
-from footfall.plans.bounded import apply_per_group, lookup_join, split_by_group_size
+from footfall.plans.bounded import apply_per_group, lookup_join, split_by_group_size, union_all
 from footfall.plans.ranking import top_per_group
 from footfall.plans.scratch import materialize_counted, materialize_measured, parallelism
 
@@ -111,10 +111,7 @@ def farthest_first(
     results = [] if large is None else _traverse_shards(large, list(by), traversal)
     if small is not None:
         results.append(apply_per_group(small, by, traversal.of_block, _schema(small, _PICK_FIELDS)))
-    picks, *others = (part.select(*entries.columns, "pick_rank", "cover_radius") for part in results)
-    for part in others:
-        picks = picks.union(part)
-    return picks
+    return union_all(part.select(*entries.columns, "pick_rank", "cover_radius") for part in results)
 
 
 def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) -> list[DataFrame]:
@@ -129,33 +126,35 @@ def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) ->
         .persist()
     )
     schema = _schema(shards, _PICK_FIELDS)
+
+    def with_trial(own: pa.Table, trial: pa.Table) -> pa.Table:
+        return traversal.of_block(pa.concat_tables([own, trial], promote_options="default"))
+
     try:
-        settled = []
+        settled, pool, open_shards = [], None, shards
         proposals = shards.groupBy(*shard).applyInArrow(lambda own: traversal.of_block(own), schema)
-        pool = None
         while True:
-            state, (n_open,) = materialize_measured(
-                _next_trial(proposals, pool, by, traversal), "count_if(votes = 0)"
+            state, (n_open, n_settled) = materialize_measured(
+                _next_trial(proposals, pool, by, traversal),
+                "count_if(votes = 0 AND pick_rank = 0)",
+                "count_if(votes > 0 AND pick_rank = 0)",
             )
-            settled.append(state.where("votes > 0"))
+            if n_settled:
+                settled.append(state.where("votes > 0"))
             if not n_open:
                 return settled
             pool = state.where("votes = 0")
+            if n_settled:
+                open_groups = pool.where("pick_rank = 0").select(*by)
+                open_shards = lookup_join(shards, open_groups, n_open, by, "semi").select(*shards.columns)
+            # Trial picks weigh nothing in a shard, so every point still counts exactly once.
             trial = (
                 pool.where("pick_rank >= 0")
                 .withColumns({"weight": F.expr("0L"), "cluster_radius": F.expr("0D")})
                 .withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
+                .select(*shards.columns)
             )
-            proposals = (
-                shards.groupBy(*shard)
-                .cogroup(trial.select(*shards.columns).groupBy(*shard))
-                .applyInArrow(
-                    lambda own, tried: traversal.of_block(
-                        pa.concat_tables([own, tried], promote_options="default")
-                    ),
-                    schema,
-                )
-            )
+            proposals = open_shards.groupBy(*shard).cogroup(trial.groupBy(*shard)).applyInArrow(with_trial, schema)
     finally:
         shards.unpersist()
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.text import evaluated_once, parse_timestamp
+from footfall.functions.reuse import evaluated_once
+from footfall.functions.text import parse_timestamp
 from footfall.operators.popularity import PAIR, count_customers, most_popular_per_group, purchases
 from footfall.plans.bounded import lookup_join
 from footfall.plans.scratch import materialize, materialize_counted

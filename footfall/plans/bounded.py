@@ -1,6 +1,7 @@
 """Size checks in front of everything that is collected, broadcast or given to a single task."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name. Missing columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, n_lookup: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

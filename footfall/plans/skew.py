@@ -41,7 +41,7 @@ def _hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], rows_per_salt: i
         for side, rows in sides.items()
     )
     sample = first.union(*others) if others else first
-    salts = {f"_{side}_salts": f"count_if(side = '{side}') / {fraction * rows_per_salt}" for side in sides}
+    salts = {f"_{side}_salts": f"count_if(side = '{side}') / {min(rows_per_salt, SAMPLED_PER_SALT)}" for side in sides}
     tiles = F.expr(" * ".join(salts))
     hot = (
         sample.groupBy("_key")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import text
+from footfall.functions.reuse import evaluated_once
 from footfall.jobs import incremental, loading
 from footfall.jobs.popularity import run_popularity_job
 from footfall.operators import audit
@@ -67,7 +68,7 @@ PARSED_VECTORS_SQL = f"SELECT line_id, coords FROM {numeric_lines_sql('vector_te
 
 def parse_vector(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers on every numeric line of the vector files, however many they are."""
-    coords = text.evaluated_once(text.parse_vector("raw_line")).alias("coords")
+    coords = evaluated_once(text.parse_vector("raw_line")).alias("coords")
     return read_table(spark, folder, "vector_text").select("line_id", coords).where("coords IS NOT NULL")
 
 

@@ -83,7 +83,7 @@ def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each raw pickup that arrived more than 0.25 from every current center."""
     root, lines = new_folder(spark, "live-alerts"), stream_table(spark, folder, "pickup_text")
     await_all(monitoring.raise_outlier_alerts(lines, plan(spark, folder, "current"), PICKUP_DIM, 0.25, root))
-    return Store(spark, root).read("alerts").drop("coords")
+    return Store(spark, root).read("alerts").select("line_id", "center_rank", "distance")
 
 
 CENTER_LOAD_SQL = f"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.text import evaluated_once, parse_vector
+from footfall.functions.reuse import evaluated_once
+from footfall.functions.text import parse_vector
 from footfall.sources.lines import read_lines
 from footfall.sources.quarantine import accepted
 

@@ -8,8 +8,8 @@ from footfall.arguments import require_integer, require_non_negative
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.scoring import farthest_first_order
 from footfall.plans.ranking import top_rows
-from footfall.sources.points import accepted_points, parse_points
-from footfall.sources.quarantine import rejected_lines
+from footfall.sources.points import parse_points
+from footfall.sources.quarantine import accepted, rejected_lines
 from footfall.sources.store import Commit
 from footfall.streaming.runner import start_committing, with_stored
 
@@ -17,13 +17,13 @@ from footfall.streaming.runner import start_committing, with_stored
 def raise_outlier_alerts(
     lines: DataFrame, centers: DataFrame, dim: int, radius: float, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one row to the stored ``alerts`` for each numbered line beyond ``radius`` of all centers."""
+    """Append one row to the stored ``alerts`` for each line beyond ``radius`` of all centers."""
     require_non_negative("radius", radius)
 
     def alert(batch: DataFrame, commit: Commit) -> None:
         commit.append("quarantine", rejected_lines(batch))
-        far = assign_nearest(accepted_points(batch), centers, dim).where(F.col("distance") > radius)
-        commit.append("alerts", far.selectExpr("point_id AS line_id", "coords", "center_rank", "distance"))
+        far = assign_nearest(accepted(batch), centers, dim).where(F.col("distance") > radius)
+        commit.append("alerts", far.drop("squared_distance"))
 
     return start_committing(parse_points(lines, dim), root, alert, every)
 
