@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 # Distance matrices are filled in pieces of this many entries, which stay in the processor's cache.
-BLOCK_ENTRIES = 1 << 16
+_BLOCK_ENTRIES = 1 << 15
+# NumPy loops efficiently only over rows at least this long.
+_SHORT_ROW = 128
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
@@ -39,24 +41,34 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """The rows of a matrix in pieces that fit the cache."""
+    step = max(1, _BLOCK_ENTRIES // max(1, n_columns))
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances from every left location to every right one, added in coordinate order."""
-    total = np.zeros((len(left), len(right)))
-    step = max(1, BLOCK_ENTRIES // max(1, len(right)))
+    if len(right) < min(len(left), _SHORT_ROW):
+        return squared_distances(right, left).T
+    total, right = np.zeros((len(left), len(right))), np.asfortranarray(right)
     with np.errstate(over="ignore"):
-        for start in range(0, len(left), step):
-            block = total[start : start + step]
-            term = np.empty_like(block)
+        for rows in row_slices(len(left), len(right)):
+            term = np.empty_like(total[rows])
             for axis in range(left.shape[1]):
-                np.subtract(left[start : start + step, axis, None], right[:, axis], out=term)
-                block += np.multiply(term, term, out=term)
+                np.subtract(left[rows, axis, None], right[:, axis], out=term)
+                total[rows] += np.multiply(term, term, out=term)
     return total
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Distances from every left location to every right one."""
-    squared = squared_distances(left, right)
-    return np.sqrt(squared, out=squared)
+def distance_matrix(locations: np.ndarray) -> np.ndarray:
+    """The distances between all locations of a block. One half is computed and the other mirrored."""
+    matrix = np.empty((len(locations), len(locations)))
+    for start in range(0, len(locations), _SHORT_ROW):
+        strip = np.sqrt(squared_distances(locations[start : start + _SHORT_ROW], locations[start:]))
+        matrix[start : start + _SHORT_ROW, start:] = strip
+        matrix[start:, start : start + _SHORT_ROW] = strip.T
+    return matrix
 
 
 def squared_norms(offsets: np.ndarray) -> np.ndarray:

@@ -57,14 +57,6 @@ def box_gap_sql(left: Box, right: Box) -> str:
     )
 
 
-def box_span_sql(left: Box, right: Box) -> str:
-    """SQL for the greatest squared distance between two boxes, each given as (low, high)."""
-    return _sum_of_squares(
-        f"greatest({a_high} - {b_low}, {b_high} - {a_low})"
-        for a_low, a_high, b_low, b_high in zip(*left, *right, strict=True)
-    )
-
-
 def squared_euclidean(left: str, right: str, dim: int | None = None) -> Column:
     """Squared distance between two array columns.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.arrays import distances, to_matrix, with_columns
+from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
 from footfall.operators.points import sample_points
@@ -76,7 +76,7 @@ class SummaryBlock:
         self.points = rows.select(["point_id", "coords"]).take(first)
         self.weights, self.radii = rows["weight"].to_numpy(), rows["cluster_radius"].to_numpy()
         locations = to_matrix(self.points["coords"], dim)
-        self.distance = np.minimum(distances(locations, locations), 1e150)
+        self.distance = np.minimum(distance_matrix(locations), 1e150)
 
     def weights_within(self, radius: float) -> np.ndarray:
         """Per point, the weight that it carries from no farther than ``radius``."""
@@ -157,7 +157,7 @@ def fold_summaries(rows: DataFrame, dim: int, capacity: int, by: Sequence[str] =
     def fold(block: pa.Table) -> pa.Table:
         block = block.sort_by([("cluster_radius", "descending"), ("point_id", "ascending")])
         locations, radii = to_matrix(block["coords"], dim), block["cluster_radius"].to_numpy()
-        radius_if_joined = distances(locations, locations) + radii
+        radius_if_joined = distance_matrix(locations) + radii
         tolerance = radii.max()
         while True:
             owner = np.full(len(radii), -1)

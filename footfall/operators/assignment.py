@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_non_negative
-from footfall.functions.arrays import BLOCK_ENTRIES, box_gap, box_span, squared_distances, to_matrix
+from footfall.functions.arrays import to_matrix
 from footfall.functions.reuse import evaluated_once
+from footfall.functions.searches import CenterIndex
 from footfall.functions.vectors import axes, fixed_axes, squared_sql
 from footfall.operators.neighbours import nearest_center_join
 from footfall.operators.points import weighted
@@ -94,46 +95,18 @@ def _assign_by_expression(points: DataFrame, ranks: np.ndarray, locations: np.nd
 def _assign_in_tasks(
     points: DataFrame, ranks: np.ndarray, locations: np.ndarray, runner_up: bool
 ) -> DataFrame:
+    dim, centers = locations.shape[1], CenterIndex(locations)
+
     @F.arrow_udf("center_rank bigint, squared_distance double, runner_up_squared double")
     def nearest(coords: pa.Array) -> pa.Array:
-        index, best, second = nearest_in_block(to_matrix(coords, locations.shape[1]), locations, runner_up)
-        fields = [pa.array(ranks[index], pa.int64()), best, pa.array(second, from_pandas=True)]
+        index, best, second = centers.nearest(to_matrix(coords, dim), runner_up)
+        fields = [pa.array(ranks[index], pa.int64()), best, pa.array(second, mask=np.full(len(index), len(ranks) == 1))]
         return pa.StructArray.from_arrays(fields, ["center_rank", "squared_distance", "runner_up_squared"])
 
     # Declared nondeterministic only so that Catalyst does not run it again for a later filter.
     return points.withColumn("_nearest", nearest.asNondeterministic()("coords")).select("*", "_nearest.*")
 
 
-def nearest_in_block(
-    block: np.ndarray, centers: np.ndarray, runner_up: bool = False
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per location: the first nearest center, its squared distance, and the runner-up's or NaN.
-
-    The block is halved along its widest axis, and each half forgets the centers that cannot be
-    nearest anywhere in its bounding box, until a small distance matrix is left.
-    """
-    index, best = np.zeros(len(block), np.int64), np.zeros(len(block))
-    second = np.full(len(block), np.nan)
-    n_needed = min(1 + runner_up, len(centers))
-    pending = [(np.arange(len(block)), np.arange(len(centers)))] if len(block) else []
-    while pending:
-        rows, rivals = pending.pop()
-        part = block.T.take(rows, axis=1).T
-        low, high = part.min(axis=0), part.max(axis=0)
-        enough = np.partition(box_span(low, high, centers[rivals]), n_needed - 1)[n_needed - 1]
-        rivals = rivals[box_gap(low, high, centers[rivals]) <= enough]
-        if min(len(rows), len(rivals)) > 8 and len(rows) * len(rivals) > BLOCK_ENTRIES:
-            half = len(rows) // 2
-            halves = np.split(rows[np.argpartition(part[:, np.argmax(high - low)], half)], [half])
-            pending += [(rows, rivals) for rows in halves]
-            continue
-        squared = squared_distances(centers[rivals], part)
-        index[rows], best[rows] = rivals[squared.argmin(axis=0)], squared.min(axis=0)
-        if n_needed == 2:
-            second[rows] = np.partition(squared, 1, axis=0)[1]
-    return index, best, second
-
-
 def uncovered_points(points: DataFrame, centers: DataFrame, dim: int, radius: float) -> DataFrame:
     """The points that are more than ``radius`` from every center."""
     require_non_negative("radius", radius)

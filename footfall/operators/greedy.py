@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer, require_non_negative
-from footfall.functions.arrays import distances, to_matrix, with_columns
+from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
 from footfall.functions.vectors import axes, fixed_axes, literal, squared_sql
 from footfall.operators.heaviest import Ball, BallSearch
 from footfall.operators.points import Sites
@@ -88,7 +88,7 @@ class Cover:
         def cover(block: pa.Table) -> pa.Table:
             block = block.sort_by("point_id")
             locations = to_matrix(block["coords"], dim)
-            picks, weights, _ = self.of_matrix(distances(locations, locations), block["weight"].to_numpy(), k)
+            picks, weights, _ = self.of_matrix(distance_matrix(locations), block["weight"].to_numpy(), k)
             return with_columns(block.take(picks), weight=weights)
 
         picks = apply_per_group(sites.rows, [], cover, "point_id bigint, coords array<double>, weight bigint")

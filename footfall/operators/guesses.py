@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arrays import distances, squared_norms, to_matrix, with_columns
+from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
 from footfall.operators.points import merge_locations
 from footfall.operators.traversal import summarize
 from footfall.plans.ranking import top_per_group
@@ -84,7 +84,7 @@ class FailureProof:
         locations, spread = to_matrix(summary["coords"], dim), summary["cluster_radius"].to_numpy()
         self.k, self.z = k, z
         self.weights = summary["weight"].to_numpy()
-        self.apart = np.minimum(distances(locations, locations), 1e150) * (1 - 1e-9)
+        self.apart = np.minimum(distance_matrix(locations), 1e150) * (1 - 1e-9)
         self.cluster_gaps = self.apart - (spread[:, None] + spread)
 
     def rules_out(self, cover_radius: float) -> bool:

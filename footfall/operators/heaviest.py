@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrays import box_gap, box_span, to_matrix
 from footfall.functions.grid import cell_names, cell_of
-from footfall.functions.vectors import axes, box_gap_sql, box_span_sql, fixed_axes, literal, per_axis
-from footfall.operators.points import Sites
-from footfall.operators.proximity import ball_totals, neighbour_candidates
+from footfall.functions.vectors import axes, box_gap_sql, fixed_axes, literal
+from footfall.operators.points import Sites, earliest_point
+from footfall.operators.weighing import as_boxes, bounding_box, weigh_boxes
 from footfall.plans.bounded import lookup_join, union_all
-from footfall.plans.scratch import materialize_counted
+from footfall.plans.scratch import materialize_counted, parallelism
 
 # Contenders are weighed point by point once there are this few, or this few pairs at worst.
-EXACT_CANDIDATES = 512
-EXACT_PAIRS = 500_000_000
+EXACT_CANDIDATES = 2_000
+EXACT_PAIRS = 5_000_000_000
 # Each level of the search cuts the side of a cell by this factor, starting from the radius.
 CELL_SPLIT = 8
 MAX_LEVELS = 12
@@ -109,7 +109,7 @@ class BallSearch:
             if n_contenders <= EXACT_CANDIDATES or n_contenders * sources.n_rows <= EXACT_PAIRS:
                 break
             side /= CELL_SPLIT
-            cells, n_cells = materialize_counted(self._bounded_cells(contenders, n_contenders, sources, side))
+            cells, n_cells = materialize_counted(self._bounded_cells(contenders, sources.rows, side))
             is_open = self._may_win(self._best_regions([*closed, cells]), n)
             closed.append(cells.where(~is_open))
             cells_are_points = 2 * n_cells > n_contenders
@@ -118,47 +118,15 @@ class BallSearch:
             contenders, n_contenders = materialize_counted(inside.drop(*keys))
             if cells_are_points:
                 break
-        weighed = ball_totals(contenders, sources.rows, self.dim, self.radius, n_contenders, sources.n_rows)
-        exact = weighed.selectExpr(
-            "point_id", "coords", "coords AS low", "coords AS high", "ball_weight AS least", "ball_weight AS most"
-        )
+        exact = weigh_boxes(as_boxes(contenders), as_boxes(sources.rows), self.dim, self.radius)
         return self._best_regions([*closed, exact])
 
-    def _box(self, low: str, high: str) -> list[Column]:
-        return [per_axis("min({})", low, self.dim).alias("low"), per_axis("max({})", high, self.dim).alias("high")]
-
-    def _bounded_cells(self, contenders: DataFrame, n_contenders: int, sources: Sites, side: float) -> DataFrame:
+    def _bounded_cells(self, contenders: DataFrame, sources: DataFrame, side: float) -> DataFrame:
         """Each cell of contenders: its earliest point, its bounding box, ``least`` and ``most``."""
-        dim, radius = self.dim, literal(self.radius)
-        cell = cell_of("coords", dim, side)
-        probes = (
-            contenders.groupBy(*cell)
-            .agg(
-                F.expr("min(point_id) AS probe_id"),
-                per_axis("min_by({}, point_id)", "coords", dim).alias("probe_coords"),
-                *self._box("coords", "coords"),
-            )
-            .selectExpr("probe_id", "probe_coords", "low AS probe_low", "high AS probe_high")
-        )
-        masses = (
-            sources.rows.groupBy(*cell)
-            .agg(F.expr("sum(weight) AS weight"), *self._box("coords", "coords"))
-            .selectExpr("weight", "low AS coords", "high")
-        )
-        earliest, mass = axes("probe_coords", dim), (axes("coords", dim), axes("high", dim))
-        gap = box_gap_sql((axes("probe_low", dim), axes("probe_high", dim)), mass)
-        span = box_span_sql((earliest, earliest), mass)
-        return (
-            neighbour_candidates(probes, masses, dim, self.radius + 2.5 * side, n_contenders, sources.n_rows)
-            .where(f"sqrt({gap}) <= {radius}")
-            .groupBy("probe_id")
-            .agg(
-                *(per_axis("first({})", f"probe_{name}", dim).alias(name) for name in ("coords", "low", "high")),
-                F.expr(f"sum(if(sqrt({span}) <= {radius}, weight, 0)) AS least"),
-                F.expr("sum(weight) AS most"),
-            )
-            .withColumnRenamed("probe_id", "point_id")
-        )
+        cell, box = cell_of("coords", self.dim, side), bounding_box("coords", "coords", self.dim)
+        probes = contenders.groupBy(*cell).agg(*earliest_point(self.dim), *box)
+        masses = sources.groupBy(*cell).agg(F.expr("sum(weight) AS weight"), *box)
+        return weigh_boxes(probes, masses.repartition(parallelism(masses), "low"), self.dim, self.radius, side)
 
     def _best_regions(self, cells: list[DataFrame]) -> _Regions:
         table = (
@@ -167,7 +135,7 @@ class BallSearch:
             .agg(
                 F.expr("min(struct(-most AS lightness, point_id, least, coords)) AS best"),
                 F.expr("max(least) AS assured"),
-                *self._box("low", "high"),
+                *bounding_box("low", "high", self.dim),
             )
             .selectExpr("best.*", "-best.lightness AS most", "assured", "low", "high")
             .orderBy("lightness", "point_id")

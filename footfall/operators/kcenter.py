@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.arrays import distances, to_matrix
+from footfall.functions.arrays import distance_matrix, to_matrix
 from footfall.operators import greedy
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
@@ -124,7 +124,7 @@ def _solve_in_tasks(entries: DataFrame, dim: int, problems: Sequence[Problem], b
         block = block.sort_by("position")
         key, ids = [block[name][0] for name in by], block["point_id"].to_numpy()
         locations, weights = to_matrix(block["coords"], dim), block["weight"].to_numpy()
-        distance, rows = distances(locations, locations), []
+        distance, rows = distance_matrix(locations), []
         for problem in problems:
             picks, *search = _search_matrix(problem, locations, distance, weights)
             kept = np.sort(distance[picks].min(axis=0))[::-1][problem.z :]

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arrays import in_blocks, squared_norms, to_matrix, with_columns
+from footfall.functions.arrays import in_blocks, row_slices, squared_norms, to_matrix, with_columns
 from footfall.functions.curves import Curve
 from footfall.functions.vectors import axes, box_gap_sql, per_axis, squared_sql
 from footfall.operators.points import merge_locations, sample_points
@@ -160,12 +160,13 @@ def _closest_in_window(block: pa.Table, spares: dict, dim: int) -> pa.RecordBatc
     # A window can straddle two curves and so hold a point twice.
     other_ids, first, own = np.unique(ids, return_index=True, return_inverse=True)
     # Centring keeps the matrix product accurate; it only ranks, and the distance is measured anew.
-    centred = locations - np.median(locations, axis=0)
-    with np.errstate(over="ignore", invalid="ignore"):
-        score = centred[:n_own] @ (-2 * centred[first].T)
-        score += squared_norms(centred[first])
-    np.fmin(score, np.finfo(float).max, out=score)
-    score[np.arange(n_own), own[:n_own]] = np.inf
-    best = score.argmin(axis=1)
+    centred = np.clip(locations - np.quantile(locations, 0.5, axis=0, method="lower"), -1e150, 1e150)
+    own_terms = np.column_stack([-2 * centred[:n_own], np.ones(n_own)])
+    other_terms = np.vstack([centred[first].T, squared_norms(centred[first])])
+    best = np.empty(n_own, np.int64)
+    for rows in row_slices(n_own, len(first)):
+        score = own_terms[rows] @ other_terms
+        score[np.arange(len(score)), own[:n_own][rows]] = np.inf
+        best[rows] = score.argmin(axis=1)
     squared = squared_norms(locations[:n_own] - locations[first[best]])
     return pa.record_batch({"point_id": ids[:n_own], "neighbour_id": other_ids[best], "d": squared})

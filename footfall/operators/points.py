@@ -8,11 +8,11 @@ finite doubles. A weighted one adds a positive whole ``weight``. A center table
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.vectors import axes, is_point
+from footfall.functions.vectors import axes, is_point, per_axis
 from footfall.plans.scratch import materialize_measured, parallelism
 
 
@@ -51,6 +51,11 @@ def merge_locations(points: DataFrame, dim: int, by: Sequence[str] = ()) -> Data
     )
 
 
+def earliest_point(dim: int) -> list[Column]:
+    """Aggregates for the ``point_id`` and ``coords`` of a group's earliest point."""
+    return [F.expr("min(point_id) AS point_id"), per_axis("min_by({}, point_id)", "coords", dim).alias("coords")]
+
+
 def with_bucket(points: DataFrame, n_buckets: int, hashed: bool = False) -> DataFrame:
     """Add a ``bucket`` from 0: the id modulo ``n_buckets``, or its hash if ids follow a pattern."""
     require_integer("n_buckets", n_buckets, 1)

@@ -14,6 +14,7 @@ from footfall.arguments import require_integer, require_non_negative
 from footfall.functions.grid import cell_names, cell_of, join_keys, with_keys_near, with_own_key
 from footfall.functions.vectors import euclidean, literal, per_axis, squared_euclidean
 from footfall.operators.points import merge_locations, weighted
+from footfall.operators.weighing import as_boxes, bounding_box, weigh_boxes
 from footfall.plans.bounded import fits_broadcast, lookup_join
 from footfall.plans.scratch import materialize_counted, materialize_measured, parallelism
 from footfall.plans.skew import tiled_join
@@ -29,47 +30,35 @@ def side_for_diagonal(diagonal: float, dim: int) -> float:
     return diagonal / math.sqrt(dim) * (1 - 1e-6)
 
 
-def neighbour_candidates(
+def pairs_within(
     probes: DataFrame,
     points: DataFrame,
     dim: int,
-    reach: float,
+    radius: float,
     n_probes: int | None = None,
     n_points: int | None = None,
 ) -> DataFrame:
-    """Pair each ``probe_coords`` once with all ``coords`` within ``reach``, and some farther ones.
+    """Pair two point tables within one ``radius``; the first gives ``probe_id`` and ``probe_coords``.
 
     ``n_probes`` and ``n_points`` are upper bounds on the row counts, where they are known.
     """
+    probes = probes.withColumnsRenamed({"point_id": "probe_id", "coords": "probe_coords"})
     keys = join_keys(dim)
     few_points = fits_broadcast(n_points, dim + len(points.columns) + len(keys))
     few_probes = fits_broadcast(n_probes, (dim + len(probes.columns)) * 3 ** len(keys))
     # Narrow cells mean fewer pairs to test; wide cells mean fewer copies of a probe to shuffle.
-    side = literal(reach if few_points or few_probes else 2 * reach)
+    side = literal(radius if few_points or few_probes else 2 * radius)
+    if few_points:
+        probes = probes.repartition(parallelism(probes), "probe_id")
+    searching = with_keys_near(probes, "probe_coords", dim, side, literal(radius))
     placed = with_own_key(points, "coords", dim, side)
-    if few_probes and (not few_points or n_probes * 3 ** len(keys) < n_points):
-        searching = with_keys_near(probes, "probe_coords", dim, side, literal(reach))
-        return placed.join(F.broadcast(searching), keys).drop(*keys)
     if few_points:
-        spread = probes.repartition(parallelism(probes), "probe_id")
-        searching = with_keys_near(spread, "probe_coords", dim, side, literal(reach))
-        return searching.join(F.broadcast(placed), keys).drop(*keys)
-    searching = with_keys_near(probes, "probe_coords", dim, side, literal(reach))
-    return tiled_join(searching, placed, keys).drop(*keys)
-
-
-def pairs_within(
-    probes: DataFrame,
-    points: DataFrame,
-    dim: int,
-    radius: float,
-    n_probes: int | None = None,
-    n_points: int | None = None,
-) -> DataFrame:
-    """Pair two point tables within one ``radius``; the first gives ``probe_id`` and ``probe_coords``."""
-    renamed = probes.withColumnsRenamed({"point_id": "probe_id", "coords": "probe_coords"})
-    candidates = neighbour_candidates(renamed, points, dim, radius, n_probes, n_points)
-    return candidates.where(euclidean("probe_coords", "coords", dim) <= radius)
+        candidates = searching.join(F.broadcast(placed), keys)
+    elif few_probes:
+        candidates = placed.join(F.broadcast(searching), keys)
+    else:
+        candidates = tiled_join(searching, placed, keys)
+    return candidates.drop(*keys).where(euclidean("probe_coords", "coords", dim) <= radius)
 
 
 def radius_join(probes: DataFrame, points: DataFrame, dim: int) -> DataFrame:
@@ -152,7 +141,7 @@ def ball_weights(points: DataFrame, dim: int, radius: float) -> DataFrame:
 def estimated_ball_weights(points: DataFrame, dim: int, radius: float, slack: float) -> DataFrame:
     """For every point, a weight between its ball weights at ``radius - slack`` and ``radius + slack``.
 
-    Points are pooled in cells of diagonal ``slack`` and only cells are paired, so the work stops
+    Points are pooled in cells of diagonal ``slack`` and only cells are weighed, so the work stops
     growing once the space has filled up.
     """
     require_non_negative("radius", radius)
@@ -166,10 +155,11 @@ def estimated_ball_weights(points: DataFrame, dim: int, radius: float, slack: fl
             per_axis("min({0}) + (max({0}) - min({0})) / 2", "coords", dim).alias("coords"),
             F.expr("sum(weight) AS weight"),
         )
+        .repartition(parallelism(points), "point_id")
     )
-    totals = ball_totals(cells, cells, dim, radius, n_cells, n_cells).select(*cell, "ball_weight")
+    totals = weigh_boxes(as_boxes(cells), as_boxes(cells), dim, radius).select(*cell, "most")
     estimated = lookup_join(points.select("point_id", *cell), totals, n_cells, cell_names(dim))
-    return estimated.selectExpr("point_id", "ball_weight AS estimated_weight")
+    return estimated.selectExpr("point_id", "most AS estimated_weight")
 
 
 def sparse_points(points: DataFrame, dim: int, radius: float, fewer_than: int) -> DataFrame:
@@ -184,11 +174,7 @@ def sparse_points(points: DataFrame, dim: int, radius: float, fewer_than: int) -
     placed = plain.select("*", *cell_of("coords", dim, side_for_diagonal(radius, dim)))
     thin_cells, (n_cells, n_suspects) = materialize_measured(
         placed.groupBy(*cell_names(dim))
-        .agg(
-            F.expr("count(*) AS n"),
-            per_axis("min({})", "coords", dim).alias("low"),
-            per_axis("max({})", "coords", dim).alias("high"),
-        )
+        .agg(F.expr("count(*) AS n"), *bounding_box("coords", "coords", dim))
         .where(F.expr(f"n <= {fewer_than}") | (euclidean("low", "high", dim) > radius))
         .drop("low", "high"),
         "count(*)",

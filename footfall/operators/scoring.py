@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.functions.arrays import in_blocks, to_matrix, with_columns
+from footfall.functions.searches import CenterIndex
 from footfall.functions.vectors import literal
-from footfall.operators.assignment import assign_nearest, collect_centers, nearest_in_block
+from footfall.operators.assignment import assign_nearest, collect_centers
 from footfall.plans.bounded import union_all
 from footfall.plans.ranking import nth_largest, nth_largest_per_group, top_per_group, top_rows, with_position
 from footfall.plans.scratch import materialize
 
 # Points that a task scores against all plans at a time.
-_SCORING_BLOCK = 50_000
+_SCORING_BLOCK = 20_000
 
 
 def farthest_first_order(measure: str = "distance") -> list[Column | str]:
@@ -169,16 +170,18 @@ def _farthest_in_one_scan(points: DataFrame, centers: pa.Table, dim: int, n: int
     rows_of_plan = {}
     for row, name in enumerate(centers["plan_name"].to_pylist()):
         rows_of_plan.setdefault(name, []).append(row)
+    plans = [(name, ranks[rows], CenterIndex(locations[rows])) for name, rows in rows_of_plan.items()]
 
     def score_blocks(batches):
         for block in in_blocks(batches, _SCORING_BLOCK):
             ids, matrix = block["point_id"].to_numpy(), to_matrix(block["coords"], dim)
-            for name, rows in rows_of_plan.items():
-                index, squared, _ = nearest_in_block(matrix, locations[rows])
-                far = np.flatnonzero(squared >= np.partition(squared, -min(n, len(ids)))[-min(n, len(ids))])
+            cut = max(0, len(ids) - n)
+            for name, plan_ranks, plan_centers in plans:
+                index, squared, _ = plan_centers.nearest(matrix)
+                far = np.flatnonzero(squared >= np.partition(squared, cut)[cut])
                 far = far[np.lexsort((ids[far], -squared[far]))[:n]]
-                found = {"point_id": ids[far], "center_rank": ranks[rows][index[far]]}
-                yield from with_columns(pa.table(found), squared_distance=squared[far], plan_name=name).to_batches()
+                found = {"point_id": ids[far], "center_rank": plan_ranks[index[far]], "squared_distance": squared[far]}
+                yield pa.record_batch({**found, "plan_name": [name] * len(far)})
 
     schema = "point_id bigint, center_rank bigint, squared_distance double, plan_name string"
     return points.mapInArrow(score_blocks, schema)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_non_negative
-from footfall.functions.arrays import distances, to_matrix
+from footfall.functions.arrays import squared_norms, to_matrix
 from footfall.functions.grid import cell_names, cell_of
-from footfall.functions.vectors import per_axis
 from footfall.operators.assignment import uncovered_points
+from footfall.operators.points import earliest_point
 from footfall.operators.proximity import pairs_within
 from footfall.plans.bounded import apply_per_group
 from footfall.plans.scratch import materialize, materialize_counted
@@ -35,7 +35,7 @@ def separated_centers(points: DataFrame, dim: int, radius: float) -> DataFrame:
         free, locations, picks = np.arange(block.num_rows), to_matrix(block["coords"], dim), []
         while len(free):
             picks.append(free[0])
-            apart = distances(locations[:1], locations)[0] > radius
+            apart = np.sqrt(squared_norms(locations - locations[0])) > radius
             free, locations = free[apart], locations.T.compress(apart, axis=1).T
         return block.take(picks)
 
@@ -55,7 +55,7 @@ def _tiled_candidates(points: DataFrame, dim: int, radius: float, sweep: int) ->
     offset = sweep * (cells_per_side // 3 + 1)
     return (
         points.groupBy(*cell_of("coords", dim, radius / CELLS_PER_RADIUS))
-        .agg(F.expr("min(point_id) AS point_id"), per_axis("min_by({}, point_id)", "coords", dim).alias("coords"))
+        .agg(*earliest_point(dim))
         .withColumns({name: F.expr(f"floor(({name} + {offset}) / {cells_per_side})") for name in cell_names(dim)})
     )
 

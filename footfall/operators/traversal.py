@@ -19,16 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.arrays import in_blocks, squared_distances, to_matrix, with_columns
+from footfall.functions.arrays import in_blocks, to_matrix, with_columns
+from footfall.functions.searches import traverse_block
 from footfall.functions.vectors import per_axis
 from footfall.operators.assignment import assign_nearest
 from footfall.plans.bounded import apply_per_group, lookup_join, split_by_group_size, union_all
 from footfall.plans.ranking import top_per_group
 from footfall.plans.scratch import materialize_counted, materialize_measured, parallelism
 
-# A task traverses at most this many rows, and fewer if they would hold more coordinates than this.
+# A shard has about this many rows, and fewer if they would hold more coordinates than this.
 SHARD_ROWS = 100_000
-SHARD_COORDINATES = 2_000_000
+SHARD_COORDINATES = 1_000_000
+# Sharding takes several passes, so a group of up to this many shards' worth stays in one piece.
+UNSPLIT_SHARDS = 4
 # Dissenting picks per step that join the pool in one pass.
 CHALLENGERS = 64
 
@@ -48,16 +51,7 @@ class _Traversal:
     def of_block(self, entries: pa.Table) -> pa.Table:
         """The picks of a bounded block. ``_gap`` is the squared distance that won each its turn."""
         entries = entries.sort_by([(name, "ascending") for name in self.order])
-        locations = to_matrix(entries["coords"], self.dim)
-        nearest, owner = np.full(len(locations), np.inf), np.zeros(len(locations), np.int32)
-        picks, gaps = [0], [np.inf]
-        while len(picks) <= self.n_picks and gaps[-1] > 0:
-            squared = squared_distances(locations[picks[-1:]], locations)[0]
-            closer = np.flatnonzero(squared < nearest)
-            nearest[closer], owner[closer] = squared[closer], len(picks) - 1
-            picks.append(nearest.argmax())
-            gaps.append(nearest[picks[-1]])
-        picks.pop()
+        picks, gaps, owner, nearest = traverse_block(to_matrix(entries["coords"], self.dim), self.n_picks)
         weight, radius = np.zeros(len(picks), np.int64), np.zeros(len(picks))
         np.add.at(weight, owner, entries["weight"].to_numpy())
         np.maximum.at(radius, owner, np.sqrt(nearest) + entries["cluster_radius"].to_numpy())
@@ -66,8 +60,8 @@ class _Traversal:
             weight=weight,
             cluster_radius=radius,
             pick_rank=np.arange(len(picks)),
-            cover_radius=np.sqrt(gaps[1:]),
-            _gap=gaps[:-1],
+            cover_radius=np.sqrt(gaps),
+            _gap=[np.inf, *gaps[:-1]],
         )
 
 
@@ -107,7 +101,7 @@ def farthest_first(
     require_integer("n_picks", n_picks, 1)
     traversal = _Traversal(dim, n_picks, tuple(order))
     entries = _as_entries(points.dropna(subset=by) if by else points, [*by, *order])
-    small, large = split_by_group_size(entries, by, traversal.shard_rows, n_rows)
+    small, large = split_by_group_size(entries, by, UNSPLIT_SHARDS * traversal.shard_rows, n_rows)
     results = [] if large is None else _traverse_shards(large, list(by), traversal)
     if small is not None:
         results.append(apply_per_group(small, by, traversal.of_block, _schema(small, _PICK_FIELDS)))

@@ -27,6 +27,11 @@ def collect_within(rows: DataFrame, limit: int) -> pa.Table | None:
     return table if table.num_rows <= limit else None
 
 
+def collect_for_broadcast(rows: DataFrame, n_fields: int, at_most: int) -> pa.Table | None:
+    """All of ``rows`` if they may be sent to every task and number ``at_most``, otherwise ``None``."""
+    return collect_within(rows, max(0, min(at_most, BROADCAST_VALUES // n_fields)))
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))

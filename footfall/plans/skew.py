@@ -1,8 +1,12 @@
-"""Equi-joins in which no task receives a whole hot key."""
+"""Equi-joins and cogroups in which no task receives a whole hot key.
+
+A sample finds the hot keys. It shapes only the layout: every row takes part in the result.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from footfall.plans.scratch import parallelism
@@ -20,48 +24,40 @@ SAMPLED_PER_SALT = 20
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with the hot keys of ``left`` spread over tasks and their ``right`` rows copied to each.
 
-    Suits inner, left, semi and anti joins in which ``right`` has few rows per key. A sample finds
-    the hot keys; it shapes the layout only, never the result.
+    Suits inner, left, semi and anti joins in which ``right`` has few rows per key.
     """
-    hot = _hot_keys({"left": left}, keys, ROWS_PER_SALT)
-    return _join(left, right, list(keys), how, hot, ["left"])
+    left, right, salts = _salt(left, right, keys, ["left"], ROWS_PER_SALT)
+    return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key that is hot on either side is cut into tiles of bounded work."""
-    hot = _hot_keys({"left": left, "right": right}, keys, ROWS_PER_TILE)
-    return _join(left, right, list(keys), "inner", hot, ["left", "right"])
+    left, right, salts = _salt(left, right, keys, ["left", "right"], ROWS_PER_TILE)
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def _hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
-    """The hashes of keys that need more than one salt, with the number of salts for each side."""
-    fraction = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
-    first, *others = (
-        rows.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, seed=0)
-        for side, rows in sides.items()
-    )
-    sample = first.union(*others) if others else first
-    salts = {f"_{side}_salts": f"count_if(side = '{side}') / {min(rows_per_salt, SAMPLED_PER_SALT)}" for side in sides}
-    tiles = F.expr(" * ".join(salts))
-    hot = (
-        sample.groupBy("_key")
-        .agg(*(F.expr(f"greatest(ceil({sql}), 1) AS {name}") for name, sql in salts.items()))
-        .where(tiles > 1)
-        .orderBy(tiles.desc())
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return first.sparkSession.createDataFrame(hot) if hot.num_rows else None
+def tiled_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_side: int) -> PandasCogroupedOps:
+    """Cogroup in tiles of bounded size. Any two rows with the same key meet in exactly one tile."""
+    left, right, salts = _salt(left, right, keys, ["left", "right"], rows_per_side)
+    left, right = (rows.repartition(parallelism(rows), *keys, *salts).groupBy(*keys, *salts) for rows in (left, right))
+    return left.cogroup(right)
+
 
+def _salt(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], split: list[str], rows_per_salt: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give both sides a salt column for each side in ``split``, unless no key is hot.
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame | None, split: list[str]
-) -> DataFrame:
+    A row takes one value of its own side's salt, and is repeated for every value of the other's.
+    """
+    sides = {"left": left, "right": right}
+    hot = _hot_keys({side: sides[side] for side in split}, keys, rows_per_salt)
     if hot is None:
-        return left.join(right, keys, how)
+        return left, right, []
     salts = [f"_{side}_salt" for side in split]
 
-    def salted(rows: DataFrame, own_side: str) -> DataFrame:
+    def salted(own_side: str) -> DataFrame:
+        rows = sides[own_side]
         row_hash = F.xxhash64(*rows.columns)
         rows = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         for side, name in zip(split, salts):
@@ -70,4 +66,25 @@ def _join(
             rows = rows.withColumn(name, F.pmod(row_hash, n_salts) if side == own_side else every_salt)
         return rows.drop(*hot.columns).repartition(parallelism(rows), *keys, *salts)
 
-    return salted(left, "left").join(salted(right, "right"), keys + salts, how).drop(*salts)
+    return salted("left"), salted("right"), salts
+
+
+def _hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The hashes of keys that need more than one salt, with the number of salts for each side."""
+    per_salt = min(rows_per_salt, SAMPLED_PER_SALT)
+    samples = (
+        rows.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side")).sample(per_salt / rows_per_salt, seed=0)
+        for side, rows in sides.items()
+    )
+    sample = reduce(lambda first, second: first.union(second), samples)
+    salts = {f"_{side}_salts": f"greatest(ceil(count_if(side = '{side}') / {per_salt}), 1)" for side in sides}
+    n_tiles = F.expr(" * ".join(salts))
+    hot = (
+        sample.groupBy("_key")
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in salts.items()))
+        .where(n_tiles > 1)
+        .orderBy(n_tiles.desc())
+        .limit(MAX_HOT_KEYS)
+        .toArrow()
+    )
+    return sample.sparkSession.createDataFrame(hot) if hot.num_rows else None

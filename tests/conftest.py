@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from footfall.operators import weighing
 from footfall.plans import bounded, skew
 from footfall.session import build_session
 from tests.made_tables import write_empty_tables, write_odd_tables
@@ -66,6 +67,7 @@ def nothing_fits(spark, monkeypatch):
     monkeypatch.setattr(bounded, "BROADCAST_VALUES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(skew, "ROWS_PER_TILE", 20)
+    monkeypatch.setattr(weighing, "BLOCK_ROWS", 100)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -25,6 +25,13 @@ def no_task_holds_it(monkeypatch):
     monkeypatch.setattr(guesses, "PROOF_POINTS", 100)
 
 
+@pytest.fixture
+def shards_of(monkeypatch):
+    """Shard every group that has more than a given number of rows."""
+    monkeypatch.setattr(traversal, "UNSPLIT_SHARDS", 1)
+    return lambda rows: monkeypatch.setattr(traversal, "SHARD_ROWS", rows)
+
+
 def without_coords(solution) -> tuple:
     ids, _, *search = astuple(solution)
     return list(ids), *search
@@ -38,8 +45,8 @@ def planted(n_clusters: int, n_strays: int, n: int = 3000) -> np.ndarray:
     return np.vstack([hubs[dice.integers(n_clusters, size=n)] + dice.uniform(-2, 2, (n, 2)), strays])
 
 
-def test_sharded_traversal_of_unequal_groups(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "SHARD_ROWS", 60)
+def test_sharded_traversal_of_unequal_groups(spark, monkeypatch, shards_of):
+    shards_of(60)
     monkeypatch.setattr(traversal, "CHALLENGERS", 4)
     at, weights = lattice_clusters(1, 900, 2), np.arange(1, 901)
     groups = np.random.default_rng(1).choice(4, 900, p=[0.7, 0.24, 0.05, 0.01])
@@ -54,8 +61,8 @@ def test_sharded_traversal_of_unequal_groups(spark, monkeypatch):
     assert rows_of(found.select("group_id", "pick_rank", "point_id", "weight", "cluster_radius", "cover_radius")) == expected
 
 
-def test_sharded_traversal_follows_a_given_order(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "SHARD_ROWS", 100)
+def test_sharded_traversal_follows_a_given_order(spark, shards_of):
+    shards_of(100)
     at, groups = lattice_clusters(2, 500, 3, width=2), -(np.arange(500) % 7)
     order = np.argsort(groups, kind="stable")
     found = traversal.farthest_first(point_frame(spark, at, groups=groups), 3, 40, order=["group_id", "point_id"])
@@ -70,8 +77,8 @@ def assert_stands_for(summary, at: np.ndarray, size: int, worst_ratio: float) ->
     assert radii.max() <= worst_ratio * brute_force.traversal_radius(at, size)
 
 
-def test_summary_bounds_its_own_error(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "SHARD_ROWS", 200)
+def test_summary_bounds_its_own_error(spark, shards_of):
+    shards_of(200)
     at = lattice_clusters(3, 2000, 2)
     assert_stands_for(traversal.summarize(point_frame(spark, at), 2, 12), at, 12, worst_ratio=4)
 
@@ -147,11 +154,11 @@ def test_unusable_problems_are_rejected(arguments):
         Problem(*arguments)
 
 
-def test_coresets_recover_planted_clusters_on_any_layout(spark, monkeypatch):
+def test_coresets_recover_planted_clusters_on_any_layout(spark, monkeypatch, shards_of):
     points = point_frame(spark, planted(9, 10))
     solution = coreset_kcenter(points, 2, k=9, z=10, n_buckets=4)
     assert solution.objective(points, 2, z=10) < 6
-    monkeypatch.setattr(traversal, "SHARD_ROWS", 300)
+    shards_of(300)
     monkeypatch.setattr(greedy, "MATRIX_ROWS", 20)
     assert coreset_kcenter(points.repartition(3), 2, k=9, z=10, n_buckets=4) == solution
 

@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 
 from footfall.functions import text, vectors
 from footfall.functions.arrays import in_blocks, squared_distances
-from footfall.operators.assignment import nearest_in_block
+from footfall.functions.searches import CenterIndex, traverse_block
 from footfall.operators.guesses import half_closest_pair
 from footfall.plans.bounded import small_frame
 from tests import brute_force
@@ -74,11 +74,21 @@ def test_closest_pair(points):
     assert half_closest_pair(points) == brute_force.half_closest_pair(points)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.integers(0, 1000), st.integers(1, 5), st.sampled_from([1e-170, 1e-160, 0.1, 1, 1e148, 1e200]), st.floats(0, 1e15))
+def test_screened_traversal_is_exact_at_any_scale(seed, dim, scale, remoteness):
+    points = lattice_clusters(seed, 120, dim, width=2) * scale
+    points[seed % 2] += remoteness * scale
+    picks, _, owner, nearest = traverse_block(points, 25)
+    assert picks == brute_force.farthest_first(points, 25)
+    assert np.array_equal((owner, np.sqrt(nearest)), brute_force.nearest(points, points[picks]))
+
+
 @settings(deadline=None, database=None, max_examples=15)
 @given(st.integers(0, 1000), st.integers(1, 8))
 def test_pruned_search_equals_the_full_matrix(seed, dim):
     points, centers = np.split(lattice_clusters(seed, 2500, dim), [2000])
-    index, best, second = nearest_in_block(points, centers, runner_up=True)
+    index, best, second = CenterIndex(centers).nearest(points, runner_up=True)
     table = brute_force.squared(points, centers)
     assert np.array_equal(index, table.argmin(axis=1))
     assert np.array_equal(np.column_stack([best, second]), np.sort(table)[:, :2])
