@@ -4,18 +4,20 @@ Spark's casts accept more than these formats allow (``1.5d``, ``NaN``, tabs, bar
 cast sits behind a pattern.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.reuse import evaluated_once
+from footfall.functions.vectors import all_finite
+
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
-# Possessive quantifiers keep matching linear and free of recursion on very long lines.
-_DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
-DECIMAL_LIST = rf"\A{_DECIMAL}(?:,{_DECIMAL})*+\z"
+# Within these characters, the cast to double accepts exactly the decimal numbers.
+NUMBER_LIST = r"\A[-+.,0-9eE ]*+\z"
 TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def _cast_matching(text: str, pattern: str, data_type: str) -> Column:
-    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {data_type}) END")
+def _cast_matching(text: str, pattern: str, data_type: str, value: str | None = None) -> Column:
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({value or text} AS {data_type}) END")
 
 
 def parse_integer(text: str) -> Column:
@@ -28,13 +30,7 @@ def parse_timestamp(text: str) -> Column:
     return _cast_matching(text, TIMESTAMP, "TIMESTAMP_NTZ")
 
 
-def parse_vector(text: str) -> Column:
-    """Any number of comma-separated decimal numbers, each finite as a double."""
-    numbers = f"try_cast(split({text}, ',') AS ARRAY<DOUBLE>)"
-    # Only an exponent or some 300 digits can overflow; other lines skip the second conversion.
-    return F.expr(f"""
-        CASE WHEN {text} NOT RLIKE r'{DECIMAL_LIST}' THEN NULL
-             WHEN octet_length({text}) < 300 AND NOT contains({text}, 'e')
-                  AND NOT contains({text}, 'E') THEN {numbers}
-             WHEN NOT arrays_overlap({numbers}, array(double('inf'), double('-inf'))) THEN {numbers}
-        END""")
+def parse_vector(rows: DataFrame, text: str, name: str = "coords") -> DataFrame:
+    """Add any number of comma-separated decimal numbers, each finite as a double, as an array."""
+    numbers = evaluated_once(_cast_matching(text, NUMBER_LIST, "ARRAY<DOUBLE>", f"split({text}, ',')"))
+    return rows.withColumn(name, numbers).withColumn(name, F.when(all_finite(name), F.col(name)))

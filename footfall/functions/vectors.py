@@ -85,9 +85,14 @@ def coordinate_fault(column: str, dim: int) -> Column:
         END""")
 
 
-def is_point(column: str, dim: int) -> Column:
-    """A filter that keeps arrays of exactly ``dim`` finite numbers."""
+def all_finite(column: str) -> Column:
+    """A condition that holds for non-empty arrays without null, NaN or infinity."""
     # array_contains gives null when it finds no NaN but meets a null, so one test rejects both.
     return F.expr(f"""
-        size({column}) = {dim} AND NOT array_contains({column}, double('nan'))
+        NOT array_contains({column}, double('nan'))
         AND array_min({column}) > double('-inf') AND array_max({column}) < double('inf')""")
+
+
+def is_point(column: str, dim: int) -> Column:
+    """A filter that keeps arrays of exactly ``dim`` finite numbers."""
+    return F.expr(f"size({column}) = {dim}") & all_finite(column)

@@ -14,9 +14,9 @@ from footfall.operators.popularity import count_customers, distinct_pairs
 from footfall.operators.traversal import farthest_first
 from footfall.plans.bounded import lookup_join
 from footfall.plans.ranking import with_position
-from footfall.plans.scratch import materialize_counted
+from footfall.plans.scratch import materialize, materialize_counted
 from footfall.sources.points import accepted_points, parse_points
-from footfall.sources.quarantine import accepted, rejected_lines
+from footfall.sources.quarantine import accepted, rejected_lines, without_sound_text
 from footfall.sources.store import Commit, Store
 from footfall.sources.transactions import parse_transactions
 
@@ -96,7 +96,8 @@ def update_coreset_store(
     else:
         portions = [pending] if n_pending or "files" not in store else []
     for files in portions:
-        checked = parse_points(lookup_join(lines, files, min(n_pending, files_per_commit), ["file_name"]), dim)
+        delivered = lookup_join(lines, files, min(n_pending, files_per_commit), ["file_name"])
+        checked = materialize(without_sound_text(parse_points(delivered, dim), ["raw_line"]))
         picks = farthest_first(accepted_points(checked), dim, picks_per_file, by=_DELIVERY)
         coresets = picks.selectExpr(*_DELIVERY, "pick_rank", "point_id AS line_id", "coords", "weight")
         with store.commit() as commit:

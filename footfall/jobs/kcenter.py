@@ -15,6 +15,7 @@ from footfall.jobs.options import JobOptions
 from footfall.operators.coresets import build_coreset, solve_coreset
 from footfall.operators.kcenter import Problem, Solution, solve
 from footfall.plans.bounded import small_frame
+from footfall.plans.parallel import map_concurrently
 from footfall.sources.reports import write_report
 from footfall.sources.store import Store
 from footfall.sources.tables import write_table
@@ -137,15 +138,15 @@ def sweep_coreset_parameters(
 ) -> DataFrame:
     """Run the coreset method for every allowance and bucket count, and return the table of runs.
 
-    Each run is committed to the store at ``root`` as it ends, so a sweep that was stopped, or
-    whose grid has grown, does only the runs that are missing. A store belongs to one point set.
+    Each run is committed to the store at ``root`` by itself, so a sweep that was stopped, or whose
+    grid has grown, does only the runs that are missing. A store belongs to one point set. A few
+    runs share the cluster at a time, which their stage times reflect.
     """
     spark, key = points.sparkSession, ["k", "z", "n_buckets"]
     store = Store(spark, root)
     finished = {tuple(row) for row in store.read("runs").select(*key).collect()} if "runs" in store else set()
     pending = [Run(*setting) for setting in product([k], allowances, bucket_counts) if setting not in finished]
-    for run in pending:
-        run.cluster(points, dim)
+    for run in map_concurrently(spark, lambda run: run.cluster(points, dim), pending):
         with store.commit() as commit:
             commit.upsert("runs", run.summary(spark), key)
     return store.read("runs")

@@ -55,9 +55,8 @@ def score_point_files(spark: SparkSession, model_path: str, path: str, options:
     model = read_outlier_model(spark, model_path)
     dim, threshold = model.select(F.size("coords"), "threshold").first() or (None, 0.0)
     points, dim, _ = take_in_points(spark, path, dim, folder, options)
-    scores = assign_nearest(points, model, dim).select(
-        F.col("point_id").alias("line_id"), "center_rank", "distance", (F.col("distance") > threshold).alias("is_flagged")
-    )
+    flagged = assign_nearest(points, model, dim).withColumn("is_flagged", F.col("distance") > threshold)
+    scores = flagged.selectExpr("point_id AS line_id", "center_rank", "distance", "is_flagged")
     counts = (
         write_table(scores, f"{folder}/scores")
         .groupBy("center_rank")

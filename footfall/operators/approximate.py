@@ -20,7 +20,8 @@ from footfall.operators.greedy import Cover
 from footfall.operators.points import sample_points
 from footfall.operators.scoring import objective
 from footfall.operators.traversal import summarize
-from footfall.plans.bounded import apply_per_group, lookup_join
+from footfall.plans.bounded import lookup_join
+from footfall.plans.parallel import apply_per_group
 from footfall.plans.ranking import top_rows
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
 

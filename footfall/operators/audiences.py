@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.operators.popularity import (
-    count_customers,
-    distinct_pairs,
-    most_popular,
-    most_popular_first,
-    purchases,
-)
+from footfall.operators.popularity import count_customers, distinct_pairs, most_popular, most_popular_first, purchases
 from footfall.plans.bounded import lookup_join, small_frame
 from footfall.plans.ranking import top_per_group
-from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
+from footfall.plans.scratch import materialize, materialize_measured
 
 
 def shared_customers(transactions: DataFrame, n_leaders: int, n_others: int) -> DataFrame:

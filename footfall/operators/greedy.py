@@ -17,7 +17,8 @@ from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
 from footfall.functions.vectors import axes, fixed_axes, literal, squared_sql
 from footfall.operators.heaviest import Ball, BallSearch
 from footfall.operators.points import Sites
-from footfall.plans.bounded import apply_per_group, small_frame
+from footfall.plans.bounded import small_frame
+from footfall.plans.parallel import apply_per_group, map_concurrently
 
 # Centers are drawn from the points that are still uncovered, or from all points.
 CANDIDATE_RULES = ("uncovered", "all")
@@ -136,7 +137,8 @@ def heaviest_balls(points: DataFrame, dim: int, radii: Sequence[float]) -> DataF
     sites = Sites.merged(points, dim)
     rows = []
     if sites.n_rows and radii:
-        winners = [BallSearch(dim, radius).leading(sites, sites, 1)[0][0] for radius in radii]
+        searches = map_concurrently(points.sparkSession, lambda r: BallSearch(dim, r).leading(sites, sites, 1), radii)
+        winners = [balls[0] for balls, _ in searches]
         inside = (Cover(radius, radius).first_covering([ball], dim) for radius, ball in zip(radii, winners))
         sizes = points.agg(*(F.count(column) for column in inside)).first()
         rows = [(float(r), ball.point_id, ball.weight, size) for r, ball, size in zip(radii, winners, sizes)]

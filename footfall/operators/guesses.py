@@ -99,10 +99,14 @@ class FailureProof:
         loneliest_first = np.argsort(reaches.sum(axis=1))
         quota = self.z + 1
         while quota:
-            reachable, marked = np.zeros(len(weights), np.int64), 0
+            reachable, closed, marked = np.zeros(len(weights), np.int64), np.zeros(len(weights), bool), 0
             for cluster in loneliest_first:
-                share = min(weights[cluster], quota - reachable[reaches[cluster]].max())
-                reachable[reaches[cluster]] += share
+                if closed[cluster]:
+                    continue
+                balls = np.flatnonzero(reaches[cluster])
+                share = min(weights[cluster], quota - reachable[balls].max())
+                reachable[balls] += share
+                closed |= reaches[balls[reachable[balls] == quota]].any(axis=0)
                 marked += share
                 if marked - self.k * quota > self.z:
                     return True

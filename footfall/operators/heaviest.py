@@ -22,7 +22,8 @@ from footfall.functions.vectors import axes, box_gap_sql, fixed_axes, literal
 from footfall.operators.points import Sites, earliest_point
 from footfall.operators.weighing import as_boxes, bounding_box, weigh_boxes
 from footfall.plans.bounded import lookup_join, union_all
-from footfall.plans.scratch import materialize_counted, parallelism
+from footfall.plans.parallel import parallelism
+from footfall.plans.scratch import materialize, materialize_counted
 
 # Contenders are weighed point by point once there are this few, or this few pairs at worst.
 EXACT_CANDIDATES = 2_000
@@ -30,6 +31,8 @@ EXACT_PAIRS = 5_000_000_000
 # Each level of the search cuts the side of a cell by this factor, starting from the radius.
 CELL_SPLIT = 8
 MAX_LEVELS = 12
+# Cells that hold fewer contenders than this on average are no cheaper to weigh than the points.
+LEAST_POINTS_PER_CELL = 2
 # The best regions that are collected; the others are known to rank below them.
 LISTED_REGIONS = 1000
 
@@ -103,31 +106,27 @@ class BallSearch:
         return found, ceiling
 
     def _search(self, candidates: Sites, sources: Sites, n: int) -> _Regions:
-        contenders, n_contenders = candidates.rows, candidates.n_rows
-        closed, side = [], self.radius
-        for _ in range(MAX_LEVELS if self.radius else 0):
+        dim, side = self.dim, self.radius
+        contenders, n_contenders, closed = candidates.rows, candidates.n_rows, []
+        for _ in range(MAX_LEVELS):
             if n_contenders <= EXACT_CANDIDATES or n_contenders * sources.n_rows <= EXACT_PAIRS:
                 break
             side /= CELL_SPLIT
-            cells, n_cells = materialize_counted(self._bounded_cells(contenders, sources.rows, side))
+            cell, box = cell_of("coords", dim, side), bounding_box("coords", "coords", dim)
+            probes, n_cells = materialize_counted(contenders.groupBy(*cell).agg(*earliest_point(dim), *box))
+            if n_cells * LEAST_POINTS_PER_CELL > n_contenders:
+                break
+            masses = sources.rows.groupBy(*cell).agg(F.expr("sum(weight) AS weight"), *box)
+            masses = masses.repartition(parallelism(masses), "low")
+            cells = materialize(weigh_boxes(probes, n_cells, masses, dim, self.radius, side))
             is_open = self._may_win(self._best_regions([*closed, cells]), n)
             closed.append(cells.where(~is_open))
-            cells_are_points = 2 * n_cells > n_contenders
-            cell, keys = cell_of("coords", self.dim, side), cell_names(self.dim)
-            inside = lookup_join(contenders.select("*", *cell), cells.where(is_open).select(*cell), n_cells, keys, "semi")
-            contenders, n_contenders = materialize_counted(inside.drop(*keys))
-            if cells_are_points:
-                break
-        exact = weigh_boxes(as_boxes(contenders), as_boxes(sources.rows), self.dim, self.radius)
+            open_cells = cells.where(is_open).select(*cell)
+            inside = lookup_join(contenders.select("*", *cell), open_cells, n_cells, cell_names(dim), "semi")
+            contenders, n_contenders = materialize_counted(inside.select("point_id", "coords"))
+        exact = weigh_boxes(as_boxes(contenders), n_contenders, as_boxes(sources.rows), dim, self.radius)
         return self._best_regions([*closed, exact])
 
-    def _bounded_cells(self, contenders: DataFrame, sources: DataFrame, side: float) -> DataFrame:
-        """Each cell of contenders: its earliest point, its bounding box, ``least`` and ``most``."""
-        cell, box = cell_of("coords", self.dim, side), bounding_box("coords", "coords", self.dim)
-        probes = contenders.groupBy(*cell).agg(*earliest_point(self.dim), *box)
-        masses = sources.groupBy(*cell).agg(F.expr("sum(weight) AS weight"), *box)
-        return weigh_boxes(probes, masses.repartition(parallelism(masses), "low"), self.dim, self.radius, side)
-
     def _best_regions(self, cells: list[DataFrame]) -> _Regions:
         table = (
             union_all(cells)

@@ -8,10 +8,12 @@ solved by Spark jobs that give the same answer.
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import reduce
+from itertools import product
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
@@ -22,7 +24,8 @@ from footfall.operators.greedy import Cover
 from footfall.operators.guesses import FailureProof, half_closest_pair, radius_guesses
 from footfall.operators.points import Sites, weighted
 from footfall.operators.scoring import objective
-from footfall.plans.bounded import apply_per_group, arrow_schema, small_frame, split_by_group_size
+from footfall.plans.bounded import arrow_schema, small_frame, split_by_group_size
+from footfall.plans.parallel import apply_per_group, map_concurrently
 from footfall.plans.scratch import materialize
 
 _PROBLEM_FIELDS = "k bigint, z bigint, alpha double, candidates string"
@@ -99,20 +102,23 @@ def solve(
 def solve_per_group(points: DataFrame, dim: int, problems: Sequence[Problem], by: Sequence[str]) -> DataFrame:
     """One row per group and problem, with the fields of both and of its solution, and the ``objective``.
 
-    All small groups are solved side by side. Each larger one then gets the whole cluster in turn.
+    All small groups are solved side by side. The larger ones then share the cluster, a few at a time.
     """
     entries = weighted(points).selectExpr(*by, "point_id", "coords", "weight", "point_id AS position")
     small, large = split_by_group_size(entries.dropna(subset=by), by, greedy.MATRIX_ROWS)
     solved = _solve_in_tasks(small, dim, problems, by)
     if large is None:
         return solved
-    large, rows = materialize(large), []
-    for key in large.select(*by).distinct().toLocalIterator():
-        group = large.where(reduce(lambda a, b: a & b, (F.col(name) == key[name] for name in by)))
-        for problem in problems:
-            solution = _solve_by_jobs(group, dim, problem)
-            rows.append((*key, *astuple(problem), *astuple(solution), solution.objective(group, dim, problem.z)))
-    return solved.union(small_frame(points.sparkSession, rows, solved.schema.simpleString()))
+    spark, large = points.sparkSession, materialize(large)
+
+    def solve_large(task: tuple[Row, Problem]) -> tuple:
+        key, problem = task
+        group = large.where(reduce(and_, (F.col(name) == key[name] for name in by)))
+        solution = _solve_by_jobs(group, dim, problem)
+        return *key, *astuple(problem), *astuple(solution), solution.objective(group, dim, problem.z)
+
+    tasks = product(large.select(*by).distinct().toLocalIterator(), problems)
+    return solved.union(small_frame(spark, map_concurrently(spark, solve_large, tasks), solved.schema.simpleString()))
 
 
 def _solve_in_tasks(entries: DataFrame, dim: int, problems: Sequence[Problem], by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ from footfall.functions.vectors import per_axis
 from footfall.operators.approximate import SummaryBlock, outlier_summary, weighted_cutoff
 from footfall.operators.assignment import assign_nearest, center_table, collect_centers
 from footfall.operators.scoring import flag_outliers
-from footfall.plans.bounded import apply_per_group, small_frame
+from footfall.plans.bounded import small_frame
+from footfall.plans.parallel import apply_per_group
 
 _SCHEMA = "center_rank bigint, coords array<double>, n_points bigint, cost double"
 # Times that each seed of a trimmed run is offered a better place.

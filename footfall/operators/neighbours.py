@@ -10,8 +10,9 @@ from footfall.functions.curves import Curve
 from footfall.functions.vectors import axes, box_gap_sql, per_axis, squared_sql
 from footfall.operators.points import merge_locations, sample_points
 from footfall.plans.bounded import lookup_join
+from footfall.plans.parallel import parallelism
 from footfall.plans.ranking import freeze_order, with_position
-from footfall.plans.scratch import materialize, materialize_counted, materialize_measured, parallelism
+from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
 
 # Children per node in the tree of bounding boxes.
 FANOUT = 32

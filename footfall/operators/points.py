@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.functions.vectors import axes, is_point, per_axis
-from footfall.plans.scratch import materialize_measured, parallelism
+from footfall.plans.parallel import parallelism
+from footfall.plans.scratch import materialize_measured
 
 
 def valid_points(rows: DataFrame, dim: int) -> DataFrame:
@@ -63,6 +64,11 @@ def with_bucket(points: DataFrame, n_buckets: int, hashed: bool = False) -> Data
     return points.withColumn("bucket", F.expr(f"pmod({key}, {n_buckets})"))
 
 
+def bucket_points(points: DataFrame, n_buckets: int, hashed: bool = False) -> DataFrame:
+    """:func:`with_bucket`, laid out with exactly one partition per bucket."""
+    return with_bucket(points, n_buckets, hashed).repartitionById(n_buckets, F.expr("int(bucket)"))
+
+
 def sample_points(points: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` points, drawn evenly and the same ones however the table is partitioned."""
     return points.orderBy(F.xxhash64("point_id"), "point_id").limit(n)

@@ -15,10 +15,14 @@ from footfall.functions.grid import cell_names, cell_of, join_keys, with_keys_ne
 from footfall.functions.vectors import euclidean, literal, per_axis, squared_euclidean
 from footfall.operators.points import merge_locations, weighted
 from footfall.operators.weighing import as_boxes, bounding_box, weigh_boxes
-from footfall.plans.bounded import fits_broadcast, lookup_join
-from footfall.plans.scratch import materialize_counted, materialize_measured, parallelism
+from footfall.plans.bounded import fits_broadcast, lookup_join, union_all
+from footfall.plans.parallel import parallelism
+from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
 from footfall.plans.skew import tiled_join
 
+# A grid of level n has cells of side 4**n. This level serves the radius 0.
+_FINEST_LEVEL = -15
+
 
 def with_usable_radius(probes: DataFrame) -> DataFrame:
     """The probes that have a finite ``radius`` of at least 0."""
@@ -64,26 +68,36 @@ def pairs_within(
 def radius_join(probes: DataFrame, points: DataFrame, dim: int) -> DataFrame:
     """``(probe_id, point_id, distance)`` for all points within each probe's own ``radius``.
 
-    Probes are classed by radius, and each class gets a grid of its own, four times as coarse as the
-    one before. A few wide probes therefore do not coarsen the search of all the narrow ones.
+    Probes up to the median radius share a grid, and wider ones get grids of their own, each four
+    times as coarse as the last. A few wide probes therefore do not coarsen the search of the rest.
+    The widest levels are broadcast as long as they fit, so they add nothing to the shuffle either.
     """
-    classed = probes.selectExpr(
-        "probe_id",
-        "coords AS probe_coords",
-        "radius",
-        "greatest(int(ceil((log2(radius) + 1) / 2)), -15) AS _level",
-    )
-    # The exponent range of a double bounds the number of classes.
-    levels = [level for (level,) in classed.select("_level").distinct().collect()] or [0]
-    side = "pow(4, _level)"
-    copies = points.select("point_id", "coords", F.explode(F.lit(levels)).alias("_level"))
-    candidates = tiled_join(
-        with_keys_near(classed, "probe_coords", dim, side, "radius"),
-        with_own_key(copies, "coords", dim, side),
-        ["_level", *join_keys(dim)],
+    own_level = F.expr(f"greatest(int(ceil((log2(radius) + 1) / 2)), {_FINEST_LEVEL})")
+    # The exponent range of a double bounds the number of levels.
+    sizes = dict(probes.groupBy(own_level).count().collect()) or {0: 0}
+    from_level_up = {level: sum(n for other, n in sizes.items() if other >= level) for level in sizes}
+    median = max(level for level in sizes if 2 * from_level_up[level] >= sum(sizes.values()))
+    from_level_up[median] = sum(sizes.values())
+    levels = {level for level in sizes if level >= median}
+    keys, side = ["_level", *join_keys(dim)], "pow(4, _level)"
+    rare = {level for level in levels if fits_broadcast(from_level_up[level], (dim + 2) * 2 ** len(keys))}
+
+    levelled = probes.selectExpr("probe_id", "coords AS probe_coords", "radius").withColumn(
+        "_level", F.greatest(own_level, F.lit(median))
     )
+
+    def sides(chosen: set[int]) -> tuple[DataFrame, DataFrame]:
+        copies = points.select("point_id", "coords", F.explode(F.lit(sorted(chosen))).alias("_level"))
+        searching = with_keys_near(levelled.where(F.col("_level").isin(chosen)), "probe_coords", dim, side, "radius")
+        return with_own_key(copies, "coords", dim, side), searching
+
+    candidates = [tiled_join(*sides(levels - rare), keys)] if levels - rare else []
+    if rare:
+        placed, searching = sides(rare)
+        candidates.append(placed.join(F.broadcast(searching), keys))
     return (
-        candidates.withColumn("distance", euclidean("probe_coords", "coords", dim))
+        union_all(candidates)
+        .withColumn("distance", euclidean("probe_coords", "coords", dim))
         .where("distance <= radius")
         .select("probe_id", "point_id", "distance")
     )
@@ -117,7 +131,7 @@ def ball_totals(
 ) -> DataFrame:
     """``ball_size`` and ``ball_weight`` around each ``(point_id, coords)`` whose ball is not empty."""
     size = "n_points" if "n_points" in points.columns else "1L AS n_points"
-    members = weighted(points).selectExpr("coords", "weight", size)
+    members = weighted(points).selectExpr("point_id", "coords", "weight", size)
     return (
         pairs_within(centers.select("point_id", "coords"), members, dim, radius, n_centers, n_points)
         .groupBy("probe_id")
@@ -157,7 +171,7 @@ def estimated_ball_weights(points: DataFrame, dim: int, radius: float, slack: fl
         )
         .repartition(parallelism(points), "point_id")
     )
-    totals = weigh_boxes(as_boxes(cells), as_boxes(cells), dim, radius).select(*cell, "most")
+    totals = weigh_boxes(as_boxes(cells), n_cells, as_boxes(cells), dim, radius).select(*cell, "most")
     estimated = lookup_join(points.select("point_id", *cell), totals, n_cells, cell_names(dim))
     return estimated.selectExpr("point_id", "most AS estimated_weight")
 
@@ -192,9 +206,9 @@ def uncovered_weight(
     points: DataFrame, probes: DataFrame, dim: int, allowance: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the weight outside every probe's ball and whether it is within ``allowance``."""
-    sites = merge_locations(points, dim, by)
-    widest = probes.groupBy("coords").agg(
-        F.expr("min(probe_id) AS probe_id"), F.expr("max(radius) AS radius")
+    sites = materialize(merge_locations(points, dim, by))
+    widest = materialize(
+        probes.groupBy("coords").agg(F.expr("min(probe_id) AS probe_id"), F.expr("max(radius) AS radius"))
     )
     covered = radius_join(widest, sites, dim).selectExpr("point_id", "true AS covered").distinct()
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.arrays import in_blocks, to_matrix, with_columns
+from footfall.functions.arrays import in_blocks, to_matrix
 from footfall.functions.searches import CenterIndex
 from footfall.functions.vectors import literal
 from footfall.operators.assignment import assign_nearest, collect_centers

@@ -11,7 +11,7 @@ from footfall.functions.grid import cell_names, cell_of
 from footfall.operators.assignment import uncovered_points
 from footfall.operators.points import earliest_point
 from footfall.operators.proximity import pairs_within
-from footfall.plans.bounded import apply_per_group
+from footfall.plans.parallel import apply_per_group
 from footfall.plans.scratch import materialize, materialize_counted
 
 # The most candidates that one task chooses among.

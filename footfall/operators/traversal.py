@@ -11,7 +11,7 @@ Each pass corrects at least the first wrong pick, and usually a handful of passe
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,20 @@ from footfall.functions.arrays import in_blocks, to_matrix, with_columns
 from footfall.functions.searches import traverse_block
 from footfall.functions.vectors import per_axis
 from footfall.operators.assignment import assign_nearest
-from footfall.plans.bounded import apply_per_group, lookup_join, split_by_group_size, union_all
+from footfall.plans.bounded import lookup_join, split_by_group_size, union_all
+from footfall.plans.parallel import apply_per_group, deal_groups, parallelism
 from footfall.plans.ranking import top_per_group
-from footfall.plans.scratch import materialize_counted, materialize_measured, parallelism
+from footfall.plans.scratch import materialize_counted, materialize_measured
 
 # A shard has about this many rows, and fewer if they would hold more coordinates than this.
 SHARD_ROWS = 100_000
 SHARD_COORDINATES = 1_000_000
 # Sharding takes several passes, so a group of up to this many shards' worth stays in one piece.
 UNSPLIT_SHARDS = 4
+# A whole table has no other groups to keep the cluster busy, so it is spread from this size on.
+UNSPLIT_TABLE_ROWS = 10_000
+# The first pass takes this many picks more than asked for, which makes for a better first trial.
+LOOKAHEAD = 128
 # Dissenting picks per step that join the pool in one pass.
 CHALLENGERS = 64
 
@@ -48,6 +53,10 @@ class _Traversal:
     def shard_rows(self) -> int:
         return max(1, min(SHARD_ROWS, SHARD_COORDINATES // self.dim))
 
+    @property
+    def task_rows(self) -> int:
+        return UNSPLIT_SHARDS * self.shard_rows
+
     def of_block(self, entries: pa.Table) -> pa.Table:
         """The picks of a bounded block. ``_gap`` is the squared distance that won each its turn."""
         entries = entries.sort_by([(name, "ascending") for name in self.order])
@@ -100,9 +109,21 @@ def farthest_first(
     """
     require_integer("n_picks", n_picks, 1)
     traversal = _Traversal(dim, n_picks, tuple(order))
-    entries = _as_entries(points.dropna(subset=by) if by else points, [*by, *order])
-    small, large = split_by_group_size(entries, by, UNSPLIT_SHARDS * traversal.shard_rows, n_rows)
-    results = [] if large is None else _traverse_shards(large, list(by), traversal)
+    limit = traversal.task_rows if by else min(traversal.task_rows, UNSPLIT_TABLE_ROWS)
+    return _traverse(points, list(by), traversal, limit, n_rows)
+
+
+def shrink_picks(picks: DataFrame, n_rows: int, dim: int, size: int, order: Sequence[str] = ("point_id",)) -> DataFrame:
+    """:func:`farthest_first` over the ``n_rows`` picks of earlier traversals, sharded only if need be."""
+    require_integer("size", size, 1)
+    traversal = _Traversal(dim, size, tuple(order))
+    return _traverse(picks, [], traversal, traversal.task_rows, n_rows)
+
+
+def _traverse(points: DataFrame, by: list[str], traversal: _Traversal, limit: int, n_rows: int | None) -> DataFrame:
+    entries = _as_entries(points.dropna(subset=by) if by else points, [*by, *traversal.order])
+    small, large = split_by_group_size(entries, by, limit, n_rows)
+    results = [] if large is None else _traverse_shards(large, by, traversal)
     if small is not None:
         results.append(apply_per_group(small, by, traversal.of_block, _schema(small, _PICK_FIELDS)))
     return union_all(part.select(*entries.columns, "pick_rank", "cover_radius") for part in results)
@@ -110,15 +131,14 @@ def farthest_first(
 
 def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) -> list[DataFrame]:
     """The picks of groups too large for one task, as the tables of the passes that settled them."""
-    shard = [*by, "shard"]
-    shards = (
-        large.withColumn("n_shards", F.expr(f"ceil(group_size / {traversal.shard_rows})"))
+    shard, fewest = ["_task", *by, "shard"], max(2, min(parallelism(large), CHALLENGERS))
+    entries = (
+        large.withColumn("n_shards", F.expr(f"greatest(ceil(group_size / {traversal.shard_rows}), {fewest})"))
         .withColumn("shard", F.expr("pmod(xxhash64(point_id, 'shard'), n_shards)"))
         .drop("group_size")
-        .repartition(parallelism(large), *shard)
-        .sortWithinPartitions(*shard)
-        .persist()
     )
+    # The shards are shuffled and sorted once. Every pass finds them in place.
+    shards = deal_groups(entries, [*by, "shard"]).sortWithinPartitions(*shard).persist()
     schema = _schema(shards, _PICK_FIELDS)
 
     def with_trial(own: pa.Table, trial: pa.Table) -> pa.Table:
@@ -126,7 +146,8 @@ def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) ->
 
     try:
         settled, pool, open_shards = [], None, shards
-        proposals = shards.groupBy(*shard).applyInArrow(lambda own: traversal.of_block(own), schema)
+        opening = replace(traversal, n_picks=traversal.n_picks + LOOKAHEAD)
+        proposals = shards.groupBy(*shard).applyInArrow(lambda own: opening.of_block(own), schema)
         while True:
             state, (n_open, n_settled) = materialize_measured(
                 _next_trial(proposals, pool, by, traversal),
@@ -146,9 +167,10 @@ def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) ->
                 pool.where("pick_rank >= 0")
                 .withColumns({"weight": F.expr("0L"), "cluster_radius": F.expr("0D")})
                 .withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
-                .select(*shards.columns)
+                .select(*entries.columns)
             )
-            proposals = open_shards.groupBy(*shard).cogroup(trial.groupBy(*shard)).applyInArrow(with_trial, schema)
+            trials = deal_groups(trial, [*by, "shard"]).groupBy(*shard)
+            proposals = open_shards.groupBy(*shard).cogroup(trials).applyInArrow(with_trial, schema)
     finally:
         shards.unpersist()
 
@@ -166,7 +188,7 @@ def _next_trial(proposals: DataFrame, pool: DataFrame | None, by: list[str], tra
     )
     strongest_first = [F.desc("_gap"), *traversal.order]
     entries = top_per_group(tally, [*by, "pick_rank"], strongest_first, CHALLENGERS, "_place").drop("_place")
-    pool_rows = max(traversal.shard_rows, CHALLENGERS * traversal.n_picks)
+    pool_rows = max(traversal.shard_rows, CHALLENGERS * (traversal.n_picks + LOOKAHEAD))
 
     def decide(group: pa.Table) -> pa.Table:
         votes = group["votes"].to_numpy()
@@ -199,7 +221,7 @@ def summarize(points: DataFrame, dim: int, size: int) -> DataFrame:
             yield from traversal.of_block(block).to_batches()
 
     picks, n_rows = materialize_counted(entries.mapInArrow(traverse_blocks, _schema(entries, _PICK_FIELDS)))
-    return farthest_first(picks, dim, size, n_rows=n_rows).drop("cover_radius")
+    return shrink_picks(picks, n_rows, dim, size).drop("cover_radius")
 
 
 def cluster_around_picks(points: DataFrame, dim: int, k: int, n_rows: int | None = None) -> DataFrame:

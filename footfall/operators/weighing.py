@@ -5,6 +5,7 @@ that lies wholly inside or outside the balls of many probes is settled for all o
 the work grows with the rims of the balls rather than with their contents.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from footfall.functions.arrays import in_blocks, to_matrix, with_columns
 from footfall.functions.grid import join_keys, with_keys_near, with_own_key
 from footfall.functions.searches import Boxes, weigh_block
 from footfall.functions.vectors import literal, per_axis
-from footfall.plans.bounded import collect_for_broadcast
-from footfall.plans.scratch import materialize
+from footfall.plans.bounded import fits_broadcast
+from footfall.plans.parallel import parallelism
 from footfall.plans.skew import tiled_cogroup
 
 # The probes, and the masses, that a task weighs against each other at a time.
@@ -22,6 +23,7 @@ BLOCK_ROWS = 50_000
 # When both sides are shuffled, a tile of the space is this many radii wide.
 _RADII_PER_TILE = 16
 
+_PROBE = ["point_id", "coords", "low", "high"]
 _WEIGHED = "point_id bigint, coords array<double>, low array<double>, high array<double>, least bigint, most bigint"
 
 
@@ -35,27 +37,29 @@ def bounding_box(low: str, high: str, dim: int) -> list[Column]:
     return [per_axis("min({})", low, dim).alias("low"), per_axis("max({})", high, dim).alias("high")]
 
 
-def weigh_boxes(probes: DataFrame, masses: DataFrame, dim: int, radius: float, width: float = 0.0) -> DataFrame:
+def weigh_boxes(
+    probes: DataFrame, n_probes: int, masses: DataFrame, dim: int, radius: float, width: float = 0.0
+) -> DataFrame:
     """Add two totals of the masses' ``weight`` to every probe that has some within ``radius``.
 
     ``least`` lies wholly within the radius of the probe's ``coords``, and ``most`` comes within it
     of any place in the probe's box. ``width`` bounds the sides of all boxes; at 0 the two are equal.
     Probes are sent to the masses if they are few enough, and otherwise both meet in tiles.
     """
-    probes, masses = probes.select("point_id", "coords", "low", "high"), masses.select("low", "high", "weight")
+    probes, masses = probes.select(*_PROBE), masses.select("low", "high", "weight")
+
+    def boxes(block: pa.Table) -> Boxes:
+        return Boxes(to_matrix(block["low"], dim), to_matrix(block["high"], dim))
 
     def weigh(probe_block: pa.Table, mass_block: pa.Table) -> pa.Table:
-        least, most = weigh_block(
-            to_matrix(probe_block["coords"], dim) if width else None,
-            *(Boxes(to_matrix(block["low"], dim), to_matrix(block["high"], dim)) for block in (probe_block, mass_block)),
-            mass_block["weight"].to_numpy(),
-            radius,
-        )
-        weighed = with_columns(probe_block.select(["point_id", "coords", "low", "high"]), least=least, most=most)
-        return weighed.filter(most > 0)
-
-    shipped = collect_for_broadcast(probes, 1 + 3 * dim, at_most=BLOCK_ROWS)
-    if shipped is not None:
+        # A probe arrives once for each tile of the bundle that it can reach.
+        once = probe_block.select(_PROBE).take(np.unique(probe_block["point_id"].to_numpy(), return_index=True)[1])
+        marks = to_matrix(once["coords"], dim) if width else None
+        least, most = weigh_block(marks, boxes(once), boxes(mass_block), mass_block["weight"].to_numpy(), radius)
+        return with_columns(once, least=least, most=most).filter(most > 0)
+
+    if n_probes <= BLOCK_ROWS and fits_broadcast(n_probes, 1 + 3 * dim):
+        shipped = probes.toArrow()
 
         def weigh_partition(batches):
             for block in in_blocks(batches, BLOCK_ROWS):
@@ -64,12 +68,12 @@ def weigh_boxes(probes: DataFrame, masses: DataFrame, dim: int, radius: float, w
         partial = masses.mapInArrow(weigh_partition, _WEIGHED)
     else:
         side, reach = literal(_RADII_PER_TILE * radius), literal(radius + 2.5 * width)
-        partial = tiled_cogroup(
-            with_keys_near(materialize(probes), "coords", dim, side, reach),
-            with_own_key(masses, "low", dim, side),
-            join_keys(dim),
-            BLOCK_ROWS,
-        ).applyInArrow(weigh, _WEIGHED)
+        # Small tiles are bundled, or calling Python would cost more than weighing them.
+        n_bundles = max(4 * parallelism(probes), 4 * n_probes // BLOCK_ROWS)
+        bundle = F.pmod(F.xxhash64(*join_keys(dim)), F.lit(n_bundles)).alias("_bundle")
+        searching = with_keys_near(probes, "coords", dim, side, reach).select(*probes.columns, bundle)
+        placed = with_own_key(masses, "low", dim, side).select(*masses.columns, bundle)
+        partial = tiled_cogroup(searching, placed, ["_bundle"], BLOCK_ROWS).applyInArrow(weigh, _WEIGHED)
     return partial.groupBy("point_id").agg(
         *(per_axis("first({})", name, dim).alias(name) for name in ("coords", "low", "high")),
         F.expr("sum(least) AS least"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.bounded import lookup_join
+from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
@@ -56,7 +57,8 @@ def with_group_position(
     rows: DataFrame, by: Sequence[str], order: Order, name: str, start: int = 0
 ) -> DataFrame:
     """Number the rows of each group from ``start``. A large group spans several sorted slices."""
-    sliced = freeze_order(rows.orderBy(*by, *order)).withColumn("_slice", F.expr(_SLICE))
+    ordered = rows.repartitionByRange(parallelism(rows), *by, *order).sortWithinPartitions(*by, *order)
+    sliced = freeze_order(ordered).withColumn("_slice", F.expr(_SLICE))
     return number_runs(sliced, by, ["_slice"], name, start).drop("_slice")
 
 

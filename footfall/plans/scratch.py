@@ -50,8 +50,3 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
     stored, (n_rows,) = materialize_measured(rows, "count(*)")
     return stored, n_rows
-
-
-def parallelism(rows: DataFrame) -> int:
-    """Partitions for a compute-heavy step, which adaptive execution would size by bytes alone."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from footfall.plans.scratch import parallelism
+from footfall.plans.parallel import parallelism
 
 # Rows of one key that a task takes when each row finds about one partner.
 ROWS_PER_SALT = 250_000

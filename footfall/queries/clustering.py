@@ -163,7 +163,8 @@ def approx_kcenter(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_kcenter_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 9 centers when one percent of all vectors may be outliers, with their exact objective."""
-    return approximate.kcenter_with_share(inputs.features(spark, folder), FEATURE_DIM, k=9, outlier_percent=1).drop("coords")
+    features = inputs.features(spark, folder)
+    return approximate.kcenter_with_share(features, FEATURE_DIM, k=9, outlier_percent=1).drop("coords")
 
 
 def outlier_model_scoring(spark: SparkSession, folder: str) -> DataFrame:

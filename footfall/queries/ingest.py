@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import text
-from footfall.functions.reuse import evaluated_once
 from footfall.jobs import incremental, loading
 from footfall.jobs.popularity import run_popularity_job
 from footfall.operators import audit
 from footfall.operators.popularity import ALL_COUNTRIES
+from footfall.plans.bounded import union_all
+from footfall.plans.parallel import map_concurrently
 from footfall.plans.scratch import new_folder
 from footfall.queries.inputs import (
     CHECKED_LINES_SQL,
@@ -68,8 +69,8 @@ PARSED_VECTORS_SQL = f"SELECT line_id, coords FROM {numeric_lines_sql('vector_te
 
 def parse_vector(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers on every numeric line of the vector files, however many they are."""
-    coords = evaluated_once(text.parse_vector("raw_line")).alias("coords")
-    return read_table(spark, folder, "vector_text").select("line_id", coords).where("coords IS NOT NULL")
+    parsed = text.parse_vector(read_table(spark, folder, "vector_text"), "raw_line")
+    return parsed.select("line_id", "coords").where("coords IS NOT NULL")
 
 
 LOADED_POINTS_SQL = " UNION ALL ".join(
@@ -84,11 +85,12 @@ LOADED_POINTS_SQL = " UNION ALL ".join(
 
 def load_points(spark: SparkSession, folder: str) -> DataFrame:
     """Load both sets of point files, each at its own dimension, and set malformed lines aside."""
-    pickups, vectors = (
-        loading.load_points(spark, table_path(folder, name), FROM_LINE_TABLE).selectExpr(f"'{name}' AS source_table", "*")
-        for name in _POINT_FILES
-    )
-    return pickups.union(vectors)
+
+    def load(name: str) -> DataFrame:
+        loaded = loading.load_points(spark, table_path(folder, name), FROM_LINE_TABLE)
+        return loaded.selectExpr(f"'{name}' AS source_table", "*")
+
+    return union_all(map_concurrently(spark, load, _POINT_FILES))
 
 
 FILE_AUDIT_SQL = f"""

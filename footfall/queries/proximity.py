@@ -1,7 +1,6 @@
 """Queries about distances between points: preparation, joins and ball weights."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions import vectors
 from footfall.operators import points, proximity
@@ -47,8 +46,8 @@ BUCKETS_SQL = f"SELECT point_id, (point_id % 16 + 16) % 16 AS bucket FROM {FEATU
 
 
 def bucket_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of 16 disjoint buckets each vector falls in."""
-    return points.with_bucket(inputs.features(spark, folder), n_buckets=16).select("point_id", "bucket")
+    """The vectors split into 16 disjoint buckets, one per partition."""
+    return points.bucket_points(inputs.features(spark, folder), n_buckets=16).select("point_id", "bucket")
 
 
 def _beside_first_vector(spark: SparkSession, folder: str) -> DataFrame:

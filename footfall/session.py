@@ -10,6 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs leave a checkpoint per step; Spark drops each once nothing reads it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The popularity streams keep every pair, which outgrows a state store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows down iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.reuse import evaluated_once
 from footfall.functions.text import parse_vector
 from footfall.sources.lines import read_lines
 from footfall.sources.quarantine import accepted
@@ -11,14 +10,14 @@ from footfall.sources.quarantine import accepted
 
 def usual_dimension(lines: DataFrame) -> int:
     """The most common length of the numeric lines: the smallest on a tie, and 1 if there are none."""
-    lengths = lines.select(evaluated_once(F.array_size(parse_vector("raw_line"))).alias("dim"))
+    lengths = parse_vector(lines, "raw_line").selectExpr("array_size(coords) AS dim")
     usual = lengths.dropna().groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
     return usual.dim if usual else 1
 
 
 def parse_points(lines: DataFrame, dim: int) -> DataFrame:
     """Add the ``coords`` of ``raw_line`` and the ``reason`` why it is no point, if it is none."""
-    return lines.withColumn("coords", evaluated_once(parse_vector("raw_line"))).selectExpr(
+    return parse_vector(lines, "raw_line").selectExpr(
         "*",
         f"""CASE WHEN coords IS NULL THEN 'not_numeric'
                  WHEN size(coords) != {dim} THEN 'wrong_dimension' END AS reason""",

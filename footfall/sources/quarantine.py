@@ -1,5 +1,7 @@
 """Setting malformed input aside. Checked rows carry a ``reason``, which is null on sound rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> None:
         raise MalformedInput(f"Malformed input: {row.asDict()}")
 
 
-def without_sound_text(checked: DataFrame) -> DataFrame:
-    """Blank the file and text of sound lines, which a checkpoint would only carry along."""
-    blanked = {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("file_name", "raw_line")}
-    return checked.withColumns(blanked)
+def without_sound_text(checked: DataFrame, columns: Sequence[str] = ("file_name", "raw_line")) -> DataFrame:
+    """Blank these columns on sound lines, where a checkpoint would only carry them along."""
+    return checked.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in columns})

@@ -46,7 +46,8 @@ def read_points(folder: str, table: str, dim: int, keep=lambda row: True) -> Poi
         row["id"] = row.get("center_rank", next(iter(row.values())))
         row["at"] = _numbers(row["raw_line"]) if "raw_line" in row else row.get("coords", row.get("embedding"))
     located = (row for row in rows if row["at"] and len(row["at"]) == dim and None not in row["at"])
-    rows = sorted((row for row in located if all(map(math.isfinite, row["at"])) and keep(row)), key=lambda row: row["id"])
+    usable = (row for row in located if all(map(math.isfinite, row["at"])) and keep(row))
+    rows = sorted(usable, key=lambda row: row["id"])
     return Points(rows, [row["id"] for row in rows], np.array([row["at"] for row in rows]).reshape(-1, dim))
 
 

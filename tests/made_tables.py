@@ -19,11 +19,20 @@ _TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
-_PRODUCTS = ["9", "10", "010", "12", "123", "POST", "post", "POST ", "é", "é", "～", "\U0001f600", "", None]
+_PRODUCTS = ["9", "10", "010", "12", "123", "POST", "post", "POST ", "\u00e9", "e\u0301", "\uff5e", "\U0001f600", "", None]
 _CUSTOMERS = [345, 45, 0, -7, 2**63 - 1, -(2**63), None, *range(100, 125)]
-_COUNTRIES = ["Talvia"] * 5 + ["talvia", "Talvia ", "all", "", None, "a/b=c%", "Grün", "Grün", ".."]
-_ODD_DATES = [None, "2024-02-30 10:00:00", "2024-03-01", "2024-3-01 10:00:00", "2024-03-01 24:00:00",
-              "2024-03-01T10:00:00", " 2024-03-01 10:00:00", "0000-00-00 00:00:00", "2018-11-04 00:30:00"]
+_COUNTRIES = ["Talvia"] * 5 + ["talvia", "Talvia ", "all", "", None, "a/b=c%", "Gr\u00fcn", "Gru\u0308n", ".."]
+_ODD_DATES = [
+    None,
+    "2024-02-30 10:00:00",
+    "2024-03-01",
+    "2024-3-01 10:00:00",
+    "2024-03-01 24:00:00",
+    "2024-03-01T10:00:00",
+    " 2024-03-01 10:00:00",
+    "0000-00-00 00:00:00",
+    "2018-11-04 00:30:00",
+]
 _ODD_TRANSACTION_LINES = [
     "",
     ",,,,,,,",
@@ -34,13 +43,14 @@ _ODD_TRANSACTION_LINES = [
     "1;9;x;2;d;p;7;Talvia",
     "1,9,x,1.5,d,p,7,Talvia",
     "1,9,x,\t1,d,p,7,Talvia",
-    "1,9,x,١,d,p,7,Talvia",
-    "1,9,x,1 ,d,p,7,Talvia",
+    "1,9,x,\u0661,d,p,7,Talvia",
+    "1,9,x,1\u2028,d,p,7,Talvia",
     "1,9,x,1,d,p, ,Talvia",
     "1,9,x,1,d,p,9223372036854775808,Talvia",
     "1,new,x,0000000000000000000000001,d,p,-9223372036854775808,Talvia",
 ]
-_ODD_NUMBERS = ["", "NaN", "-inf", "1e999", "1.5d", "0x1p3", "1_0", "1 2", ".", "1e", "\t1", " +1. ", "-.5E+1", "1e-999"]
+_BAD_NUMBERS = ["", "NaN", "-inf", "1e999", "1.5d", "0x1p3", "1_0", "1 2", ".", "1e", "\t1"]
+_ODD_NUMBERS = [*_BAD_NUMBERS, " +1. ", "-.5E+1", "1e-999"]
 
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
@@ -71,7 +81,8 @@ def _numbered(dice: random.Random, rows: list[tuple]) -> list[tuple]:
 
 def _retail(dice: random.Random) -> dict[str, list[tuple]]:
     def transaction() -> tuple:
-        sold = datetime(2023, 12, 1) + timedelta(days=dice.choice([*range(62), *range(91, 120)]), hours=dice.randrange(24))
+        day = dice.choice([*range(62), *range(91, 120)])
+        sold = datetime(2023, 12, 1) + timedelta(days=day, hours=dice.randrange(24))
         return (
             dice.choice([None, *map(str, range(40))]),
             dice.choice(_PRODUCTS + [f"P{number}" for number in range(15)]),
@@ -104,7 +115,17 @@ def _cloud(dice: random.Random, n: int, dim: int, step: float, spacing: float) -
 
 def _broken(dim: int) -> list:
     rest = [1.0] * (dim - 1)
-    return [None, [], rest, [1.0] * (dim + 1), [None, *rest], [NAN, *rest], [*rest, INF], [-INF, *rest], [NAN, None, *rest[1:]]]
+    return [
+        None,
+        [],
+        rest,
+        [1.0] * (dim + 1),
+        [None, *rest],
+        [NAN, *rest],
+        [*rest, INF],
+        [-INF, *rest],
+        [NAN, None, *rest[1:]],
+    ]
 
 
 def _point_lines(dice: random.Random, points: list[list[float]]) -> list[tuple]:
@@ -127,6 +148,7 @@ def _geometry(dice: random.Random) -> dict[str, list[tuple]]:
         "single": pickups[:1],
         "unusable": [[]],
     }
+    weights = [1] * 40 + [2, 3, 19] * 9 + [None, 0, -4, 2**40]
     radii = [0.0, 0.0, 0.5, 1.5, 2.5, 40.0, 1e-12, 1e6, None, NAN, INF, -1.0]
     probes = [[value + dice.choice([0, 0, 0.5, 30]) for value in point] for point in weighted[:80]] + _broken(3)
     return {
@@ -139,7 +161,7 @@ def _geometry(dice: random.Random) -> dict[str, list[tuple]]:
         "weighted_points": _numbered(
             dice,
             [
-                (at, dice.choice([1] * 40 + [2, 3, 19] * 9 + [None, 0, -4, 2**40]), dice.choice([-1] * 9 + [*range(40)]))
+                (at, dice.choice(weights), dice.choice([-1] * 9 + [*range(40)]))
                 for at in weighted + _broken(3)
             ]
             + [([1.0, 2.0, 3.0], 9, 2**62)],

@@ -29,6 +29,7 @@ def no_task_holds_it(monkeypatch):
 def shards_of(monkeypatch):
     """Shard every group that has more than a given number of rows."""
     monkeypatch.setattr(traversal, "UNSPLIT_SHARDS", 1)
+    monkeypatch.setattr(traversal, "LOOKAHEAD", 2)
     return lambda rows: monkeypatch.setattr(traversal, "SHARD_ROWS", rows)
 
 
@@ -58,7 +59,8 @@ def test_sharded_traversal_of_unequal_groups(spark, monkeypatch, shards_of):
         covers = [brute_force.objective(at[members], at[members[picks[: n + 1]]], 0) for n in range(len(picks))]
         expected += [(group, rank, *row) for rank, row in enumerate(zip(members[picks], *figures, covers))]
     found = traversal.farthest_first(point_frame(spark, at, weights, groups), 2, 20, by=["group_id"])
-    assert rows_of(found.select("group_id", "pick_rank", "point_id", "weight", "cluster_radius", "cover_radius")) == expected
+    found = found.select("group_id", "pick_rank", "point_id", "weight", "cluster_radius", "cover_radius")
+    assert rows_of(found) == expected
 
 
 def test_sharded_traversal_follows_a_given_order(spark, shards_of):
@@ -66,7 +68,8 @@ def test_sharded_traversal_follows_a_given_order(spark, shards_of):
     at, groups = lattice_clusters(2, 500, 3, width=2), -(np.arange(500) % 7)
     order = np.argsort(groups, kind="stable")
     found = traversal.farthest_first(point_frame(spark, at, groups=groups), 3, 40, order=["group_id", "point_id"])
-    assert rows_of(found.select("pick_rank", "point_id")) == list(enumerate(order[brute_force.farthest_first(at[order], 40)]))
+    expected = order[brute_force.farthest_first(at[order], 40)]
+    assert rows_of(found.select("pick_rank", "point_id")) == list(enumerate(expected))
 
 
 def assert_stands_for(summary, at: np.ndarray, size: int, worst_ratio: float) -> None:

@@ -32,11 +32,16 @@ def test_integers(spark):
 def test_vectors(spark):
     good = {"1": [1.0], " +1. ,-.5E+1": [1.0, -5.0], "1e-999,0.1": [0.0, 0.1], "2," * 20_000 + "2": [2.0] * 20_001}
     bad = dict.fromkeys(["", "1,", ",1", "NaN", "inf", "1e999", "-" + "9" * 400, "1.5d", "1f", ".", "1;2", "1 2"])
-    assert parsed(spark, text.parse_vector, good | bad) == good | bad
+    bad |= dict.fromkeys([" ", "1e", "e1", "1..2", "--1", "- 1", "1e1.5", "1, ,2"])
+    lines = small_frame(spark, [(line,) for line in good | bad], "line string")
+    assert dict(text.parse_vector(lines, "line").collect()) == good | bad
 
 
 def test_timestamps(spark):
-    good = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2018-11-04 00:30:00": datetime(2018, 11, 4, 0, 30)}
+    good = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "2018-11-04 00:30:00": datetime(2018, 11, 4, 0, 30),
+    }
     bad = dict.fromkeys(["2023-02-29 00:00:00", "2024-01-01", "2024-01-01 00:00:60", "0000-01-01 00:00:00", "now"])
     assert parsed(spark, text.parse_timestamp, good | bad) == good | bad
 
@@ -57,7 +62,8 @@ def test_coordinate_faults_agree_with_the_filter(spark):
 
 def test_every_form_of_the_distance_agrees_to_the_last_bit(spark):
     left, right = np.random.default_rng(0).normal(size=(2, 50, 64))
-    frame = small_frame(spark, zip(range(50), left.tolist(), right.tolist()), "id int, a array<double>, b array<double>")
+    rows = zip(range(50), left.tolist(), right.tolist())
+    frame = small_frame(spark, rows, "id int, a array<double>, b array<double>")
     forms = vectors.squared_euclidean("a", "b"), vectors.squared_euclidean("a", "b", 64), vectors.euclidean("a", "b")
     expected = squared_distances(left, right).diagonal()
     assert rows_of(frame.select("id", *forms)) == list(zip(range(50), expected, expected, np.sqrt(expected)))
@@ -75,7 +81,9 @@ def test_closest_pair(points):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(0, 1000), st.integers(1, 5), st.sampled_from([1e-170, 1e-160, 0.1, 1, 1e148, 1e200]), st.floats(0, 1e15))
+@given(
+    st.integers(0, 1000), st.integers(1, 5), st.sampled_from([1e-170, 1e-160, 0.1, 1, 1e148, 1e200]), st.floats(0, 1e15)
+)
 def test_screened_traversal_is_exact_at_any_scale(seed, dim, scale, remoteness):
     points = lattice_clusters(seed, 120, dim, width=2) * scale
     points[seed % 2] += remoteness * scale

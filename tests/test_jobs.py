@@ -140,7 +140,9 @@ def test_trimming_breaks_ties_by_id_and_keeps_the_outliers_apart(spark, tmp_path
 
 def test_merging_files_survives_a_stop_and_ignores_reruns(spark, tmp_path):
     root = str(tmp_path / "store")
-    history = small_frame(spark, [("9", 7, 1), ("POST", 7, 1)], "product_id string, customer_id bigint, quantity bigint")
+    history = small_frame(
+        spark, [("9", 7, 1), ("POST", 7, 1)], "product_id string, customer_id bigint, quantity bigint"
+    )
 
     def merge(**files: str) -> int:
         store = Store(spark, root)

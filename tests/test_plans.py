@@ -74,7 +74,7 @@ def test_positions_and_running_totals_cross_slices(skewed, many_slices):
     ordered = sorted(skewed_rows(400), key=lambda row: (-row[2], row[0]))
     totals = accumulate(row[1] for row in ordered)
     numbered = ranking.with_position(skewed, [F.desc("value"), "id"], "place", 1, running_total="key")
-    assert rows_of(numbered) == rows_of((*row, place + 1, total) for place, (row, total) in enumerate(zip(ordered, totals)))
+    assert rows_of(numbered) == rows_of((*row, *figures) for row, *figures in zip(ordered, range(1, 401), totals))
 
 
 @pytest.mark.parametrize("task_top_rows", [2, 1000])
@@ -92,7 +92,7 @@ def test_top_rows_overall_and_per_group(skewed, many_slices, monkeypatch, task_t
 @pytest.mark.parametrize("place", [0, 5, 200, 399, 400])
 def test_nth_largest(skewed, monkeypatch, place):
     monkeypatch.setattr(ranking, "TASK_TOP_ROWS", 3)
-    ordered = [*sorted(((value, row) for row, _, value in skewed_rows(400)), key=lambda pair: (-pair[0], pair[1])), None]
+    ordered = [(row[2], row[0]) for row in sorted(skewed_rows(400), key=lambda row: (-row[2], row[0]))] + [None]
     assert ranking.nth_largest(skewed, "value", "id", place) == ordered[place]
 
 

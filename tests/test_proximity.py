@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 
 from footfall.operators import assignment, neighbours, proximity, separation
-from footfall.queries import proximity as queries
-from footfall.queries import siting
+from footfall.queries import proximity as queries, siting
 from tests import brute_force
 from tests.helpers import assert_matches_sql, lattice_clusters, point_frame, rows_of
 
@@ -16,7 +15,8 @@ EXTREMES = [[0, 0], [3, 4], [-0.0, 0], [1e-200, 0], [1e300, 1], [1e300, 5], [1.7
 def test_balls_are_closed_and_survive_extreme_coordinates(spark, radius):
     points = point_frame(spark, EXTREMES)
     expected = np.argwhere(np.sqrt(brute_force.squared(np.array(EXTREMES), np.array(EXTREMES))) <= min(radius, 1e154))
-    assert rows_of(proximity.pairs_within(points, points, 2, radius).select("probe_id", "point_id")) == rows_of(expected)
+    pairs = proximity.pairs_within(points, points, 2, radius)
+    assert rows_of(pairs.select("probe_id", "point_id")) == rows_of(expected)
     probes = points.selectExpr("point_id AS probe_id", "coords", f"double('{radius}') AS radius")
     assert rows_of(proximity.radius_join(probes, points, 2).drop("distance")) == rows_of(expected)
 
@@ -25,7 +25,8 @@ def test_balls_are_closed_and_survive_extreme_coordinates(spark, radius):
 def test_ball_weights_in_any_dimension(spark, either_join, dim):
     at, weights = lattice_clusters(dim, 300, dim), np.arange(1, 301)
     expected = (brute_force.ball_weights(at, at, counted, 3.0) for counted in (np.ones(300, int), weights))
-    assert rows_of(proximity.ball_weights(point_frame(spark, at, weights), dim, 3.0)) == list(zip(range(300), *expected))
+    found = proximity.ball_weights(point_frame(spark, at, weights), dim, 3.0)
+    assert rows_of(found) == list(zip(range(300), *expected))
 
 
 @pytest.mark.parametrize(
@@ -63,7 +64,8 @@ def test_nearest_and_runner_up_with_ties_and_repeated_centers(spark, any_assignm
 def test_a_lone_center_serves_at_any_distance(spark, any_assignment_plan):
     points, center = point_frame(spark, [[2e6], [1e300]]), assignment.center_table(spark, [[0]])
     assigned = assignment.assign_nearest(points, center, 1, runner_up=True)
-    assert rows_of(assigned.select("center_rank", "distance", "runner_up_squared")) == [(0, 2e6, None), (0, np.inf, None)]
+    found = assigned.select("center_rank", "distance", "runner_up_squared")
+    assert rows_of(found) == [(0, 2e6, None), (0, np.inf, None)]
 
 
 def test_without_centers_nothing_is_assigned_and_everything_is_uncovered(spark):

@@ -75,7 +75,8 @@ def test_update_coreset_store(spark, folder):
 
 def test_weighted_coreset(spark, folder):
     picks = picks_per_group(read_points(folder, "feature_points", 7), lambda row: row["id"] % 16, 210)
-    assert rows_of(clustering.weighted_coreset(spark, folder)) == [(*pick[:4], index) for index, pick in enumerate(picks)]
+    expected = [(*pick[:4], index) for index, pick in enumerate(picks)]
+    assert rows_of(clustering.weighted_coreset(spark, folder)) == expected
 
 
 def test_merge_coresets(spark, folder):

@@ -51,7 +51,12 @@ def test_approx_pair_rollup(spark, folder):
     pairs = defaultdict(set)
     for row in read_purchases(folder):
         country, month = row["country"], f"{row['loaded_at']:%Y-%m}"
-        groups = [("country_month", country, month), ("country", country, "*"), ("month", "*", month), ("total", "*", "*")]
+        groups = [
+            ("country_month", country, month),
+            ("country", country, "*"),
+            ("month", "*", month),
+            ("total", "*", "*"),
+        ]
         for group in groups if country is not None else []:
             pairs[group].add((row["product_id"], row["customer_id"]))
     estimates = {row[:3]: row[3] for row in rows_of(retail.approx_pair_rollup(spark, folder))}
@@ -59,7 +64,8 @@ def test_approx_pair_rollup(spark, folder):
 
 
 def test_approx_objective(spark, folder):
-    distances = np.sort(brute_force.nearest(read_points(folder, "pickups", 2).at, read_plan(folder, "proposed"))[1])[::-1]
+    pickups = read_points(folder, "pickups", 2).at
+    distances = np.sort(brute_force.nearest(pickups, read_plan(folder, "proposed"))[1])[::-1]
     n, rows = len(distances), rows_of(siting.approx_objective(spark, folder))
     slack = math.ceil(1 + n / 5000)
     assert [row[:3] for row in rows] == [(share, n, n * share // 1000) for share in (1, 10, 50, 100)]

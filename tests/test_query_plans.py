@@ -15,7 +15,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_folder):
 
 
 def test_popularity_shuffles_on_the_pair_before_the_product(spark, small_folder):
-    exchanges = [line for line in physical_plan(retail.product_popularity(spark, small_folder)).splitlines() if "Exchange" in line]
+    plan = physical_plan(retail.product_popularity(spark, small_folder))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert ["customer_id" in line for line in exchanges] == [False, True]
 
 
@@ -31,7 +32,13 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, small_folder):
 
 @pytest.mark.parametrize(
     "query",
-    [proximity.radius_join, proximity.ball_weights, proximity.euclidean, siting.center_removal_impact, retail.top_products],
+    [
+        proximity.radius_join,
+        proximity.ball_weights,
+        proximity.euclidean,
+        siting.center_removal_impact,
+        retail.top_products,
+    ],
 )
 def test_joins_are_equi_joins(spark, small_folder, query):
     plan = physical_plan(query(spark, small_folder))

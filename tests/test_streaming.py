@@ -50,7 +50,8 @@ def test_popularity(spark, odd_folder, run_in_pieces):
     store = run_in_pieces("retail_text", popularity.track_popularity)
     assert_matches_sql(store.read("popularity"), odd_folder, streams.LINE_POPULARITY_SQL)
     quarantined = spark.read.parquet(f"{store.root}/quarantine").select("line_id", "reason")
-    assert_matches_sql(quarantined, odd_folder, f"SELECT line_id, reason FROM {CHECKED_LINES_SQL} WHERE reason NOT NULL")
+    malformed_sql = f"SELECT line_id, reason FROM {CHECKED_LINES_SQL} WHERE reason NOT NULL"
+    assert_matches_sql(quarantined, odd_folder, malformed_sql)
 
 
 def test_top_products(odd_folder, run_in_pieces):
@@ -66,7 +67,9 @@ def test_daily_popularity(odd_folder, run_in_pieces):
 
 def test_outlier_alerts(spark, odd_folder, run_in_pieces):
     centers = plan(spark, odd_folder, "current")
-    store = run_in_pieces("pickup_text", lambda lines, root: monitoring.raise_outlier_alerts(lines, centers, 2, 0.25, root))
+    store = run_in_pieces(
+        "pickup_text", lambda lines, root: monitoring.raise_outlier_alerts(lines, centers, 2, 0.25, root)
+    )
     alerts = store.read("alerts").select("line_id", "center_rank", "distance")
     assert_matches_sql(alerts, odd_folder, streams.OUTLIER_ALERTS_SQL)
 
@@ -81,12 +84,16 @@ def test_center_load(spark, odd_folder, run_in_pieces):
 
 def test_farthest(spark, odd_folder, run_in_pieces):
     centers = plan(spark, odd_folder, "proposed")
-    store = run_in_pieces("pickups", lambda rows, root: monitoring.track_farthest(valid_points(rows, 2), centers, 2, 100, root))
+    store = run_in_pieces(
+        "pickups", lambda rows, root: monitoring.track_farthest(valid_points(rows, 2), centers, 2, 100, root)
+    )
     assert_matches_sql(store.read("farthest"), odd_folder, streams.FARTHEST_PICKUPS_SQL)
 
 
 def test_coreset(odd_folder, run_in_pieces):
-    store = run_in_pieces("feature_points", lambda rows, root: summaries.track_coreset(valid_points(rows, 7), 7, 30, root))
+    store = run_in_pieces(
+        "feature_points", lambda rows, root: summaries.track_coreset(valid_points(rows, 7), 7, 30, root)
+    )
     points, coreset = brute_force.read_points(odd_folder, "feature_points", 7), store.read("coreset").collect()
     radius = max(row.cluster_radius for row in coreset)
     assert len(coreset) <= 30 and store.read("summary").count() <= 30 * summaries.HEADROOM
@@ -96,7 +103,9 @@ def test_coreset(odd_folder, run_in_pieces):
 
 
 def test_centers(odd_folder, run_in_pieces):
-    store = run_in_pieces("feature_points", lambda rows, root: summaries.track_centers(valid_points(rows, 7), 7, 12, 11, root))
+    store = run_in_pieces(
+        "feature_points", lambda rows, root: summaries.track_centers(valid_points(rows, 7), 7, 12, 11, root)
+    )
     points = brute_force.read_points(odd_folder, "feature_points", 7)
     centers = points.of([row.point_id for row in store.read("centers").collect()])
     assert brute_force.optimum_is_at_least(points.at, 12, 11, brute_force.objective(points.at, centers, 11) / 5)
@@ -111,7 +120,8 @@ def test_a_pair_is_appended_once_however_much_later_it_returns(spark, tmp_path):
     for year, customers in [(2020, [1, 1, 2]), (2024, [2, 3])]:
         rows = [(None, "a", None, 1, None, None, customer, "Talvia", datetime(year, 1, 1)) for customer in customers]
         land(tmp_path, "retail_rows", str(year), rows)
-        await_all(popularity.track_distinct_pairs(stream_table(spark, str(tmp_path), "retail_rows"), f"{tmp_path}/root"))
+        stream = stream_table(spark, str(tmp_path), "retail_rows")
+        await_all(popularity.track_distinct_pairs(stream, f"{tmp_path}/root"))
     assert rows_of(spark.read.parquet(f"{tmp_path}/root/pairs")) == [("a", 1), ("a", 2), ("a", 3)]
 
 
