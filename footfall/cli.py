@@ -10,6 +10,7 @@ from footfall.jobs.kcenter import run_coreset_job, run_kcenter_job
 from footfall.jobs.loading import load_points, load_transactions
 from footfall.jobs.options import JobOptions
 from footfall.jobs.popularity import run_popularity_job
+from footfall.operators.greedy import CANDIDATE_RULES
 from footfall.plans.scratch import new_folder
 from footfall.session import build_session
 from footfall.sources.lines import INPUT_FORMATS, read_lines
@@ -67,6 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "store" not in arguments:
             command.add_argument("--output", help="a new folder for the results")
             command.add_argument("--strict", action="store_true", help="fail on a malformed line")
+        if "k" in arguments.split():
+            command.add_argument("--candidates", choices=CANDIDATE_RULES, default="uncovered", help="eligible centers")
     return parser
 
 
@@ -92,9 +95,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> list[str]:
         case "popularity":
             run_popularity_job(spark, args.K, args.H, args.country, args.path, options)
         case "kcenter":
-            run_kcenter_job(spark, args.path, args.k, args.z, options=options)
+            run_kcenter_job(spark, args.path, args.k, args.z, options=options, candidates=args.candidates)
         case "coreset":
-            run_coreset_job(spark, args.path, args.k, args.z, args.L, options=options)
+            run_coreset_job(spark, args.path, args.k, args.z, args.L, options=options, candidates=args.candidates)
     return report_head(spark, f"{options.output}/report", PRINTED_LINES) + done
 
 

@@ -1,10 +1,10 @@
 """Stored results that grow as files arrive, and that are safe to run again after any stop.
 
 A store remembers a fingerprint of each file that it has taken in. The same file offered again is
-skipped, and one whose content has changed is taken in anew.
+skipped, and one whose content has changed is taken in anew. It is enough to offer the recent files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,6 +80,17 @@ def popularity_changes(store: Store, since_commit: int = 0) -> DataFrame:
     )
 
 
+def _portions(files: DataFrame, n_files: int, size: int) -> Iterator[tuple[DataFrame, Column]]:
+    """Runs of files in name order, each with a filter that lets a scan skip the other runs."""
+    if n_files <= size:
+        yield files, F.lit(True)
+        return
+    queue = with_position(files, ["file_name"], "turn")
+    for start in range(0, n_files, size):
+        portion = queue.where(F.col("turn").between(start, start + size - 1)).drop("turn")
+        yield portion, F.col("file_name").between(*portion.agg(F.min("file_name"), F.max("file_name")).first())
+
+
 def update_coreset_store(
     store: Store, lines: DataFrame, dim: int, picks_per_file: int, files_per_commit: int = 10_000
 ) -> int:
@@ -89,14 +100,10 @@ def update_coreset_store(
     """
     require_integer("files_per_commit", files_per_commit, 1)
     pending, n_pending = _unseen_files(store, lines)
-    if n_pending > files_per_commit:
-        queue = with_position(pending, ["file_name"], "turn")
-        starts = range(0, n_pending, files_per_commit)
-        portions = [queue.where(F.col("turn").between(n, n + files_per_commit - 1)).drop("turn") for n in starts]
-    else:
-        portions = [pending] if n_pending or "files" not in store else []
-    for files in portions:
-        delivered = lookup_join(lines, files, min(n_pending, files_per_commit), ["file_name"])
+    if not n_pending and "files" in store:
+        return 0
+    for files, name_range in _portions(pending, n_pending, files_per_commit):
+        delivered = lookup_join(lines.where(name_range), files, min(n_pending, files_per_commit), ["file_name"])
         checked = materialize(without_sound_text(parse_points(delivered, dim), ["raw_line"]))
         picks = farthest_first(accepted_points(checked), dim, picks_per_file, by=_DELIVERY)
         coresets = picks.selectExpr(*_DELIVERY, "pick_rank", "point_id AS line_id", "coords", "weight")

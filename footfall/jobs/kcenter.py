@@ -45,6 +45,7 @@ class Run:
     k: int
     z: int
     n_buckets: int | None = None
+    candidates: str = "uncovered"
     n_points: int | None = None
     coreset_size: int | None = None
     solution: Solution = Solution()
@@ -52,7 +53,7 @@ class Run:
     seconds: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.problem = Problem(self.k, self.z)
+        self.problem = Problem(self.k, self.z, candidates=self.candidates)
         if self.n_buckets is not None:
             require_integer("L (n_buckets)", self.n_buckets, 1)
 
@@ -73,7 +74,7 @@ class Run:
                 coreset = build_coreset(points, dim, self.problem.n_witnesses, self.n_buckets)
                 self.n_points, self.coreset_size = coreset.weight, coreset.n_rows
             with self.stage("solve"):
-                self.solution = solve_coreset(coreset, dim, self.k, self.z)
+                self.solution = solve_coreset(coreset, dim, self.k, self.z, self.candidates)
         with self.stage("score"):
             self.objective = self.solution.objective(points, dim, self.z)
         return self
@@ -96,14 +97,22 @@ class Run:
 
 
 def run_kcenter_job(
-    spark: SparkSession, path: str, k: int, z: int, *, options: JobOptions = JobOptions(), dim: int | None = None
+    spark: SparkSession,
+    path: str,
+    k: int,
+    z: int,
+    *,
+    options: JobOptions = JobOptions(),
+    dim: int | None = None,
+    candidates: str = "uncovered",
 ) -> DataFrame:
     """Choose up to ``k`` centers with ``z`` outliers directly from all points of the files at ``path``.
 
     Leaves ``centers``, ``report`` and ``quarantine`` under the output folder, and returns the
     centers, each with the figures of the run. Without ``dim``, the most common one is used.
+    ``candidates="all"`` also lets points that are already covered become centers.
     """
-    return _run_on_files(spark, Run(k, z), path, options, dim)
+    return _run_on_files(spark, Run(k, z, candidates=candidates), path, options, dim)
 
 
 def run_coreset_job(
@@ -115,10 +124,11 @@ def run_coreset_job(
     *,
     options: JobOptions = JobOptions(),
     dim: int | None = None,
+    candidates: str = "uncovered",
 ) -> DataFrame:
     """Like :func:`run_kcenter_job`, but solve on the coresets of ``n_buckets`` (L) buckets."""
     require_integer("L (n_buckets)", n_buckets, 1)
-    return _run_on_files(spark, Run(k, z, n_buckets), path, options, dim)
+    return _run_on_files(spark, Run(k, z, n_buckets, candidates), path, options, dim)
 
 
 def _run_on_files(spark: SparkSession, run: Run, path: str, options: JobOptions, dim: int | None) -> DataFrame:

@@ -55,7 +55,7 @@ def outlier_summary(points: DataFrame, dim: int) -> tuple[DataFrame, int]:
         .groupBy("center_rank", F.expr("ceil(log2(distance))"))
         .agg(F.expr("count(*) AS weight"), F.expr("max(distance) AS cluster_radius"))
     )
-    summary = lookup_join(rings, anchors, n_anchors, ["center_rank"]).selectExpr(
+    summary = lookup_join(rings, anchors, n_anchors, ["center_rank"], dim=dim).selectExpr(
         "center_rank AS point_id", "coords", "weight", "cluster_radius"
     )
     stored, (n_points,) = materialize_measured(summary, "coalesce(sum(weight), 0)")

@@ -19,14 +19,16 @@ from footfall.plans.scratch import materialize_counted
 CORESET_ALPHA = 2
 
 
-def build_coreset(
-    points: DataFrame, dim: int, picks_per_bucket: int, n_buckets: int, hashed: bool = False
-) -> Sites:
+def build_coreset(points: DataFrame, dim: int, picks_per_bucket: int, n_buckets: int, seed: int | None = None) -> Sites:
     """The weighted picks of all buckets, with their ``bucket`` and ``pick_rank``.
 
-    ``n_buckets`` shapes the result only: a bucket that is too large for one task is sharded.
+    ``n_buckets`` shapes the result only: a bucket that is too large for one task is sharded. With
+    a ``seed``, the buckets and their first picks are drawn by hash instead of following the ids.
     """
-    picks = farthest_first(with_bucket(points, n_buckets, hashed), dim, picks_per_bucket, by=["bucket"])
+    bucketed, order = with_bucket(points, n_buckets, seed), ["point_id"]
+    if seed is not None:
+        bucketed, order = bucketed.withColumn("draw", F.xxhash64("point_id", F.lit(seed))), ["draw", *order]
+    picks = farthest_first(bucketed, dim, picks_per_bucket, ["bucket"], order)
     return Sites.stored(picks.select("bucket", "pick_rank", "point_id", "coords", "weight"))
 
 
@@ -35,15 +37,15 @@ def with_coreset_index(coreset: DataFrame) -> DataFrame:
     return with_position(coreset, ["bucket", "pick_rank"], "coreset_index")
 
 
-def solve_coreset(coreset: Sites, dim: int, k: int, z: int) -> Solution:
+def solve_coreset(coreset: Sites, dim: int, k: int, z: int, candidates: str = "uncovered") -> Solution:
     """Solve k-center with outliers on the result of :func:`build_coreset`."""
     ordered = coreset.rows.withColumn("turn", F.expr(f"bucket * {coreset.n_rows} + pick_rank"))
-    return solve(ordered, dim, Problem(k, z, CORESET_ALPHA), order="turn", n_rows=coreset.n_rows)
+    return solve(ordered, dim, Problem(k, z, CORESET_ALPHA, candidates), order="turn", n_rows=coreset.n_rows)
 
 
-def coreset_kcenter(points: DataFrame, dim: int, k: int, z: int, n_buckets: int) -> Solution:
+def coreset_kcenter(points: DataFrame, dim: int, k: int, z: int, n_buckets: int, seed: int | None = None) -> Solution:
     """Build a coreset of ``k + z + 1`` picks per bucket and solve on it."""
-    return solve_coreset(build_coreset(points, dim, Problem(k, z).n_witnesses, n_buckets), dim, k, z)
+    return solve_coreset(build_coreset(points, dim, Problem(k, z).n_witnesses, n_buckets, seed), dim, k, z)
 
 
 def merge_coresets(coresets: DataFrame, dim: int, size: int, by: Sequence[str]) -> DataFrame:

@@ -81,7 +81,7 @@ def _descend(probes: DataFrame, levels: list[tuple[DataFrame, int]], dim: int) -
         if depth > 1:
             searching = materialize(searching)
         front = (
-            lookup_join(searching, nodes.withColumn("opened", entered_by), n_nodes, ["opened"])
+            lookup_join(searching, nodes.withColumn("opened", entered_by), n_nodes, ["opened"], dim=3 * dim)
             .selectExpr(*carried, "bound", "node", "site_id", "n_points", f"{gap} AS gap", f"{to_site} AS d")
             .where("gap <= bound")
             .withColumn("bound", F.expr("least(bound, min(d) OVER (PARTITION BY probe))"))
@@ -112,7 +112,7 @@ def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_
     if runner_up:
         second = _descend(found.selectExpr("*", "if(is_shared, NULL, center_rank) AS skipped"), levels, dim)
         found = found.join(second.selectExpr("probe", "squared_distance AS runner_up_squared"), "probe", "left")
-    return lookup_join(points, found.drop("probe", "is_shared"), n_found, ["coords"])
+    return lookup_join(points, found.drop("probe", "is_shared"), n_found, ["coords"], dim=dim)
 
 
 def near_neighbours(points: DataFrame, dim: int, n_curves: int = 5, window: int = 1024) -> DataFrame:

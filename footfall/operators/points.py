@@ -57,16 +57,16 @@ def earliest_point(dim: int) -> list[Column]:
     return [F.expr("min(point_id) AS point_id"), per_axis("min_by({}, point_id)", "coords", dim).alias("coords")]
 
 
-def with_bucket(points: DataFrame, n_buckets: int, hashed: bool = False) -> DataFrame:
-    """Add a ``bucket`` from 0: the id modulo ``n_buckets``, or its hash if ids follow a pattern."""
+def with_bucket(points: DataFrame, n_buckets: int, seed: int | None = None) -> DataFrame:
+    """Add a ``bucket`` from 0: the id modulo ``n_buckets``, or with a ``seed`` its hash modulo that."""
     require_integer("n_buckets", n_buckets, 1)
-    key = "xxhash64(point_id)" if hashed else "bigint(point_id)"
+    key = "bigint(point_id)" if seed is None else f"xxhash64(point_id, {seed})"
     return points.withColumn("bucket", F.expr(f"pmod({key}, {n_buckets})"))
 
 
-def bucket_points(points: DataFrame, n_buckets: int, hashed: bool = False) -> DataFrame:
+def bucket_points(points: DataFrame, n_buckets: int, seed: int | None = None) -> DataFrame:
     """:func:`with_bucket`, laid out with exactly one partition per bucket."""
-    return with_bucket(points, n_buckets, hashed).repartitionById(n_buckets, F.expr("int(bucket)"))
+    return with_bucket(points, n_buckets, seed).repartitionById(n_buckets, F.expr("int(bucket)"))
 
 
 def sample_points(points: DataFrame, n: int) -> DataFrame:

@@ -149,7 +149,7 @@ def ball_weights(points: DataFrame, dim: int, radius: float) -> DataFrame:
     require_non_negative("radius", radius)
     sites, n_sites = materialize_counted(merge_locations(points, dim))
     totals = ball_totals(sites, sites, dim, radius, n_sites, n_sites).drop("point_id")
-    return lookup_join(points.select("point_id", "coords"), totals, n_sites, ["coords"]).drop("coords")
+    return lookup_join(points.select("point_id", "coords"), totals, n_sites, ["coords"], dim=dim).drop("coords")
 
 
 def estimated_ball_weights(points: DataFrame, dim: int, radius: float, slack: float) -> DataFrame:
@@ -239,5 +239,5 @@ def catchments(points: DataFrame, centers: DataFrame, dim: int, radius: float) -
             F.expr("sum(if(n_reaching = 1, n_points, 0)) AS n_exclusive"),
         )
     )
-    counted = lookup_join(centers, reached.join(sites, "point_id"), n_sites, ["coords"], "left")
+    counted = lookup_join(centers, reached.join(sites, "point_id"), n_sites, ["coords"], "left", dim)
     return counted.select("center_rank", "n_reached", "n_exclusive").fillna(0)

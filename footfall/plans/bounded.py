@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 from footfall.plans.scratch import materialize_counted
 from footfall.plans.skew import salted_join
 
-# The most values, rows times fields, that any operator broadcasts: some tens of megabytes.
-BROADCAST_VALUES = 2_000_000
+# The most eight-byte values that any operator broadcasts: some tens of megabytes.
+BROADCAST_VALUES = 3_000_000
+# What a row's entry in a hash table, and a text key, count as.
+_VALUES_PER_ROW = 4
+_VALUES_PER_TEXT = 8
 
 
 def fits_broadcast(n_rows: int | None, n_fields: int) -> bool:
     """Whether a table is known to be small enough to send to every executor."""
-    return n_rows is not None and n_rows * n_fields <= BROADCAST_VALUES
+    return n_rows is not None and n_rows * (n_fields + _VALUES_PER_ROW) <= BROADCAST_VALUES
 
 
 def collect_within(rows: DataFrame, limit: int) -> pa.Table | None:
@@ -45,11 +48,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, n_lookup: int, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, n_lookup: int, keys: Sequence[str], how: str = "inner", dim: int = 0
 ) -> DataFrame:
-    """Join a counted table to ``rows``: by broadcast if it is small, else with hot keys salted."""
-    # Text and array fields count as several values each.
-    if fits_broadcast(n_lookup, 4 * len(lookup.columns)):
+    """Join a table of at most ``n_lookup`` rows: by broadcast if it is small, else with hot keys salted.
+
+    ``dim`` is the length of the coordinates in ``lookup``, if it has any.
+    """
+    n_fields = dim + sum(_VALUES_PER_TEXT if data_type == "string" else 1 for _, data_type in lookup.dtypes)
+    if fits_broadcast(n_lookup, n_fields):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 

@@ -19,7 +19,8 @@ _TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
-_PRODUCTS = ["9", "10", "010", "12", "123", "POST", "post", "POST ", "\u00e9", "e\u0301", "\uff5e", "\U0001f600", "", None]
+_NON_ASCII = ["\u00e9", "e\u0301", "\uff5e", "\U0001f600"]
+_PRODUCTS = ["9", "10", "010", "12", "123", "POST", "post", "POST ", *_NON_ASCII, "", None]
 _CUSTOMERS = [345, 45, 0, -7, 2**63 - 1, -(2**63), None, *range(100, 125)]
 _COUNTRIES = ["Talvia"] * 5 + ["talvia", "Talvia ", "all", "", None, "a/b=c%", "Gr\u00fcn", "Gru\u0308n", ".."]
 _ODD_DATES = [

@@ -7,8 +7,9 @@ import pytest
 
 from footfall.operators import greedy, guesses, heaviest, traversal
 from footfall.operators.approximate import fold_summaries, kcenter_with_share
-from footfall.operators.coresets import coreset_kcenter
+from footfall.operators.coresets import build_coreset, coreset_kcenter
 from footfall.operators.kcenter import Problem, solve, solve_per_group
+from footfall.operators.points import bucket_points
 from footfall.operators.selection import choose_k_and_z
 from footfall.plans.scratch import materialize
 from tests import brute_force
@@ -166,6 +167,18 @@ def test_coresets_recover_planted_clusters_on_any_layout(spark, monkeypatch, sha
     assert coreset_kcenter(points.repartition(3), 2, k=9, z=10, n_buckets=4) == solution
 
 
+def test_seeded_coresets_differ_by_seed_only(spark):
+    points = point_frame(spark, planted(3, 2, n=300))
+    first, again, other = (rows_of(build_coreset(points, 2, 6, 3, seed).rows) for seed in (1, 1, 2))
+    assert first == again != other
+    assert sum(row[-1] for row in other) == 302
+
+
+def test_every_bucket_gets_a_partition_of_its_own(spark):
+    placed = bucket_points(point_frame(spark, planted(1, 0, n=40)), 5).selectExpr("bucket", "spark_partition_id()")
+    assert set(placed.collect()) == {(bucket, bucket) for bucket in range(5)}
+
+
 def test_a_share_of_outliers_larger_than_any_coreset(spark):
     at = planted(5, 700, n=14_000)
     rows = kcenter_with_share(point_frame(spark, at), 2, k=5, outlier_percent=5).collect()
