@@ -7,7 +7,7 @@ import numpy as np
 from footfall.functions.arrays import box_gap, squared_distances, squared_norms
 
 # Up to this many pairs of boxes are tested one by one.
-_DIRECT_PAIRS = 1 << 15
+_DIRECT_PAIRS = 1 << 16
 
 
 def _halves(rows: np.ndarray, locations: np.ndarray) -> list[np.ndarray]:

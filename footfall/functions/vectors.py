@@ -27,6 +27,17 @@ def axes(column: str, dim: int) -> list[str]:
     return [f"get({column}, {axis})" for axis in range(dim)]
 
 
+def axis_names(column: str, dim: int) -> list[str]:
+    """The names that :func:`flattened` gives."""
+    return [f"_{column}{axis}" for axis in range(dim)]
+
+
+def flattened(column: str, dim: int) -> list[str]:
+    """SQL that selects each coordinate of a valid point as a column of its own."""
+    # No coordinate is null; saying so spares a null test in every later term.
+    return [f"coalesce({axis}, 0D) AS {name}" for axis, name in zip(axes(column, dim), axis_names(column, dim))]
+
+
 def fixed_axes(location: Iterable[float]) -> list[str]:
     """SQL for each coordinate of a known location."""
     return [literal(value) for value in location]
@@ -40,6 +51,11 @@ def per_axis(template: str, column: str, dim: int) -> Column:
     return F.expr(f"array({', '.join(template.format(axis) for axis in axes(column, dim))})")
 
 
+def bounding_box(low: str, high: str, dim: int) -> list[Column]:
+    """Aggregates for the ``low`` and ``high`` corner of a group."""
+    return [per_axis("min({})", low, dim).alias("low"), per_axis("max({})", high, dim).alias("high")]
+
+
 def _sum_of_squares(terms: Iterable[str]) -> str:
     return "(" + " + ".join(f"({term}) * ({term})" for term in terms) + ")"
 

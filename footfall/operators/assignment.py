@@ -14,7 +14,7 @@ from footfall.arguments import require_non_negative
 from footfall.functions.arrays import to_matrix
 from footfall.functions.reuse import evaluated_once
 from footfall.functions.searches import CenterIndex
-from footfall.functions.vectors import axes, fixed_axes, squared_sql
+from footfall.functions.vectors import axis_names, fixed_axes, flattened, squared_sql
 from footfall.operators.neighbours import nearest_center_join
 from footfall.operators.points import weighted
 from footfall.plans.bounded import collect_within, small_frame
@@ -76,15 +76,13 @@ def assign_nearest(
 
 def _assign_by_expression(points: DataFrame, ranks: np.ndarray, locations: np.ndarray) -> DataFrame:
     dim = locations.shape[1]
-    names = [f"_x{axis}" for axis in range(dim)]
-    # Coordinates are never null here; saying so spares a null test in every term.
-    flat = [f"coalesce({axis}, 0D) AS {name}" for axis, name in zip(axes("coords", dim), names)]
+    names = axis_names("coords", dim)
     squares = [f"_square{index}" for index in range(len(ranks))]
     formulas = [f"{squared_sql(names, fixed_axes(at))} AS {square}" for at, square in zip(locations, squares)]
     cases = " ".join(f"WHEN {square} THEN {rank}L" for square, rank in zip(squares, ranks))
     others = ", ".join(f"if(center_rank = {rank}L, NULL, {square})" for square, rank in zip(squares, ranks))
     return (
-        points.selectExpr("*", *flat)
+        points.selectExpr("*", *flattened("coords", dim))
         .selectExpr("*", *formulas)
         .withColumn("squared_distance", evaluated_once(F.expr(f"least({', '.join(squares)}, double('inf'))")))
         .selectExpr("*", f"CASE squared_distance {cases} ELSE {ranks[0]}L END AS center_rank")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrays import box_gap, box_span, to_matrix
 from footfall.functions.grid import cell_names, cell_of
-from footfall.functions.vectors import axes, box_gap_sql, fixed_axes, literal
+from footfall.functions.vectors import axes, bounding_box, box_gap_sql, fixed_axes, literal
 from footfall.operators.points import Sites, earliest_point
-from footfall.operators.weighing import as_boxes, bounding_box, weigh_boxes
+from footfall.operators.weighing import as_boxes, weigh_boxes
 from footfall.plans.bounded import lookup_join, union_all
 from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize, materialize_counted

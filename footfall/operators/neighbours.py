@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrays import in_blocks, row_slices, squared_norms, to_matrix, with_columns
 from footfall.functions.curves import Curve
-from footfall.functions.vectors import axes, box_gap_sql, per_axis, squared_sql
+from footfall.functions.vectors import axis_names, bounding_box, box_gap_sql, flattened, per_axis, squared_sql
 from footfall.operators.points import merge_locations, sample_points
 from footfall.plans.bounded import lookup_join
 from footfall.plans.parallel import parallelism
@@ -15,7 +15,7 @@ from footfall.plans.ranking import freeze_order, with_position
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
 
 # Children per node in the tree of bounding boxes.
-FANOUT = 32
+FANOUT = 8
 # Locations that are collected to place a curve.
 CURVE_SAMPLE = 1000
 
@@ -41,24 +41,22 @@ def _along_curves(sites: DataFrame, dim: int, sample: pa.Table, n_curves: int) -
 def _box_tree(centers: DataFrame, dim: int) -> list[tuple[DataFrame, int]]:
     """The counted levels of a balanced tree over the center locations, from the top down.
 
-    A node is a run of locations along a curve. It holds their bounding box and one of them, its
-    ``site``. Cutting by position gives every node the same number of children on any data.
+    A node is a run of locations along a curve. It holds their bounding box and a ``site`` from the
+    middle of the run. Cutting by position gives every node the same number of children on any data.
     """
-    sites, n_nodes = materialize_counted(
-        merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim)
-    )
-    ordered = with_position(_along_curves(sites, dim, _sample(sites), 1), ["curve_key", "point_id"], "node")
-    nodes = ordered.selectExpr(
+    sites, n_nodes = materialize_counted(merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim))
+    keyed = materialize(_along_curves(sites, dim, _sample(sites), 1))
+    nodes = with_position(keyed, ["curve_key", "point_id"], "node").selectExpr(
         "node", "point_id AS site_id", "coords AS site", "coords AS low", "coords AS high", "n_points"
     )
     levels = [(nodes, n_nodes)]
+    off_middle = f"abs(node % {FANOUT} - {FANOUT // 2} + 0.25D)"
     while n_nodes > FANOUT:
         nodes, n_nodes = materialize_counted(
             nodes.groupBy(F.expr(f"node div {FANOUT} AS node")).agg(
-                F.expr("min(site_id) AS site_id"),
-                per_axis("min_by({}, site_id)", "site", dim).alias("site"),
-                per_axis("min({})", "low", dim).alias("low"),
-                per_axis("max({})", "high", dim).alias("high"),
+                F.expr(f"min_by(site_id, {off_middle}) AS site_id"),
+                per_axis(f"min_by({{}}, {off_middle})", "site", dim).alias("site"),
+                *bounding_box("low", "high", dim),
                 F.expr("sum(n_points) AS n_points"),
             )
         )
@@ -68,33 +66,32 @@ def _box_tree(centers: DataFrame, dim: int) -> list[tuple[DataFrame, int]]:
 
 def _descend(probes: DataFrame, levels: list[tuple[DataFrame, int]], dim: int) -> DataFrame:
     """The nearest site of each ``(probe, coords, skipped)``, other than the one it skips."""
-    at = axes("coords", dim)
-    gap = box_gap_sql((at, at), (axes("low", dim), axes("high", dim)))
-    to_site = f"if(site_id <=> skipped, NULL, {squared_sql(at, axes('site', dim))})"
-    carried = ["probe", "coords", "skipped"]
+    # Scalar columns are several times cheaper than arrays to read once per joined row.
+    at, site, low, high = (axis_names(name, dim) for name in ("coords", "site", "low", "high"))
+    flat_node = [column for name in ("site", "low", "high") for column in flattened(name, dim)]
+    gap = f"{box_gap_sql((at, at), (low, high))} AS gap"
+    to_site = f"if(site_id <=> skipped, NULL, {squared_sql(at, site)}) AS to_site"
+    carried = ["probe", "skipped", *at, "bound"]
     front = probes.selectExpr(
-        *carried, "double('inf') AS bound", f"explode(sequence(0L, {levels[0][1] - 1})) AS opened"
+        "*", *flattened("coords", dim), "double('inf') AS bound", f"explode(sequence(0L, {levels[0][1] - 1})) AS opened"
     )
     for depth, (nodes, n_nodes) in enumerate(levels):
-        entered_by = F.expr(f"node div {FANOUT}" if depth else "node")
-        searching = front.select(*carried, "bound", "opened")
-        if depth > 1:
-            searching = materialize(searching)
+        entered_by = f"node div {FANOUT}" if depth else "node"
+        children = nodes.selectExpr(f"{entered_by} AS opened", "node", "site_id", "n_points", *flat_node)
         front = (
-            lookup_join(searching, nodes.withColumn("opened", entered_by), n_nodes, ["opened"], dim=3 * dim)
-            .selectExpr(*carried, "bound", "node", "site_id", "n_points", f"{gap} AS gap", f"{to_site} AS d")
+            lookup_join(materialize(front.select(*carried, "opened")), children, n_nodes, ["opened"])
+            .selectExpr(*carried, "node AS opened", "site_id", "n_points", gap, to_site)
             .where("gap <= bound")
-            .withColumn("bound", F.expr("least(bound, min(d) OVER (PARTITION BY probe))"))
+            .withColumn("bound", F.expr("least(bound, min(to_site) OVER (PARTITION BY probe))"))
             .where("gap <= bound")
-            .withColumnRenamed("node", "opened")
         )
     return (
-        front.where("d IS NOT NULL")
+        front.where("to_site IS NOT NULL")
         .groupBy("probe")
         .agg(
-            per_axis("first({})", "coords", dim).alias("coords"),
+            F.array(*map(F.first, at)).alias("coords"),
             F.expr("min(site_id) AS center_rank"),
-            F.expr("min(d) AS squared_distance"),
+            F.expr("min(to_site) AS squared_distance"),
             F.expr("min_by(n_points, site_id) > 1 AS is_shared"),
         )
     )
@@ -107,7 +104,8 @@ def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_
     only the boxes that are no farther than the best center it has seen.
     """
     levels = _box_tree(centers, dim)
-    probes = freeze_order(points.select("coords").distinct()).withColumnRenamed("_row", "probe")
+    locations = points.select("coords").distinct().repartition(parallelism(points), "coords")
+    probes = freeze_order(locations).withColumnRenamed("_row", "probe")
     found, n_found = materialize_counted(_descend(probes.selectExpr("*", "bigint(NULL) AS skipped"), levels, dim))
     if runner_up:
         second = _descend(found.selectExpr("*", "if(is_shared, NULL, center_rank) AS skipped"), levels, dim)

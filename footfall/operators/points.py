@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.vectors import axes, is_point, per_axis
+from footfall.functions.vectors import axis_names, flattened, is_point, per_axis
 from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize_measured
 
@@ -37,11 +37,10 @@ def merge_locations(points: DataFrame, dim: int, by: Sequence[str] = ()) -> Data
 
     Copies are combined before the shuffle, so a very busy location costs one row per task.
     """
-    names = [f"_x{axis}" for axis in range(dim)]
-    flat = [f"{axis} AS {name}" for axis, name in zip(axes("coords", dim), names)]
+    names = axis_names("coords", dim)
     return (
         weighted(points)
-        .selectExpr(*by, "point_id", "weight", *flat)
+        .selectExpr(*by, "point_id", "weight", *flattened("coords", dim))
         .groupBy(*by, *names)
         .agg(
             F.expr("min(point_id) AS point_id"),

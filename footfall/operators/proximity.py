@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer, require_non_negative
 from footfall.functions.grid import cell_names, cell_of, join_keys, with_keys_near, with_own_key
-from footfall.functions.vectors import euclidean, literal, per_axis, squared_euclidean
+from footfall.functions.vectors import bounding_box, euclidean, literal, per_axis, squared_euclidean
 from footfall.operators.points import merge_locations, weighted
-from footfall.operators.weighing import as_boxes, bounding_box, weigh_boxes
+from footfall.operators.weighing import as_boxes, weigh_boxes
 from footfall.plans.bounded import fits_broadcast, lookup_join, union_all
 from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
