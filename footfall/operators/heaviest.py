@@ -1,7 +1,7 @@
 """Finding the heaviest balls exactly, without listing every close pair.
 
-The search is a branch and bound over grid cells. Joining candidate cells with cells of weight gives
-each cell the ``most`` weight that a ball around any of its points can hold, and the ``least`` that
+The search is a branch and bound over grid cells. Weighing the cells of candidates gives
+each of them the ``most`` weight that a ball around any of its points can hold, and the ``least`` that
 the ball around its earliest point does hold. Cells that cannot win are closed, the others are cut
 finer, and only the last contenders are weighed point by point.
 
@@ -51,7 +51,10 @@ class Ball(NamedTuple):
 
 
 class _Regions(NamedTuple):
-    """The best cell of each region, best first, with the bounding box of the whole region."""
+    """The best cell of each region, best first.
+
+    ``low`` and ``high`` bound the whole region, and ``assured`` is the greatest ``least`` in it.
+    """
 
     point_id: np.ndarray
     most: np.ndarray
@@ -91,6 +94,7 @@ class BallSearch:
         regions = self._search(candidates, sources, n)
         found, ceiling = [], None
         contested, ruled_out = np.zeros((2, len(regions.most)), bool)
+        # Going down the ranks, a ball is safe if its weight is exact and no better region is near it.
         for index in range(len(regions.most)):
             if ruled_out[index]:
                 continue

@@ -24,7 +24,7 @@ from footfall.functions.searches import traverse_block
 from footfall.functions.vectors import per_axis
 from footfall.operators.assignment import assign_nearest
 from footfall.plans.bounded import lookup_join, split_by_group_size, union_all
-from footfall.plans.parallel import apply_per_group, deal_groups, parallelism
+from footfall.plans.parallel import apply_in_arrow, apply_per_group, deal_groups, parallelism
 from footfall.plans.ranking import top_per_group
 from footfall.plans.scratch import materialize_counted, materialize_measured
 
@@ -45,6 +45,8 @@ _PICK_FIELDS = "pick_rank bigint, cover_radius double, _gap double"
 
 @dataclass(frozen=True)
 class _Traversal:
+    """What a task needs to know about a traversal."""
+
     dim: int
     n_picks: int
     order: tuple[str, ...]
@@ -131,7 +133,9 @@ def _traverse(points: DataFrame, by: list[str], traversal: _Traversal, limit: in
 
 def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) -> list[DataFrame]:
     """The picks of groups too large for one task, as the tables of the passes that settled them."""
-    shard, fewest = ["_task", *by, "shard"], max(2, min(parallelism(large), CHALLENGERS))
+    shard = ["_task", *by, "shard"]
+    # Two shards at least, or the longer traversal of the first pass would count as unanimous.
+    fewest = max(2, min(parallelism(large), CHALLENGERS))
     entries = (
         large.withColumn("n_shards", F.expr(f"greatest(ceil(group_size / {traversal.shard_rows}), {fewest})"))
         .withColumn("shard", F.expr("pmod(xxhash64(point_id, 'shard'), n_shards)"))
@@ -147,7 +151,7 @@ def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) ->
     try:
         settled, pool, open_shards = [], None, shards
         opening = replace(traversal, n_picks=traversal.n_picks + LOOKAHEAD)
-        proposals = shards.groupBy(*shard).applyInArrow(lambda own: opening.of_block(own), schema)
+        proposals = apply_in_arrow(shards.groupBy(*shard), opening.of_block, schema)
         while True:
             state, (n_open, n_settled) = materialize_measured(
                 _next_trial(proposals, pool, by, traversal),
@@ -170,7 +174,7 @@ def _traverse_shards(large: DataFrame, by: list[str], traversal: _Traversal) ->
                 .select(*entries.columns)
             )
             trials = deal_groups(trial, [*by, "shard"]).groupBy(*shard)
-            proposals = open_shards.groupBy(*shard).cogroup(trials).applyInArrow(with_trial, schema)
+            proposals = apply_in_arrow(open_shards.groupBy(*shard).cogroup(trials), with_trial, schema)
     finally:
         shards.unpersist()
 
@@ -201,7 +205,7 @@ def _next_trial(proposals: DataFrame, pool: DataFrame | None, by: list[str], tra
         return pa.concat_tables([traversal.of_block(kept), kept])
 
     pooled = entries if pool is None else entries.unionByName(pool)
-    return pooled.groupBy(*by, "n_shards").applyInArrow(decide, _schema(entries))
+    return apply_in_arrow(pooled.groupBy(*by, "n_shards"), decide, _schema(entries))
 
 
 def summarize(points: DataFrame, dim: int, size: int) -> DataFrame:

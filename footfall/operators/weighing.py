@@ -15,7 +15,7 @@ from footfall.functions.grid import join_keys, with_keys_near, with_own_key
 from footfall.functions.searches import Boxes, weigh_block
 from footfall.functions.vectors import literal, per_axis
 from footfall.plans.bounded import fits_broadcast
-from footfall.plans.parallel import parallelism
+from footfall.plans.parallel import apply_in_arrow, parallelism
 from footfall.plans.skew import tiled_cogroup
 
 # The probes, and the masses, that a task weighs against each other at a time.
@@ -68,7 +68,7 @@ def weigh_boxes(
         bundle = F.pmod(F.xxhash64(*join_keys(dim)), F.lit(n_bundles)).alias("_bundle")
         searching = with_keys_near(probes, "coords", dim, side, reach).select(*probes.columns, bundle)
         placed = with_own_key(masses, "low", dim, side).select(*masses.columns, bundle)
-        partial = tiled_cogroup(searching, placed, ["_bundle"], BLOCK_ROWS).applyInArrow(weigh, _WEIGHED)
+        partial = apply_in_arrow(tiled_cogroup(searching, placed, ["_bundle"], BLOCK_ROWS), weigh, _WEIGHED)
     return partial.groupBy("point_id").agg(
         *(per_axis("first({})", name, dim).alias(name) for name in ("coords", "low", "high")),
         F.expr("sum(least) AS least"),

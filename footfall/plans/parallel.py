@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql.types import IntegralType
 
 # Independent chains of Spark jobs that run side by side.
@@ -37,7 +37,24 @@ def apply_per_group(
     """Run a compute-heavy function on groups whose size the caller has bounded."""
     columns = rows.columns
     groups = deal_groups(rows, by).groupBy("_task", *by) if by else rows.groupBy()
-    return groups.applyInArrow(lambda group: function(group.select(columns)), schema)
+    return apply_in_arrow(groups, lambda group: function(group.select(columns)), schema)
+
+
+def apply_in_arrow(groups: GroupedData | PandasCogroupedOps, function: Callable, schema: str) -> DataFrame:
+    """``applyInArrow`` for a function that may hand back its input's array columns.
+
+    Spark marks some computed arrays as free of nulls, and would then refuse them as ``array<...>``.
+    """
+    if isinstance(groups, PandasCogroupedOps):
+        return groups.applyInArrow(lambda left, right: function(_plain_lists(left), _plain_lists(right)), schema)
+    return groups.applyInArrow(lambda group: function(_plain_lists(group)), schema)
+
+
+def _plain_lists(table: pa.Table) -> pa.Table:
+    for index, field in enumerate(table.schema):
+        if pa.types.is_list(field.type) and not field.type.value_field.nullable:
+            table = table.set_column(index, field.name, table[index].cast(pa.list_(field.type.value_type)))
+    return table
 
 
 def map_concurrently(spark: SparkSession, function: Callable, items: Iterable) -> Iterator:

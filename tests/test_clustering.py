@@ -167,6 +167,13 @@ def test_coresets_recover_planted_clusters_on_any_layout(spark, monkeypatch, sha
     assert coreset_kcenter(points.repartition(3), 2, k=9, z=10, n_buckets=4) == solution
 
 
+def test_computed_coordinates_whose_type_excludes_nulls(spark, shards_of):
+    shards_of(20)
+    points = spark.range(50).selectExpr("id AS point_id", "array(double(id)) AS coords")
+    assert rows_of(traversal.farthest_first(points, 1, 3).select("point_id")) == [(0,), (24,), (49,)]
+    assert rows_of(greedy.greedy_cover(points, 1, 1, 10.0).select("point_id")) == [(10,)]
+
+
 def test_seeded_coresets_differ_by_seed_only(spark):
     points = point_frame(spark, planted(3, 2, n=300))
     first, again, other = (rows_of(build_coreset(points, 2, 6, 3, seed).rows) for seed in (1, 1, 2))
