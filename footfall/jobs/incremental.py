@@ -62,7 +62,7 @@ def merge_transaction_files(store: Store, lines: DataFrame) -> int:
     if n_files:
         checked = parse_transactions(lookup_join(lines, files, n_files, ["file_name"], "semi"))
         with store.commit() as commit:
-            commit.upsert("quarantine", rejected_lines(checked), ["file_name", "line_id"])
+            commit.append("quarantine", rejected_lines(checked))
             merge_pairs(commit, distinct_pairs(accepted(checked)))
             commit.upsert("files", files, ["file_name"])
     return n_files
@@ -108,7 +108,7 @@ def update_coreset_store(
         picks = farthest_first(accepted_points(checked), dim, picks_per_file, by=_DELIVERY)
         coresets = picks.selectExpr(*_DELIVERY, "pick_rank", "point_id AS line_id", "coords", "weight")
         with store.commit() as commit:
-            commit.upsert("quarantine", rejected_lines(checked), ["file_name", "line_id"])
+            commit.append("quarantine", rejected_lines(checked))
             commit.upsert("coresets", coresets, ["file_name"])
             commit.upsert("files", files, ["file_name"])
     return n_pending

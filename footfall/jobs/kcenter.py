@@ -71,7 +71,7 @@ class Run:
                 self.solution = solve(points, dim, self.problem, n_rows=self.n_points)
         else:
             with self.stage("build the coreset"):
-                coreset = build_coreset(points, dim, self.problem.n_witnesses, self.n_buckets)
+                coreset = build_coreset(points, dim, self.problem.n_witnesses, self.n_buckets, n_rows=self.n_points)
                 self.n_points, self.coreset_size = coreset.weight, coreset.n_rows
             with self.stage("solve"):
                 self.solution = solve_coreset(coreset, dim, self.k, self.z, self.candidates)

@@ -10,7 +10,7 @@ from footfall.jobs.options import JobOptions
 from footfall.operators import popularity
 from footfall.plans.bounded import small_frame
 from footfall.plans.scratch import materialize, materialize_measured
-from footfall.sources.lines import read_lines
+from footfall.sources.lines import in_at_least, read_lines
 from footfall.sources.quarantine import accepted, quarantine, rejected_lines, without_sound_text
 from footfall.sources.reports import report_entry, write_report
 from footfall.sources.store import Store
@@ -37,9 +37,7 @@ def run_popularity_job(
     require_integer("K (partitions)", partitions, 0)
     require_integer("H (top)", top, 0)
     folder = options.folder(spark, "popularity")
-    lines = read_lines(spark, path, options.input_format, numbering=None)
-    if partitions and lines.rdd.getNumPartitions() < partitions:
-        lines = lines.repartition(partitions)
+    lines = in_at_least(read_lines(spark, path, options.input_format, numbering=None), partitions)
 
     # The text is parsed once; only malformed lines and three fields of the wanted ones are kept.
     seen = Observation()

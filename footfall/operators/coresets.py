@@ -19,16 +19,24 @@ from footfall.plans.scratch import materialize_counted
 CORESET_ALPHA = 2
 
 
-def build_coreset(points: DataFrame, dim: int, picks_per_bucket: int, n_buckets: int, seed: int | None = None) -> Sites:
+def build_coreset(
+    points: DataFrame,
+    dim: int,
+    picks_per_bucket: int,
+    n_buckets: int,
+    seed: int | None = None,
+    n_rows: int | None = None,
+) -> Sites:
     """The weighted picks of all buckets, with their ``bucket`` and ``pick_rank``.
 
     ``n_buckets`` shapes the result only: a bucket that is too large for one task is sharded. With
     a ``seed``, the buckets and their first picks are drawn by hash instead of following the ids.
+    An upper bound ``n_rows`` can save a counting pass.
     """
     bucketed, order = with_bucket(points, n_buckets, seed), ["point_id"]
     if seed is not None:
         bucketed, order = bucketed.withColumn("draw", F.xxhash64("point_id", F.lit(seed))), ["draw", *order]
-    picks = farthest_first(bucketed, dim, picks_per_bucket, ["bucket"], order)
+    picks = farthest_first(bucketed, dim, picks_per_bucket, ["bucket"], order, n_rows)
     return Sites.stored(picks.select("bucket", "pick_rank", "point_id", "coords", "weight"))
 
 

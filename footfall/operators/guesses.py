@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
+from footfall.operators.greedy import Cover
 from footfall.operators.points import merge_locations
 from footfall.operators.traversal import summarize
+from footfall.plans.parallel import CONCURRENT_JOBS
 from footfall.plans.ranking import top_per_group
 
 # Points in the summary from which failures are proven.
 PROOF_POINTS = 1024
+# Distinct locations can be closer than this, but their computed distance is then 0.
+_LEAST_DISTANCE = math.sqrt(math.ulp(0.0))
 
 
 def half_closest_pair(locations: np.ndarray) -> float | None:
@@ -35,12 +41,20 @@ def half_closest_pair(locations: np.ndarray) -> float | None:
     return math.sqrt(best) / 2
 
 
+class Guess(NamedTuple):
+    """One pass of a search: its number from 1, its radius and the cover that tests it."""
+
+    number: int
+    radius: float
+    cover: Cover
+
+
 def radius_guesses(first: float, fallback: Callable[[], float | None]) -> Iterator[float]:
     """``first`` and its doublings. A first guess of 0 cannot grow, so ``fallback`` follows it."""
     radius = first
     if not radius:
         yield 0.0
-        radius = fallback() or math.sqrt(math.ulp(0.0))
+        radius = fallback() or _LEAST_DISTANCE
     while True:
         yield radius
         radius *= 2
@@ -72,11 +86,11 @@ def initial_radii(points: DataFrame, dim: int, k: int, z: int, by: Sequence[str]
     return sizes.join(guesses.applyInArrow(measure, f"{keys}, initial_guess double, fallback_guess double"), list(by))
 
 
-class FailureProof:
-    """Tells from a small summary that no ``k`` balls of some radius can leave at most ``z`` weight.
+class Forecast:
+    """Tells from a small summary which guesses of a search are worth a pass over the data.
 
     A search starts far below its final radius. Guesses that are proven to fail are counted like
-    any other, but cost no pass over the data.
+    any other, but cost nothing.
     """
 
     def __init__(self, points: DataFrame, dim: int, k: int, z: int):
@@ -87,8 +101,19 @@ class FailureProof:
         self.apart = np.minimum(distance_matrix(locations), 1e150) * (1 - 1e-9)
         self.cluster_gaps = self.apart - (spread[:, None] + spread)
 
+    def next_to_run(self, guesses: Iterator[Guess]) -> list[Guess]:
+        """The next few guesses that may succeed, up to the first that does so on the summary."""
+        worth_running = []
+        unproven = (guess for guess in guesses if not self.rules_out(guess.cover.cover_radius))
+        for guess in islice(unproven, CONCURRENT_JOBS):
+            worth_running.append(guess)
+            _, _, left = guess.cover.of_matrix(self.apart, self.weights, self.k)
+            if left <= self.z:
+                break
+        return worth_running
+
     def rules_out(self, cover_radius: float) -> bool:
-        """True only if the radius must fail. False proves nothing."""
+        """True only if no ``k`` balls of this radius can leave at most ``z``. False proves nothing."""
         # A ball reaches only clusters close to its center's, and no two points a diameter apart.
         return self._strands_too_much(self.cluster_gaps <= cover_radius, self.weights) or (
             self._strands_too_much(self.apart <= 2 * cover_radius, np.ones_like(self.weights))

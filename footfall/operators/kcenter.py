@@ -5,7 +5,7 @@ at most ``z`` uncovered. A point set of bounded size is solved inside one task.
 solved by Spark jobs that give the same answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import reduce
 from itertools import product
@@ -21,7 +21,8 @@ from footfall.functions.arrays import distance_matrix, to_matrix
 from footfall.operators import greedy
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
-from footfall.operators.guesses import FailureProof, half_closest_pair, radius_guesses
+from footfall.operators.guesses import Forecast, Guess, half_closest_pair, radius_guesses
+from footfall.operators.heaviest import Ball
 from footfall.operators.points import Sites, weighted
 from footfall.operators.scoring import objective
 from footfall.plans.bounded import arrow_schema, small_frame, split_by_group_size
@@ -45,16 +46,17 @@ class Problem:
     def __post_init__(self):
         require_integer("k", self.k, 1)
         require_integer("z", self.z, 0)
-        self.cover(0.0)
+        Cover.for_guess(0.0, self.alpha, self.candidates)
 
     @property
     def n_witnesses(self) -> int:
         """Among this many points, two that are no outliers must share a center."""
         return self.k + self.z + 1
 
-    def cover(self, radius: float) -> Cover:
-        """The greedy pass that tests ``radius``."""
-        return Cover.for_guess(radius, self.alpha, self.candidates)
+    def guesses(self, first: float, fallback: Callable[[], float | None]) -> Iterator[Guess]:
+        """The passes of a search, in order and without end."""
+        for number, radius in enumerate(radius_guesses(first, fallback), start=1):
+            yield Guess(number, radius, Cover.for_guess(radius, self.alpha, self.candidates))
 
 
 @dataclass(frozen=True)
@@ -149,30 +151,36 @@ def _search_matrix(problem: Problem, locations: np.ndarray, distance: np.ndarray
         return half_closest_pair(locations[distinct[: problem.n_witnesses]])
 
     first = half_closest_pair(locations[: problem.n_witnesses]) or 0.0
-    for n_guesses, radius in enumerate(radius_guesses(first, fallback), start=1):
-        picks, _, left = problem.cover(radius).of_matrix(distance, weights, problem.k)
+    for guess in problem.guesses(first, fallback):
+        picks, _, left = guess.cover.of_matrix(distance, weights, problem.k)
         if left <= problem.z:
-            return picks, first, radius, n_guesses, left
+            return picks, first, guess.radius, guess.number, left
 
 
 def _solve_by_jobs(entries: DataFrame, dim: int, problem: Problem) -> Solution:
     ordered = entries.selectExpr("position AS point_id", "coords", "weight")
     sites = Sites.merged(ordered, dim)
-    proof = FailureProof(sites.rows, dim, problem.k, problem.z)
+    if not sites.n_rows:
+        return Solution()
 
     def witness_radius(rows: DataFrame) -> float | None:
         witnesses = rows.orderBy("point_id").limit(problem.n_witnesses).select("coords").toArrow()
         return half_closest_pair(to_matrix(witnesses["coords"], dim))
 
+    def attempt(guess: Guess) -> tuple[Guess, list[Ball], int]:
+        balls = guess.cover.of_sites(sites, dim, problem.k)
+        return guess, balls, sites.weight - sum(guess.cover.covered_weights(sites, balls, dim))
+
     first = witness_radius(ordered) or 0.0
-    for n_guesses, radius in enumerate(radius_guesses(first, lambda: witness_radius(sites.rows)), start=1):
-        cover = problem.cover(radius)
-        if proof.rules_out(cover.cover_radius):
-            continue
-        balls = cover.of_sites(sites, dim, problem.k)
-        left = sites.weight - sum(cover.covered_weights(sites, balls, dim))
-        if left <= problem.z:
-            positions = [ball.point_id for ball in balls]
-            id_at = dict(entries.where(F.col("position").isin(positions)).select("position", "point_id").collect())
-            center_ids = [id_at[position] for position in positions]
-            return Solution(center_ids, [ball.coords for ball in balls], first, radius, n_guesses, left)
+    guesses = problem.guesses(first, lambda: witness_radius(sites.rows))
+    forecast = Forecast(sites.rows, dim, problem.k, problem.z)
+    while True:
+        for guess, balls, left in map_concurrently(entries.sparkSession, attempt, forecast.next_to_run(guesses)):
+            if left <= problem.z:
+                center_ids = _ids_at(entries, [ball.point_id for ball in balls])
+                return Solution(center_ids, [ball.coords for ball in balls], first, guess.radius, guess.number, left)
+
+
+def _ids_at(entries: DataFrame, positions: list[int]) -> list[int]:
+    id_at = dict(entries.where(F.col("position").isin(positions)).select("position", "point_id").collect())
+    return [id_at[position] for position in positions]

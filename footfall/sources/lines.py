@@ -38,6 +38,11 @@ def read_lines(
     return numbered.select("line_id", "file_name", "raw_line")
 
 
+def in_at_least(lines: DataFrame, partitions: int) -> DataFrame:
+    """Spread a scan that has fewer partitions than this, as one of a few compressed files does."""
+    return lines.repartition(partitions) if partitions and lines.rdd.getNumPartitions() < partitions else lines
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which text files keep landing, as ``(file_name, raw_line)``."""
     reader = spark.readStream

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import parse_vector
 from footfall.sources.lines import read_lines
-from footfall.sources.quarantine import accepted
+from footfall.sources.quarantine import accepted, failing_fast
 
 
 def usual_dimension(lines: DataFrame) -> int:
@@ -29,11 +29,12 @@ def accepted_points(checked: DataFrame) -> DataFrame:
     return accepted(checked).withColumnRenamed("line_id", "point_id")
 
 
-def read_points(spark: SparkSession, path: str, dim: int | None = None) -> DataFrame:
+def read_points(spark: SparkSession, path: str, dim: int | None = None, strict: bool = True) -> DataFrame:
     """Scan point files for ``(point_id, coords)``, with ids that follow the input order.
 
-    :func:`footfall.jobs.loading.load_points` also accounts for the lines that are no point.
+    A line that is no point fails the scan, or is skipped if it is not ``strict``. To keep such
+    lines for inspection, use :func:`footfall.jobs.loading.load_points`.
     """
     lines = read_lines(spark, path)
     checked = parse_points(lines, dim or usual_dimension(lines))
-    return accepted_points(checked).select("point_id", "coords")
+    return accepted_points(failing_fast(checked) if strict else checked).select("point_id", "coords")

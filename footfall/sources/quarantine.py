@@ -17,6 +17,12 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").drop("raw_line", "reason")
 
 
+def failing_fast(checked: DataFrame) -> DataFrame:
+    """The same lines, but the scan that reads them fails at the first malformed one."""
+    message = "concat('Malformed input (', reason, '): ', raw_line)"
+    return checked.withColumn("reason", F.expr(f"string(assert_true(reason IS NULL, {message}))"))
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The malformed lines with their id, file, text and reason."""
     evidence = [name for name in _EVIDENCE if name in checked.columns]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.reuse import evaluated_once
 from footfall.functions.text import parse_integer
-from footfall.sources.lines import read_lines
-from footfall.sources.quarantine import accepted
+from footfall.sources.lines import in_at_least, read_lines
+from footfall.sources.quarantine import accepted, failing_fast
 
 # The fields of a transaction line, in file order.
 FIELDS = (
@@ -46,9 +46,11 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Scan transaction files for their well-formed rows.
+def read_transactions(spark: SparkSession, path: str, partitions: int = 0, strict: bool = True) -> DataFrame:
+    """Scan transaction files, in at least so many ``partitions``.
 
-    :func:`footfall.jobs.loading.load_transactions` also accounts for the other lines.
+    A malformed line fails the scan, or is skipped if it is not ``strict``. To keep such lines for
+    inspection, use :func:`footfall.jobs.loading.load_transactions`.
     """
-    return accepted(parse_transactions(read_lines(spark, path, numbering=None))).select(*FIELDS)
+    checked = parse_transactions(in_at_least(read_lines(spark, path, numbering=None), partitions))
+    return accepted(failing_fast(checked) if strict else checked).select(*FIELDS)

@@ -52,9 +52,10 @@ def with_stored(rows: DataFrame, commit: Commit, table: str) -> DataFrame:
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

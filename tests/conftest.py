@@ -29,6 +29,8 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # The tests write thousands of tiny files, and checksum files would double that.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving shows up any query that lets the zone touch its times.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

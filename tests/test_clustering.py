@@ -136,7 +136,7 @@ def test_failure_proofs_are_sound_and_useful(spark, monkeypatch, seed):
     at = lattice_clusters(seed, 300, 2, n_clusters=2)
     table = np.sqrt(brute_force.squared(at, at))
     optimum = min(np.sort(np.minimum(table, row))[:, -6].min() for row in table)
-    proof = guesses.FailureProof(point_frame(spark, at), 2, k=2, z=5)
+    proof = guesses.Forecast(point_frame(spark, at), 2, k=2, z=5)
     assert proof.rules_out(optimum / 4) and not proof.rules_out(optimum)
 
 

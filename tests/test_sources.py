@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from footfall.plans.bounded import small_frame
 from footfall.sources import store as store_module
@@ -34,7 +35,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, tiny_sp
 def test_transactions_are_read_without_quoting_or_trimming(spark, tmp_path):
     content = b'1,84029E,"OPEN QUOTE ,6,today,3.39, +017 ,Talvia\r\n2,,,-1,,,,\r\n3,9,a,b,1,d,p,7,Talvia\r\n'
     (tmp_path / "week.csv.gz").write_bytes(gzip.compress(content))
-    assert rows_of(read_transactions(spark, str(tmp_path))) == [
+    assert rows_of(read_transactions(spark, str(tmp_path), partitions=3, strict=False)) == [
         ("1", "84029E", '"OPEN QUOTE ', 6, "today", "3.39", 17, "Talvia"),
         ("2", None, None, -1, None, None, None, None),
     ]
@@ -42,8 +43,19 @@ def test_transactions_are_read_without_quoting_or_trimming(spark, tmp_path):
 
 def test_points_take_the_most_common_dimension_and_the_smaller_on_a_tie(spark, tmp_path):
     (tmp_path / "points.csv").write_text("x,y\n1,2,3\n1,2\n\n4,5,6\n3,4\n7\n")
-    assert rows_of(read_points(spark, str(tmp_path))) == [(2, [1.0, 2.0]), (5, [3.0, 4.0])]
-    assert rows_of(read_points(spark, str(tmp_path), dim=1)) == [(6, [7.0])]
+    assert rows_of(read_points(spark, str(tmp_path), strict=False)) == [(2, [1.0, 2.0]), (5, [3.0, 4.0])]
+    assert rows_of(read_points(spark, str(tmp_path), dim=1, strict=False)) == [(6, [7.0])]
+
+
+@pytest.mark.parametrize(
+    ("read", "good", "bad"), [(read_transactions, "1,9,mug,2,d,p,7,Talvia", "1,9"), (read_points, "1,2", "x,y")]
+)
+def test_a_scan_fails_on_a_malformed_line_even_if_it_needs_no_field(spark, tmp_path, read, good, bad):
+    (tmp_path / "good.csv").write_text(good)
+    assert read(spark, str(tmp_path)).count() == 1
+    (tmp_path / "bad.csv").write_text(bad)
+    with pytest.raises(PySparkException, match=f"Malformed input .*{bad}"):
+        read(spark, str(tmp_path)).count()
 
 
 def test_report_reads_in_order(spark, tmp_path):
