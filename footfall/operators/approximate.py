@@ -17,13 +17,13 @@ from footfall.arguments import require_integer
 from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
-from footfall.operators.points import sample_points
+from footfall.operators.points import Sites, sample_points
 from footfall.operators.scoring import objective
 from footfall.operators.traversal import summarize
 from footfall.plans.bounded import lookup_join
 from footfall.plans.parallel import apply_per_group
 from footfall.plans.ranking import top_rows
-from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
+from footfall.plans.scratch import materialize, materialize_counted
 
 # A summary has this many farthest-first points, which find every remote group however small, and
 # this many sampled points, which resolve the dense groups however many strays there are.
@@ -46,9 +46,10 @@ def outlier_summary(points: DataFrame, dim: int) -> tuple[DataFrame, int]:
     counted in separate rows, so that a stray does not widen the radius of a dense group.
     """
     plain = points.select("point_id", "coords")
-    spread = summarize(plain, dim, SPREAD_POINTS).select("point_id", "coords")
+    spread = Sites.stored(summarize(plain, dim, SPREAD_POINTS))
+    sampled = sample_points(plain, spread.weight, SAMPLED_POINTS)
     anchors, n_anchors = materialize_counted(
-        spread.union(sample_points(plain, SAMPLED_POINTS)).distinct().toDF("center_rank", "coords")
+        spread.rows.select("point_id", "coords").union(sampled).distinct().toDF("center_rank", "coords")
     )
     rings = (
         assign_nearest(plain, anchors, dim)
@@ -58,8 +59,7 @@ def outlier_summary(points: DataFrame, dim: int) -> tuple[DataFrame, int]:
     summary = lookup_join(rings, anchors, n_anchors, ["center_rank"], dim=dim).selectExpr(
         "center_rank AS point_id", "coords", "weight", "cluster_radius"
     )
-    stored, (n_points,) = materialize_measured(summary, "coalesce(sum(weight), 0)")
-    return stored, n_points
+    return materialize(summary), spread.weight
 
 
 def weighted_cutoff(values: np.ndarray, weights: np.ndarray, z: int) -> float:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
+from footfall.functions.keys import has_keys
 from footfall.operators.greedy import Cover
 from footfall.operators.points import merge_locations
 from footfall.operators.traversal import summarize
@@ -67,7 +68,7 @@ def initial_radii(points: DataFrame, dim: int, k: int, z: int, by: Sequence[str]
     of which must share a center. ``fallback_guess`` is the same over distinct locations.
     """
     n_first = k + z + 1
-    plain = points.select(*by, "point_id", "coords").dropna(subset=by)
+    plain = points.select(*by, "point_id", "coords").where(has_keys(by))
 
     def earliest(rows: DataFrame):
         return top_per_group(rows, by, ["point_id"], n_first, "_place").select(*by, "coords").groupBy(*by)

@@ -7,9 +7,7 @@ solved by Spark jobs that give the same answer.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, astuple, dataclass
-from functools import reduce
 from itertools import product
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.functions.arrays import distance_matrix, to_matrix
+from footfall.functions.keys import has_keys, in_group
 from footfall.operators import greedy
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
@@ -107,7 +106,7 @@ def solve_per_group(points: DataFrame, dim: int, problems: Sequence[Problem], by
     All small groups are solved side by side. The larger ones then share the cluster, a few at a time.
     """
     entries = weighted(points).selectExpr(*by, "point_id", "coords", "weight", "point_id AS position")
-    small, large = split_by_group_size(entries.dropna(subset=by), by, greedy.MATRIX_ROWS)
+    small, large = split_by_group_size(entries.where(has_keys(by)), by, greedy.MATRIX_ROWS)
     solved = _solve_in_tasks(small, dim, problems, by)
     if large is None:
         return solved
@@ -115,7 +114,7 @@ def solve_per_group(points: DataFrame, dim: int, problems: Sequence[Problem], by
 
     def solve_large(task: tuple[Row, Problem]) -> tuple:
         key, problem = task
-        group = large.where(reduce(and_, (F.col(name) == key[name] for name in by)))
+        group = large.where(in_group(key.asDict()))
         solution = _solve_by_jobs(group, dim, problem)
         return *key, *astuple(problem), *astuple(solution), solution.objective(group, dim, problem.z)
 

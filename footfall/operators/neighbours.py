@@ -20,8 +20,8 @@ FANOUT = 8
 CURVE_SAMPLE = 1000
 
 
-def _sample(sites: DataFrame) -> pa.Table:
-    return sample_points(sites.select("point_id", "coords"), CURVE_SAMPLE).toArrow()
+def _sample(sites: DataFrame, n_sites: int) -> pa.Table:
+    return sample_points(sites.select("point_id", "coords"), n_sites, CURVE_SAMPLE).toArrow()
 
 
 def _along_curves(sites: DataFrame, dim: int, sample: pa.Table, n_curves: int) -> DataFrame:
@@ -45,7 +45,7 @@ def _box_tree(centers: DataFrame, dim: int) -> list[tuple[DataFrame, int]]:
     middle of the run. Cutting by position gives every node the same number of children on any data.
     """
     sites, n_nodes = materialize_counted(merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim))
-    keyed = materialize(_along_curves(sites, dim, _sample(sites), 1))
+    keyed = materialize(_along_curves(sites, dim, _sample(sites, n_nodes), 1))
     nodes = with_position(keyed, ["curve_key", "point_id"], "node").selectExpr(
         "node", "point_id AS site_id", "coords AS site", "coords AS low", "coords AS high", "n_points"
     )
@@ -121,8 +121,8 @@ def near_neighbours(points: DataFrame, dim: int, n_curves: int = 5, window: int
     true one for the named pair. More curves or wider windows find the very closest more often.
     """
     plain = points.select("point_id", "coords")
-    sites, (n_shared,) = materialize_measured(merge_locations(plain, dim), "count_if(n_points > 1)")
-    sample = _sample(sites)
+    sites, (n_sites, n_shared) = materialize_measured(merge_locations(plain, dim), "count(*)", "count_if(n_points > 1)")
+    sample = _sample(sites, n_sites)
     shared = sites.where("n_points > 1").selectExpr("coords", "point_id AS first_id")
     # Every later copy names the first, and offers itself to the first in return.
     found = (

@@ -68,9 +68,12 @@ def bucket_points(points: DataFrame, n_buckets: int, seed: int | None = None) ->
     return with_bucket(points, n_buckets, seed).repartitionById(n_buckets, F.expr("int(bucket)"))
 
 
-def sample_points(points: DataFrame, n: int) -> DataFrame:
-    """Up to ``n`` points, drawn evenly and the same ones however the table is partitioned."""
-    return points.orderBy(F.xxhash64("point_id"), "point_id").limit(n)
+def sample_points(points: DataFrame, n_points: int, n: int) -> DataFrame:
+    """The ``n`` points, of ``n_points``, whose ids hash lowest: an even draw on any partitioning."""
+    draw = F.xxhash64("point_id")
+    # A generous cut first, so that the last step does not have to merge n rows from every task.
+    share = (4 * n + 100) / max(n_points, 1)
+    return points.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "point_id").limit(n)
 
 
 class Sites(NamedTuple):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
+from footfall.functions.keys import has_keys
 from footfall.plans.bounded import lookup_join, small_frame
 from footfall.plans.ranking import top_per_group, top_rows, with_group_position, with_position
 from footfall.plans.scratch import materialize_counted, materialize_measured
@@ -47,16 +48,14 @@ def purchases(transactions: DataFrame, country: str = ALL_COUNTRIES) -> DataFram
     return in_country(transactions, country).where(IS_PURCHASE)
 
 
-def product_customers(transactions: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
-    """Who bought what, once per purchase."""
-    return purchases(transactions, country).select(*PAIR)
+def product_customers(transactions: DataFrame, country: str = ALL_COUNTRIES, by: Sequence[str] = ()) -> DataFrame:
+    """Who bought what, once per purchase. Rows with a null group key are left out."""
+    return purchases(transactions, country).select(*by, *PAIR).where(has_keys(by))
 
 
-def distinct_pairs(
-    transactions: DataFrame, country: str = ALL_COUNTRIES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Each product-customer pair once per group. Rows with a null group key are left out."""
-    return purchases(transactions, country).select(*by, *PAIR).dropna().distinct()
+def distinct_pairs(transactions: DataFrame, country: str = ALL_COUNTRIES, by: Sequence[str] = ()) -> DataFrame:
+    """Each product-customer pair once per group."""
+    return product_customers(transactions, country, by).distinct()
 
 
 def count_customers(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -166,7 +165,7 @@ def popularity_net_of_returns(transactions: DataFrame) -> DataFrame:
     A row that was loaded twice would distort the sums, so equal rows count once.
     """
     return (
-        transactions.dropna(subset=PAIR)
+        transactions.where(has_keys(PAIR))
         .where("quantity != 0")
         .select(*FIELDS)
         .distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.functions.arrays import in_blocks, to_matrix
+from footfall.functions.keys import has_keys
 from footfall.functions.searches import CenterIndex
 from footfall.functions.vectors import literal
 from footfall.operators.assignment import assign_nearest, collect_centers
@@ -58,7 +59,7 @@ def objective_per_group(assigned: DataFrame, by: Sequence[str], outlier_percent:
     if outlier_percent not in range(100):
         raise ValueError(f"outlier_percent must be an integer from 0 to 99, not {outlier_percent!r}")
     allowance = F.expr(f"n_rows * {outlier_percent} div 100")
-    scored = nth_largest_per_group(assigned.dropna(subset=by), by, "distance", "point_id", allowance)
+    scored = nth_largest_per_group(assigned.where(has_keys(by)), by, "distance", "point_id", allowance)
     return scored.toDF(*by, "n_points", "z", "objective")
 
 

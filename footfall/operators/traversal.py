@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.functions.arrays import in_blocks, to_matrix, with_columns
+from footfall.functions.keys import has_keys
 from footfall.functions.searches import traverse_block
 from footfall.functions.vectors import per_axis
 from footfall.operators.assignment import assign_nearest
@@ -123,7 +124,7 @@ def shrink_picks(picks: DataFrame, n_rows: int, dim: int, size: int, order: Sequ
 
 
 def _traverse(points: DataFrame, by: list[str], traversal: _Traversal, limit: int, n_rows: int | None) -> DataFrame:
-    entries = _as_entries(points.dropna(subset=by) if by else points, [*by, *traversal.order])
+    entries = _as_entries(points.where(has_keys(by)), [*by, *traversal.order])
     small, large = split_by_group_size(entries, by, limit, n_rows)
     results = [] if large is None else _traverse_shards(large, by, traversal)
     if small is not None:

@@ -4,11 +4,14 @@ A pair must never count twice, however much later it returns. The all-time strea
 every pair in Spark's state store, keyed by product and customer together, and use no watermark.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.arguments import require_integer
+from footfall.functions.arrays import in_blocks
 from footfall.jobs.incremental import merge_pairs
 from footfall.operators import popularity
 from footfall.operators.trends import with_sale_time
@@ -18,12 +21,32 @@ from footfall.sources.store import Commit
 from footfall.sources.transactions import parse_transactions
 from footfall.streaming.runner import start_appending, start_committing, with_stored
 
+# Rows among which a task looks for repeats at a time.
+_THINNED_ROWS = 100_000
+
+
+def _first_sightings(
+    transactions: DataFrame, country: str = popularity.ALL_COUNTRIES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each pair of a stream once.
+
+    Streaming deduplication shuffles every row, so repeats are first thinned out where they are
+    read. Otherwise one pair that fills a third of the stream would all land in one task.
+    """
+    pairs = popularity.product_customers(transactions, country, by)
+
+    def thin_out(batches):
+        for block in in_blocks(batches, _THINNED_ROWS):
+            yield from block.group_by(block.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return pairs.mapInArrow(thin_out, pairs.schema).dropDuplicates()
+
 
 def track_distinct_pairs(
     transactions: DataFrame, root: str, country: str = popularity.ALL_COUNTRIES, every: str | None = None
 ) -> StreamingQuery:
     """Append each product-customer pair to ``root/pairs`` when the stream first shows it."""
-    return start_appending(popularity.distinct_pairs(transactions, country), root, "pairs", every)
+    return start_appending(_first_sightings(transactions, country), root, "pairs", every)
 
 
 def track_popularity(lines: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
@@ -33,7 +56,7 @@ def track_popularity(lines: DataFrame, root: str, every: str | None = None) -> l
         commit.upsert("popularity", changed, key=["product_id"])
 
     checked = parse_transactions(lines)
-    counts = popularity.count_customers(popularity.distinct_pairs(accepted(checked)))
+    counts = popularity.count_customers(_first_sightings(accepted(checked)))
     return [
         start_committing(counts, root, upsert_changed, every, output_mode="update"),
         start_appending(rejected_lines(checked), root, "quarantine", every),
@@ -55,7 +78,7 @@ def track_top_products(transactions: DataFrame, n: int, root: str, every: str |
         )
         commit.replace("top_products", popularity.most_popular_per_group(contenders, ["country"], n))
 
-    counts = popularity.popularity_per_group(transactions, ["country"])
+    counts = popularity.count_customers(_first_sightings(transactions, by=["country"]), ["country"])
     return start_committing(counts, root, refresh, every, output_mode="update")
 
 

@@ -72,21 +72,24 @@ def track_window_centers(
     capacity = _capacity(Problem(k, z).n_witnesses, max(2, days))
 
     def slide(batch: DataFrame, commit: Commit) -> None:
-        last_day = F.lit(with_stored(batch.select("day"), commit, "summary").agg(F.max("day")).first()[0]).cast("date")
+        (latest,) = with_stored(batch.select("day"), commit, "summary").agg(F.max("day")).first()
+        last_day = F.lit(latest).cast("date")
         in_window = F.col("day") > F.date_sub(last_day, days)
         arrived = farthest_first(batch.where(in_window), dim, capacity, by=["day"]).drop("pick_rank", "cover_radius")
         current = with_stored(arrived, commit, "summary").where(in_window)
         summary = commit.replace("summary", fold_summaries(current, dim, capacity, by=["day"]))
-
-        centers = centers_from_summary(summary, dim, [k], z).drop("k")
-        bound = centers.agg(F.max("objective_bound")).scalar()
-        outliers = (
-            assign_nearest(summary, centers, dim)
-            .withColumn("objective_bound", bound)
-            .where("distance + cluster_radius > objective_bound")
-            .selectExpr("'outlier' AS role", *centers.columns, "distance", "weight")
-        )
-        roles = centers.selectExpr("'center' AS role", "*", "0D AS distance", "bigint(NULL) AS weight")
-        commit.replace("window", roles.union(outliers).withColumn("last_day", last_day))
+        commit.replace("window", _centers_and_outliers(summary, dim, k, z).withColumn("last_day", last_day))
 
     return start_committing(with_day(points, time_column), root, slide, every)
+
+
+def _centers_and_outliers(summary: DataFrame, dim: int, k: int, z: int) -> DataFrame:
+    centers = centers_from_summary(summary, dim, [k], z).drop("k")
+    bounds = centers.select("center_rank", "objective_bound")
+    assigned = assign_nearest(summary, centers, dim).join(bounds, "center_rank")
+    beyond = F.expr("distance + cluster_radius > objective_bound")
+    served = assigned.where(~beyond).groupBy("center_rank").agg(F.expr("sum(weight) AS weight"))
+    weighed = centers.join(served, "center_rank", "left").fillna({"weight": 0})
+    return weighed.selectExpr("'center' AS role", "*", "0D AS distance").union(
+        assigned.where(beyond).selectExpr("'outlier' AS role", *weighed.columns, "distance")
+    )
