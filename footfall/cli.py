@@ -1,22 +1,23 @@
 """The command line: ``python -m footfall COMMAND ...``."""
 
 import argparse
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.incremental import merge_transaction_files, update_coreset_store
-from footfall.jobs.kcenter import run_coreset_job, run_kcenter_job
-from footfall.jobs.loading import load_points, load_transactions
+from footfall.jobs import incremental, kcenter, loading, outliers
 from footfall.jobs.options import JobOptions
 from footfall.jobs.popularity import run_popularity_job
 from footfall.operators.greedy import CANDIDATE_RULES
 from footfall.plans.scratch import new_folder
 from footfall.session import build_session
-from footfall.sources.lines import INPUT_FORMATS, read_lines
+from footfall.sources.lines import INPUT_FORMATS, read_lines, stream_lines
 from footfall.sources.quarantine import MalformedInput
 from footfall.sources.reports import report_head
 from footfall.sources.store import Store
+from footfall.streaming.popularity import track_popularity
+from footfall.streaming.runner import await_all
 
 # Lines of a report that are also printed; the output folder holds all of it.
 PRINTED_LINES = 50
@@ -31,81 +32,130 @@ def _at_least(least: int) -> Callable[[str], int]:
     return integer
 
 
-# Positional arguments: how each is read and what it means.
+def _options(args: Namespace) -> JobOptions:
+    return JobOptions(args.output, args.format, args.strict)
+
+
+def _delivered_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_lines(spark, args.path, args.format, numbering="per_file")
+
+
+def _print_report(spark: SparkSession, args: Namespace) -> None:
+    print("\n".join(report_head(spark, f"{args.output}/report", PRINTED_LINES)))
+
+
+def _popularity(spark: SparkSession, args: Namespace) -> None:
+    """Report the distinct customers of each product."""
+    run_popularity_job(spark, args.K, args.H, args.country, args.path, _options(args))
+    _print_report(spark, args)
+
+
+def _kcenter(spark: SparkSession, args: Namespace) -> None:
+    """Solve k-center with outliers on all points."""
+    kcenter.run_kcenter_job(spark, args.path, args.k, args.z, options=_options(args), candidates=args.candidates)
+    _print_report(spark, args)
+
+
+def _coreset(spark: SparkSession, args: Namespace) -> None:
+    """Solve k-center with outliers on the coresets of L buckets."""
+    options = _options(args)
+    kcenter.run_coreset_job(spark, args.path, args.k, args.z, args.L, options=options, candidates=args.candidates)
+    _print_report(spark, args)
+
+
+def _load_transactions(spark: SparkSession, args: Namespace) -> None:
+    """Turn transaction files into a typed table."""
+    loading.load_transactions(spark, args.path, _options(args))
+
+
+def _load_points(spark: SparkSession, args: Namespace) -> None:
+    """Turn point files into a typed table."""
+    loading.load_points(spark, args.path, _options(args))
+
+
+def _train_outliers(spark: SparkSession, args: Namespace) -> None:
+    """Learn centers and an outlier threshold, and save them as "model" in the output folder."""
+    points, dim, _ = loading.take_in_points(spark, args.path, None, args.output, _options(args))
+    outliers.train_outlier_model(points, dim, args.k, args.z, f"{args.output}/model")
+
+
+def _score_outliers(spark: SparkSession, args: Namespace) -> None:
+    """Score point files with a saved model."""
+    outliers.score_point_files(spark, args.model, args.path, _options(args)).orderBy("center_rank").show(PRINTED_LINES)
+
+
+def _merge_popularity(spark: SparkSession, args: Namespace) -> None:
+    """Merge new transaction files into stored popularity."""
+    n_files = incremental.merge_transaction_files(Store(spark, args.store), _delivered_lines(spark, args))
+    print(f"Files taken in = {n_files}")
+
+
+def _update_coresets(spark: SparkSession, args: Namespace) -> None:
+    """Store a coreset for each new point file."""
+    lines = _delivered_lines(spark, args)
+    n_files = incremental.update_coreset_store(Store(spark, args.store), lines, args.dim, args.picks)
+    print(f"Files taken in = {n_files}")
+
+
+def _stream_popularity(spark: SparkSession, args: Namespace) -> None:
+    """Keep stored popularity current while transaction files land in a folder."""
+    await_all(*track_popularity(stream_lines(spark, args.path), args.store, args.every))
+
+
 _ARGUMENTS = {
-    "K": (_at_least(0), "least number of input partitions; never changes the result"),
-    "H": (_at_least(0), "number of top products, or 0 to list all"),
-    "country": (str, 'a country as written in the files, or "all"'),
-    "path": (str, "input file, folder or glob"),
-    "k": (_at_least(1), "most centers"),
-    "z": (_at_least(0), "most outliers"),
-    "L": (_at_least(1), "number of buckets"),
-    "store": (str, "folder of the stored tables"),
-    "dim": (_at_least(1), "numbers per point"),
-    "picks": (_at_least(1), "coreset points per file"),
+    "K": {"type": _at_least(0), "help": "least number of input partitions; never changes the result"},
+    "H": {"type": _at_least(0), "help": "number of top products, or 0 to list all"},
+    "country": {"help": 'a country as written in the files, or "all"'},
+    "path": {"help": "input file, folder or glob"},
+    "k": {"type": _at_least(1), "help": "most centers"},
+    "z": {"type": _at_least(0), "help": "most outliers"},
+    "L": {"type": _at_least(1), "help": "number of buckets"},
+    "model": {"help": "folder of a saved model"},
+    "store": {"help": "folder of the stored tables"},
+    "dim": {"type": _at_least(1), "help": "numbers per point"},
+    "picks": {"type": _at_least(1), "help": "coreset points per file"},
+    "--format": {"choices": INPUT_FORMATS, "default": "text", "help": "text files, or a table of lines"},
+    "--output": {"help": "a new folder for the results"},
+    "--strict": {"action": "store_true", "help": "fail on a malformed line"},
+    "--candidates": {"choices": CANDIDATE_RULES, "default": "uncovered", "help": "points that may become centers"},
+    "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
 }
-# Commands: their positional arguments and what they do.
+_FILE_JOB = "--format --output --strict"
 _COMMANDS = {
-    "popularity": ("K H country path", "report the distinct customers of each product"),
-    "kcenter": ("path k z", "k-center with outliers, solved on all points"),
-    "coreset": ("path k z L", "k-center with outliers, solved on the coresets of L buckets"),
-    "load-transactions": ("path", "turn transaction files into a typed table"),
-    "load-points": ("path", "turn point files into a typed table"),
-    "merge-popularity": ("path store", "merge new transaction files into stored popularity"),
-    "update-coresets": ("path store dim picks", "store a coreset for each new point file"),
+    "popularity": (_popularity, f"K H country path {_FILE_JOB}"),
+    "kcenter": (_kcenter, f"path k z --candidates {_FILE_JOB}"),
+    "coreset": (_coreset, f"path k z L --candidates {_FILE_JOB}"),
+    "load-transactions": (_load_transactions, f"path {_FILE_JOB}"),
+    "load-points": (_load_points, f"path {_FILE_JOB}"),
+    "train-outliers": (_train_outliers, f"path k z {_FILE_JOB}"),
+    "score-outliers": (_score_outliers, f"model path {_FILE_JOB}"),
+    "merge-popularity": (_merge_popularity, "path store --format"),
+    "update-coresets": (_update_coresets, "path store dim picks --format"),
+    "stream-popularity": (_stream_popularity, "path store --every"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="footfall")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (arguments, purpose) in _COMMANDS.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
         for argument in arguments.split():
-            command.add_argument(argument, type=_ARGUMENTS[argument][0], help=_ARGUMENTS[argument][1])
-        command.add_argument("--format", choices=INPUT_FORMATS, default="text", help="how the lines are stored")
-        if "store" not in arguments:
-            command.add_argument("--output", help="a new folder for the results")
-            command.add_argument("--strict", action="store_true", help="fail on a malformed line")
-        if "k" in arguments.split():
-            command.add_argument("--candidates", choices=CANDIDATE_RULES, default="uncovered", help="eligible centers")
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
-def _update_store(spark: SparkSession, args: argparse.Namespace) -> list[str]:
-    store, lines = Store(spark, args.store), read_lines(spark, args.path, args.format, numbering="per_file")
-    if args.command == "merge-popularity":
-        n_files = merge_transaction_files(store, lines)
-    else:
-        n_files = update_coreset_store(store, lines, args.dim, args.picks)
-    return [f"Files taken in = {n_files}"]
-
-
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> list[str]:
-    options = JobOptions(args.output or new_folder(spark, args.command), args.format, args.strict)
-    done = [f"Results are in {options.output}"]
-    match args.command:
-        case "load-transactions":
-            load_transactions(spark, args.path, options)
-            return done
-        case "load-points":
-            load_points(spark, args.path, options)
-            return done
-        case "popularity":
-            run_popularity_job(spark, args.K, args.H, args.country, args.path, options)
-        case "kcenter":
-            run_kcenter_job(spark, args.path, args.k, args.z, options=options, candidates=args.candidates)
-        case "coreset":
-            run_coreset_job(spark, args.path, args.k, args.z, args.L, options=options, candidates=args.candidates)
-    return report_head(spark, f"{options.output}/report", PRINTED_LINES) + done
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its outcome."""
     args = build_parser().parse_args(argv)
     spark = build_session(f"footfall {args.command}")
+    if "output" in args:
+        args.output = args.output or new_folder(spark, args.command)
     try:
-        print("\n".join(_update_store(spark, args) if "store" in args else _run_job(spark, args)))
+        args.run(spark, args)
     except MalformedInput as error:
         raise SystemExit(str(error)) from error
+    if "output" in args:
+        print(f"Results are in {args.output}")

@@ -144,6 +144,11 @@ def test_a_first_guess_of_zero_is_tried_once(spark):
     assert without_coords(solve(point_frame(spark, [[0], [0], [10], [20]]), 1, Problem(1, 0))) == ([2], 0, 10, 3, 0)
 
 
+def test_the_search_ends_when_distinct_locations_are_zero_apart(spark):
+    points = point_frame(spark, [[0], [1e-200], [10], [20]])
+    assert solve(points, 1, Problem(1, 0)).uncovered_weight == 0
+
+
 def test_degenerate_inputs(spark):
     lone = point_frame(spark, [[5]], [9])
     solution = solve(lone, 1, Problem(3, 1))

@@ -81,6 +81,21 @@ def test_clustering_from_the_command_line(spark, tmp_path, command, second_cente
     assert rows_of(spark.read.parquet(f"{output}/quarantine").drop("file_name")) == [(3, "x,y", "not_numeric")]
 
 
+def test_training_and_scoring_from_the_command_line(spark, tmp_path):
+    cli.main(["train-outliers", folder_with(tmp_path / "old", points=POINTS), "2", "1", "--output", f"{tmp_path}/a"])
+    arrivals = folder_with(tmp_path / "new", points="0.5,0.5\n50,0\n1,2,3\n")
+    cli.main(["score-outliers", f"{tmp_path}/a/model", arrivals, "--output", f"{tmp_path}/b"])
+    scores = spark.read.parquet(f"{tmp_path}/b/scores")
+    assert rows_of(scores.select("line_id", "is_flagged")) == [(0, False), (1, True)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/b/quarantine").select("reason")) == [("wrong_dimension",)]
+
+
+@pytest.mark.parametrize("command", ["merge-popularity", "stream-popularity"])
+def test_stored_popularity_from_the_command_line(spark, tmp_path, command):
+    cli.main([command, folder_with(tmp_path / "in", week=SALES), f"{tmp_path}/store"])
+    assert rows_of(Store(spark, f"{tmp_path}/store").read("popularity")) == [("10", 1), ("9", 2), ("POST", 1)]
+
+
 @pytest.mark.parametrize(
     "line", ["popularity -1 5 all p", "popularity 1 2.5 all p", "kcenter p 0 1", "coreset p 1 1 0", "coreset p 1 1"]
 )
