@@ -1,6 +1,7 @@
 """Checks of scalar arguments, made before any Spark job starts."""
 
 import math
+from collections.abc import Sequence
 from numbers import Integral, Real
 
 
@@ -14,3 +15,16 @@ def require_non_negative(name: str, value: object) -> None:
     """Raise ``ValueError`` unless ``value`` is a finite number of at least 0."""
     if isinstance(value, bool) or not isinstance(value, Real) or not 0 <= value < math.inf:
         raise ValueError(f"{name} must be a finite number of at least 0, not {value!r}")
+
+
+def require_percent(name: str, value: object) -> None:
+    """Raise ``ValueError`` unless ``value`` is a whole percentage below 100."""
+    require_integer(name, value, 0)
+    if value >= 100:
+        raise ValueError(f"{name} must be below 100, not {value!r}")
+
+
+def require_groups(by: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless ``by`` is a non-empty list of column names."""
+    if isinstance(by, str) or not by:
+        raise ValueError(f"by must list at least one group column, not {by!r}")

@@ -7,28 +7,30 @@ small multiple of those radii.
 
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.arguments import require_integer
+from footfall.arguments import require_integer, require_percent
 from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
 from footfall.operators.points import Sites, sample_points
 from footfall.operators.scoring import objective
-from footfall.operators.traversal import summarize
-from footfall.plans.bounded import lookup_join
+from footfall.operators.traversal import shrink, summarize
+from footfall.plans.bounded import lookup_join, union_all
 from footfall.plans.parallel import apply_per_group
 from footfall.plans.ranking import top_rows
 from footfall.plans.scratch import materialize, materialize_counted
 
-# A summary has this many farthest-first points, which find every remote group however small, and
-# this many sampled points, which resolve the dense groups however many strays there are.
-SPREAD_POINTS = 512
-SAMPLED_POINTS = 1000
+# A summary takes farthest-first picks from all points, which find every remote group as long as
+# strays are few. It takes more from a sample, which holds few strays however many the table has.
+SPREAD_PICKS = 512
+SAMPLE_PICKS = 768
+SAMPLE_ROWS = 20_000
 # Radii between the least and the greatest distance of a summary that the search can choose from.
 _LADDER_STEPS = 2047
 
@@ -46,10 +48,10 @@ def outlier_summary(points: DataFrame, dim: int) -> tuple[DataFrame, int]:
     counted in separate rows, so that a stray does not widen the radius of a dense group.
     """
     plain = points.select("point_id", "coords")
-    spread = Sites.stored(summarize(plain, dim, SPREAD_POINTS))
-    sampled = sample_points(plain, spread.weight, SAMPLED_POINTS)
+    spread = Sites.stored(summarize(plain, dim, SPREAD_PICKS))
+    of_sample = shrink(sample_points(plain, spread.weight, SAMPLE_ROWS), SAMPLE_ROWS, dim, SAMPLE_PICKS)
     anchors, n_anchors = materialize_counted(
-        spread.rows.select("point_id", "coords").union(sampled).distinct().toDF("center_rank", "coords")
+        union_all([spread.rows, of_sample]).selectExpr("point_id AS center_rank", "coords").distinct()
     )
     rings = (
         assign_nearest(plain, anchors, dim)
@@ -98,15 +100,16 @@ class SummaryBlock:
         lengths = np.append(self.distance[self.distance > 0], np.clip(self.radii.max(), 1e-150, 1e150))
         ladder = [0.0, *np.geomspace(lengths.min(), lengths.max() * 1.01, _LADDER_STEPS)]
         seen = [[self.weights_within(np.inf).argmax()]]
-        for stretch in (1, 3):
 
-            def succeeds(radius: float) -> bool:
-                weights = self.weights_within(radius)
-                picks, _, left = Cover(radius, stretch * radius, "all").of_matrix(self.distance, weights, k)
-                seen.extend([picks] if picks else [])
-                return bool(self.weights.sum() - weights.sum() + left <= z)
+        def succeeds(stretch: int, radius: float) -> bool:
+            weights = self.weights_within(radius)
+            picks, _, left = Cover(radius, stretch * radius, "all").of_matrix(self.distance, weights, k)
+            if picks:
+                seen.append(picks)
+            return bool(self.weights.sum() - weights.sum() + left <= z)
 
-            bisect_left(ladder, True, key=succeeds)
+        for stretch in (1, 3):
+            bisect_left(ladder, True, key=partial(succeeds, stretch))
         return min(seen, key=lambda centers: self.objective_bound(centers, z))
 
 
@@ -139,6 +142,7 @@ def kcenter_with_share(points: DataFrame, dim: int, k: int, outlier_percent: int
 
     Every center also carries the run's ``n_points``, ``z`` and exact ``objective``.
     """
+    require_percent("outlier_percent", outlier_percent)
     summary, n_points = outlier_summary(points, dim)
     z = n_points * outlier_percent // 100
     centers = centers_from_summary(summary, dim, [k], z)

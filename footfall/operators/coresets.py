@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.kcenter import Problem, Solution, solve
 from footfall.operators.points import Sites, with_bucket
-from footfall.operators.traversal import farthest_first, shrink_picks
+from footfall.operators.traversal import farthest_first, shrink
 from footfall.plans.ranking import with_position
 from footfall.plans.scratch import materialize_counted
 
@@ -64,5 +64,5 @@ def merge_coresets(coresets: DataFrame, dim: int, size: int, by: Sequence[str])
     union, union_size = materialize_counted(
         coresets.selectExpr(*by, "pick_rank AS turn", "point_id", "coords", "weight")
     )
-    merged = shrink_picks(union, union_size, dim, size, order=[*by, "turn"])
+    merged = shrink(union, union_size, dim, size, order=[*by, "turn"])
     return merged.selectExpr("pick_rank", "point_id", "coords", "weight", f"{union_size}L AS union_size")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
@@ -70,7 +70,7 @@ def initial_radii(points: DataFrame, dim: int, k: int, z: int, by: Sequence[str]
     n_first = k + z + 1
     plain = points.select(*by, "point_id", "coords").where(has_keys(by))
 
-    def earliest(rows: DataFrame):
+    def earliest(rows: DataFrame) -> GroupedData:
         return top_per_group(rows, by, ["point_id"], n_first, "_place").select(*by, "coords").groupBy(*by)
 
     def measure(first_points: pa.Table, first_sites: pa.Table) -> pa.Table:
@@ -82,6 +82,7 @@ def initial_radii(points: DataFrame, dim: int, k: int, z: int, by: Sequence[str]
 
     sizes = plain.groupBy(*by).agg(F.expr("count(*) AS n_points"))
     keys = ", ".join(f"{name} {data_type}" for name, data_type in sizes.dtypes[:-1])
+    # toDF gives the second side columns of its own; Spark cannot cogroup a table with itself otherwise.
     sites = merge_locations(plain.toDF(*plain.columns), dim, by)
     guesses = earliest(plain).cogroup(earliest(sites))
     return sizes.join(guesses.applyInArrow(measure, f"{keys}, initial_guess double, fallback_guess double"), list(by))

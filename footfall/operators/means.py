@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.arguments import require_integer
+from footfall.arguments import require_integer, require_percent
 from footfall.functions.arrays import squared_norms, to_matrix
 from footfall.functions.vectors import per_axis
 from footfall.operators.approximate import SummaryBlock, outlier_summary, weighted_cutoff
@@ -58,6 +58,7 @@ def trimmed_kmeans(points: DataFrame, dim: int, k: int, trimmed_percent: int) ->
     are then swapped for other summary points while that lowers the trimmed cost.
     """
     require_integer("k", k, 1)
+    require_percent("trimmed_percent", trimmed_percent)
     summary, n_points = outlier_summary(points, dim)
     z = n_points * trimmed_percent // 100
 

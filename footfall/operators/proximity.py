@@ -5,12 +5,14 @@ allows it is broadcast; otherwise both sides are shuffled and crowded cells are
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.arguments import require_integer, require_non_negative
+from footfall.arguments import require_groups, require_integer, require_non_negative
 from footfall.functions.grid import cell_names, cell_of, join_keys, with_keys_near, with_own_key
 from footfall.functions.vectors import bounding_box, euclidean, literal, per_axis, squared_euclidean
 from footfall.operators.points import merge_locations, weighted
@@ -29,7 +31,7 @@ def with_usable_radius(probes: DataFrame) -> DataFrame:
     return probes.where("radius >= 0 AND radius < double('inf')")
 
 
-def side_for_diagonal(diagonal: float, dim: int) -> float:
+def _side_for_diagonal(diagonal: float, dim: int) -> float:
     """The side of a cell in which no two locations are more than ``diagonal`` apart."""
     return diagonal / math.sqrt(dim) * (1 - 1e-6)
 
@@ -49,7 +51,7 @@ def pairs_within(
     probes = probes.withColumnsRenamed({"point_id": "probe_id", "coords": "probe_coords"})
     keys = join_keys(dim)
     few_points = fits_broadcast(n_points, dim + len(points.columns) + len(keys))
-    few_probes = fits_broadcast(n_probes, (dim + len(probes.columns)) * 3 ** len(keys))
+    few_probes = fits_broadcast(n_probes, (dim + len(probes.columns) + len(keys)) * 3 ** len(keys))
     # Narrow cells mean fewer pairs to test; wide cells mean fewer copies of a probe to shuffle.
     side = literal(radius if few_points or few_probes else 2 * radius)
     if few_points:
@@ -75,22 +77,23 @@ def radius_join(probes: DataFrame, points: DataFrame, dim: int) -> DataFrame:
     own_level = F.expr(f"greatest(int(ceil((log2(radius) + 1) / 2)), {_FINEST_LEVEL})")
     # The exponent range of a double bounds the number of levels.
     sizes = dict(probes.groupBy(own_level).count().collect()) or {0: 0}
-    from_level_up = {level: sum(n for other, n in sizes.items() if other >= level) for level in sizes}
-    median = max(level for level in sizes if 2 * from_level_up[level] >= sum(sizes.values()))
-    from_level_up[median] = sum(sizes.values())
-    levels = {level for level in sizes if level >= median}
-    keys, side = ["_level", *join_keys(dim)], "pow(4, _level)"
-    rare = {level for level in levels if fits_broadcast(from_level_up[level], (dim + 2) * 2 ** len(keys))}
-
+    levels = sorted(sizes)
+    median = levels[bisect_left(list(accumulate(sizes[level] for level in levels)), sum(sizes.values()) / 2)]
+    levels = {level for level in levels if level >= median}
     levelled = probes.selectExpr("probe_id", "coords AS probe_coords", "radius").withColumn(
         "_level", F.greatest(own_level, F.lit(median))
     )
+    keys, side = ["_level", *join_keys(dim)], "pow(4, _level)"
+
+    def n_probes_from(level: int) -> int:
+        return sum(n for own, n in sizes.items() if max(own, median) >= level)
 
     def sides(chosen: set[int]) -> tuple[DataFrame, DataFrame]:
         copies = points.select("point_id", "coords", F.explode(F.lit(sorted(chosen))).alias("_level"))
         searching = with_keys_near(levelled.where(F.col("_level").isin(chosen)), "probe_coords", dim, side, "radius")
         return with_own_key(copies, "coords", dim, side), searching
 
+    rare = {level for level in levels if fits_broadcast(n_probes_from(level), (dim + 2) * 2 ** len(keys))}
     candidates = [tiled_join(*sides(levels - rare), keys)] if levels - rare else []
     if rare:
         placed, searching = sides(rare)
@@ -109,8 +112,7 @@ def pairwise_distances(points: DataFrame, dim: int, by: Sequence[str]) -> DataFr
     The result is quadratic in the size of a group by its nature, so no other operator builds on
     it. A large group is cut into tiles that are computed by different tasks.
     """
-    if not by:
-        raise ValueError("A distance table needs group columns; use radius_join on a whole table")
+    require_groups(by)
     left = points.selectExpr(*by, "point_id AS left_id", "coords AS left_coords")
     right = points.selectExpr(*by, "point_id AS right_id", "coords AS right_coords")
     return (
@@ -160,7 +162,7 @@ def estimated_ball_weights(points: DataFrame, dim: int, radius: float, slack: fl
     """
     require_non_negative("radius", radius)
     require_non_negative("slack", slack)
-    cell = cell_of("coords", dim, side_for_diagonal(slack, dim))
+    cell = cell_of("coords", dim, _side_for_diagonal(slack, dim))
     cells, n_cells = materialize_counted(
         weighted(points)
         .groupBy(*cell)
@@ -185,7 +187,7 @@ def sparse_points(points: DataFrame, dim: int, radius: float, fewer_than: int) -
     require_non_negative("radius", radius)
     require_integer("fewer_than", fewer_than, 1)
     plain = points.select("point_id", "coords")
-    placed = plain.select("*", *cell_of("coords", dim, side_for_diagonal(radius, dim)))
+    placed = plain.select("*", *cell_of("coords", dim, _side_for_diagonal(radius, dim)))
     thin_cells, (n_cells, n_suspects) = materialize_measured(
         placed.groupBy(*cell_names(dim))
         .agg(F.expr("count(*) AS n"), *bounding_box("coords", "coords", dim))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.arguments import require_integer
+from footfall.arguments import require_integer, require_percent
 from footfall.functions.arrays import in_blocks, to_matrix
 from footfall.functions.keys import has_keys
 from footfall.functions.searches import CenterIndex
@@ -56,8 +56,7 @@ def rank_by_distance(assigned: DataFrame) -> DataFrame:
 
 def objective_per_group(assigned: DataFrame, by: Sequence[str], outlier_percent: int) -> DataFrame:
     """``n_points``, ``z`` and ``objective`` of each group, which may drop a share of its own points."""
-    if outlier_percent not in range(100):
-        raise ValueError(f"outlier_percent must be an integer from 0 to 99, not {outlier_percent!r}")
+    require_percent("outlier_percent", outlier_percent)
     allowance = F.expr(f"n_rows * {outlier_percent} div 100")
     scored = nth_largest_per_group(assigned.where(has_keys(by)), by, "distance", "point_id", allowance)
     return scored.toDF(*by, "n_points", "z", "objective")

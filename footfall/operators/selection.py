@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.arguments import require_integer
+from footfall.arguments import require_integer, require_percent
 from footfall.operators.approximate import centers_from_summary, outlier_summary
 from footfall.operators.assignment import assign_nearest
 from footfall.plans.bounded import small_frame
@@ -26,6 +26,7 @@ def choose_k_and_z(
     shrink the radius by a factor ``min_gain``, and so has any ``k`` above 1.
     """
     require_integer("max_k", max_k, 1)
+    require_percent("max_outlier_percent", max_outlier_percent)
     summary, n_points = outlier_summary(points, dim)
     if not n_points:
         return small_frame(points.sparkSession, [], _SCHEMA)

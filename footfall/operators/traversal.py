@@ -116,11 +116,11 @@ def farthest_first(
     return _traverse(points, list(by), traversal, limit, n_rows)
 
 
-def shrink_picks(picks: DataFrame, n_rows: int, dim: int, size: int, order: Sequence[str] = ("point_id",)) -> DataFrame:
-    """:func:`farthest_first` over the ``n_rows`` picks of earlier traversals, sharded only if need be."""
+def shrink(extract: DataFrame, n_rows: int, dim: int, size: int, order: Sequence[str] = ("point_id",)) -> DataFrame:
+    """:func:`farthest_first` over at most ``n_rows`` earlier picks or samples, sharded only if need be."""
     require_integer("size", size, 1)
     traversal = _Traversal(dim, size, tuple(order))
-    return _traverse(picks, [], traversal, traversal.task_rows, n_rows)
+    return _traverse(extract, [], traversal, traversal.task_rows, n_rows)
 
 
 def _traverse(points: DataFrame, by: list[str], traversal: _Traversal, limit: int, n_rows: int | None) -> DataFrame:
@@ -226,7 +226,7 @@ def summarize(points: DataFrame, dim: int, size: int) -> DataFrame:
             yield from traversal.of_block(block).to_batches()
 
     picks, n_rows = materialize_counted(entries.mapInArrow(traverse_blocks, _schema(entries, _PICK_FIELDS)))
-    return shrink_picks(picks, n_rows, dim, size).drop("cover_radius")
+    return shrink(picks, n_rows, dim, size).drop("cover_radius")
 
 
 def cluster_around_picks(points: DataFrame, dim: int, k: int, n_rows: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_groups
 from footfall.plans.bounded import lookup_join
 from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize, materialize_counted
@@ -91,6 +92,7 @@ def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Order, n: int, name: str, start: int = 0
 ) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from ``start``."""
+    require_groups(by)
     if n > TASK_TOP_ROWS:
         return with_group_position(rows, by, order, name, start).where(f"{name} < {start + n}")
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
@@ -131,6 +133,7 @@ def nth_largest_per_group(
 
     Returns the keys, ``n_rows``, ``place`` and ``value``. Groups that are too short have no row.
     """
+    require_groups(by)
     banded = rows.select(*by, value, tiebreak, band_of(value).alias("_band"))
     group = Window.partitionBy(*by)
     targets, n_targets = materialize_counted(

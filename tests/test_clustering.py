@@ -52,7 +52,7 @@ def test_sharded_traversal_of_unequal_groups(spark, monkeypatch, shards_of):
     monkeypatch.setattr(traversal, "CHALLENGERS", 4)
     at, weights = lattice_clusters(1, 900, 2), np.arange(1, 901)
     groups = np.random.default_rng(1).choice(4, 900, p=[0.7, 0.24, 0.05, 0.01])
-    at[groups == 1] = at[groups == 1].round(-2)
+    at[groups == 1] = at[groups == 1] // 100 * 100
     expected = []
     for group in range(4):
         members = np.flatnonzero(groups == group)
@@ -197,6 +197,12 @@ def test_a_share_of_outliers_larger_than_any_coreset(spark):
     assert len(rows) == 5 and rows[0].z == 735 and rows[0].objective < 6
 
 
+def test_a_tiny_cluster_is_found_when_strays_use_up_the_allowance(spark):
+    at = np.vstack([planted(2, 600, n=60_000), planted(1, 0, n=20) + [0, 200]])
+    rows = kcenter_with_share(point_frame(spark, at), 2, k=3, outlier_percent=1).collect()
+    assert rows[0].z == 606 and rows[0].objective < 6
+
+
 @pytest.mark.parametrize(("n_clusters", "n_strays"), [(1, 0), (4, 0), (7, 12)])
 def test_planted_k_and_z_are_found(spark, n_clusters, n_strays):
     chosen = choose_k_and_z(point_frame(spark, planted(n_clusters, n_strays)), 2, max_k=8).first()
