@@ -26,6 +26,7 @@ from footfall.operators.points import Sites, weighted
 from footfall.operators.scoring import objective
 from footfall.plans.bounded import arrow_schema, small_frame, split_by_group_size
 from footfall.plans.parallel import apply_per_group, map_concurrently
+from footfall.plans.ranking import first_rows
 from footfall.plans.scratch import materialize
 
 _PROBLEM_FIELDS = "k bigint, z bigint, alpha double, candidates string"
@@ -122,38 +123,45 @@ def solve_per_group(points: DataFrame, dim: int, problems: Sequence[Problem], by
     return solved.union(small_frame(spark, map_concurrently(spark, solve_large, tasks), solved.schema.simpleString()))
 
 
+class _Block:
+    """A point set of bounded size inside a task, with its distance matrix."""
+
+    def __init__(self, entries: pa.Table, dim: int):
+        entries = entries.sort_by("position")
+        self.ids, self.weights = entries["point_id"].to_numpy(), entries["weight"].to_numpy()
+        self.locations = to_matrix(entries["coords"], dim)
+        self.distance = distance_matrix(self.locations)
+
+    def solve(self, problem: Problem) -> tuple[Solution, float | None]:
+        """The solution and its objective."""
+
+        def fallback() -> float | None:
+            distinct = np.sort(np.unique(self.locations, axis=0, return_index=True)[1])
+            return half_closest_pair(self.locations[distinct[: problem.n_witnesses]])
+
+        first = half_closest_pair(self.locations[: problem.n_witnesses]) or 0.0
+        for guess in problem.guesses(first, fallback):
+            picks, _, left = guess.cover.of_matrix(self.distance, self.weights, problem.k)
+            if left <= problem.z:
+                break
+        centers = self.ids[picks].tolist(), self.locations[picks].tolist()
+        kept = np.sort(self.distance[picks].min(axis=0))[::-1][problem.z :]
+        return Solution(*centers, first, guess.radius, guess.number, left), next(iter(kept), None)
+
+
 def _solve_in_tasks(entries: DataFrame, dim: int, problems: Sequence[Problem], by: Sequence[str]) -> DataFrame:
     keys = [f"{name} {data_type}" for name, data_type in entries.select(*by).dtypes]
     schema = ", ".join([*keys, _PROBLEM_FIELDS, _SOLUTION_FIELDS, "objective double"])
     fields = arrow_schema(schema)
 
-    def solve_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        key, ids = [block[name][0] for name in by], block["point_id"].to_numpy()
-        locations, weights = to_matrix(block["coords"], dim), block["weight"].to_numpy()
-        distance, rows = distance_matrix(locations), []
+    def solve_group(group: pa.Table) -> pa.Table:
+        key, block, rows = {name: group[name][0].as_py() for name in by}, _Block(group, dim), []
         for problem in problems:
-            picks, *search = _search_matrix(problem, locations, distance, weights)
-            kept = np.sort(distance[picks].min(axis=0))[::-1][problem.z :]
-            values = (*key, *astuple(problem), ids[picks], locations[picks].tolist(), *search, next(iter(kept), None))
-            rows.append(dict(zip(fields.names, values)))
+            solution, score = block.solve(problem)
+            rows.append({**key, **vars(problem), **vars(solution), "objective": score})
         return pa.Table.from_pylist(rows, fields)
 
-    return apply_per_group(entries, by, solve_block, schema)
-
-
-def _search_matrix(problem: Problem, locations: np.ndarray, distance: np.ndarray, weights: np.ndarray) -> tuple:
-    """The picks, the first and last guess, the number of guesses and the weight left."""
-
-    def fallback() -> float | None:
-        distinct = np.sort(np.unique(locations + 0.0, axis=0, return_index=True)[1])
-        return half_closest_pair(locations[distinct[: problem.n_witnesses]])
-
-    first = half_closest_pair(locations[: problem.n_witnesses]) or 0.0
-    for guess in problem.guesses(first, fallback):
-        picks, _, left = guess.cover.of_matrix(distance, weights, problem.k)
-        if left <= problem.z:
-            return picks, first, guess.radius, guess.number, left
+    return apply_per_group(entries, by, solve_group, schema)
 
 
 def _solve_by_jobs(entries: DataFrame, dim: int, problem: Problem) -> Solution:
@@ -163,7 +171,7 @@ def _solve_by_jobs(entries: DataFrame, dim: int, problem: Problem) -> Solution:
         return Solution()
 
     def witness_radius(rows: DataFrame) -> float | None:
-        witnesses = rows.orderBy("point_id").limit(problem.n_witnesses).select("coords").toArrow()
+        witnesses = first_rows(rows, ["point_id"], problem.n_witnesses).select("coords").toArrow()
         return half_closest_pair(to_matrix(witnesses["coords"], dim))
 
     def attempt(guess: Guess) -> tuple[Guess, list[Ball], int]:

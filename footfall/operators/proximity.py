@@ -1,6 +1,6 @@
 """Joins and totals by distance. Balls are closed: a point exactly on the radius is inside.
 
-Each one is an equi-join on grid cells followed by the exact distance test. A side whose counted size
+A join is an equi-join on grid cells followed by the exact distance test. A side whose counted size
 allows it is broadcast; otherwise both sides are shuffled and crowded cells are cut into tiles.
 """
 

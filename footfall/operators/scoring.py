@@ -201,8 +201,7 @@ def plan_objectives(points: DataFrame, plans: DataFrame, dim: int, allowances: S
     for z in allowances:
         require_integer("z", z, 0)
     worst = worst_served(points, plans, dim, max(allowances) + 1)
-    wanted = plans.select("plan_name").distinct().withColumn(
-        "z", F.explode(F.lit(list(allowances)).cast("array<bigint>"))
-    )
+    every_z = F.explode(F.lit(list(allowances)).cast("array<bigint>"))
+    wanted = plans.select("plan_name").distinct().withColumn("z", every_z)
     found = worst.selectExpr("plan_name", "place AS z", "distance AS objective")
     return wanted.join(found, ["plan_name", "z"], "left")

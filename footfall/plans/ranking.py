@@ -18,6 +18,9 @@ Order = Sequence[Column | str]
 
 # Up to this n, Spark keeps only each task's n best rows, overall or per group, before it shuffles.
 TASK_TOP_ROWS = 1000
+# If all tasks' best rows may together be more than this, a layer of relays merges them first.
+MERGED_ROWS = 250_000
+_RELAYS = 256
 # monotonically_increasing_id holds the partition above these bits and the row number in them.
 _ROW_BITS = 33
 _SLICE = f"shiftright(_row, {_ROW_BITS})"
@@ -80,23 +83,38 @@ def number_runs(
     return numbered.select(*frozen.columns, name).drop("_row")
 
 
+def _best_of_each(rows: DataFrame, by: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"{name} <= {n}")
+
+
+def _through_relays(rows: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFrame:
+    """On a large cluster, spare the last task from merging ``n`` rows of every other one."""
+    if n > TASK_TOP_ROWS or n * parallelism(rows) <= MERGED_ROWS:
+        return rows
+    relayed = rows.withColumn("_relay", F.spark_partition_id() % _RELAYS)
+    return _best_of_each(relayed, [*by, "_relay"], order, n, "_turn").drop("_relay", "_turn")
+
+
+def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order``, sorted, for an ``n`` that one task can hold."""
+    return _through_relays(rows, [], order, n).orderBy(*order).limit(n)
+
+
 def top_rows(rows: DataFrame, order: Order, n: int, name: str, start: int = 0) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from ``start``."""
     if n > TASK_TOP_ROWS:
         return with_position(rows, order, name, start).where(f"{name} < {start + n}")
     place = F.row_number().over(Window.orderBy(*order)).cast("long") + (start - 1)
-    return rows.orderBy(*order).limit(n).withColumn(name, place)
+    return first_rows(rows, order, n).withColumn(name, place)
 
 
-def top_per_group(
-    rows: DataFrame, by: Sequence[str], order: Order, n: int, name: str, start: int = 0
-) -> DataFrame:
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int, name: str, start: int = 0) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from ``start``."""
     require_groups(by)
     if n > TASK_TOP_ROWS:
         return with_group_position(rows, by, order, name, start).where(f"{name} < {start + n}")
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(f"{name} <= {n}").withColumn(name, F.expr(f"bigint({name}) + {start - 1}"))
+    best = _best_of_each(_through_relays(rows, by, order, n), by, order, n, name)
+    return best.withColumn(name, F.expr(f"bigint({name}) + {start - 1}"))
 
 
 def band_of(value: str) -> Column:
@@ -122,7 +140,7 @@ def nth_largest(rows: DataFrame, value: str, tiebreak: str, place: int) -> Row |
             return None
     if place >= TASK_TOP_ROWS:
         return with_position(rows, order, "_place").where(f"_place = {place}").drop("_place").first()
-    leading = rows.orderBy(*order).limit(place + 1).collect()
+    leading = first_rows(rows, order, place + 1).collect()
     return leading[place] if place < len(leading) else None
 
 

@@ -77,9 +77,10 @@ def test_positions_and_running_totals_cross_slices(skewed, many_slices):
     assert rows_of(numbered) == rows_of((*row, *figures) for row, *figures in zip(ordered, range(1, 401), totals))
 
 
-@pytest.mark.parametrize("task_top_rows", [2, 1000])
-def test_top_rows_overall_and_per_group(skewed, many_slices, monkeypatch, task_top_rows):
-    monkeypatch.setattr(ranking, "TASK_TOP_ROWS", task_top_rows)
+@pytest.mark.parametrize("lowered_limit", [None, "TASK_TOP_ROWS", "MERGED_ROWS"])
+def test_top_rows_overall_and_per_group(skewed, many_slices, monkeypatch, lowered_limit):
+    if lowered_limit:
+        monkeypatch.setattr(ranking, lowered_limit, 2)
     order, ordered = [F.desc("value"), "id"], sorted(skewed_rows(400), key=lambda row: (-row[2], row[0]))
     assert rows_of(ranking.top_rows(skewed, order, 150, "place")) == rows_of(
         (*row, place) for place, row in enumerate(ordered[:150])

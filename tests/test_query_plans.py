@@ -2,8 +2,9 @@
 
 import pytest
 
-from footfall.queries import clustering, proximity, retail, siting
-from tests.helpers import physical_plan
+from footfall.plans import ranking
+from footfall.queries import clustering, proximity, retail, siting, streams
+from tests.helpers import assert_matches_sql, physical_plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_folder):
@@ -43,3 +44,12 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, small_folder):
 def test_joins_are_equi_joins(spark, small_folder, query):
     plan = physical_plan(query(spark, small_folder))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_relays_also_cut_before_their_shuffle(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(ranking, "MERGED_ROWS", 0)
+    relayed = siting.kcenter_objective(spark, odd_folder)
+    assert physical_plan(relayed).count("row_number(), 301, Partial") == 2
+    assert_matches_sql(relayed, odd_folder, siting.PLAN_OBJECTIVES_SQL)
+    assert_matches_sql(siting.center_removal_impact(spark, odd_folder), odd_folder, siting.REMOVAL_IMPACT_SQL)
+    assert_matches_sql(streams.stream_top_products(spark, odd_folder), odd_folder, retail.COUNTRY_LEADERS_SQL)
