@@ -86,7 +86,9 @@ class _Grower:
         self.directions, self.learning_rate, self.min_leaf_rows = np.array(directions), learning_rate, min_leaf_rows
         self.nodes = []
 
-    def grow(self, rows: np.ndarray, moments: np.ndarray, margins: np.ndarray, depth: int, low: float, high: float) -> int:
+    def grow(
+        self, rows: np.ndarray, moments: np.ndarray, margins: np.ndarray, depth: int, low: float, high: float
+    ) -> int:
         """Add a subtree for ``rows`` whose values lie within the bounds, and add these to ``margins``."""
         own, node = moments[:, rows], len(self.nodes)
         value, gain = _best_value(own.sum(axis=1), low, high)

@@ -39,7 +39,9 @@ TREES = (
     f"nodes array<struct<start: int, end: int, parent: int, ancestors: {_INTERVALS}>>, "
     "conversations array<struct<conv_id: bigint, part: int, node: int>>"
 )
-_READ_BACK = "conv_id bigint, part int, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+_READ_BACK = (
+    "conv_id bigint, part int, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+)
 
 
 def format_conversations(

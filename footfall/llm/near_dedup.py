@@ -38,6 +38,8 @@ from footfall.plans.skew import salted_join
 # The text on either side of a tile; each node also counts as _NODE_BYTES, which bounds their number.
 TILE_BYTES = 1 << 21
 _NODE_BYTES = 2048
+# The eight-byte values that a document's key takes in a broadcast.
+_KEY_VALUES = 6
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
 
     members, n_members = materialize_counted(_bucket_members(nodes))
     wanted = lookup_join(nodes, members.select("node"), n_members, ["node"]).select("key", "node")
-    texts = lookup_join(rows, wanted, n_members, ["key"], dim=6).select("node", "text")
+    texts = lookup_join(rows, wanted, n_members, ["key"], dim=_KEY_VALUES).select("node", "text")
     texts = materialize(texts.dropDuplicates(["node"]))
 
     links = materialize(_links_to_centres(members, texts, similarity))
@@ -114,8 +116,9 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     rooted = components.with_root(nodes.drop("sketches"), "node", "root")
     leaders = rooted.groupBy("root").agg(F.min("key").alias("leader"), F.sum("n_rows").alias("size"))
     leaders, n_classes = materialize_counted(leaders.where("size > 1").drop("size"))
-    grouped = lookup_join(rooted, leaders, n_classes, ["root"], dim=6).select("digest", "leader")
-    labelled = lookup_join(sketched.select("key", "key.digest"), *materialize_counted(grouped), ["digest"], "left", dim=9)
+    grouped = lookup_join(rooted, leaders, n_classes, ["root"], dim=_KEY_VALUES).select("digest", "leader")
+    keys = sketched.select("key", "key.digest")
+    labelled = lookup_join(keys, *materialize_counted(grouped), ["digest"], "left", dim=2 * _KEY_VALUES)
     leader = F.coalesce("leader", "key")
     return labelled.select("key", leader["doc_id"].alias("class_id"), (leader == F.col("key")).alias("kept"))
 
@@ -181,8 +184,8 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     lists = texts.select("node", text_udf(partial(map, labelled), "array<bigint>")("text").alias("shingles"))
     shingles = lists.select("node", F.size("shingles").alias("size"), "shingles")
     holders = shingles.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size")).where("n = 1")
-    counts = private.groupBy("node", "size").count()
+    held = holders.agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+    counts = held.where("n = 1").groupBy("node", "size").count()
     return counts.where(F.col("count") > F.col("size") * (1 - similarity.threshold) + 1e-9).select("node")
 
 
@@ -209,9 +212,9 @@ def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     })
     down = "transform(sequence(0, height - 1), row -> row * width + own_column)"
     across = "if(own_row < 0, array(), sequence(own_row * width, own_row * width + width - 1))"
-    tiles = placed.withColumn("tile", F.explode(F.expr(f"array_union({down}, {across})"))).selectExpr(
-        "host", "tile", "node", "root", "buckets", "text", "tile div width = own_row AS asks", "tile % width = own_column AS answers"
-    )
+    tiles = placed.withColumn("tile", F.explode(F.expr(f"array_union({down}, {across})")))
+    roles = "tile div width = own_row AS asks", "tile % width = own_column AS answers"
+    tiles = tiles.selectExpr("host", "tile", "node", "root", "buckets", "text", *roles)
     tiles = tiles.repartition(parallelism(tiles), "host", "tile").groupBy("host", "tile")
     return apply_in_arrow(tiles, partial(_link_tile, similarity=similarity), "node bigint, other bigint")
 

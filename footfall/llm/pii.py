@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.llm.columns import column, other_columns, text_udf, whole_text, with_fields
-from footfall.llm.pii_examples import ENTITIES, made_up_sentences
+from footfall.llm.pii_examples import ENTITIES, Sentence, made_up_sentences
 from footfall.llm.pii_features import TRIGGER, Tokens, candidate_regions
 from footfall.llm.pii_rules import base_spans
 from footfall.llm.semi_crf import SemiCrf, fit_semi_crf
@@ -48,7 +48,7 @@ def fit_pii_model(
     return fit_on_sentences(list(made_up_sentences(background, n_sentences)))
 
 
-def fit_on_sentences(sentences: list[tuple[str, list[tuple[str, int, int]]]]) -> SemiCrf:
+def fit_on_sentences(sentences: list[Sentence]) -> SemiCrf:
     """Fit the model on texts with the kind, start and end of their entities, each of at most eight tokens."""
     tokens, entities = Tokens((text, 0, len(text)) for text, _ in sentences), []
     for (_, spans), first, stop in zip(sentences, tokens.offsets, tokens.offsets[1:]):
@@ -82,8 +82,8 @@ def redact_pii(docs: DataFrame, model: SemiCrf, *, text_column: str = "text") ->
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array(map(_without, texts.to_pylist(), spans_in(texts, model)), pa.string())
 
-    text = text_udf(partial(map, redacted), "string")(whole_text(text_column))
-    return docs.select(*other_columns(docs, ["redacted"]), F.when(column(text_column).isNotNull(), text).alias("redacted"))
+    text = F.when(column(text_column).isNotNull(), text_udf(partial(map, redacted), "string")(whole_text(text_column)))
+    return docs.select(*other_columns(docs, ["redacted"]), text.alias("redacted"))
 
 
 def spans_in(texts: pa.Array, model: SemiCrf) -> list[list[Span]]:

@@ -8,20 +8,32 @@ from collections.abc import Iterator, Sequence
 from footfall.llm.pii_features import CUES, PARTS
 from footfall.llm.pii_rules import digits_of, luhn_sum
 
-# In these forms, <a|b> is a choice, # a digit, and {name} a value from _filler.
+# In these forms, <a|b> is a choice, # a digit, and {name} a value from _value.
 _ASSIGNMENT = '{secret}<=|: | = "|="| is |: "| >'
 # For each kind: what may precede a value, and the forms of the value.
 ENTITIES = {
-    "email": ("<|||mail |contact: >", ["{word}<|.{word}|.##|#>@{word}<|#>.<com|org|example.com>", "{word}<|.{word}> {at} {word}< {dot} |.>com"]),
-    "ip": ("<|||host |from >", ["{byte}.{byte}.{byte}.{byte}", "2001:db8:<:|{quad}:{quad}:{quad}:{quad}:>{quad}:{quad}"]),
-    "card": ("<|||card |paid with >", ["4###############", "5### #### #### ####", "4###-####-####-####", "37#############", "34## ###### #####"]),
+    "email": (
+        "<|||mail |contact: >",
+        ["{word}<|.{word}|.##|#>@{word}<|#>.<com|org|example.com>", "{word}<|.{word}> {at} {word}< {dot} |.>com"],
+    ),
+    "ip": (
+        "<|||host |from >",
+        ["{byte}.{byte}.{byte}.{byte}", "2001:db8:<:|{quad}:{quad}:{quad}:{quad}:>{quad}:{quad}"],
+    ),
+    "card": (
+        "<|||card |paid with >",
+        ["4###############", "5### #### #### ####", "4###-####-####-####", "37#############", "34## ###### #####"],
+    ),
     "phone": (
         "<||{call} |{call}: >",
-        ["+1 (###) 555-####", "+## ## #### ####", "+###########", "(###) 555-####", "###-555-####", "###.555.####", "+1-###-555-####"],
+        ["<+1 |>(###) 555-####", "<+1-|>###-555-####", "###.555.####", "+## ## #### ####", "+###########"],
     ),
     "name": ("<{title}. |{title} |name is |Name: |Dear |{naming} |{naming}, >", ["{Word} {Word}"]),
     "address": ("<||at |lives at |address: >", ["<#|##|###|####> {Word}<| {Word}> {street}"]),
-    "birth_date": ("{birth}< | on |: >", ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "<#|1#> {month} 19##", "{month} <#|2#>, 19##"]),
+    "birth_date": (
+        "{birth}< | on |: >",
+        ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "<#|1#> {month} 19##", "{month} <#|2#>, 19##"],
+    ),
     "national_id": ("<|{identity} |{identity}: >", ["###-##-####"]),
     "iban": ("<|IBAN |account >", ["DE## #### #### #### #### ##", "FR## #### #### #### #### #### ###"]),
     "secret": (_ASSIGNMENT, ["{hex}", "{hex}", "{key}", "{random}", "{Word}##!{word}"]),
@@ -40,18 +52,21 @@ DECOYS = [
     "<{Word} {Word}|{WORD} {WORD}|{word}#|{WORD}#|@{word}|{word}.{word}|{word}_{word}|{word}-##>",
 ]
 
+# A text with the kind, start and end of its entities.
+Sentence = tuple[str, list[tuple[str, int, int]]]
+
 
-def made_up_sentences(background: Sequence[str], n: int, seed: int = 0) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+def made_up_sentences(background: Sequence[str], n: int, seed: int = 0) -> Iterator[Sentence]:
     """``n`` stretches of the ``background`` words with values and decoys set in, and the spans of the values."""
     dice = random.Random(seed)
 
-    def filler(least: int) -> str:
-        start, size = dice.randrange(max(len(background), 1)), dice.randint(least, 4)
-        words = background[start : start + size] or [_expand("<{word}|{word}|{word}.|{Word}>", dice) for _ in range(size)]
-        return "".join(f"{word} " for word in words)
+    def filler() -> str:
+        start, size = dice.randrange(max(len(background), 1)), dice.randrange(5)
+        invented = (_expand("<{word}|{word}|{word}.|{Word}>", dice) for _ in range(size))
+        return "".join(f"{word} " for word in background[start : start + size] or invented)
 
     for _ in range(n):
-        text, spans = filler(0), []
+        text, spans = filler(), []
         for _ in range(dice.choice([1, 1, 2])):
             kind = dice.choice([*ENTITIES, "secret"]) if dice.random() < 0.6 else None
             lead, forms = ENTITIES.get(kind, ("", DECOYS))
@@ -63,7 +78,7 @@ def made_up_sentences(background: Sequence[str], n: int, seed: int = 0) -> Itera
                 value = _with_check_digit(value, error=0)
             if kind:
                 spans.append((kind, len(text), len(text) + len(value)))
-            text += value + ('"' if lead.endswith('"') else "") + _expand("<||||.|,> ", dice) + filler(0)
+            text += value + ('"' if lead.endswith('"') else "") + _expand("<||||.|,> ", dice) + filler()
         yield text, spans
 
 
@@ -74,10 +89,10 @@ def _with_check_digit(number: str, error: int) -> str:
 def _expand(form: str, dice: random.Random) -> str:
     while "<" in form:
         form = re.sub("<([^<>]*)>", lambda choice: dice.choice(choice[1].split("|")), form)
-    return re.sub(r"#|\{(\w+)\}", lambda slot: _filler(slot[1], dice) if slot[1] else dice.choice(string.digits), form)
+    return re.sub(r"#|\{(\w+)\}", lambda slot: _value(slot[1], dice) if slot[1] else dice.choice(string.digits), form)
 
 
-def _filler(name: str, dice: random.Random) -> str:
+def _value(name: str, dice: random.Random) -> str:
     def drawn(alphabet: str, least: int, most: int) -> str:
         return "".join(dice.choices(alphabet, k=dice.randint(least, most)))
 

@@ -42,9 +42,10 @@ _TOKEN = re.compile(
     r"[0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){2,7}\b|\([0-9]{2,4}\)|[\[(](?:at|dot)[\])]"
     r"|\+?\w++(?:[-.@/+%!#$]\w++)*+|\S"
 )
-_SHAPES = str.maketrans(
-    {chr(code): "9" if chr(code).isdigit() else "A" if chr(code).isupper() else "a" for code in range(0x250) if chr(code).isalnum()}
-)
+_SHAPES = {
+    ord(sign): "9" if sign.isdigit() else "A" if sign.isupper() else "a"
+    for sign in filter(str.isalnum, map(chr, range(0x250)))
+}
 
 
 def candidate_regions(text: str) -> list[tuple[int, int]]:

@@ -64,7 +64,7 @@ def count_tokens(files: DataFrame, separator: int, token_bytes: int = 2, block_t
         F.coalesce(F.max("last_end").over(before), F.lit(-1)).alias("end_before"),
     )
     ends = blocks.join(carried, ["path", "first"]).withColumn("n_ends", F.size("ends"))
-    bounds = F.expr("transform(ends, (end, place) -> struct(coalesce(get(ends, place - 1), end_before) + 1 AS start, end))")
+    bounds = F.expr("transform(ends, (end, n) -> struct(coalesce(get(ends, n - 1), end_before) + 1 AS start, end))")
     return ends.select("*", F.posexplode(bounds).alias("place", "bounds")).selectExpr(
         "path",
         "n_before + place AS doc_index",
@@ -87,4 +87,5 @@ def _find_ends(
         ends = np.flatnonzero(tokens == separator)
         open_end = offset + size == block["length"] and bool(size % token_bytes or tokens[-1] != separator)
         ends = block["first"] + (np.append(ends, len(tokens)) if open_end else ends)
-        yield pa.record_batch({"path": [block["path"]], "first": [block["first"]], "ends": [ends], "open_end": [open_end]})
+        summary = {"path": block["path"], "first": block["first"], "ends": ends, "open_end": open_end}
+        yield pa.RecordBatch.from_pylist([summary])

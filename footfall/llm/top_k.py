@@ -33,7 +33,9 @@ _LONG = np.iinfo(np.int64)
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
-def quantize(vectors: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def quantize(
+    vectors: DataFrame, scale: float, *, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
     """``vec_id`` and an integer ``vector`` of ``floor(scale * x)``, saturating at the limits of 64 bits.
 
     Vectors that are null or hold a null or non-finite component are left out.

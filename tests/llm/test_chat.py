@@ -14,7 +14,8 @@ from tests.llm.corpora import prose, with_clashes
 
 
 def turn_frame(spark, rows):
-    return with_clashes(small_frame(spark, rows, "conv_id bigint, turn bigint, role string, text string").repartition(3))
+    turns = small_frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    return with_clashes(turns.repartition(3))
 
 
 def branching_conversations():

@@ -44,9 +44,10 @@ def test_budgets_are_met_by_whole_passes_and_one_partial_pass(spark, either_join
         own = [row for row in mixed if row.source == source]
         assert abs(sum(row.n_tokens for row in own) - own[0].weight * total) <= 4.5
         assert set(Counter(row.doc_id for row in own).values()) == copies
-        assert sum(row.n_tokens for row in own if row.position < 0.5) == pytest.approx(own[0].weight * total / 2, abs=170)
+        assert abs(sum(row.n_tokens for row in own if row.position < 0.5) - own[0].weight * total / 2) <= 170
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed)
-    passes = [[row.doc_id for row in sorted(own, key=lambda row: (row.position, row.doc_id)) if row.epoch == n] for n in (0, 1)]
+    own.sort(key=lambda row: (row.position, row.doc_id))
+    passes = [[row.doc_id for row in own if row.epoch == epoch] for epoch in (0, 1)]
     assert passes[0] != passes[1] and sorted(passes[0]) == sorted(passes[1])
     assert rows_of(mix_sources(docs.repartition(5), **options)) == rows_of(mixed)
     assert rows_of(mix_sources(docs, seed=1, **options)) != rows_of(mixed)
@@ -57,7 +58,9 @@ def test_odd_rows(spark):
     mixed = mix_sources(docs, Mixture(0, 2, 2))
     assert set(docs.columns) - set(mixed.columns) == {"EPOCH"}
     assert rows_of(mixed.select("doc_id", "text", "n_tokens", "epoch", "draw")) == rows_of(
-        (doc_id, text, len((text or "").encode().split()) + 1, epoch, "extra") for doc_id, text in odd_texts() for epoch in (0, 1)
+        (doc_id, text, len((text or "").encode().split()) + 1, epoch, "extra")
+        for doc_id, text in odd_texts()
+        for epoch in (0, 1)
     )
     assert mix_sources(docs.limit(0)).collect() == []
 

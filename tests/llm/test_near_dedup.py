@@ -77,7 +77,8 @@ def test_no_link_is_lost_among_clouds_chains_and_quotations(spark, monkeypatch,
     texts = [edited(prose(51, 200), dice.randrange(1, 12), seed) for seed in range(50)] + [prose(52, 200)]
     for seed in range(30):
         texts.append(edited(texts[-1], 5, 100 + seed))
-    texts += [f"{prose(seed, dice.randrange(30))} {passage} {prose(-seed, dice.randrange(20))}" for seed in range(200, 250)]
+    for seed in range(200, 250):
+        texts.append(f"{prose(seed, dice.randrange(30))} {passage} {prose(2 * seed, dice.randrange(20))}")
     rows = list(zip(dice.sample(range(1000), len(texts) + 20), texts + texts[:20]))
     assert rows_of(near_duplicate_classes(text_frame(spark, rows))) == rows_of(brute_force(rows))
 

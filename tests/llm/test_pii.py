@@ -14,7 +14,6 @@ from footfall.llm.pii import find_pii, fit_pii_model, redact_pii, spans_in
 from footfall.llm.pii_examples import made_up_sentences
 from footfall.llm.pii_rules import BASE_KINDS, base_spans
 from footfall.llm.semi_crf import LONGEST, SemiCrf, expected_counts
-from tests.helpers import rows_of
 from tests.llm.corpora import odd_texts, prose, sha256, stored_texts, text_frame
 
 
@@ -93,7 +92,8 @@ def test_redaction(spark, model):
         "born on 1984-03-12, hired on 2011-04-18": "born on [BIRTH_DATE], hired on 2011-04-18",
         None: None,
     }
-    cases |= {text: text for text in ("", "See Version 2.0. It costs $12.50 for 3 items", "the name of the token is odd")}
+    harmless = "", "See Version 2.0. It costs $12.50 for 3 items", "the name of the token is odd"
+    cases |= zip(harmless, harmless)
     redacted = redact_pii(text_frame(spark, [(None, text) for text in cases]), model)
     assert dict(redacted.select("text", "redacted").collect()) == cases
 

@@ -41,14 +41,16 @@ def test_odd_rows_without_labels_are_judged_by_the_base_check(spark):
 
 def test_repeated_labels_and_empty_tables(spark):
     labels = with_clashes(small_frame(spark, [(9, 1), (9, 1), (9, 0), (5, 1), (11, 0)], LABELS))
-    assert assess_quality(text_frame(spark, []), fit_quality_model(text_frame(spark, odd_texts()), labels)).collect() == []
+    model = fit_quality_model(text_frame(spark, odd_texts()), labels)
+    assert assess_quality(text_frame(spark, []), model).collect() == []
     assert fit_quality_model(text_frame(spark, []), labels).value.tolist() == [0] * 40
 
 
 def test_constraints_hold_against_the_data():
     dice = np.random.default_rng(0)
     features = dice.random((3000, 3))
-    labels = np.sin(9 * features[:, 0]) + 2 * features[:, 0] - np.cos(8 * features[:, 1]) + np.sin(7 * features[:, 2]) > 1
+    rising, falling, free = features.T
+    labels = np.sin(9 * rising) + 2 * rising - np.cos(8 * falling) + np.sin(7 * free) > 1
     forest = fit_forest(features, labels.astype(float), [1, -1, 0], depth=4)
     steps = [forest.margins(features + 0.1 * np.eye(3)[axis]) - forest.margins(features) for axis in range(3)]
     assert steps[0].min() >= -1e-12 < steps[0].max() and steps[1].max() <= 1e-12

@@ -20,7 +20,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, bloc
         tokens = np.concatenate([[*dice.choice([0x0100, 0x0001, 5], length), 0x0101] for length in lengths])
         tokens.astype(f"<u{token_bytes}").tofile(tmp_path / name)
         starts = np.cumsum(lengths + 1) - lengths - 1
-        expected += [(f"file:{tmp_path}/{name}", index, *sizes, True) for index, sizes in enumerate(zip(starts, lengths))]
+        expected += [(f"file:{tmp_path}/{name}", *figures, True) for figures in zip(range(25), starts, lengths)]
     counts = count_tokens(list_token_files(spark, str(tmp_path)), 0x0101, token_bytes, block_tokens)
     assert rows_of(counts) == rows_of(expected)
 
@@ -30,7 +30,8 @@ def test_odd_files(spark, tmp_path):
     contents = {"empty": b"", "open": b"\1\0\0\0\2\0\3\0\4\0", "torn": b"\1\0\0\0\7", "stub": b"\7"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    listed = [(str(tmp_path / name), len(content)) for name, content in contents.items()] * 2 + [(None, 4), ("gone", None)]
+    listed = [(str(tmp_path / name), len(content)) for name, content in contents.items()]
+    listed += [*listed, (None, 4), ("gone", None)]
     counts = count_tokens(with_clashes(small_frame(spark, listed, FILES)), 0, block_tokens=2)
     assert [(path.rpartition("/")[2], *rest) for path, *rest in rows_of(counts)] == [
         ("open", 0, 0, 1, True),

@@ -37,12 +37,14 @@ def brute_force(rows, k):
 def test_ties_in_several_blocks(spark, monkeypatch, k):
     monkeypatch.setattr(top_k, "BLOCK_QUERIES", 20)
     dice = random.Random(k)
-    rows = [(i, [0.5, -0.25, 1.0] if i % 3 == 0 else [dice.randint(-3, 3) / 7 for _ in range(3)]) for i in range(-50, 250)]
+    common = [0.5, -0.25, 1.0]
+    rows = [(key, [dice.randint(-3, 3) / 7 for _ in common] if key % 3 else common) for key in range(-50, 250)]
     assert search(spark, rows, k) == rows_of(brute_force(rows, k))
 
 
 def test_odd_vectors(spark):
-    vectors = [None, [], [1.0], [1.0, None], [math.nan, 1.0], [-math.inf], [1.0, 2.0, 3.0, 4.0], [1e7 + 0.001, -3e6], [1e300]]
+    vectors = [None, [], [1.0], [1.0, None], [math.nan, 1.0], [-math.inf], [1.0, 2.0, 3.0, 4.0]]
+    vectors += [[1e7 + 0.001, -3e6], [1e300]]
     rows = [(10 * index + shift, vector) for index, vector in enumerate(vectors) for shift in (0, 1)]
     rows += [(None, [9.0, 9.0]), (21, [1.0]), (20, [1.0]), (20, [-2.0, 0.1]), (3, [-1e300])]
     assert search(spark, rows, 10) == rows_of(brute_force(rows, 10))

@@ -49,10 +49,11 @@ def tangled_texts():
     """Near copies and texts over two words, whose graphs and tries branch everywhere."""
     dice = random.Random(0)
     rows = [(dice.randrange(60), edited(prose(7, 150), dice.randrange(4), seed)) for seed in range(40)]
-    return rows + [(dice.randrange(60), " ".join(dice.choices("ab", [12, 1], k=dice.randrange(150)))) for _ in range(40)]
+    plain = (" ".join(dice.choices("ab", [12, 1], k=dice.randrange(150))) for _ in range(40))
+    return rows + [(dice.randrange(60), text) for text in plain]
 
 
-@given(st.lists(st.sampled_from([0, 0, 0, 0, 0, 0, 0, 1, 255]), min_size=60, max_size=300), st.integers(1, 60), st.data())
+@given(st.lists(st.sampled_from([0] * 7 + [1, 255]), min_size=60, max_size=300), st.integers(1, 60), st.data())
 @settings(deadline=None)
 def test_deep_shallow_sorting_equals_a_plain_sort(values, depth, data):
     text, n = bytes(values), len(values) - depth + 1
@@ -67,7 +68,8 @@ def test_deep_shallow_sorting_equals_a_plain_sort(values, depth, data):
 @pytest.mark.parametrize("width", [1, 9, 50, 131])
 def test_repeated_bytes(spark, width, layout):
     rows = odd_texts() + tangled_texts()
-    assert rows_of(remove_repeated_bytes(text_frame(spark, rows), width, **layout)) == rows_of(without_bytes(rows, width))
+    result = remove_repeated_bytes(text_frame(spark, rows), width, **layout)
+    assert rows_of(result) == rows_of(without_bytes(rows, width))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
