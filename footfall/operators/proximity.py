@@ -20,7 +20,7 @@ from footfall.operators.weighing import as_boxes, weigh_boxes
 from footfall.plans.bounded import fits_broadcast, lookup_join, union_all
 from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
-from footfall.plans.skew import tiled_join
+from footfall.plans.skew import tiled_join, unordered_pairs
 
 # A grid of level n has cells of side 4**n. This level serves the radius 0.
 _FINEST_LEVEL = -15
@@ -113,13 +113,13 @@ def pairwise_distances(points: DataFrame, dim: int, by: Sequence[str]) -> DataFr
     it. A large group is cut into tiles that are computed by different tasks.
     """
     require_groups(by)
-    left = points.selectExpr(*by, "point_id AS left_id", "coords AS left_coords")
-    right = points.selectExpr(*by, "point_id AS right_id", "coords AS right_coords")
-    return (
-        tiled_join(left, right, by)
-        .where("left_id < right_id")
-        .withColumn("squared_distance", squared_euclidean("left_coords", "right_coords", dim))
-        .selectExpr(*by, "left_id", "right_id", "squared_distance", "sqrt(squared_distance) AS distance")
+    pairs = unordered_pairs(points.select(*by, "point_id", "coords"), by, "point_id")
+    return pairs.withColumn("squared_distance", squared_euclidean("one.coords", "other.coords", dim)).selectExpr(
+        *by,
+        "least(one.point_id, other.point_id) AS left_id",
+        "greatest(one.point_id, other.point_id) AS right_id",
+        "squared_distance",
+        "sqrt(squared_distance) AS distance",
     )
 
 

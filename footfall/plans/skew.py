@@ -3,20 +3,21 @@
 A sample finds the hot keys. It shapes only the layout: every row takes part in the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from footfall.plans.parallel import parallelism
+from footfall.plans.scratch import materialize
 
 # Rows of one key that a task takes when each row finds about one partner.
 ROWS_PER_SALT = 250_000
 # The same when both sides repeat the key, so that the work is the product of the two.
 ROWS_PER_TILE = 2_000
-# The hottest keys are salted; any beyond these are left to adaptive skew-join handling.
-MAX_HOT_KEYS = 100_000
+# Up to this many hot keys, their list is broadcast; a longer one is joined, and salted in its turn.
+BROADCAST_HOT_KEYS = 100_000
 # Key sizes are estimated from about this many sampled rows per salt.
 SAMPLED_PER_SALT = 20
 
@@ -36,6 +37,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def unordered_pairs(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The keys, and as ``one`` and ``other`` every two rows that share them, once and in either order.
+
+    A hot key is cut into tiles, and only those on and above the diagonal are joined.
+    """
+    with_counts = _salt_counts({"own": rows}, keys, ROWS_PER_TILE)
+    packed = rows.select(*keys, F.struct("*").alias("row"))
+    packed = with_counts(packed) if with_counts else packed.withColumn("_own_salts", F.lit(1))
+    packed = packed.withColumn("_salt", F.expr(f"pmod(xxhash64(row.{id_column}), _own_salts)"))
+    left = packed.selectExpr(*keys, "row AS one", "_salt AS _low", "explode(sequence(_salt, _own_salts - 1)) AS _high")
+    right = packed.selectExpr(*keys, "row AS other", "explode(sequence(0, _salt)) AS _low", "_salt AS _high")
+    tile = [*keys, "_low", "_high"]
+    left, right = (side.repartition(parallelism(rows), *tile) for side in (left, right))
+    return left.join(right, tile).where(f"_low < _high OR one.{id_column} < other.{id_column}").drop("_low", "_high")
+
+
 def tiled_cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_side: int) -> PandasCogroupedOps:
     """Cogroup in tiles of bounded size. Any two rows with the same key meet in exactly one tile."""
     left, right, salts = _salt(left, right, keys, ["left", "right"], rows_per_side)
@@ -51,26 +68,26 @@ def _salt(
     A row takes one value of its own side's salt, and is repeated for every value of the other's.
     """
     sides = {"left": left, "right": right}
-    hot = _hot_keys({side: sides[side] for side in split}, keys, rows_per_salt)
-    if hot is None:
+    with_counts = _salt_counts({side: sides[side] for side in split}, keys, rows_per_salt)
+    if with_counts is None:
         return left, right, []
     salts = [f"_{side}_salt" for side in split]
 
     def salted(own_side: str) -> DataFrame:
-        rows = sides[own_side]
-        row_hash = F.xxhash64(*rows.columns)
-        rows = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        rows, row_hash = with_counts(sides[own_side]), F.xxhash64(*sides[own_side].columns)
         for side, name in zip(split, salts):
-            n_salts = F.expr(f"coalesce(_{side}_salts, 1)")
+            n_salts = F.col(f"{name}s")
             every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-            rows = rows.withColumn(name, F.pmod(row_hash, n_salts) if side == own_side else every_salt)
-        return rows.drop(*hot.columns).repartition(parallelism(rows), *keys, *salts)
+            rows = rows.withColumn(name, F.pmod(row_hash, n_salts) if side == own_side else every_salt).drop(n_salts)
+        return rows.repartition(parallelism(rows), *keys, *salts)
 
     return salted("left"), salted("right"), salts
 
 
-def _hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
-    """The hashes of keys that need more than one salt, with the number of salts for each side."""
+def _salt_counts(
+    sides: dict[str, DataFrame], keys: Sequence[str], rows_per_salt: int
+) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that adds each key's number of salts for each side, or ``None`` if one does for all."""
     per_salt = min(rows_per_salt, SAMPLED_PER_SALT)
     samples = (
         rows.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side")).sample(per_salt / rows_per_salt, seed=0)
@@ -78,13 +95,19 @@ def _hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], rows_per_salt: i
     )
     sample = reduce(lambda first, second: first.union(second), samples)
     salts = {f"_{side}_salts": f"greatest(ceil(count_if(side = '{side}') / {per_salt}), 1)" for side in sides}
-    n_tiles = F.expr(" * ".join(salts))
-    hot = (
-        sample.groupBy("_key")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in salts.items()))
-        .where(n_tiles > 1)
-        .orderBy(n_tiles.desc())
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    return sample.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    counts = sample.groupBy("_key").agg(*(F.expr(f"{sql} AS {name}") for name, sql in salts.items()))
+    hot = counts.where(f"{' * '.join(salts)} > 1").select(F.col("_key").alias("key"), F.struct(*salts).alias("salts"))
+    listed = hot.limit(BROADCAST_HOT_KEYS + 1).toArrow()
+    if not listed.num_rows:
+        return None
+    is_short = listed.num_rows <= BROADCAST_HOT_KEYS
+    hot = F.broadcast(sample.sparkSession.createDataFrame(listed)) if is_short else materialize(hot)
+
+    def with_counts(rows: DataFrame) -> DataFrame:
+        packed, lookup, spread = rows.select(F.xxhash64(*keys).alias("key"), F.struct("*").alias("row")), hot, []
+        if not is_short:
+            packed, lookup, spread = _salt(packed, hot, ["key"], ["left"], 16 * rows_per_salt)
+        joined = packed.join(lookup, ["key", *spread], "left")
+        return joined.selectExpr("row.*", *(f"coalesce(salts.{name}, 1) AS {name}" for name in salts))
+
+    return with_counts

@@ -2,16 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.plans import ranking
+from footfall.plans import ranking, skew
 from footfall.plans.bounded import collect_within, small_frame, split_by_group_size
 from footfall.plans.scratch import shared_folder
-from footfall.plans.skew import salted_join, tiled_join
+from footfall.plans.skew import salted_join, tiled_join, unordered_pairs
 from tests.helpers import rows_of
 
 
@@ -56,7 +56,15 @@ def test_salting_changes_no_result(spark, skewed, nothing_fits, how):
     assert rows_of(salted_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
 
 
-def test_tiles_spread_a_key_that_is_hot_on_both_sides(skewed, nothing_fits):
+def test_each_unordered_pair_is_joined_once(skewed, either_join):
+    pairs = unordered_pairs(skewed, ["key"], "id").select("one.id", "other.id").collect()
+    expected = [(one[0], other[0]) for one, other in combinations(skewed_rows(400), 2) if one[1] == other[1]]
+    assert rows_of(map(sorted, pairs)) == expected
+
+
+@pytest.mark.parametrize("listed", [1000, 0])
+def test_tiles_spread_a_key_that_is_hot_on_both_sides(skewed, nothing_fits, monkeypatch, listed):
+    monkeypatch.setattr(skew, "BROADCAST_HOT_KEYS", listed)
     left, right = skewed.select("key", "id"), skewed.selectExpr("key", "id AS other")
     joined = tiled_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert rows_of(row[:3] for row in joined) == rows_of(left.join(right, "key"))
