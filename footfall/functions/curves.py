@@ -1,43 +1,40 @@
-"""Z-order keys: sorting by them brings close locations together, whatever their density."""
+"""Z-order keys: sorting by them brings close locations together, whatever their density and scale.
 
-from dataclasses import dataclass
+A key is a floating-point form of the location: its orthant, the exponent of its largest coordinate,
+and the interleaved bits of all coordinates from that exponent down. It therefore resolves about as
+much as doubles do, anywhere in space, and depends on no other row.
+"""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from footfall.functions.arrays import to_matrix
 
 # Locations with more axes than this are projected first.
 CURVE_AXES = 8
-# The curve spans this many times the bulk of the data; anything beyond is clamped to its edge.
-_HEADROOM = 1024
-
-
-@dataclass(frozen=True)
-class Curve:
-    """One Z-order curve through a space, placed around a sample of the data."""
-
-    middle: np.ndarray
-    projection: np.ndarray
-    shift: np.ndarray
-
-    @classmethod
-    def around(cls, sample: np.ndarray, seed: int = 0) -> "Curve":
-        """Seed 0 follows the axes. Other seeds turn the curve, so that its jumps fall elsewhere."""
-        random = np.random.default_rng(seed)
-        dim = sample.shape[1]
-        if seed or dim > CURVE_AXES:
-            basis = np.linalg.qr(random.normal(size=(dim, min(dim, CURVE_AXES))))[0]
-        else:
-            basis = np.eye(dim)
-        middle = np.quantile(sample, 0.5, axis=0, method="lower")
-        bulk = np.quantile(np.abs(sample - middle).max(axis=1), 0.95, method="lower") or 1.0
-        return cls(middle, basis / bulk / _HEADROOM, random.uniform(0.25, 0.75, basis.shape[1]))
-
-    def keys(self, locations: np.ndarray) -> pa.Array:
-        """A binary sort key per location: 32 bits of every axis, interleaved."""
-        with np.errstate(over="ignore", invalid="ignore"):
-            unit = np.nan_to_num((locations - self.middle) @ self.projection + self.shift)
-        steps = np.ascontiguousarray(unit.clip(0, 1) * (2**32 - 1), dtype=">u4")
-        bits = np.unpackbits(steps.view(np.uint8)).reshape(*steps.shape, 32)
-        packed = np.packbits(bits.transpose(0, 2, 1))
-        width = pa.binary(4 * steps.shape[1])
-        return pa.Array.from_buffers(width, len(steps), [None, pa.py_buffer(packed)]).cast(pa.binary())
+_BITS = 52
+
+
+def curve_key(column: str, dim: int, curve: int = 0) -> Column:
+    """The binary sort key of a location. Curve 0 follows the axes; others are turned, and so jump elsewhere."""
+    dice, basis = np.random.default_rng(curve), np.eye(dim)
+    if curve or dim > CURVE_AXES:
+        basis = np.linalg.qr(dice.normal(size=(dim, min(dim, CURVE_AXES))))[0] * dice.uniform(0.5, 1) / dim
+
+    @F.arrow_udf("binary")
+    def keys(coords: pa.Array) -> pa.Array:
+        turned = to_matrix(coords, dim) @ basis
+        exponents = np.frexp(np.maximum(np.abs(turned).max(axis=1, keepdims=True), 1e-300))[1]
+        steps = np.ascontiguousarray(np.ldexp(np.abs(turned), _BITS - exponents), ">u8")
+        bits = np.unpackbits(steps.view(np.uint8)).reshape(*steps.shape, 64)[:, :, -_BITS:]
+        packed = np.hstack([
+            np.packbits(turned < 0, axis=1),
+            (exponents + 1024).astype(">u2").view(np.uint8),
+            np.packbits(bits.transpose(0, 2, 1).reshape(len(steps), -1), axis=1),
+        ])
+        buffers = [None, pa.py_buffer(np.ascontiguousarray(packed))]
+        return pa.Array.from_buffers(pa.binary(packed.shape[1]), len(packed), buffers).cast(pa.binary())
+
+    return keys(column)

@@ -44,6 +44,16 @@ def traverse_block(locations: np.ndarray, n_picks: int) -> tuple[list[int], list
         picks.append(pick)
 
 
+def separated_rows(locations: np.ndarray, radius: float, most: int) -> list[int]:
+    """In order, up to ``most`` rows that are each more than ``radius`` from those taken before."""
+    free, picks = np.arange(len(locations)), []
+    while len(free) and len(picks) < most:
+        picks.append(free[0])
+        apart = np.sqrt(squared_norms(locations - locations[0])) > radius
+        free, locations = free[apart], locations.T.compress(apart, axis=1).T
+    return picks
+
+
 class CenterIndex:
     """Centers in compact groups, so that a search can skip every group whose box is too far away."""
 

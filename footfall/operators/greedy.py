@@ -4,7 +4,7 @@ Up to ``k`` times, it centers on the candidate with the most uncovered weight wi
 and then covers everything within a larger one. The earliest candidate wins a tie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer, require_non_negative
-from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
+from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
+from footfall.functions.searches import Boxes, weigh_block
 from footfall.functions.vectors import axes, fixed_axes, literal, squared_sql
 from footfall.operators.heaviest import Ball, BallSearch
 from footfall.operators.points import Sites
@@ -47,16 +48,32 @@ class Cover:
     def of_matrix(self, distance: np.ndarray, weights: np.ndarray, k: int) -> tuple[list, list, int]:
         """The picks of a bounded point set, their ball weights and the weight left uncovered."""
         in_ball = distance <= self.ball_radius
+        return self._run(
+            weights, k, lambda row: distance[row], lambda rows: np.einsum("i,ij->j", weights[rows], in_ball[rows])
+        )
+
+    def of_locations(self, locations: np.ndarray, weights: np.ndarray, k: int) -> tuple[list, list, int]:
+        """The same as :meth:`of_matrix`, in memory that is linear in the number of points."""
+        points = Boxes(locations, locations)
+        return self._run(
+            weights,
+            k,
+            lambda row: np.sqrt(squared_norms(locations - locations[row])),
+            lambda rows: weigh_block(None, points, points.take(rows), weights[rows], self.ball_radius)[0],
+        )
+
+    def _run(self, weights: np.ndarray, k: int, distances_from: Callable, weigh: Callable) -> tuple[list, list, int]:
+        """The greedy rule. ``weigh`` gives the weight that some rows add to the ball of every row."""
         left = weights.copy()
-        ball_weight = np.einsum("i,ij->j", left, in_ball)
-        picks, pick_weights = [], []
+        ball_weight, picks, pick_weights = weigh(np.arange(len(left))), [], []
         while len(picks) < k and left.any():
             pick = (ball_weight if self.candidates == "all" else ball_weight * (left > 0)).argmax()
             picks.append(pick)
             pick_weights.append(ball_weight[pick])
-            covered = np.flatnonzero((distance[pick] <= self.cover_radius) & (left > 0))
-            ball_weight -= np.einsum("i,ij->j", left[covered], in_ball[covered])
+            covered = np.flatnonzero((distances_from(pick) <= self.cover_radius) & (left > 0))
             left[covered] = 0
+            uncovered = np.flatnonzero(left)
+            ball_weight = weigh(uncovered) if len(uncovered) < len(covered) else ball_weight - weigh(covered)
         return picks, pick_weights, int(left.sum())
 
     def of_sites(self, sites: Sites, dim: int, k: int) -> list[Ball]:

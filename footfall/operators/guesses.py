@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
 from footfall.functions.keys import has_keys
+from footfall.functions.vectors import euclidean
 from footfall.operators.greedy import Cover
+from footfall.operators.neighbours import near_neighbours
 from footfall.operators.points import merge_locations
+from footfall.operators.proximity import pairs_within
 from footfall.operators.traversal import summarize
+from footfall.plans import ranking
 from footfall.plans.parallel import CONCURRENT_JOBS
-from footfall.plans.ranking import top_per_group
+from footfall.plans.scratch import materialize
 
 # Points in the summary from which failures are proven.
 PROOF_POINTS = 1024
@@ -42,6 +46,22 @@ def half_closest_pair(locations: np.ndarray) -> float | None:
     return math.sqrt(best) / 2
 
 
+def witness_radius(points: DataFrame, dim: int, n: int) -> float | None:
+    """:func:`half_closest_pair` of the ``n`` earliest points, for any ``n``.
+
+    Beyond what one task ranks, near neighbours bound the distance and a join within that bound settles it.
+    """
+    plain = points.select("point_id", "coords")
+    if n <= ranking.TASK_TOP_ROWS:
+        return half_closest_pair(to_matrix(ranking.first_rows(plain, ["point_id"], n).toArrow()["coords"], dim))
+    witnesses = materialize(ranking.top_rows(plain, ["point_id"], n, "place").drop("place"))
+    (least,) = near_neighbours(witnesses, dim, n_curves=1).agg(F.min("distance")).first()
+    if least and math.isfinite(least):
+        pairs = pairs_within(witnesses, witnesses, dim, least, n, n).where("probe_id < point_id")
+        (least,) = pairs.agg(F.min(euclidean("probe_coords", "coords", dim))).first()
+    return None if least is None else least / 2
+
+
 class Guess(NamedTuple):
     """One pass of a search: its number from 1, its radius and the cover that tests it."""
 
@@ -71,7 +91,7 @@ def initial_radii(points: DataFrame, dim: int, k: int, z: int, by: Sequence[str]
     plain = points.select(*by, "point_id", "coords").where(has_keys(by))
 
     def earliest(rows: DataFrame) -> GroupedData:
-        return top_per_group(rows, by, ["point_id"], n_first, "_place").select(*by, "coords").groupBy(*by)
+        return ranking.top_per_group(rows, by, ["point_id"], n_first, "_place").select(*by, "coords").groupBy(*by)
 
     def measure(first_points: pa.Table, first_sites: pa.Table) -> pa.Table:
         return with_columns(

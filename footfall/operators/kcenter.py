@@ -7,6 +7,7 @@ solved by Spark jobs that give the same answer.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, astuple, dataclass
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -15,20 +16,22 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
-from footfall.functions.arrays import distance_matrix, to_matrix
+from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix
 from footfall.functions.keys import has_keys, in_group
 from footfall.operators import greedy
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
-from footfall.operators.guesses import Forecast, Guess, half_closest_pair, radius_guesses
+from footfall.operators.guesses import Forecast, Guess, half_closest_pair, radius_guesses, witness_radius
 from footfall.operators.heaviest import Ball
 from footfall.operators.points import Sites, weighted
 from footfall.operators.scoring import objective
 from footfall.plans.bounded import arrow_schema, small_frame, split_by_group_size
 from footfall.plans.parallel import apply_per_group, map_concurrently
-from footfall.plans.ranking import first_rows
 from footfall.plans.scratch import materialize
 
+# Groups of up to this many points are solved side by side, each in one task.
+GROUP_ROWS = 100_000
+
 _PROBLEM_FIELDS = "k bigint, z bigint, alpha double, candidates string"
 _SEARCH_FIELDS = "initial_guess double, final_guess double, n_guesses bigint, uncovered_weight bigint"
 _SOLUTION_FIELDS = f"center_ids array<bigint>, center_coords array<array<double>>, {_SEARCH_FIELDS}"
@@ -104,10 +107,11 @@ def solve(
 def solve_per_group(points: DataFrame, dim: int, problems: Sequence[Problem], by: Sequence[str]) -> DataFrame:
     """One row per group and problem, with the fields of both and of its solution, and the ``objective``.
 
-    All small groups are solved side by side. The larger ones then share the cluster, a few at a time.
+    All groups that fit a task are solved by the same job, however many they are. A larger one has
+    work for many tasks by itself, and a few of those share the cluster at a time.
     """
     entries = weighted(points).selectExpr(*by, "point_id", "coords", "weight", "point_id AS position")
-    small, large = split_by_group_size(entries.where(has_keys(by)), by, greedy.MATRIX_ROWS)
+    small, large = split_by_group_size(entries.where(has_keys(by)), by, GROUP_ROWS)
     solved = _solve_in_tasks(small, dim, problems, by)
     if large is None:
         return solved
@@ -124,13 +128,18 @@ def solve_per_group(points: DataFrame, dim: int, problems: Sequence[Problem], by
 
 
 class _Block:
-    """A point set of bounded size inside a task, with its distance matrix."""
+    """A point set of bounded size inside a task, with its distance matrix if that fits."""
 
     def __init__(self, entries: pa.Table, dim: int):
         entries = entries.sort_by("position")
         self.ids, self.weights = entries["point_id"].to_numpy(), entries["weight"].to_numpy()
         self.locations = to_matrix(entries["coords"], dim)
-        self.distance = distance_matrix(self.locations)
+        self.distance = distance_matrix(self.locations) if entries.num_rows <= greedy.MATRIX_ROWS else None
+
+    def _pass(self, cover: Cover, k: int) -> tuple[list, list, int]:
+        if self.distance is None:
+            return cover.of_locations(self.locations, self.weights, k)
+        return cover.of_matrix(self.distance, self.weights, k)
 
     def solve(self, problem: Problem) -> tuple[Solution, float | None]:
         """The solution and its objective."""
@@ -141,11 +150,12 @@ class _Block:
 
         first = half_closest_pair(self.locations[: problem.n_witnesses]) or 0.0
         for guess in problem.guesses(first, fallback):
-            picks, _, left = guess.cover.of_matrix(self.distance, self.weights, problem.k)
+            picks, _, left = self._pass(guess.cover, problem.k)
             if left <= problem.z:
                 break
         centers = self.ids[picks].tolist(), self.locations[picks].tolist()
-        kept = np.sort(self.distance[picks].min(axis=0))[::-1][problem.z :]
+        nearest = reduce(np.minimum, (squared_norms(self.locations - self.locations[pick]) for pick in picks))
+        kept = np.sort(np.sqrt(nearest))[::-1][problem.z :]
         return Solution(*centers, first, guess.radius, guess.number, left), next(iter(kept), None)
 
 
@@ -170,16 +180,12 @@ def _solve_by_jobs(entries: DataFrame, dim: int, problem: Problem) -> Solution:
     if not sites.n_rows:
         return Solution()
 
-    def witness_radius(rows: DataFrame) -> float | None:
-        witnesses = first_rows(rows, ["point_id"], problem.n_witnesses).select("coords").toArrow()
-        return half_closest_pair(to_matrix(witnesses["coords"], dim))
-
     def attempt(guess: Guess) -> tuple[Guess, list[Ball], int]:
         balls = guess.cover.of_sites(sites, dim, problem.k)
         return guess, balls, sites.weight - sum(guess.cover.covered_weights(sites, balls, dim))
 
-    first = witness_radius(ordered) or 0.0
-    guesses = problem.guesses(first, lambda: witness_radius(sites.rows))
+    first = witness_radius(ordered, dim, problem.n_witnesses) or 0.0
+    guesses = problem.guesses(first, lambda: witness_radius(sites.rows, dim, problem.n_witnesses))
     forecast = Forecast(sites.rows, dim, problem.k, problem.z)
     while True:
         for guess, balls, left in map_concurrently(entries.sparkSession, attempt, forecast.next_to_run(guesses)):

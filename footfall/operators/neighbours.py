@@ -5,110 +5,117 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arrays import in_blocks, row_slices, squared_norms, to_matrix, with_columns
-from footfall.functions.curves import Curve
+from footfall.functions.arrays import in_blocks, row_slices, squared_distances, squared_norms, to_matrix
+from footfall.functions.curves import curve_key
+from footfall.functions.searches import CenterIndex
 from footfall.functions.vectors import axis_names, bounding_box, box_gap_sql, flattened, per_axis, squared_sql
-from footfall.operators.points import merge_locations, sample_points
-from footfall.plans.bounded import lookup_join
-from footfall.plans.parallel import parallelism
-from footfall.plans.ranking import freeze_order, with_position
+from footfall.operators.points import merge_locations
+from footfall.plans.bounded import arrow_schema, lookup_join
+from footfall.plans.parallel import apply_in_arrow, parallelism
+from footfall.plans.ranking import first_rows, freeze_order, with_position
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
+from footfall.plans.skew import tiled_cogroup
 
-# Children per node in the tree of bounding boxes.
-FANOUT = 8
-# Locations that are collected to place a curve.
-CURVE_SAMPLE = 1000
+# Locations per leaf, and children per node, in the tree of bounding boxes: a billion need four levels.
+LEAF_ROWS = 4096
+FANOUT = 32
+# The probes that one task searches a leaf for.
+_PROBES_PER_TASK = 50_000
+_FOUND = "probe bigint, squared_distance double, center_rank bigint, is_shared boolean"
 
 
-def _sample(sites: DataFrame, n_sites: int) -> pa.Table:
-    return sample_points(sites.select("point_id", "coords"), n_sites, CURVE_SAMPLE).toArrow()
-
-
-def _along_curves(sites: DataFrame, dim: int, sample: pa.Table, n_curves: int) -> DataFrame:
-    """Repeat every site for each ``curve``, with its ``curve_key`` there."""
-    curves = [Curve.around(to_matrix(sample["coords"], dim), seed) for seed in range(n_curves)]
-
-    def add_keys(batches):
-        for batch in batches:
-            locations = to_matrix(batch["coords"], dim)
-            for number, curve in enumerate(curves):
-                yield from with_columns(batch, curve=number, curve_key=curve.keys(locations)).to_batches()
-
-    schema = "point_id bigint, coords array<double>, n_points bigint, curve bigint, curve_key binary"
-    return sites.select("point_id", "coords", "n_points").mapInArrow(add_keys, schema)
-
-
-def _box_tree(centers: DataFrame, dim: int) -> list[tuple[DataFrame, int]]:
-    """The counted levels of a balanced tree over the center locations, from the top down.
+class _BoxTree:
+    """A balanced tree of bounding boxes over the center locations.
 
     A node is a run of locations along a curve. It holds their bounding box and a ``site`` from the
     middle of the run. Cutting by position gives every node the same number of children on any data.
     """
-    sites, n_nodes = materialize_counted(merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim))
-    keyed = materialize(_along_curves(sites, dim, _sample(sites, n_nodes), 1))
-    nodes = with_position(keyed, ["curve_key", "point_id"], "node").selectExpr(
-        "node", "point_id AS site_id", "coords AS site", "coords AS low", "coords AS high", "n_points"
-    )
-    levels = [(nodes, n_nodes)]
-    off_middle = f"abs(node % {FANOUT} - {FANOUT // 2} + 0.25D)"
-    while n_nodes > FANOUT:
-        nodes, n_nodes = materialize_counted(
-            nodes.groupBy(F.expr(f"node div {FANOUT} AS node")).agg(
-                F.expr(f"min_by(site_id, {off_middle}) AS site_id"),
-                per_axis(f"min_by({{}}, {off_middle})", "site", dim).alias("site"),
-                *bounding_box("low", "high", dim),
-                F.expr("sum(n_points) AS n_points"),
+
+    def __init__(self, centers: DataFrame, dim: int):
+        sites = merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim)
+        sites = with_position(sites.withColumn("key", curve_key("coords", dim)), ["key", "point_id"], "node")
+        self.dim, self.levels = dim, []
+        self.sites = sites.selectExpr(f"node div {LEAF_ROWS} AS opened", "point_id", "coords", "n_points")
+        nodes = sites.selectExpr("node", "point_id AS site_id", "coords AS site", "coords AS low", "coords AS high")
+        while not self.levels or self.levels[0][1] > FANOUT:
+            width = FANOUT if self.levels else LEAF_ROWS
+            off_middle = f"abs(node % {width} - {width // 2} + 0.25D)"
+            nodes, n_nodes = materialize_counted(
+                nodes.groupBy(F.expr(f"node div {width} AS node")).agg(
+                    F.expr(f"min_by(site_id, {off_middle}) AS site_id"),
+                    per_axis(f"min_by({{}}, {off_middle})", "site", dim).alias("site"),
+                    *bounding_box("low", "high", dim),
+                )
             )
-        )
-        levels.insert(0, (nodes, n_nodes))
-    return levels
-
-
-def _descend(probes: DataFrame, levels: list[tuple[DataFrame, int]], dim: int) -> DataFrame:
-    """The nearest site of each ``(probe, coords, skipped)``, other than the one it skips."""
-    # Scalar columns are several times cheaper than arrays to read once per joined row.
-    at, site, low, high = (axis_names(name, dim) for name in ("coords", "site", "low", "high"))
-    flat_node = [column for name in ("site", "low", "high") for column in flattened(name, dim)]
-    gap = f"{box_gap_sql((at, at), (low, high))} AS gap"
-    to_site = f"if(site_id <=> skipped, NULL, {squared_sql(at, site)}) AS to_site"
-    carried = ["probe", "skipped", *at, "bound"]
-    front = probes.selectExpr(
-        "*", *flattened("coords", dim), "double('inf') AS bound", f"explode(sequence(0L, {levels[0][1] - 1})) AS opened"
-    )
-    for depth, (nodes, n_nodes) in enumerate(levels):
-        entered_by = f"node div {FANOUT}" if depth else "node"
-        children = nodes.selectExpr(f"{entered_by} AS opened", "node", "site_id", "n_points", *flat_node)
-        front = (
-            lookup_join(materialize(front.select(*carried, "opened")), children, n_nodes, ["opened"])
-            .selectExpr(*carried, "node AS opened", "site_id", "n_points", gap, to_site)
-            .where("gap <= bound")
-            .withColumn("bound", F.expr("least(bound, min(to_site) OVER (PARTITION BY probe))"))
-            .where("gap <= bound")
-        )
-    return (
-        front.where("to_site IS NOT NULL")
-        .groupBy("probe")
-        .agg(
-            F.array(*map(F.first, at)).alias("coords"),
-            F.expr("min(site_id) AS center_rank"),
-            F.expr("min(to_site) AS squared_distance"),
-            F.expr("min_by(n_points, site_id) > 1 AS is_shared"),
-        )
-    )
+            self.levels.insert(0, (nodes, n_nodes))
+
+    def nearest(self, probes: DataFrame) -> DataFrame:
+        """The nearest site of each ``(probe, coords, skipped)``, other than the one it skips.
+
+        The most promising leaf settles most probes. Only leaves that could beat its answer are searched too.
+        """
+        turn = F.expr("row_number() OVER (PARTITION BY probe ORDER BY gap, to_site NULLS LAST, opened)")
+        front = materialize(self._descend(probes).withColumn("turn", turn))
+        first = materialize(self._search_leaves(front.where("turn = 1")))
+        rivals = front.where("turn > 1").join(first, "probe", "left").where("coalesce(gap <= squared_distance, true)")
+        best = F.expr("min(struct(squared_distance, center_rank, is_shared)) AS best")
+        return first.union(self._search_leaves(rivals)).groupBy("probe").agg(best).select("probe", "best.*")
+
+    def _descend(self, probes: DataFrame) -> DataFrame:
+        """For each probe, the leaves whose boxes are no farther than the best site seen on the way down."""
+        dim = self.dim
+        # Scalar columns are several times cheaper than arrays to read once per joined row.
+        at, site, low, high = (axis_names(name, dim) for name in ("coords", "site", "low", "high"))
+        flat_node = [column for name in ("site", "low", "high") for column in flattened(name, dim)]
+        gap = f"{box_gap_sql((at, at), (low, high))} AS gap"
+        to_site = f"if(site_id <=> skipped, NULL, {squared_sql(at, site)}) AS to_site"
+        carried = ["probe", "skipped", *at, "bound"]
+        # A generated root, unlike a constant one, leaves the first join an equi-join.
+        root = "explode(array(0L)) AS opened"
+        front = probes.selectExpr("*", *flattened("coords", dim), "double('inf') AS bound", root)
+        for depth, (nodes, n_nodes) in enumerate(self.levels):
+            children = nodes.selectExpr(f"node div {FANOUT} AS opened", "node", "site_id", *flat_node)
+            front = front.select(*carried, "opened")
+            front = (
+                lookup_join(materialize(front) if depth else front, children, n_nodes, ["opened"])
+                .selectExpr(*carried, "node AS opened", gap, to_site)
+                .where("gap <= bound")
+                .withColumn("bound", F.expr("least(bound, min(to_site) OVER (PARTITION BY probe))"))
+                .where("gap <= bound")
+            )
+        return front.select("probe", "skipped", F.array(*at).alias("coords"), "opened", "gap", "to_site")
+
+    def _search_leaves(self, front: DataFrame) -> DataFrame:
+        dim, schema = self.dim, arrow_schema(_FOUND)
+
+        def search(probes: pa.Table, sites: pa.Table) -> pa.Table:
+            if not probes.num_rows or not sites.num_rows:
+                return schema.empty_table()
+            sites, skips = sites.sort_by("point_id"), probes["skipped"].is_valid().to_numpy()
+            centers = CenterIndex(to_matrix(sites["coords"], dim))
+            index, best, second = centers.nearest(to_matrix(probes["coords"], dim), skips.any())
+            ranks, shared = sites["point_id"].to_numpy()[index], sites["n_points"].to_numpy()[index] > 1
+            skips = skips & (ranks == probes["skipped"].fill_null(0).to_numpy())
+            found = pa.table([probes["probe"], np.where(skips, second, best), ranks, shared], schema=schema)
+            return found.filter(~skips | (sites.num_rows > 1))
+
+        probes = front.select("opened", "probe", "skipped", "coords")
+        sites = self.sites.toDF(*self.sites.columns)
+        return apply_in_arrow(tiled_cogroup(probes, sites, ["opened"], _PROBES_PER_TASK), search, _FOUND)
 
 
-def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_up: bool) -> DataFrame:
+def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_up: bool = False) -> DataFrame:
     """Add the exact nearest ``center_rank`` and ``squared_distance``, for one center or billions.
 
-    All locations walk down a tree of bounding boxes together, one equi-join per level. Each keeps
-    only the boxes that are no farther than the best center it has seen.
+    All locations walk down a tree of bounding boxes together, one equi-join per level, and then meet
+    the centers of the few leaves that they reach. Neither table passes through one process.
     """
-    levels = _box_tree(centers, dim)
-    locations = points.select("coords").distinct().repartition(parallelism(points), "coords")
-    probes = freeze_order(locations).withColumnRenamed("_row", "probe")
-    found, n_found = materialize_counted(_descend(probes.selectExpr("*", "bigint(NULL) AS skipped"), levels, dim))
+    tree = _BoxTree(centers, dim)
+    probes = freeze_order(points.select("coords").distinct()).withColumnRenamed("_row", "probe")
+    found = probes.join(tree.nearest(probes.selectExpr("*", "bigint(NULL) AS skipped")), "probe")
+    found, n_found = materialize_counted(found)
     if runner_up:
-        second = _descend(found.selectExpr("*", "if(is_shared, NULL, center_rank) AS skipped"), levels, dim)
+        second = tree.nearest(found.selectExpr("probe", "coords", "if(is_shared, NULL, center_rank) AS skipped"))
         found = found.join(second.selectExpr("probe", "squared_distance AS runner_up_squared"), "probe", "left")
     return lookup_join(points, found.drop("probe", "is_shared"), n_found, ["coords"], dim=dim)
 
@@ -122,7 +129,6 @@ def near_neighbours(points: DataFrame, dim: int, n_curves: int = 5, window: int
     """
     plain = points.select("point_id", "coords")
     sites, (n_sites, n_shared) = materialize_measured(merge_locations(plain, dim), "count(*)", "count_if(n_points > 1)")
-    sample = _sample(sites, n_sites)
     shared = sites.where("n_points > 1").selectExpr("coords", "point_id AS first_id")
     # Every later copy names the first, and offers itself to the first in return.
     found = (
@@ -130,17 +136,18 @@ def near_neighbours(points: DataFrame, dim: int, n_curves: int = 5, window: int
         .where("point_id != first_id")
         .selectExpr("stack(2, point_id, first_id, first_id, point_id) AS (point_id, neighbour_id)", "0D AS d")
     )
-    if sample.num_rows > 1:
+    if n_sites > 1:
         # Two fixed locations join every window, so that a window of one still finds a neighbour.
-        spares = sample.slice(0, 2).to_pydict()
+        spares = first_rows(sites, ["point_id"], 2).toArrow().to_pydict()
 
         def search_windows(batches):
             for block in in_blocks(batches, window):
                 yield _closest_in_window(block, spares, dim)
 
         order = ["curve", "curve_key", "point_id"]
+        keys = F.array(*(curve_key("coords", dim, curve) for curve in range(n_curves)))
         found = found.union(
-            _along_curves(sites, dim, sample, n_curves)
+            sites.select("point_id", "coords", F.posexplode(keys).alias("curve", "curve_key"))
             .repartitionByRange(parallelism(sites), *order)
             .sortWithinPartitions(*order)
             .select("point_id", "coords")
@@ -168,4 +175,10 @@ def _closest_in_window(block: pa.Table, spares: dict, dim: int) -> pa.RecordBatc
         score[np.arange(len(score)), own[:n_own][rows]] = np.inf
         best[rows] = score.argmin(axis=1)
     squared = squared_norms(locations[:n_own] - locations[first[best]])
+    # Far from the middle of the window, rounding in the product can hide a closer neighbour.
+    unsure = np.flatnonzero(~(squared > 1e-12 * squared_norms(centred[:n_own])))
+    exact = np.minimum(squared_distances(locations[unsure], locations[first]), 1e308)
+    exact[np.arange(len(unsure)), own[unsure]] = np.inf
+    best[unsure] = exact.argmin(axis=1)
+    squared[unsure] = squared_norms(locations[unsure] - locations[first[best[unsure]]])
     return pa.record_batch({"point_id": ids[:n_own], "neighbour_id": other_ids[best], "d": squared})

@@ -5,22 +5,26 @@ that lies wholly inside or outside the balls of many probes is settled for all o
 the work grows with the rims of the balls rather than with their contents.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import in_blocks, to_matrix, with_columns
+from footfall.functions.curves import curve_key
 from footfall.functions.grid import join_keys, with_keys_near, with_own_key
 from footfall.functions.searches import Boxes, weigh_block
-from footfall.functions.vectors import literal, per_axis
-from footfall.plans.bounded import fits_broadcast
-from footfall.plans.parallel import apply_in_arrow, parallelism
-from footfall.plans.skew import tiled_cogroup
+from footfall.functions.vectors import axes, bounding_box, box_gap_sql, literal, per_axis
+from footfall.plans.bounded import fits_broadcast, lookup_join
+from footfall.plans.parallel import apply_in_arrow
+from footfall.plans.ranking import with_position
+from footfall.plans.scratch import materialize, materialize_counted
+from footfall.plans.skew import tiled_cogroup, tiled_join
 
 # The probes, and the masses, that a task weighs against each other at a time.
 BLOCK_ROWS = 50_000
-# When both sides are shuffled, a tile of the space is this many radii wide.
+# When both sides are shuffled, masses are counted or sent in cells, of which a block's worth is this many.
+_CELLS_PER_BLOCK = 100
+# Blocks and cells find each other through tiles of the space that are this many radii wide.
 _RADII_PER_TILE = 16
 
 _PROBE = ["point_id", "coords", "low", "high"]
@@ -39,7 +43,7 @@ def weigh_boxes(
 
     ``least`` lies wholly within the radius of the probe's ``coords``, and ``most`` comes within it
     of any place in the probe's box. ``width`` bounds the sides of all boxes; at 0 the two are equal.
-    Probes are sent to the masses if they are few enough, and otherwise both meet in tiles.
+    Probes are sent to the masses if they are few enough, and otherwise they meet in compact blocks.
     """
     probes, masses = probes.select(*_PROBE), masses.select("low", "high", "weight")
 
@@ -47,11 +51,9 @@ def weigh_boxes(
         return Boxes(to_matrix(block["low"], dim), to_matrix(block["high"], dim))
 
     def weigh(probe_block: pa.Table, mass_block: pa.Table) -> pa.Table:
-        # A probe arrives once for each tile of the bundle that it can reach.
-        once = probe_block.select(_PROBE).take(np.unique(probe_block["point_id"].to_numpy(), return_index=True)[1])
-        marks = to_matrix(once["coords"], dim) if width else None
-        least, most = weigh_block(marks, boxes(once), boxes(mass_block), mass_block["weight"].to_numpy(), radius)
-        return with_columns(once, least=least, most=most).filter(most > 0)
+        marks = to_matrix(probe_block["coords"], dim) if width else None
+        least, most = weigh_block(marks, boxes(probe_block), boxes(mass_block), mass_block["weight"].to_numpy(), radius)
+        return with_columns(probe_block.select(_PROBE), least=least, most=most).filter(most > 0)
 
     if n_probes <= BLOCK_ROWS and fits_broadcast(n_probes, 1 + 3 * dim):
         shipped = probes.toArrow()
@@ -62,15 +64,47 @@ def weigh_boxes(
 
         partial = masses.mapInArrow(weigh_partition, _WEIGHED)
     else:
-        side, reach = literal(_RADII_PER_TILE * radius), literal(radius + 2.5 * width)
-        # Small tiles are bundled, or calling Python would cost more than weighing them.
-        n_bundles = max(4 * parallelism(probes), 4 * n_probes // BLOCK_ROWS)
-        bundle = F.pmod(F.xxhash64(*join_keys(dim)), F.lit(n_bundles)).alias("_bundle")
-        searching = with_keys_near(probes, "coords", dim, side, reach).select(*probes.columns, bundle)
-        placed = with_own_key(masses, "low", dim, side).select(*masses.columns, bundle)
-        partial = apply_in_arrow(tiled_cogroup(searching, placed, ["_bundle"], BLOCK_ROWS), weigh, _WEIGHED)
+        blocks, rims, settled = _blocks_and_rims(probes, masses, dim, radius, width)
+        weighed = apply_in_arrow(tiled_cogroup(blocks, rims, ["block"], 4 * BLOCK_ROWS), weigh, _WEIGHED)
+        partial = weighed.unionByName(settled)
     return partial.groupBy("point_id").agg(
         *(per_axis("first({})", name, dim).alias(name) for name in ("coords", "low", "high")),
         F.expr("sum(least) AS least"),
         F.expr("sum(most) AS most"),
     )
+
+
+def _blocks_and_rims(
+    probes: DataFrame, masses: DataFrame, dim: int, radius: float, width: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cut probes into blocks and masses into cells by space, and compare only their bounding boxes.
+
+    Returns the probes with their ``block``, the masses of the cells on the rim of each block's balls,
+    and for each probe the total of the cells that lie wholly inside those balls and so stay at home.
+    """
+    side, tile = literal(_RADII_PER_TILE * radius), join_keys(dim)
+
+    def in_runs(rows: DataFrame, size: int, name: str) -> DataFrame:
+        keyed = materialize(rows.withColumn("key", curve_key("low", dim)))
+        placed = with_own_key(with_position(keyed, ["key"], "place"), "low", dim, side)
+        return placed.selectExpr(*rows.columns, f"struct(place div {size} AS run, {', '.join(tile)}) AS {name}")
+
+    probes, masses = in_runs(probes, BLOCK_ROWS, "part"), in_runs(masses, -(-BLOCK_ROWS // _CELLS_PER_BLOCK), "cell")
+    parts = probes.groupBy("part").agg(*bounding_box("low", "high", dim))
+    parts = materialize(parts.selectExpr("part", "part.*", "low AS part_low", "high AS part_high"))
+    cells = materialize(masses.groupBy("cell").agg(*bounding_box("low", "high", dim), F.expr("sum(weight) AS total")))
+    extent = f"least(array_max(zip_with(high, low, (a, b) -> a - b)), {side})"
+    reaching = with_keys_near(cells, "low", dim, side, f"({extent} + {literal(radius + 2.5 * width)})")
+
+    part_box, cell_box = (axes("part_low", dim), axes("part_high", dim)), (axes("low", dim), axes("high", dim))
+    on_rim = f"sqrt({box_gap_sql(part_box[::-1], cell_box[::-1])}) > {literal(radius)}"
+    meetings, n_meetings = materialize_counted(
+        tiled_join(parts, reaching, tile)
+        .where(f"sqrt({box_gap_sql(part_box, cell_box)}) <= {literal(radius)}")
+        .selectExpr("part", "cell", "total", f"any({on_rim}) OVER (PARTITION BY run, cell) AS is_sent")
+    )
+    sent = meetings.where("is_sent").selectExpr("cell", "part.run AS block").distinct()
+    inside = meetings.where("NOT is_sent").groupBy("part").agg(F.expr("sum(total) AS least"))
+    rims = lookup_join(masses, sent, n_meetings, ["cell"], dim=len(tile) + 2).drop("cell")
+    settled = lookup_join(probes, inside, n_meetings, ["part"], dim=len(tile) + 2)
+    return probes.selectExpr("part.run AS block", *_PROBE), rims, settled.selectExpr(*_PROBE, "least", "least AS most")

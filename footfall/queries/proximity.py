@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import vectors
 from footfall.operators import points, proximity
-from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import heaviest_balls
-from footfall.operators.neighbours import near_neighbours
+from footfall.operators.neighbours import near_neighbours, nearest_center_join
 from footfall.queries import inputs
 from footfall.queries.inputs import (
     BATCH_POINTS_SQL,
@@ -46,8 +45,8 @@ BUCKETS_SQL = f"SELECT point_id, (point_id % 16 + 16) % 16 AS bucket FROM {FEATU
 
 
 def bucket_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The vectors split into 16 disjoint buckets, one per partition."""
-    return points.bucket_points(inputs.features(spark, folder), n_buckets=16).select("point_id", "bucket")
+    """The vectors split into 16 disjoint buckets. A bucket is a label and spans any number of tasks."""
+    return points.with_bucket(inputs.features(spark, folder), n_buckets=16).select("point_id", "bucket")
 
 
 def _beside_first_vector(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +106,8 @@ def nearest_point_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each probe's exact nearest point, however far away it is."""
     probes = inputs.probes(spark, folder).selectExpr("probe_id AS point_id", "coords")
     candidates = inputs.batch_points(spark, folder).selectExpr("point_id AS center_rank", "coords")
-    nearest = assign_nearest(probes, candidates, WEIGHTED_DIM)
-    return nearest.selectExpr("point_id AS probe_id", "center_rank AS point_id", "distance")
+    nearest = nearest_center_join(probes, candidates, WEIGHTED_DIM)
+    return nearest.selectExpr("point_id AS probe_id", "center_rank AS point_id", "sqrt(squared_distance) AS distance")
 
 
 BALL_WEIGHTS_SQL = f"""

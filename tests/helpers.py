@@ -1,15 +1,16 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.bounded import small_frame
 from footfall.sources import files, store
 
 
@@ -37,12 +38,11 @@ def _comparable(column: str, value):
 
 def point_frame(spark: SparkSession, locations, weights=None, groups=None) -> DataFrame:
     """Points whose ids are their positions, stored out of order over several partitions."""
-    columns = {"point_id bigint": range(len(locations)), "coords array<double>": np.array(locations, float).tolist()}
-    if weights is not None:
-        columns["weight bigint"] = weights
-    if groups is not None:
-        columns["group_id bigint"] = groups
-    return small_frame(spark, list(zip(*columns.values()))[::-1], ", ".join(columns))
+    at = np.array(locations, float)
+    coords = pa.ListArray.from_arrays(np.arange(len(at) + 1) * at.shape[1], at.ravel())
+    columns = {"point_id": np.arange(len(at)), "coords": coords, "weight": weights, "group_id": groups}
+    table = pa.table({name: values for name, values in columns.items() if values is not None})
+    return spark.createDataFrame(table[::-1])
 
 
 def lattice_clusters(seed: int, n: int, dim: int, n_clusters: int = 6, width: int = 8) -> np.ndarray:
@@ -60,6 +60,14 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def stop_at_commit(number: int, after_publishing: bool = False):
     """Interrupt a job when it has written the tables of a commit, just before or after its manifest."""

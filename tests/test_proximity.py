@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from footfall.operators import assignment, neighbours, proximity, separation
+from footfall.operators import assignment, neighbours, proximity, separation, weighing
 from footfall.queries import proximity as queries, siting
 from tests import brute_force
 from tests.helpers import assert_matches_sql, lattice_clusters, point_frame, rows_of
@@ -50,6 +50,7 @@ def any_assignment_plan(request, monkeypatch):
     if request.param == "join":
         monkeypatch.setattr(assignment, "SHIPPED_COORDINATES", 0)
         monkeypatch.setattr(neighbours, "FANOUT", 4)
+        monkeypatch.setattr(neighbours, "LEAF_ROWS", 5)
 
 
 def test_nearest_and_runner_up_with_ties_and_repeated_centers(spark, any_assignment_plan):
@@ -75,7 +76,7 @@ def test_without_centers_nothing_is_assigned_and_everything_is_uncovered(spark):
 
 
 def test_nearest_point_join_between_two_large_tables(spark, odd_folder, nothing_fits, monkeypatch):
-    monkeypatch.setattr(assignment, "SHIPPED_COORDINATES", 0)
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 8)
     monkeypatch.setattr(neighbours, "FANOUT", 8)
     assert_matches_sql(queries.nearest_point_join(spark, odd_folder), odd_folder, queries.NEAREST_POINTS_SQL)
 
@@ -92,6 +93,25 @@ def test_near_neighbours_in_one_dense_cloud(spark):
     assert np.mean(found[:1000] <= 1.2 * closest) >= 0.98
 
 
+@pytest.mark.parametrize(("shift", "n_families"), [(1e4, 2), (1e9, 2), (1e12, 2), (1e9, 100)])
+def test_near_neighbours_do_not_depend_on_the_scale(spark, shift, n_families):
+    dice = np.random.default_rng(2)
+    families = dice.integers(n_families, size=50_000) * (dice.random(50_000) < n_families / 10)
+    at = dice.normal(0, 3, (50_000, 7)) + shift * families[:, None]
+    found = neighbours.near_neighbours(point_frame(spark, at), 7).toArrow().sort_by("point_id")["distance"].to_numpy()
+    closest = np.sqrt(np.partition(brute_force.squared(at[:400], at), 1)[:, 1])
+    assert np.mean(found[:400] <= 1.2 * closest) >= 0.97
+
+
+@pytest.mark.parametrize("radius", [0.0, 4.0, 30.0])
+def test_wide_balls_are_weighed_from_cell_totals_and_rims(spark, nothing_fits, radius):
+    at, weights = np.random.default_rng(0).integers(0, 50, (1500, 2)).astype(float), np.arange(1, 1501)
+    boxes = weighing.as_boxes(point_frame(spark, at, weights))
+    expected = brute_force.ball_weights(at, at, weights, radius)
+    found = weighing.weigh_boxes(boxes, 1500, boxes, 2, radius).select("point_id", "least", "most")
+    assert rows_of(found) == list(zip(range(1500), expected, expected))
+
+
 @pytest.mark.parametrize(
     ("at", "expected"),
     [([[1]], []), ([[1], [4]], [(0, 1, 3.0), (1, 0, 3.0)]), ([[1], [1]], [(0, 1, 0.0), (1, 0, 0.0)])],

@@ -21,8 +21,8 @@ def test_popularity_shuffles_on_the_pair_before_the_product(spark, small_folder)
     assert ["customer_id" in line for line in exchanges] == [False, True]
 
 
-@pytest.mark.parametrize("query", [siting.distance_to_centers, siting.uncovered_points])
-def test_a_few_centers_need_no_shuffle_join_or_python(spark, small_folder, query):
+@pytest.mark.parametrize("query", [siting.distance_to_centers, siting.uncovered_points, proximity.bucket_points])
+def test_labelling_points_needs_no_shuffle_join_or_python(spark, small_folder, query):
     plan = physical_plan(query(spark, small_folder))
     assert not any(step in plan for step in ("Exchange", "Join", "Python", "fleet"))
 
