@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.loading import take_in_points
 from footfall.jobs.options import JobOptions
-from footfall.operators.approximate import centers_from_summary, outlier_summary
+from footfall.operators.approximate import tolerant_centers
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.scoring import flag_outliers, objective
 from footfall.sources.tables import write_table
@@ -35,8 +35,7 @@ def write_trimmed(points: DataFrame, centers: DataFrame, dim: int, z: int, path:
 
 def train_outlier_model(points: DataFrame, dim: int, k: int, z: int, path: str) -> None:
     """Save up to ``k`` centers, with the distance that only ``z`` training points exceed."""
-    summary, _ = outlier_summary(points, dim)
-    centers = centers_from_summary(summary, dim, [k], z).select("center_rank", "point_id", "coords")
+    centers = tolerant_centers(points.select("point_id", "coords"), dim, k, z).drop("objective_bound")
     threshold = objective(assign_nearest(points, centers, dim), z) or 0.0
     centers.withColumn("threshold", F.lit(threshold)).coalesce(1).write.parquet(path)
 

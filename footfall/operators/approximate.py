@@ -1,13 +1,15 @@
-"""k-center from summaries of fixed size, for when ``k`` or ``z`` is too large for the exact rules.
+"""k-center from summaries, for when ``k`` or ``z`` is too large for the exact rules.
 
 A summary row is an input point that carries the ``weight`` of others, all within its
 ``cluster_radius``. Centers chosen on a summary are within three times the best objective, plus a
-small multiple of those radii.
+small multiple of the radii of the rows that the best centers keep. :func:`search_centers` makes
+those radii small by refining the summary wherever the points lie densely.
 """
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer, require_percent
-from footfall.functions.arrays import distance_matrix, to_matrix, with_columns
+from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix, with_columns
+from footfall.functions.grid import cell_of
+from footfall.functions.searches import separated_rows
+from footfall.operators import greedy
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.greedy import Cover
-from footfall.operators.points import Sites, sample_points
+from footfall.operators.points import earliest_point
 from footfall.operators.scoring import objective
-from footfall.operators.traversal import shrink, summarize
+from footfall.operators.traversal import as_summary, summarize
 from footfall.plans.bounded import lookup_join, union_all
 from footfall.plans.parallel import apply_per_group
-from footfall.plans.ranking import top_rows
+from footfall.plans.ranking import band_of, first_rows, top_rows
 from footfall.plans.scratch import materialize, materialize_counted
 
-# A summary takes farthest-first picks from all points, which find every remote group as long as
-# strays are few. It takes more from a sample, which holds few strays however many the table has.
-SPREAD_PICKS = 512
-SAMPLE_PICKS = 768
-SAMPLE_ROWS = 20_000
+# A refinement counts all points in cells whose sides are these multiples of the current objective.
+_CELL_SIDES = (2, 1 / 2, 1 / 8)
+# Grid lines may cut one dense spot into about this many heavy cells.
+_CELLS_PER_SPOT = 128
+# The search ends with a refinement that leaves more than this share of the best objective so far.
+_STALLED = 0.8
 # Radii between the least and the greatest distance of a summary that the search can choose from.
 _LADDER_STEPS = 2047
+_CENTERS = "center_rank bigint, point_id bigint, coords array<double>, objective_bound double"
 
 
 def covering_centers(points: DataFrame, dim: int, k: int) -> DataFrame:
@@ -41,29 +48,6 @@ def covering_centers(points: DataFrame, dim: int, k: int) -> DataFrame:
     return materialize(top_rows(picks, ["point_id"], k, "center_rank"))
 
 
-def outlier_summary(points: DataFrame, dim: int) -> tuple[DataFrame, int]:
-    """A bounded summary that suits any number of outliers, and the number of points behind it.
-
-    Every point is counted at its nearest summary point. Those at very different distances are
-    counted in separate rows, so that a stray does not widen the radius of a dense group.
-    """
-    plain = points.select("point_id", "coords")
-    spread = Sites.stored(summarize(plain, dim, SPREAD_PICKS))
-    of_sample = shrink(sample_points(plain, spread.weight, SAMPLE_ROWS), SAMPLE_ROWS, dim, SAMPLE_PICKS)
-    anchors, n_anchors = materialize_counted(
-        union_all([spread.rows, of_sample]).selectExpr("point_id AS center_rank", "coords").distinct()
-    )
-    rings = (
-        assign_nearest(plain, anchors, dim)
-        .groupBy("center_rank", F.expr("ceil(log2(distance))"))
-        .agg(F.expr("count(*) AS weight"), F.expr("max(distance) AS cluster_radius"))
-    )
-    summary = lookup_join(rings, anchors, n_anchors, ["center_rank"], dim=dim).selectExpr(
-        "center_rank AS point_id", "coords", "weight", "cluster_radius"
-    )
-    return materialize(summary), spread.weight
-
-
 def weighted_cutoff(values: np.ndarray, weights: np.ndarray, z: int) -> float:
     """The largest value left after dropping a weight of ``z`` from the top, or 0 if none is."""
     order = np.argsort(-values)
@@ -97,8 +81,9 @@ class SummaryBlock:
         Covering three times the radius gives the guarantee. Covering just the radius has none,
         but usually lands closer to the optimum.
         """
-        lengths = np.append(self.distance[self.distance > 0], np.clip(self.radii.max(), 1e-150, 1e150))
-        ladder = [0.0, *np.geomspace(lengths.min(), lengths.max() * 1.01, _LADDER_STEPS)]
+        lengths = np.append(self.distance, np.minimum(self.radii, 1e150))
+        longest = lengths.max(initial=1e-150) * 1.01
+        ladder = [0.0, *np.geomspace(lengths.min(where=lengths > 0, initial=longest), longest, _LADDER_STEPS)]
         seen = [[self.weights_within(np.inf).argmax()]]
 
         def succeeds(stretch: int, radius: float) -> bool:
@@ -113,28 +98,108 @@ class SummaryBlock:
         return min(seen, key=lambda centers: self.objective_bound(centers, z))
 
 
-def centers_from_summary(summary: DataFrame, dim: int, ks: Sequence[int], z: int) -> DataFrame:
-    """For each ``k``, in a task of its own: up to that many centers, ranked by ``point_id``.
+class Clustering(NamedTuple):
+    """Centers, the summary that they were chosen on, and how well they serve all but ``z`` of all points.
 
-    ``objective_bound`` is never below the objective of those centers on the summarized points.
+    ``radius`` is at most about 1% above their objective, and ``cost`` is about the summed squared distance.
     """
+
+    centers: DataFrame
+    summary: DataFrame
+    radius: float
+    cost: float
+
+
+Chooser = Callable[[SummaryBlock, int, int], Sequence[int]]
+
+
+def search_centers(
+    points: DataFrame, dim: int, k: int, z: int, choose: Chooser = SummaryBlock.choose_centers
+) -> list[Clustering]:
+    """Clusterings on ever finer summaries of ``points``, which may be a summary themselves.
+
+    The first summary is a farthest-first coreset. Where strays are too many for that, they use up its
+    picks and real clusters go unseen. So each round counts all points in cells of about the current
+    objective, and the densest spots that the summary does not resolve join it. A cluster that would
+    lower the objective stands out there however small a share of the table it is. The size of a
+    summary follows ``k`` alone, and a round is linear in the number of points.
+    """
+    require_integer("k", k, 1)
     require_integer("z", z, 0)
-    for k in ks:
-        require_integer("k", k, 1)
-
-    def choose(rows: pa.Table) -> pa.Table:
-        k, block = rows["k"][0].as_py(), SummaryBlock(rows, dim)
-        centers = sorted(block.choose_centers(k, z))
-        return with_columns(
-            block.points.take(centers),
-            k=k,
-            center_rank=np.arange(len(centers)),
-            objective_bound=block.objective_bound(centers, z),
+    entries, n_spots, rounds = as_summary(points), 2 * k + 64, []
+    anchors = summarize(entries, dim, min(k + z + 1, 4 * n_spots))
+    while True:
+        anchors, n_anchors = materialize_counted(anchors.selectExpr("point_id AS center_rank", "coords").distinct())
+        assigned = materialize(assign_nearest(entries, anchors, dim).drop("squared_distance"))
+        # Points at very different distances get separate rows, so a stray does not widen a dense group.
+        rings = assigned.groupBy("center_rank", F.expr("ceil(log2(distance + cluster_radius))")).agg(
+            F.expr("sum(weight) AS weight"), F.expr("max(distance + cluster_radius) AS cluster_radius")
         )
+        rings = lookup_join(rings, anchors, n_anchors, ["center_rank"], dim=dim)
+        summary = materialize(as_summary(rings.withColumnRenamed("center_rank", "point_id")))
+        centers = _chosen_in_task(summary, dim, k, z, choose)
+        radius, cost = _trimmed_figures(assign_nearest(entries, centers, dim), z)
+        stalled = any(radius >= _STALLED * earlier.radius for earlier in rounds)
+        rounds.append(Clustering(centers, summary, radius, cost))
+        if stalled or not radius:
+            return rounds
+        carried = summary.where(F.col("cluster_radius") <= radius).groupBy("point_id", "coords").sum("weight")
+        kept = first_rows(carried, [F.desc("sum(weight)"), "point_id"], 4 * n_spots)
+        spots = (_dense_spots(assigned, dim, side * min(radius, 1e150), n_spots) for side in _CELL_SIDES)
+        anchors = union_all([kept, centers, *spots])
+
+
+def _dense_spots(assigned: DataFrame, dim: int, side: float, n: int) -> DataFrame:
+    """A point from each of the ``n`` heaviest cells that lie apart from the summary and from each other."""
+
+    def spread_out(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by([("weight", "descending"), ("draw", "ascending")])
+        return cells.select(["point_id", "coords"]).take(separated_rows(to_matrix(cells["coords"], dim), side / 2, n))
+
+    cells = (
+        assigned.where(F.col("distance") > side / 4)
+        .groupBy(*cell_of("coords", dim, side))
+        .agg(*earliest_point(dim), F.expr("sum(weight) AS weight"))
+        .selectExpr("point_id", "coords", "weight", "xxhash64(point_id) AS draw")
+    )
+    heaviest = first_rows(cells, [F.desc("weight"), "draw"], _CELLS_PER_SPOT * n)
+    return apply_per_group(heaviest, [], spread_out, "point_id bigint, coords array<double>")
+
+
+def _trimmed_figures(assigned: DataFrame, z: int) -> tuple[float, float]:
+    """The ``radius`` and ``cost`` of a :class:`Clustering`, from a histogram of all distances."""
+    reaches = assigned.selectExpr("distance + cluster_radius AS reach", "weight")
+    bands = reaches.groupBy(band_of("reach")).agg(F.expr("max(reach) AS reach"), F.expr("sum(weight) AS weight"))
+    bands = bands.toArrow().sort_by([("reach", "descending")])
+    reaches, weights = bands["reach"].to_numpy(), bands["weight"].to_numpy()
+    kept = np.clip(np.cumsum(weights) - z, 0, weights)
+    return weighted_cutoff(reaches, weights, z), float(np.minimum(reaches, 1e140) ** 2 @ kept)
+
+
+def _chosen_in_task(summary: DataFrame, dim: int, k: int, z: int, choose: Chooser) -> DataFrame:
+    def chosen(rows: pa.Table) -> pa.Table:
+        block = SummaryBlock(rows, dim)
+        centers = sorted(choose(block, k, z))
+        bound = block.objective_bound(centers, z)
+        return with_columns(block.points.take(centers), center_rank=np.arange(len(centers)), objective_bound=bound)
+
+    return materialize(apply_per_group(summary, [], chosen, _CENTERS))
 
-    copies = summary.withColumn("k", F.explode(F.lit(list(ks))))
-    schema = "k bigint, center_rank bigint, point_id bigint, coords array<double>, objective_bound double"
-    return materialize(apply_per_group(copies, ["k"], choose, schema))
+
+def centers_from_summary(summary: DataFrame, n_rows: int, dim: int, k: int, z: int) -> DataFrame:
+    """Up to ``k`` centers for a summary of at most ``n_rows``, ranked by ``point_id``.
+
+    ``objective_bound`` is never below the objective of those centers on the summarized points.
+    """
+    if n_rows <= greedy.MATRIX_ROWS:
+        return _chosen_in_task(summary, dim, k, z, SummaryBlock.choose_centers)
+    return tolerant_centers(summary, dim, k, z)
+
+
+def tolerant_centers(points: DataFrame, dim: int, k: int, z: int) -> DataFrame:
+    """Up to ``k`` centers for any number ``z`` of outliers, ranked by ``point_id``, with an ``objective_bound``."""
+    best = min(search_centers(points, dim, k, z), key=lambda clustering: clustering.radius)
+    return best.centers.withColumn("objective_bound", F.lit(best.radius))
 
 
 def kcenter_with_share(points: DataFrame, dim: int, k: int, outlier_percent: int) -> DataFrame:
@@ -143,10 +208,11 @@ def kcenter_with_share(points: DataFrame, dim: int, k: int, outlier_percent: int
     Every center also carries the run's ``n_points``, ``z`` and exact ``objective``.
     """
     require_percent("outlier_percent", outlier_percent)
-    summary, n_points = outlier_summary(points, dim)
+    plain = points.select("point_id", "coords")
+    n_points = plain.count()
     z = n_points * outlier_percent // 100
-    centers = centers_from_summary(summary, dim, [k], z)
-    score = F.lit(objective(assign_nearest(points, centers, dim), z)).cast("double")
+    centers = tolerant_centers(plain, dim, k, z)
+    score = F.lit(objective(assign_nearest(plain, centers, dim), z)).cast("double")
     figures = centers.selectExpr("center_rank", "point_id", "coords", f"{n_points}L AS n_points", f"{z}L AS z")
     return figures.withColumn("objective", score)
 
@@ -162,20 +228,23 @@ def fold_summaries(rows: DataFrame, dim: int, capacity: int, by: Sequence[str] =
     def fold(block: pa.Table) -> pa.Table:
         block = block.sort_by([("cluster_radius", "descending"), ("point_id", "ascending")])
         locations, radii = to_matrix(block["coords"], dim), block["cluster_radius"].to_numpy()
-        radius_if_joined = distance_matrix(locations) + radii
         tolerance = radii.max()
         while True:
-            owner = np.full(len(radii), -1)
-            for row in range(len(radii)):
-                if owner[row] < 0:
-                    owner[(owner < 0) & (radius_if_joined[row] <= tolerance)] = row
+            owner, reach, least_refused = np.arange(len(radii)), radii.copy(), np.inf
+            free, places = owner.copy(), locations
+            while len(free):
+                radius_if_joined = np.sqrt(squared_norms(places - places[0])) + radii[free]
+                joins = radius_if_joined <= tolerance
+                owner[free[joins]], reach[free[joins]] = free[0], radius_if_joined[joins]
+                least_refused = radius_if_joined.min(where=~joins, initial=least_refused)
+                free, places = free[~joins], places.T.compress(~joins, axis=1).T
             kept, slot = np.unique(owner, return_inverse=True)
             if len(kept) <= capacity:
                 break
-            tolerance = max(1.25 * tolerance, radius_if_joined[radius_if_joined > tolerance].min())
+            tolerance = max(1.25 * tolerance, least_refused)
         weight, radius = np.zeros(len(kept), np.int64), np.zeros(len(kept))
         np.add.at(weight, slot, block["weight"].to_numpy())
-        np.maximum.at(radius, slot, radius_if_joined[owner, np.arange(len(radii))])
+        np.maximum.at(radius, slot, reach)
         return with_columns(block.take(kept), weight=weight, cluster_radius=radius)
 
     entries = rows.select(*by, "point_id", "coords", "weight", "cluster_radius")

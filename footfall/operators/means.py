@@ -1,20 +1,17 @@
 """Mean-based centers, as a baseline for k-center and as an outlier-tolerant alternative to it."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer, require_percent
-from footfall.functions.arrays import squared_norms, to_matrix
-from footfall.functions.vectors import per_axis
-from footfall.operators.approximate import SummaryBlock, outlier_summary, weighted_cutoff
-from footfall.operators.assignment import assign_nearest, center_table, collect_centers
+from footfall.functions.vectors import axes, per_axis, squared_sql
+from footfall.operators.approximate import SummaryBlock, search_centers, weighted_cutoff
+from footfall.operators.assignment import assign_nearest
 from footfall.operators.scoring import flag_outliers
-from footfall.plans.bounded import small_frame
-from footfall.plans.parallel import apply_per_group
+from footfall.plans.ranking import top_rows
+from footfall.plans.scratch import materialize_counted, materialize_measured
 
-_SCHEMA = "center_rank bigint, coords array<double>, n_points bigint, cost double"
 # Times that each seed of a trimmed run is offered a better place.
 _SEED_SWEEPS = 3
 
@@ -22,64 +19,64 @@ _SEED_SWEEPS = 3
 def kmeans(
     points: DataFrame, start: DataFrame, dim: int, n_trimmed: int = 0, tolerance: float = 0.005
 ) -> DataFrame:
-    """Lloyd's iteration from the centers in ``start``, ignoring the ``n_trimmed`` farthest points.
+    """Lloyd's iteration from any number of centers in ``start``, ignoring the ``n_trimmed`` farthest points.
 
     It stops when moving every centroid to the mean of its points would save no more than a share
     ``tolerance`` of the cost. Returns the centroids, ranked by their coordinates, each with its
     ``n_points`` and their summed squared distance as ``cost``. A step shuffles only partial sums.
     """
-    table = collect_centers(start, dim)
-    if table is None:
-        raise ValueError("k-means keeps its centroids in every task, and there are too many for that")
-    centroids, previous_cost = to_matrix(table["coords"], dim), np.inf
-    spark, plain = points.sparkSession, points.select("point_id", "coords")
+    plain, previous_cost = points.select("point_id", "coords"), np.inf
+    clusters, k = materialize_counted(start.selectExpr("center_rank", "coords AS mean"))
     while True:
-        centroids = centroids[np.lexsort(centroids.T[::-1])]
-        assigned = assign_nearest(plain, center_table(spark, centroids), dim)
+        moved = clusters.selectExpr("center_rank AS old_rank", "mean AS coords")
+        centroids = top_rows(moved, ["coords", "old_rank"], k, "center_rank").drop("old_rank")
+        assigned = assign_nearest(plain, centroids, dim)
         kept = flag_outliers(assigned, n_trimmed).where("NOT is_outlier") if n_trimmed else assigned
         # Clamping makes the mean of equal values exactly that value.
         mean = per_axis("least(greatest(avg({0}), min({0})), max({0}))", "coords", dim).alias("mean")
         totals = F.expr("count(*) AS n_points"), F.expr("sum(squared_distance) AS cost")
-        clusters = kept.groupBy("center_rank").agg(mean, *totals).toArrow()
-        used = clusters["center_rank"].to_numpy()
-        sizes, costs, means = np.zeros(len(centroids), np.int64), np.zeros(len(centroids)), centroids.copy()
-        sizes[used], costs[used] = clusters["n_points"].to_numpy(), clusters["cost"].to_numpy()
-        means[used] = to_matrix(clusters["mean"], dim)
-        saving = (sizes * squared_norms(means - centroids)).sum()
-        if saving <= tolerance * costs.sum() or costs.sum() >= previous_cost:
-            return small_frame(spark, zip(range(len(sizes)), centroids.tolist(), sizes, costs), _SCHEMA)
-        centroids, previous_cost = means, costs.sum()
+        served = centroids.join(kept.groupBy("center_rank").agg(mean, *totals), "center_rank", "left")
+        clusters, (cost, saving) = materialize_measured(
+            served.withColumn("mean", F.coalesce("mean", "coords")).fillna(0, ["n_points", "cost"]),
+            "sum(cost)",
+            f"sum(n_points * {squared_sql(axes('mean', dim), axes('coords', dim))})",
+        )
+        if not k or saving <= tolerance * cost or cost >= previous_cost:
+            return clusters.select("center_rank", "coords", "n_points", "cost")
+        previous_cost = cost
 
 
 def trimmed_kmeans(points: DataFrame, dim: int, k: int, trimmed_percent: int) -> DataFrame:
     """:func:`kmeans` with ``k`` centroids that ignores the farthest share of the points.
 
     Strays would attract ordinary seeds. These start from k-center with outliers on a summary, and
-    are then swapped for other summary points while that lowers the trimmed cost.
+    are then swapped for other summary points while that lowers the trimmed cost. The summary is
+    refined at the distance of the costliest kept points, so any dense group among them is on offer.
     """
     require_integer("k", k, 1)
     require_percent("trimmed_percent", trimmed_percent)
-    summary, n_points = outlier_summary(points, dim)
-    z = n_points * trimmed_percent // 100
+    plain = points.select("point_id", "coords")
+    z = plain.count() * trimmed_percent // 100
+    best = min(search_centers(plain, dim, k, z, _swapped_seeds), key=lambda clustering: clustering.cost)
+    return kmeans(plain, best.centers, dim, n_trimmed=z)
 
-    def seed(rows: pa.Table) -> pa.Table:
-        block = SummaryBlock(rows, dim)
-        squared, weights = block.distance**2, block.weights_within(np.inf)
 
-        def trimmed_cost(seeds: np.ndarray) -> tuple[float, float]:
-            nearest = squared[seeds].min(axis=0)
-            cutoff = weighted_cutoff(nearest, weights, z)
-            return np.minimum(nearest, cutoff) @ weights - z * cutoff, cutoff
+def _swapped_seeds(block: SummaryBlock, k: int, z: int) -> np.ndarray:
+    # A row's own spread counts as cost, or scattered strays would pass for a tight cluster.
+    squared = np.minimum(np.hypot(block.distance[:, block.point_of_row], block.radii), 1e140) ** 2
 
-        seeds = np.resize(block.choose_centers(k, z), k)
-        for slot in list(range(k))[::-1] * _SEED_SWEEPS:
-            cost, cutoff = trimmed_cost(seeds)
-            without = squared[np.delete(seeds, slot)].min(axis=0, initial=cutoff)
-            swapped = seeds.copy()
-            swapped[slot] = np.einsum("ij,j->i", np.minimum(squared, without), weights).argmin()
-            if trimmed_cost(swapped)[0] < cost:
-                seeds = swapped
-        return pa.table({"center_rank": np.arange(k), "coords": block.points["coords"].take(seeds)})
+    def trimmed_cost(seeds: np.ndarray) -> tuple[float, float]:
+        nearest = squared[seeds].min(axis=0)
+        cutoff = weighted_cutoff(nearest, block.weights, z)
+        below = nearest < cutoff
+        return nearest[below] @ block.weights[below] + (block.weights[~below].sum() - z) * cutoff, cutoff
 
-    seeds = apply_per_group(summary, [], seed, "center_rank bigint, coords array<double>")
-    return kmeans(points, seeds, dim, n_trimmed=z)
+    seeds = np.resize(block.choose_centers(k, z), k)
+    for slot in list(range(k))[::-1] * _SEED_SWEEPS:
+        cost, cutoff = trimmed_cost(seeds)
+        without = squared[np.delete(seeds, slot)].min(axis=0, initial=cutoff)
+        swapped = seeds.copy()
+        swapped[slot] = np.einsum("ij,j->i", np.minimum(squared, without), block.weights).argmin()
+        if trimmed_cost(swapped)[0] < cost:
+            seeds = swapped
+    return seeds

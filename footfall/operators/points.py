@@ -63,19 +63,6 @@ def with_bucket(points: DataFrame, n_buckets: int, seed: int | None = None) -> D
     return points.withColumn("bucket", F.expr(f"pmod({key}, {n_buckets})"))
 
 
-def bucket_points(points: DataFrame, n_buckets: int, seed: int | None = None) -> DataFrame:
-    """:func:`with_bucket`, laid out with exactly one partition per bucket."""
-    return with_bucket(points, n_buckets, seed).repartitionById(n_buckets, F.expr("int(bucket)"))
-
-
-def sample_points(points: DataFrame, n_points: int, n: int) -> DataFrame:
-    """The ``n`` points, of ``n_points``, whose ids hash lowest: an even draw on any partitioning."""
-    draw = F.xxhash64("point_id")
-    # A generous cut first, so that the last step does not have to merge n rows from every task.
-    share = (4 * n + 100) / max(n_points, 1)
-    return points.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "point_id").limit(n)
-
-
 class Sites(NamedTuple):
     """A checkpointed table of weighted points, with its size and its total weight."""
 

@@ -1,44 +1,59 @@
 """Choosing the number of centers and of outliers from the data."""
 
+import math
+from functools import cache, partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.arguments import require_integer, require_percent
-from footfall.operators.approximate import centers_from_summary, outlier_summary
+from footfall.arguments import require_percent
+from footfall.functions.arrays import with_columns
+from footfall.operators.approximate import SummaryBlock, search_centers, weighted_cutoff
 from footfall.operators.assignment import assign_nearest
 from footfall.plans.bounded import small_frame
+from footfall.plans.parallel import apply_per_group
 from footfall.plans.ranking import band_of
+from footfall.plans.scratch import materialize_measured
 
+# The range of k that is searched first.
+FIRST_MAX_K = 32
 # Choices of z whose merit differs by less than this factor count as equal, and the least is taken.
 _AS_GOOD = 1.1
-_SCHEMA = "k bigint, z bigint, n_points bigint, objective double, center_rank bigint, point_id bigint"
+_CHOICE = "center_rank bigint, point_id bigint, coords array<double>, falls_further boolean"
+_SCHEMA = (
+    "k bigint, z bigint, n_points bigint, objective double, center_rank bigint, point_id bigint, "
+    "max_k bigint, max_z bigint"
+)
 
 
-def choose_k_and_z(
-    points: DataFrame, dim: int, max_k: int = 16, max_outlier_percent: int = 1, min_gain: float = 1.5
-) -> DataFrame:
+def choose_k_and_z(points: DataFrame, dim: int, max_outlier_percent: int = 1, min_gain: float = 1.5) -> DataFrame:
     """Suggest ``k`` and ``z``, with the centers for them and their exact objective, one row per center.
 
     ``k`` is where the radius falls most sharply from one center fewer, when the largest allowed
     share of outliers is ignored: the point at which the last natural group gets its own center.
+    Its range doubles while a sharp fall still lies ahead, up to the square root of the number of points.
     ``z`` then balances the radius against the points given up. Using the whole allowance has to
-    shrink the radius by a factor ``min_gain``, and so has any ``k`` above 1.
+    shrink the radius by a factor ``min_gain``, and so has any ``k`` above 1. The columns ``max_k``
+    and ``max_z`` tell how far the search went.
     """
-    require_integer("max_k", max_k, 1)
     require_percent("max_outlier_percent", max_outlier_percent)
-    summary, n_points = outlier_summary(points, dim)
-    if not n_points:
+    plain = points.select("point_id", "coords")
+    if not (n_points := plain.count()):
         return small_frame(points.sparkSession, [], _SCHEMA)
-    max_z = n_points * max_outlier_percent // 100
-    trials = centers_from_summary(summary, dim, range(1, max_k + 1), max_z)
-    bounds = sorted(trials.where("center_rank = 0").select("k", "objective_bound").collect())
-    drops = -np.diff(_log(np.minimum.accumulate([bound for _, bound in bounds])))
-    k = int(np.argmax([np.log(min_gain), *drops])) + 1
+    max_z, limit = n_points * max_outlier_percent // 100, math.isqrt(n_points)
+    max_k = min(FIRST_MAX_K, limit)
+    while True:
+        summary = search_centers(plain, dim, max_k, max_z)[-1].summary
+        choose = partial(_at_sharpest_fall, dim=dim, max_k=max_k, z=max_z, min_gain=min_gain)
+        centers, (further,) = materialize_measured(apply_per_group(summary, [], choose, _CHOICE), "any(falls_further)")
+        if not further or max_k == limit:
+            break
+        max_k = min(2 * max_k, limit)
 
-    centers = trials.where(f"k = {k}")
     bands = (
-        assign_nearest(points.select("point_id", "coords"), centers, dim)
+        assign_nearest(plain, centers, dim)
         .groupBy(band_of("distance"))
         .agg(F.expr("max(distance) AS radius"), F.expr("count(*) AS n"))
         .toArrow()
@@ -49,9 +64,34 @@ def choose_k_and_z(
     penalty = _log(radii) + np.log(min_gain) * dropped / max(max_z, 1)
     best = np.argmax(penalty <= penalty[dropped <= max_z].min() + np.log(_AS_GOOD))
     chosen = centers.select("center_rank", "point_id").collect()
-    rows = [(len(chosen), dropped[best], n_points, radii[best], *center) for center in chosen]
+    rows = [(len(chosen), dropped[best], n_points, radii[best], *center, max_k, max_z) for center in chosen]
     return small_frame(points.sparkSession, rows, _SCHEMA)
 
 
+def _at_sharpest_fall(rows: pa.Table, dim: int, max_k: int, z: int, min_gain: float) -> pa.Table:
+    """The centers at the sharpest fall of the radius. Only ranges of ``k`` that could hold it are split."""
+    block = SummaryBlock(rows, dim)
+    centers = cache(lambda k: sorted(block.choose_centers(k, z)))
+
+    def level(k: int) -> float:
+        return _log(block.objective_bound(centers(k), z))
+
+    k, sharpest, ranges = 1, np.log(min_gain), [(1, level(1), max_k)]
+    while ranges:
+        fewer, before, more = ranges.pop()
+        if before - level(more) <= sharpest:
+            continue
+        if more == fewer + 1:
+            k, sharpest = more, before - level(more)
+        else:
+            middle = (fewer + more) // 2
+            ranges += [(fewer, before, middle), (middle, min(before, level(middle)), more)]
+
+    # Without natural groups, the radius falls at most in proportion to the number of centers.
+    ahead = level(max_k) - _log(weighted_cutoff(block.radii, block.weights, z))
+    further = ahead > max(sharpest, np.log(block.points.num_rows / max_k))
+    return with_columns(block.points.take(centers(k)), center_rank=np.arange(len(centers(k))), falls_further=further)
+
+
 def _log(radii: np.ndarray) -> np.ndarray:
     return np.log(np.clip(radii, 1e-300, 1e300))

@@ -1,13 +1,15 @@
 """Covering points at a given radius with as many centers as it takes."""
 
-import numpy as np
+from itertools import count
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_non_negative
-from footfall.functions.arrays import squared_norms, to_matrix
+from footfall.functions.arrays import to_matrix
 from footfall.functions.grid import cell_names, cell_of
+from footfall.functions.searches import separated_rows
 from footfall.operators.assignment import uncovered_points
 from footfall.operators.points import earliest_point
 from footfall.operators.proximity import pairs_within
@@ -32,21 +34,17 @@ def separated_centers(points: DataFrame, dim: int, radius: float) -> DataFrame:
 
     def choose(block: pa.Table) -> pa.Table:
         block = block.select(["point_id", "coords"]).sort_by("point_id")
-        free, locations, picks = np.arange(block.num_rows), to_matrix(block["coords"], dim), []
-        while len(free):
-            picks.append(free[0])
-            apart = np.sqrt(squared_norms(locations - locations[0])) > radius
-            free, locations = free[apart], locations.T.compress(apart, axis=1).T
-        return block.take(picks)
+        return block.take(separated_rows(to_matrix(block["coords"], dim), radius, block.num_rows))
 
     left = points.select("point_id", "coords")
-    centers, n_left, sweep = left.limit(0), left.count(), 0
-    while n_left > TILE_ROWS:
+    centers = left.limit(0)
+    for sweep in count():
         proposed = apply_per_group(_tiled_candidates(left, dim, radius, sweep), cell_names(dim), choose, _SCHEMA)
         chosen = _without_clashes(*materialize_counted(proposed), dim, radius)
         left, n_left = materialize_counted(uncovered_points(left, chosen.toDF("center_rank", "coords"), dim, radius))
-        centers, sweep = centers.union(chosen), sweep + 1
-    return centers.union(materialize(apply_per_group(left, [], choose, _SCHEMA)))
+        centers = centers.union(chosen)
+        if not n_left:
+            return centers
 
 
 def _tiled_candidates(points: DataFrame, dim: int, radius: float, sweep: int) -> DataFrame:

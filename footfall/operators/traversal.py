@@ -77,7 +77,8 @@ class _Traversal:
         )
 
 
-def _as_entries(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def as_summary(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The keys and the four columns of a summary. A plain point has weight 1 and radius 0."""
     defaults = {"weight": "1L", "cluster_radius": "0D"}
     columns = points.columns
     return points.selectExpr(
@@ -124,7 +125,7 @@ def shrink(extract: DataFrame, n_rows: int, dim: int, size: int, order: Sequence
 
 
 def _traverse(points: DataFrame, by: list[str], traversal: _Traversal, limit: int, n_rows: int | None) -> DataFrame:
-    entries = _as_entries(points.where(has_keys(by)), [*by, *traversal.order])
+    entries = as_summary(points.where(has_keys(by)), [*by, *traversal.order])
     small, large = split_by_group_size(entries, by, limit, n_rows)
     results = [] if large is None else _traverse_shards(large, by, traversal)
     if small is not None:
@@ -218,7 +219,7 @@ def summarize(points: DataFrame, dim: int, size: int) -> DataFrame:
     """
     require_integer("size", size, 1)
     traversal = _Traversal(dim, size, ("point_id",))
-    entries = _as_entries(points, [])
+    entries = as_summary(points)
     block_rows = max(traversal.shard_rows, 4 * size)
 
     def traverse_blocks(batches):

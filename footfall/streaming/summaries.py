@@ -4,6 +4,8 @@ Each micro-batch is summarized by the whole cluster, and that summary is folded
 A row's ``cluster_radius`` stays a true bound on the distance to every point that it stands for.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.arguments import require_integer
 from footfall.operators.approximate import centers_from_summary, fold_summaries
 from footfall.operators.assignment import assign_nearest
-from footfall.operators.greedy import MATRIX_ROWS
 from footfall.operators.kcenter import Problem
 from footfall.operators.traversal import farthest_first, summarize
 from footfall.sources.store import Commit
@@ -22,14 +23,6 @@ from footfall.streaming.runner import start_committing, with_stored
 HEADROOM = 4
 
 
-def _capacity(needed: int, n_summaries: int) -> int:
-    """The rows of one summary, given how many summaries must fit in a task together."""
-    capacity = min(HEADROOM * needed, MATRIX_ROWS // n_summaries)
-    if capacity < needed:
-        raise ValueError(f"A stream summary holds up to {capacity} points here, not {needed}")
-    return capacity
-
-
 def _absorb(batch: DataFrame, commit: Commit, dim: int, capacity: int) -> DataFrame:
     arrived = summarize(batch, dim, capacity).drop("pick_rank")
     return commit.replace("summary", fold_summaries(with_stored(arrived, commit, "summary"), dim, capacity))
@@ -38,7 +31,7 @@ def _absorb(batch: DataFrame, commit: Commit, dim: int, capacity: int) -> DataFr
 def track_coreset(points: DataFrame, dim: int, size: int, root: str, every: str | None = None) -> StreamingQuery:
     """Keep at most ``size`` weighted input points that stand for the stream in the stored ``coreset``."""
     require_integer("size", size, 1)
-    capacity = _capacity(size, 2)
+    capacity = HEADROOM * size
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
         picks = farthest_first(_absorb(batch, commit, dim, capacity), dim, size, n_rows=capacity)
@@ -49,11 +42,11 @@ def track_coreset(points: DataFrame, dim: int, size: int, root: str, every: str
 
 def track_centers(points: DataFrame, dim: int, k: int, z: int, root: str, every: str | None = None) -> StreamingQuery:
     """Keep up to ``k`` centers for the whole stream, allowing ``z`` outliers, in the stored ``centers``."""
-    capacity = _capacity(Problem(k, z).n_witnesses, 2)
+    capacity = HEADROOM * Problem(k, z).n_witnesses
 
     def refresh(batch: DataFrame, commit: Commit) -> None:
         summary = _absorb(batch, commit, dim, capacity)
-        commit.replace("centers", centers_from_summary(summary, dim, [k], z).drop("k"))
+        commit.replace("centers", centers_from_summary(summary, capacity, dim, k, z))
 
     return start_committing(points, root, refresh, every)
 
@@ -61,30 +54,47 @@ def track_centers(points: DataFrame, dim: int, k: int, z: int, root: str, every:
 def track_window_centers(
     points: DataFrame, dim: int, k: int, z: int, time_column: str, days: int, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep centers and outliers for the ``days`` calendar days up to the latest one seen.
+    """Keep centers and outliers for the ``days`` calendar days up to the latest plausible one.
 
     Every day has a summary of its own, which takes late points and is forgotten as a whole when
     the window moves past it. The stored ``window`` has one row per center and per outlying summary
     point, told apart by ``role``. The outliers weigh at most ``z`` together, and all other points
     of the window are within ``objective_bound`` of a center.
+
+    A wrong date must not empty the window. Points that follow ``days - 1`` or more days without any
+    point therefore wait in the stored ``ahead``, until the stream catches up with them or they
+    outnumber the points before the gap. Points dated after tomorrow always wait.
     """
     require_integer("days", days, 1)
-    capacity = _capacity(Problem(k, z).n_witnesses, max(2, days))
+    capacity = HEADROOM * Problem(k, z).n_witnesses
 
     def slide(batch: DataFrame, commit: Commit) -> None:
-        (latest,) = with_stored(batch.select("day"), commit, "summary").agg(F.max("day")).first()
-        last_day = F.lit(latest).cast("date")
-        in_window = F.col("day") > F.date_sub(last_day, days)
-        arrived = farthest_first(batch.where(in_window), dim, capacity, by=["day"]).drop("pick_rank", "cover_radius")
+        offered = with_stored(batch, commit, "ahead")
+        dated = with_stored(offered.selectExpr("day", "1L AS weight"), commit, "summary")
+        last_day = F.lit(_last_plausible_day(dated, max(days - 1, 1))).cast("date")
+        commit.replace("ahead", offered.where(last_day.isNull() | (F.col("day") > last_day)))
+        in_window = F.col("day").between(F.date_sub(last_day, days - 1), last_day)
+        arrived = farthest_first(offered.where(in_window), dim, capacity, by=["day"]).drop("pick_rank", "cover_radius")
         current = with_stored(arrived, commit, "summary").where(in_window)
         summary = commit.replace("summary", fold_summaries(current, dim, capacity, by=["day"]))
-        commit.replace("window", _centers_and_outliers(summary, dim, k, z).withColumn("last_day", last_day))
+        centers = centers_from_summary(summary, days * capacity, dim, k, z)
+        commit.replace("window", _centers_and_outliers(summary, centers, dim).withColumn("last_day", last_day))
 
     return start_committing(with_day(points, time_column), root, slide, every)
 
 
-def _centers_and_outliers(summary: DataFrame, dim: int, k: int, z: int) -> DataFrame:
-    centers = centers_from_summary(summary, dim, [k], z).drop("k")
+def _last_plausible_day(dated: DataFrame, longest_step: int) -> date | None:
+    """The latest day that short steps reach from the median day. The calendar bounds what is collected."""
+    weights = sorted(dated.where("day BETWEEN DATE '0001-01-01' AND current_date() + 1").groupBy("day").sum().collect())
+    last, to_median = None, sum(weight for _, weight in weights) / 2
+    for day, weight in weights:
+        if to_median <= 0 and (day - last).days > longest_step:
+            break
+        last, to_median = day, to_median - weight
+    return last
+
+
+def _centers_and_outliers(summary: DataFrame, centers: DataFrame, dim: int) -> DataFrame:
     bounds = centers.select("center_rank", "objective_bound")
     assigned = assign_nearest(summary, centers, dim).join(bounds, "center_rank")
     beyond = F.expr("distance + cluster_radius > objective_bound")

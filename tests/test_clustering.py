@@ -5,15 +5,16 @@ from dataclasses import astuple
 import numpy as np
 import pytest
 
-from footfall.operators import greedy, guesses, heaviest, traversal
+from footfall.operators import assignment, greedy, guesses, heaviest, kcenter, traversal
 from footfall.operators.approximate import fold_summaries, kcenter_with_share
 from footfall.operators.coresets import build_coreset, coreset_kcenter
 from footfall.operators.kcenter import Problem, solve, solve_per_group
-from footfall.operators.points import bucket_points
+from footfall.operators.means import kmeans, trimmed_kmeans
 from footfall.operators.selection import choose_k_and_z
+from footfall.plans import ranking
 from footfall.plans.scratch import materialize
 from tests import brute_force
-from tests.helpers import lattice_clusters, point_frame, rows_of
+from tests.helpers import count_jobs, lattice_clusters, point_frame, rows_of
 
 
 @pytest.fixture
@@ -128,6 +129,24 @@ def test_a_group_too_large_for_a_task_is_solved_like_the_rest(spark, monkeypatch
     in_tasks = rows_of(solve_per_group(points, 3, problems, ["group_id"]))
     monkeypatch.setattr(greedy, "MATRIX_ROWS", 30)
     assert rows_of(solve_per_group(points, 3, problems, ["group_id"])) == in_tasks
+    monkeypatch.setattr(kcenter, "GROUP_ROWS", 30)
+    assert rows_of(solve_per_group(points, 3, problems, ["group_id"])) == in_tasks
+
+
+def test_more_groups_too_large_for_a_matrix_take_no_more_jobs(spark, monkeypatch):
+    monkeypatch.setattr(greedy, "MATRIX_ROWS", 30)
+
+    def n_jobs(n_groups: int) -> int:
+        points = point_frame(spark, lattice_clusters(0, 600, 2), groups=np.arange(600) % n_groups)
+        return count_jobs(spark, lambda: solve_per_group(points, 2, [Problem(3, 3)], ["group_id"]).collect())
+
+    assert n_jobs(2) == n_jobs(12)
+
+
+def test_the_closest_pair_of_many_witnesses(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "TASK_TOP_ROWS", 10)
+    at = np.random.default_rng(0).normal(size=(3000, 3))
+    assert guesses.witness_radius(point_frame(spark, at), 3, 2500) == brute_force.half_closest_pair(at[:2500])
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -186,11 +205,6 @@ def test_seeded_coresets_differ_by_seed_only(spark):
     assert sum(row[-1] for row in other) == 302
 
 
-def test_every_bucket_gets_a_partition_of_its_own(spark):
-    placed = bucket_points(point_frame(spark, planted(1, 0, n=40)), 5).selectExpr("bucket", "spark_partition_id()")
-    assert set(placed.collect()) == {(bucket, bucket) for bucket in range(5)}
-
-
 def test_a_share_of_outliers_larger_than_any_coreset(spark):
     at = planted(5, 700, n=14_000)
     rows = kcenter_with_share(point_frame(spark, at), 2, k=5, outlier_percent=5).collect()
@@ -203,7 +217,34 @@ def test_a_tiny_cluster_is_found_when_strays_use_up_the_allowance(spark):
     assert rows[0].z == 606 and rows[0].objective < 6
 
 
-@pytest.mark.parametrize(("n_clusters", "n_strays"), [(1, 0), (4, 0), (7, 12)])
+def tiny_hubs_among_strays(n: int, spacing: float, tiny: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two large hubs, seven tiny ones, and strays that use up the whole 1%. Also one point of each hub."""
+    dice, n_strays = np.random.default_rng(n), n // 100
+    hubs = np.concatenate([np.repeat(np.arange(9), tiny), dice.integers(2, size=n - n_strays - 9 * tiny)])
+    at = dice.uniform(-1, 1, (len(hubs), 7)) + np.outer(hubs * spacing, np.eye(7)[0])
+    strays = dice.uniform(20 * spacing, 900 * spacing, (n_strays, 7))
+    return dice.permutation(np.vstack([at, strays])), at[: 9 * tiny : tiny]
+
+
+def test_clusters_of_twenty_are_found_among_six_hundred_thousand_points(spark):
+    at, one_per_hub = tiny_hubs_among_strays(600_000, 100, 20)
+    rows = kcenter_with_share(materialize(point_frame(spark, at)), 7, k=9, outlier_percent=1).collect()
+    assert rows[0].objective <= 1.2 * brute_force.objective(at, one_per_hub, 6000)
+
+
+def test_trimmed_means_find_clusters_of_eight_among_two_hundred_thousand_points(spark):
+    at, one_per_hub = tiny_hubs_among_strays(200_000, 1000, 8)
+    centroids = trimmed_kmeans(materialize(point_frame(spark, at)), 7, k=9, trimmed_percent=1).collect()
+    assert sum(row.cost for row in centroids) <= (np.sort(brute_force.nearest(at, one_per_hub)[1])[:-2000] ** 2).sum()
+
+
+def test_means_with_too_many_centroids_to_ship(spark, monkeypatch):
+    monkeypatch.setattr(assignment, "SHIPPED_COORDINATES", 0)
+    centroids = kmeans(point_frame(spark, [[0], [2], [10], [14]]), assignment.center_table(spark, [[99], [10], [0]]), 1)
+    assert rows_of(centroids) == [(0, [1.0], 2, 2.0), (1, [12.0], 2, 8.0), (2, [99.0], 0, 0.0)]
+
+
+@pytest.mark.parametrize(("n_clusters", "n_strays"), [(1, 0), (4, 0), (7, 12), (20, 5), (45, 0)])
 def test_planted_k_and_z_are_found(spark, n_clusters, n_strays):
-    chosen = choose_k_and_z(point_frame(spark, planted(n_clusters, n_strays)), 2, max_k=8).first()
+    chosen = choose_k_and_z(point_frame(spark, planted(n_clusters, n_strays)), 2).first()
     assert (chosen.k, chosen.z) == (n_clusters, n_strays)

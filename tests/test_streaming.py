@@ -136,6 +136,31 @@ def test_the_window_forgets_old_days_and_takes_late_points(spark, tmp_path):
     assert window_after("b", (10, 5.0, 8), (11, 5.0, 3), (12, 99.0, 1)) == [("center", 5), ("outlier", 70)]
 
 
+def test_wrong_dates_wait_while_a_real_gap_moves_the_window(spark, tmp_path):
+    def stored_after(name: str, *years: int) -> list:
+        keys = range(10 * ord(name), 10 * ord(name) + len(years))
+        land(tmp_path, "pickups", name, [(key, [key, 0], None, datetime(year, 1, 1)) for key, year in zip(keys, years)])
+        stream, root = stream_table(spark, str(tmp_path), "pickups"), f"{tmp_path}/root"
+        await_all(summaries.track_window_centers(stream, 2, 1, 1, "picked_at", 7, root))
+        tables = map(Store(spark, root).read, ["summary", "ahead"])
+        return [sorted(row.day.year for row in table.collect()) for table in tables]
+
+    assert stored_after("a", 2020, 2020, 2022, *[2999] * 4) == [[2020] * 2, [2022, *[2999] * 4]]
+    assert stored_after("b", 2022, 2022) == [[2022] * 3, [2999] * 4]
+
+
+def test_a_window_keeps_its_headroom_for_a_large_allowance(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    two_hubs = dice.uniform(0, 1, (5000, 2)) + 50 * dice.integers(2, size=(5000, 1))
+    at = np.vstack([two_hubs, dice.uniform(1e3, 1e5, (800, 2))]).tolist()
+    days = [datetime(2024, 1, 1 + (key % 9 == 0)) for key in range(len(at))]
+    land(tmp_path, "pickups", "a", [(key, at[key], None, day) for key, day in enumerate(days)])
+    stream, root = stream_table(spark, str(tmp_path), "pickups"), f"{tmp_path}/root"
+    await_all(summaries.track_window_centers(stream, 2, 2, 800, "picked_at", 7, root))
+    window = Store(spark, root).read("window").collect()
+    assert sum(row.weight for row in window if row.role == "outlier") == 800 and window[0].objective_bound < 1.5
+
+
 def test_text_files_can_feed_the_line_streams(spark, odd_folder, tmp_path):
     # Made-up lines: a purchase, and a point far from every center.
     (tmp_path / "in").mkdir()
