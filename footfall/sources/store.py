@@ -3,7 +3,7 @@
 A job changes its tables in numbered commits. Each change goes to a new folder, and a small manifest,
 written last, names the folders that make up each table. A run that stops half way leaves the last
 manifest in force, so it can simply be started again. Nothing is overwritten or deleted. A store has
-one writer at a time.
+one writer at a time, and one that a stream has started belongs to that stream alone.
 """
 
 import json
@@ -21,16 +21,29 @@ from footfall.sources.tables import write_table
 
 # This many folders of like age are rewritten as one, so reads stay short however long a job runs.
 MERGE_WIDTH = 8
+# The manifest entry that names the stream behind a store.
+_OWNER = "_stream_id"
+
+
+class ForeignStore(RuntimeError):
+    """A job or stream tried to write to a store that belongs to another."""
 
 
 class Store:
-    """The committed tables under ``root``."""
+    """The committed tables under ``root``, opened by a batch job or by the stream with ``stream_id``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stream_id: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.n_commits = self._count_commits()
         self._tables = self._manifest(self.n_commits - 1) if self.n_commits else {}
+        self._stream_id, self._owner = stream_id, self._tables.pop(_OWNER, None) if self.n_commits else stream_id
+
+    def require_own(self) -> None:
+        """Raise :class:`ForeignStore` if the commits so far came from another writer."""
+        if self._owner != self._stream_id:
+            writer = f"the stream {self._owner}" if self._owner else "batch jobs"
+            raise ForeignStore(f"{self.root} is written by {writer}; use a folder of its own for each stream")
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -38,14 +51,16 @@ class Store:
     def read(self, name: str, commit: int | None = None) -> DataFrame:
         """A table as of the latest commit, or of an earlier one counted from 0."""
         table = (self._tables if commit is None else self._manifest(commit))[name]
-        return _read_parts(self, table, table["parts"]).drop("_commit")
+        return _read_parts(self, table, table["parts"]).where(table.get("live", "true")).drop("_commit")
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Gather changes that become visible together, when the block ends without an error."""
+        self.require_own()
         changes = Commit(self, dict(self._tables))
         yield changes
-        publish_text(self.spark, self._manifest_path(self.n_commits), json.dumps(changes.tables))
+        manifest = json.dumps({**changes.tables, _OWNER: self._stream_id})
+        publish_text(self.spark, self._manifest_path(self.n_commits), manifest)
         self._tables = changes.tables
         self.n_commits += 1
 
@@ -81,12 +96,15 @@ class Commit:
         self.tables.pop(name, None)
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add rows that supersede all earlier rows with the same key."""
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], live: str = "true") -> DataFrame:
+        """Add rows that supersede all earlier rows with the same key.
+
+        Readers see only rows that meet the SQL condition ``live``, so one that does not takes its key away.
+        """
         stamped = rows.selectExpr("*", f"{self.store.n_commits}L AS _commit")
         part, written = self._write(name, stamped, tier=0)
         parts = [*self.tables.get(name, {}).get("parts", []), part]
-        table = {"schema": written.schema.jsonValue(), "key": list(key), "parts": parts}
+        table = {"schema": written.schema.jsonValue(), "key": list(key), "live": live, "parts": parts}
         while len(parts) >= MERGE_WIDTH and parts[-MERGE_WIDTH]["tier"] == parts[-1]["tier"]:
             merged = _read_parts(self.store, table, parts[-MERGE_WIDTH:])
             parts[-MERGE_WIDTH:] = [self._write(name, merged, parts[-1]["tier"] + 1)[0]]

@@ -5,11 +5,13 @@ By default a stream takes in whatever has arrived and then ends, which suits a s
 stopped.
 """
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.sources.files import exists, read_text
 from footfall.sources.store import Commit, Store
 
 
@@ -30,10 +32,21 @@ def start_committing(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Apply each micro-batch to the store at ``root`` exactly once, as the commit of its number."""
+    """Apply each micro-batch to the store at ``root`` exactly once, as the commit of its number.
+
+    Commits and batches can be numbered alike only if the stream has the store to itself. One that a
+    batch job or another stream has written to, or whose progress is lost, is therefore refused.
+    """
+    progress = f"{root}/_progress/store"
+
+    def own_store(spark: SparkSession) -> Store:
+        metadata = f"{progress}/metadata"
+        store = Store(spark, root, json.loads(read_text(spark, metadata))["id"] if exists(spark, metadata) else "new")
+        store.require_own()
+        return store
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, root)
+        store = own_store(batch.sparkSession)
         if batch_id < store.n_commits:
             # A replay after a stop: the store has it, but Spark's own state must still be rebuilt.
             batch.write.format("noop").mode("append").save()
@@ -41,8 +54,8 @@ def start_committing(
         with store.commit() as commit:
             update(batch, commit)
 
-    writer = _writer(stream, f"{root}/_progress/store", every).outputMode(output_mode)
-    return writer.foreachBatch(apply_batch).start()
+    own_store(stream.sparkSession)
+    return _writer(stream, progress, every).outputMode(output_mode).foreachBatch(apply_batch).start()
 
 
 def with_stored(rows: DataFrame, commit: Commit, table: str) -> DataFrame:
