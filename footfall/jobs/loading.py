@@ -9,9 +9,8 @@ from footfall.jobs.options import JobOptions
 from footfall.operators.audit import with_verdict
 from footfall.plans.bounded import union_all
 from footfall.plans.ranking import with_position
-from footfall.plans.scratch import materialize_measured
 from footfall.sources.lines import read_lines
-from footfall.sources.points import accepted_points, parse_points, usual_dimension
+from footfall.sources.points import accepted_points, checked_points
 from footfall.sources.quarantine import accepted, quarantine, rejected_lines, without_sound_text
 from footfall.sources.tables import write_table
 from footfall.sources.transactions import FIELDS, parse_transactions
@@ -20,7 +19,9 @@ from footfall.sources.transactions import FIELDS, parse_transactions
 def load_transactions(spark: SparkSession, path: str, options: JobOptions = JobOptions()) -> DataFrame:
     """Write ``transactions`` and ``quarantine`` under the output folder, and return the first."""
     folder = options.folder(spark, "transactions")
-    checked = parse_transactions(read_lines(spark, path, options.input_format))
+    checked = read_lines(
+        spark, path, options.input_format, parse=lambda lines: without_sound_text(parse_transactions(lines))
+    )
     quarantine(rejected_lines(checked), f"{folder}/quarantine", options.strict)
     return write_table(accepted(checked).select("line_id", *FIELDS), f"{folder}/transactions")
 
@@ -29,13 +30,10 @@ def take_in_points(
     spark: SparkSession, path: str, dim: int | None, folder: str, options: JobOptions
 ) -> tuple[DataFrame, int, int]:
     """Parse point files once and quarantine the rest. Returns the points, their dimension and number."""
-    lines = read_lines(spark, path, options.input_format)
-    dim = dim or usual_dimension(lines)
-    checked, (n_points,) = materialize_measured(
-        without_sound_text(parse_points(lines, dim)), "count_if(reason IS NULL)"
-    )
+    checked, dim = checked_points(spark, path, dim, options.input_format)
     quarantine(rejected_lines(checked), f"{folder}/quarantine", options.strict)
-    return accepted_points(checked).select("point_id", "coords"), dim, n_points
+    points = accepted_points(checked).select("point_id", "coords")
+    return points, dim, points.count()
 
 
 def load_points(

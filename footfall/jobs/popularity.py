@@ -10,16 +10,14 @@ from footfall.jobs.options import JobOptions
 from footfall.operators import popularity
 from footfall.plans.bounded import small_frame
 from footfall.plans.scratch import materialize, materialize_measured
-from footfall.sources.lines import in_at_least, read_lines
+from footfall.sources.files import move, subfolders
+from footfall.sources.lines import read_lines, split_into
 from footfall.sources.quarantine import accepted, quarantine, rejected_lines, without_sound_text
 from footfall.sources.reports import report_entry, write_report
-from footfall.sources.store import Store
 from footfall.sources.transactions import parse_transactions
 
-_LISTING_SCHEMA = (
-    "country string, product_id string, popularity bigint, list_position bigint, "
-    "country_folder string, edition string"
-)
+_LISTING_SCHEMA = "country string, product_id string, popularity bigint, list_position bigint, country_folder string"
+_FOLDER_PREFIX = "country_folder="
 
 
 def run_popularity_job(
@@ -27,7 +25,7 @@ def run_popularity_job(
 ) -> DataFrame:
     """Count the distinct customers of the products in transaction files, and write a text report.
 
-    The input is read in at least ``partitions`` (K) partitions, which never changes the result.
+    Splittable input is read in at least ``partitions`` (K) partitions, which never changes the result.
     ``top`` (H) asks for that many products by ``pop_rank``; 0 lists all by ``list_position``.
     ``country`` is matched exactly, unless it is ``"all"``.
 
@@ -37,13 +35,14 @@ def run_popularity_job(
     require_integer("K (partitions)", partitions, 0)
     require_integer("H (top)", top, 0)
     folder = options.folder(spark, "popularity")
-    lines = in_at_least(read_lines(spark, path, options.input_format, numbering=None), partitions)
+    lines = read_lines(spark, path, options.input_format, numbering=None)
 
     # The text is parsed once; only malformed lines and three fields of the wanted ones are kept.
     seen = Observation()
     wanted = F.expr("reason IS NOT NULL") | (F.expr(popularity.IS_PURCHASE) & popularity.is_country(country))
     parsed = parse_transactions(lines.observe(seen, F.expr("count(*) AS n_rows"))).where(wanted)
-    checked = materialize(without_sound_text(parsed).select(*lines.columns, "reason", "quantity", *popularity.PAIR))
+    with split_into(spark, partitions):
+        checked = materialize(without_sound_text(parsed).select(*lines.columns, "reason", "quantity", *popularity.PAIR))
     n_rows = seen.get["n_rows"]
     quarantine(rejected_lines(checked), f"{folder}/quarantine", options.strict)
 
@@ -75,25 +74,27 @@ def country_folder() -> Column:
 def publish_country_listings(transactions: DataFrame, root: str, only_country: str | None = None) -> None:
     """Publish every country's full listing in a folder of its own, or just that of ``only_country``.
 
-    A run writes a new edition inside the folders that it covers, and then records that edition as
-    current. Readers thus never see half a listing, and other countries' folders are not touched.
+    ``root`` is a plain partitioned Parquet table. A run writes its listings aside, and then puts each
+    in the place of its country's folder; a country that has no purchases any more is left without one.
+    Other countries' folders are not touched. Nothing is deleted: the listings that a run replaces are
+    kept under ``_editions``, where readers do not look. After a stop, run it again.
     """
-    spark, edition = transactions.sparkSession, f"e{uuid.uuid4().hex}"
+    spark, edition = transactions.sparkSession, f"{root}/_editions/{uuid.uuid4().hex}"
+    outdated = set(subfolders(spark, root, _FOLDER_PREFIX))
     if only_country is not None:
         transactions = transactions.where(F.col("country") == only_country)
-    placing = [country_folder(), F.lit(edition).alias("edition")]
+        (own,) = small_frame(spark, [(only_country,)], "country string").select(country_folder()).first()
+        outdated &= {_FOLDER_PREFIX + own}
     listed = popularity.listing(popularity.popularity_per_group(transactions, ["country"]), ["country"])
-    listed.select("*", *placing).write.mode("append").partitionBy("country_folder", "edition").parquet(root)
-    with Store(spark, f"{root}/_catalog").commit() as commit:
-        if only_country is None:
-            commit.replace("editions", listed.select(*placing).distinct())
-        else:
-            covered = small_frame(spark, [(only_country,)], "country string")
-            commit.upsert("editions", covered.select(*placing), key=["country_folder"])
+    listed.select("*", country_folder()).write.partitionBy("country_folder").parquet(f"{edition}/new")
+    fresh = set(subfolders(spark, f"{edition}/new", _FOLDER_PREFIX))
+    for name in outdated | fresh:
+        if name in outdated:
+            move(spark, f"{root}/{name}", f"{edition}/replaced/{name}")
+        if name in fresh:
+            move(spark, f"{edition}/new/{name}", f"{root}/{name}")
 
 
 def read_country_listings(spark: SparkSession, root: str) -> DataFrame:
-    """The current edition of every published listing."""
-    current = Store(spark, f"{root}/_catalog").read("editions")
-    editions = spark.read.schema(_LISTING_SCHEMA).parquet(root)
-    return editions.join(current, current.columns, "semi").drop(*current.columns)
+    """Every published listing."""
+    return spark.read.schema(_LISTING_SCHEMA).parquet(root).drop("country_folder")

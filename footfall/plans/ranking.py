@@ -62,25 +62,15 @@ def with_group_position(
 ) -> DataFrame:
     """Number the rows of each group from ``start``. A large group spans several sorted slices."""
     ordered = rows.repartitionByRange(parallelism(rows), *by, *order).sortWithinPartitions(*by, *order)
-    sliced = freeze_order(ordered).withColumn("_slice", F.expr(_SLICE))
-    return number_runs(sliced, by, ["_slice"], name, start).drop("_slice")
-
-
-def number_runs(
-    frozen: DataFrame, by: Sequence[str], run: Sequence[str], name: str, start: int = 0
-) -> DataFrame:
-    """Number rows from :func:`freeze_order` whose groups lie in consecutive runs, ordered by ``run``.
-
-    The window sees one row per run, never the rows themselves. Keys must not be null.
-    """
-    earlier = Window.partitionBy(*by).orderBy(*run)
+    sliced, run = freeze_order(ordered).withColumn("_slice", F.expr(_SLICE)), [*by, "_slice"]
+    # The window sees one row per group and slice, never the rows themselves.
+    earlier = Window.partitionBy(*by).orderBy("_slice")
     shifts = (
-        frozen.groupBy(*by, *run)
-        .agg(F.expr("count(*) AS n"), F.expr("max(_row) AS last"))
-        .select(*by, *run, (F.sum("n").over(earlier) - F.expr(f"last + 1 - {start}")).alias("_shift"))
+        sliced.groupBy(*run)
+        .agg(F.expr("count(*) AS _n"), F.expr("max(_row) AS _last"))
+        .select(*run, (F.sum("_n").over(earlier) - F.expr(f"_last + 1 - {start}")).alias("_shift"))
     )
-    numbered = frozen.join(shifts, [*by, *run]).withColumn(name, F.expr("_row + _shift"))
-    return numbered.select(*frozen.columns, name).drop("_row")
+    return sliced.join(shifts, run).select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 
 def _best_of_each(rows: DataFrame, by: Sequence[str], order: Order, n: int, name: str) -> DataFrame:

@@ -96,11 +96,12 @@ REPORT_ENTRIES_SQL = f"""
 
 
 def popularity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the popularity of every product as a text report, and return its entries."""
+    """Write the popularity of every product as a text report, and return the entries as written."""
     listed = popularity.listing(product_popularity(spark, folder))
     entries = listed.select("list_position", report_entry().alias("report_entry"))
-    write_report(spark, new_folder(spark, "report"), [], entries)
-    return entries.select("report_entry")
+    path = new_folder(spark, "report")
+    write_report(spark, path, [], entries)
+    return spark.read.text(path).toDF("report_entry")
 
 
 _HEADLINE_SQL = """

@@ -1,4 +1,4 @@
-"""Small marker files, on any file system that Spark can reach."""
+"""Small marker files and whole folders, on any file system that Spark can reach."""
 
 import uuid
 
@@ -16,6 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``; none if the folder is not there."""
+    system, located = _locate(spark, path)
+    names = (entry.getPath().getName() for entry in system.listStatus(located)) if system.exists(located) else ()
+    return [name for name in names if name.startswith(prefix)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path at which there is nothing yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)
@@ -35,5 +50,4 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(located) or not system.rename(draft, located):
-        raise FileExistsError(path)
+    move(spark, draft.toString(), path)

@@ -1,10 +1,15 @@
 """Raw input lines as ``(line_id, file_name, raw_line)``, from text files or a table of lines."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from footfall.plans.ranking import freeze_order, number_runs
+from footfall.plans.bounded import lookup_join
+from footfall.plans.ranking import freeze_order, with_position
+from footfall.plans.scratch import materialize_counted
 from footfall.sources.tables import LINE_SCHEMA
 
 INPUT_FORMATS = ("text", "parquet")
@@ -16,31 +21,57 @@ def read_lines(
     path: str,
     input_format: str = "text",
     numbering: Literal["overall", "per_file"] | None = "overall",
+    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
     """Read header-less text files, or a Parquet table that already holds numbered lines.
 
     Text lines are numbered from 0 by file name and then by their place in the file, however Spark
     splits the files. ``"per_file"`` starts again in every file, so that ids stay put when other
     files are added. ``None`` leaves out ``line_id`` and the checkpoint that it costs.
+
+    ``parse`` turns each line into one row and passes unknown columns on. It runs before that
+    checkpoint, which then holds only what it keeps.
     """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"input_format must be one of {INPUT_FORMATS}, not {input_format!r}")
     if input_format == "parquet":
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
+        return parse(spark.read.schema(LINE_SCHEMA).parquet(path))
     text = spark.read.text(path)
     if numbering is None:
-        return text.selectExpr(*_TEXT_COLUMNS)
-    splits = freeze_order(text.selectExpr(*_TEXT_COLUMNS, "_metadata.file_block_start AS _split"))
+        return parse(text.selectExpr(*_TEXT_COLUMNS))
+
+    file, split = "xxhash64(_metadata.file_path) AS _file", "_metadata.file_block_start AS _split"
+    rows = freeze_order(parse(text.selectExpr(*_TEXT_COLUMNS, file, split)))
+    names = spark.read.format("binaryFile").load(path).selectExpr(file, "_metadata.file_path")
+    splits = rows.groupBy("_file", "_split").agg(F.expr("count(*) AS n"), F.expr("max(_row) AS last"))
+    splits, n_splits = materialize_counted(splits.join(names, "_file"))
     if numbering == "per_file":
-        numbered = number_runs(splits, ["file_name"], ["_split"], "line_id")
+        splits = splits.withColumn("running_total", F.sum("n").over(Window.partitionBy("_file").orderBy("_split")))
     else:
-        numbered = number_runs(splits, [], ["file_name", "_split"], "line_id")
-    return numbered.select("line_id", "file_name", "raw_line")
+        splits = with_position(splits, ["file_path", "_split"], "place", running_total="n")
+    shifts = splits.selectExpr("_file", "_split", "running_total - last - 1 AS _shift")
+    numbered = lookup_join(rows, shifts, n_splits, ["_file", "_split"]).selectExpr("_row + _shift AS line_id", "*")
+    return numbered.drop("_row", *shifts.columns)
 
 
-def in_at_least(lines: DataFrame, partitions: int) -> DataFrame:
-    """Spread a scan that has fewer partitions than this, as one of a few compressed files does."""
-    return lines.repartition(partitions) if partitions and lines.rdd.getNumPartitions() < partitions else lines
+@contextmanager
+def split_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let the scans that run in this block cut splittable files into at least so many partitions."""
+    wanted = {
+        "spark.sql.files.minPartitionNum": max(partitions, spark.sparkContext.defaultParallelism),
+        # Spark makes no split smaller than this cost.
+        "spark.sql.files.openCostInBytes": 1,
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted if partitions}
+    try:
+        for name in before:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

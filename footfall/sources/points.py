@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import parse_vector
+from footfall.plans.scratch import materialize
 from footfall.sources.lines import read_lines
-from footfall.sources.quarantine import accepted, failing_fast
+from footfall.sources.quarantine import accepted, screened, without_sound_text
 
+# Lines from which the dimension is guessed, before all lines confirm or correct the guess.
+_GUESS_LINES = 1000
 
-def usual_dimension(lines: DataFrame) -> int:
-    """The most common length of the numeric lines: the smallest on a tie, and 1 if there are none."""
-    lengths = parse_vector(lines, "raw_line").selectExpr("array_size(coords) AS dim")
+
+def usual_dimension(parsed: DataFrame) -> int:
+    """The most common length of ``coords``: the smallest on a tie, and 1 if there are none."""
+    lengths = parsed.selectExpr("array_size(coords) AS dim")
     usual = lengths.dropna().groupBy("dim").count().orderBy(F.desc("count"), "dim").first()
     return usual.dim if usual else 1
 
@@ -29,12 +33,31 @@ def accepted_points(checked: DataFrame) -> DataFrame:
     return accepted(checked).withColumnRenamed("line_id", "point_id")
 
 
-def read_points(spark: SparkSession, path: str, dim: int | None = None, strict: bool = True) -> DataFrame:
+def checked_points(
+    spark: SparkSession, path: str, dim: int | None, input_format: str = "text"
+) -> tuple[DataFrame, int]:
+    """Parse point files into one checkpoint that keeps text only for malformed lines. Also returns ``dim``.
+
+    Without ``dim``, the most common one is used. Only if the first lines mislead are the files read twice.
+    """
+
+    def stored(dim: int) -> DataFrame:
+        rows = read_lines(spark, path, input_format, parse=lambda lines: without_sound_text(parse_points(lines, dim)))
+        return rows if input_format == "text" else materialize(rows)
+
+    if dim:
+        return stored(dim), dim
+    first_lines = read_lines(spark, path, input_format, numbering=None).select("raw_line").limit(_GUESS_LINES).toArrow()
+    guess = usual_dimension(parse_vector(spark.createDataFrame(first_lines).coalesce(1), "raw_line"))
+    checked = stored(guess)
+    dim = usual_dimension(checked)
+    return checked if dim == guess else stored(dim), dim
+
+
+def read_points(spark: SparkSession, path: str, dim: int | None = None, quarantine: str | None = None) -> DataFrame:
     """Scan point files for ``(point_id, coords)``, with ids that follow the input order.
 
-    A line that is no point fails the scan, or is skipped if it is not ``strict``. To keep such
-    lines for inspection, use :func:`footfall.jobs.loading.load_points`.
+    A line that is no point fails the scan, unless a ``quarantine`` folder takes it.
     """
-    lines = read_lines(spark, path)
-    checked = parse_points(lines, dim or usual_dimension(lines))
-    return accepted_points(failing_fast(checked) if strict else checked).select("point_id", "coords")
+    checked, _ = checked_points(spark, path, dim)
+    return screened(checked, quarantine).selectExpr("line_id AS point_id", "coords")

@@ -37,6 +37,14 @@ def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> None:
         raise MalformedInput(f"Malformed input: {row.asDict()}")
 
 
+def screened(checked: DataFrame, quarantine_path: str | None) -> DataFrame:
+    """The sound rows of a scan. The others go to a new table at the path, or fail the scan without one."""
+    if quarantine_path is None:
+        return accepted(failing_fast(checked))
+    quarantine(rejected_lines(checked), quarantine_path)
+    return accepted(checked)
+
+
 def without_sound_text(checked: DataFrame, columns: Sequence[str] = ("file_name", "raw_line")) -> DataFrame:
     """Blank these columns on sound lines, where a checkpoint would only carry them along."""
     return checked.withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in columns})

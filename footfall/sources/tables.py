@@ -13,7 +13,7 @@ SCHEMAS = {
         "transaction_date string, price string, customer_id bigint, country string, "
         "loaded_at timestamp_ntz"
     ),
-    "retail_text": LINE_SCHEMA,
+    "retail_text": f"{LINE_SCHEMA}, landed_at timestamp_ntz",
     "pickup_text": LINE_SCHEMA,
     "vector_text": LINE_SCHEMA,
     "pickups": "point_id bigint, coords array<double>, fleet string, picked_at timestamp_ntz",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.reuse import evaluated_once
 from footfall.functions.text import parse_integer
-from footfall.sources.lines import in_at_least, read_lines
-from footfall.sources.quarantine import accepted, failing_fast
+from footfall.sources.lines import read_lines
+from footfall.sources.quarantine import screened
 
 # The fields of a transaction line, in file order.
 FIELDS = (
@@ -46,11 +46,6 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_transactions(spark: SparkSession, path: str, partitions: int = 0, strict: bool = True) -> DataFrame:
-    """Scan transaction files, in at least so many ``partitions``.
-
-    A malformed line fails the scan, or is skipped if it is not ``strict``. To keep such lines for
-    inspection, use :func:`footfall.jobs.loading.load_transactions`.
-    """
-    checked = parse_transactions(in_at_least(read_lines(spark, path, numbering=None), partitions))
-    return accepted(failing_fast(checked) if strict else checked).select(*FIELDS)
+def read_transactions(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Scan transaction files. A malformed line fails the scan, unless a ``quarantine`` folder takes it."""
+    return screened(read_lines(spark, path, numbering=None, parse=parse_transactions), quarantine).select(*FIELDS)

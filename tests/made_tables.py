@@ -101,7 +101,8 @@ def _retail(dice: random.Random) -> dict[str, list[tuple]]:
     texts = [",".join("" if field is None else str(field) for field in transaction()[:8]) for _ in range(300)]
     lines = [(dice.choice(["a.csv", "A.csv", "b.csv"]), text) for text in texts + 2 * _ODD_TRANSACTION_LINES]
     lines += [("clean.csv", "1,9,x,2,d,p,7,Talvia")] * 3
-    return {"retail_rows": rows, "retail_text": _numbered(dice, lines + lines[:30])}
+    landed = [(*line, datetime(2024, 12, 1) - timedelta(seconds=index == 0)) for index, line in enumerate(lines)]
+    return {"retail_rows": rows, "retail_text": _numbered(dice, landed + landed[:30])}
 
 
 def _cloud(dice: random.Random, n: int, dim: int, step: float, spacing: float) -> list[list[float]]:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from footfall.plans.bounded import small_frame
+from footfall.sources import points as points_module
 from footfall.sources import store as store_module
-from footfall.sources.lines import read_lines
+from footfall.sources.lines import read_lines, split_into
 from footfall.sources.points import read_points
 from footfall.sources.reports import report_head, write_report
 from footfall.sources.store import Store
@@ -35,16 +36,28 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, tiny_sp
 def test_transactions_are_read_without_quoting_or_trimming(spark, tmp_path):
     content = b'1,84029E,"OPEN QUOTE ,6,today,3.39, +017 ,Talvia\r\n2,,,-1,,,,\r\n3,9,a,b,1,d,p,7,Talvia\r\n'
     (tmp_path / "week.csv.gz").write_bytes(gzip.compress(content))
-    assert rows_of(read_transactions(spark, str(tmp_path), partitions=3, strict=False)) == [
+    assert rows_of(read_transactions(spark, f"{tmp_path}/*.gz", quarantine=f"{tmp_path}/bad")) == [
         ("1", "84029E", '"OPEN QUOTE ', 6, "today", "3.39", 17, "Talvia"),
         ("2", None, None, -1, None, None, None, None),
     ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad").drop("file_name")) == [("3,9,a,b,1,d,p,7,Talvia", "fields")]
 
 
-def test_points_take_the_most_common_dimension_and_the_smaller_on_a_tie(spark, tmp_path):
-    (tmp_path / "points.csv").write_text("x,y\n1,2,3\n1,2\n\n4,5,6\n3,4\n7\n")
-    assert rows_of(read_points(spark, str(tmp_path), strict=False)) == [(2, [1.0, 2.0]), (5, [3.0, 4.0])]
-    assert rows_of(read_points(spark, str(tmp_path), dim=1, strict=False)) == [(6, [7.0])]
+@pytest.mark.parametrize("guess_lines", [2, 1000])
+def test_points_take_the_most_common_dimension_and_the_smaller_on_a_tie(spark, tmp_path, monkeypatch, guess_lines):
+    monkeypatch.setattr(points_module, "_GUESS_LINES", guess_lines)
+    (path := tmp_path / "the points 100%.csv").write_text("x,y\n1,2,3\n1,2\n\n4,5,6\n3,4\n7\n")
+    assert rows_of(read_points(spark, str(path), quarantine=f"{tmp_path}/a")) == [(2, [1.0, 2.0]), (5, [3.0, 4.0])]
+    set_aside = spark.read.parquet(f"{tmp_path}/a").select("line_id", "raw_line")
+    assert rows_of(set_aside) == [(0, "x,y"), (1, "1,2,3"), (3, ""), (4, "4,5,6"), (6, "7")]
+    assert rows_of(read_points(spark, str(path), dim=1, quarantine=f"{tmp_path}/b")) == [(6, [7.0])]
+
+
+def test_a_scan_is_split_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "lines").write_text("a line\n" * 1000)
+    with split_into(spark, 40):
+        assert read_lines(spark, str(tmp_path), numbering=None).rdd.getNumPartitions() >= 40
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
 @pytest.mark.parametrize(
