@@ -6,16 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import incremental, kcenter, loading, outliers
+from footfall.jobs import incremental, kcenter, loading, outliers, withdrawals
 from footfall.jobs.options import JobOptions
 from footfall.jobs.popularity import run_popularity_job
 from footfall.operators.greedy import CANDIDATE_RULES
+from footfall.plans.bounded import small_frame
 from footfall.plans.scratch import new_folder
 from footfall.session import build_session
 from footfall.sources.lines import INPUT_FORMATS, read_lines, stream_lines
 from footfall.sources.quarantine import MalformedInput
 from footfall.sources.reports import report_head
-from footfall.sources.store import Store
+from footfall.sources.store import ForeignStore, Store
+from footfall.sources.tables import write_table
 from footfall.streaming.popularity import track_popularity
 from footfall.streaming.runner import await_all
 
@@ -58,8 +60,14 @@ def _kcenter(spark: SparkSession, args: Namespace) -> None:
 
 def _coreset(spark: SparkSession, args: Namespace) -> None:
     """Solve k-center with outliers on the coresets of L buckets."""
-    options = _options(args)
-    kcenter.run_coreset_job(spark, args.path, args.k, args.z, args.L, options=options, candidates=args.candidates)
+    choices = {"options": _options(args), "candidates": args.candidates, "seed": args.seed}
+    kcenter.run_coreset_job(spark, args.path, args.k, args.z, args.L, **choices)
+    _print_report(spark, args)
+
+
+def _best_of_seeds(spark: SparkSession, args: Namespace) -> None:
+    """Run the coreset method from several random starts and keep the best centers."""
+    kcenter.run_best_of_seeds_job(spark, args.path, args.k, args.z, args.L, args.seeds, options=_options(args))
     _print_report(spark, args)
 
 
@@ -90,6 +98,24 @@ def _merge_popularity(spark: SparkSession, args: Namespace) -> None:
     print(f"Files taken in = {n_files}")
 
 
+def _take_in(spark: SparkSession, args: Namespace) -> None:
+    """Add new transaction files to stored popularity from which they can be withdrawn."""
+    print(f"Files taken in = {withdrawals.take_in_files(Store(spark, args.store), _delivered_lines(spark, args))}")
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take files back out of popularity that take-in has stored."""
+    names = small_frame(spark, zip(args.files), "file_name string")
+    print(f"Files withdrawn = {withdrawals.withdraw_files(Store(spark, args.store), names)}")
+
+
+def _cross_check(spark: SparkSession, args: Namespace) -> None:
+    """List stored popularity beside a recount of the stored pairs."""
+    listed = write_table(withdrawals.cross_check(Store(spark, args.store)), args.output)
+    listed.show(PRINTED_LINES)
+    print(f"Products that differ = {listed.where('popularity != recount').count()}")
+
+
 def _update_coresets(spark: SparkSession, args: Namespace) -> None:
     """Store a coreset for each new point file."""
     lines = _delivered_lines(spark, args)
@@ -110,6 +136,8 @@ _ARGUMENTS = {
     "k": {"type": _at_least(1), "help": "most centers"},
     "z": {"type": _at_least(0), "help": "most outliers"},
     "L": {"type": _at_least(1), "help": "number of buckets"},
+    "seeds": {"type": int, "nargs": "+", "help": "one run for each of these"},
+    "files": {"nargs": "+", "help": "file names as the store records them"},
     "model": {"help": "folder of a saved model"},
     "store": {"help": "folder of the stored tables"},
     "dim": {"type": _at_least(1), "help": "numbers per point"},
@@ -118,18 +146,23 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the results"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line"},
     "--candidates": {"choices": CANDIDATE_RULES, "default": "uncovered", "help": "points that may become centers"},
+    "--seed": {"type": int, "help": "draw the buckets and their first picks at random"},
     "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
 }
 _FILE_JOB = "--format --output --strict"
 _COMMANDS = {
     "popularity": (_popularity, f"K H country path {_FILE_JOB}"),
     "kcenter": (_kcenter, f"path k z --candidates {_FILE_JOB}"),
-    "coreset": (_coreset, f"path k z L --candidates {_FILE_JOB}"),
+    "coreset": (_coreset, f"path k z L --candidates --seed {_FILE_JOB}"),
+    "best-of-seeds": (_best_of_seeds, f"path k z L seeds {_FILE_JOB}"),
     "load-transactions": (_load_transactions, f"path {_FILE_JOB}"),
     "load-points": (_load_points, f"path {_FILE_JOB}"),
     "train-outliers": (_train_outliers, f"path k z {_FILE_JOB}"),
     "score-outliers": (_score_outliers, f"model path {_FILE_JOB}"),
     "merge-popularity": (_merge_popularity, "path store --format"),
+    "take-in": (_take_in, "path store --format"),
+    "withdraw": (_withdraw, "store files"),
+    "cross-check": (_cross_check, "store --output"),
     "update-coresets": (_update_coresets, "path store dim picks --format"),
     "stream-popularity": (_stream_popularity, "path store --every"),
 }
@@ -155,7 +188,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.output = args.output or new_folder(spark, args.command)
     try:
         args.run(spark, args)
-    except MalformedInput as error:
+    except (MalformedInput, ForeignStore) as error:
         raise SystemExit(str(error)) from error
     if "output" in args:
         print(f"Results are in {args.output}")

@@ -14,8 +14,9 @@ from footfall.jobs.loading import take_in_points
 from footfall.jobs.options import JobOptions
 from footfall.operators.coresets import build_coreset, solve_coreset
 from footfall.operators.kcenter import Problem, Solution, solve
-from footfall.plans.bounded import small_frame
+from footfall.plans.bounded import small_frame, union_all
 from footfall.plans.parallel import map_concurrently
+from footfall.plans.ranking import with_position
 from footfall.sources.reports import write_report
 from footfall.sources.store import Store
 from footfall.sources.tables import write_table
@@ -39,14 +40,17 @@ FIGURES = {
 class Run:
     """One clustering of a point table, with the seconds that each of its stages took.
 
-    With ``n_buckets`` it goes through a coreset; without, it solves on all the points.
+    With ``n_buckets`` it goes through a coreset; without, it solves on all the points. A ``seed``
+    draws the buckets and their first picks at random.
     """
 
     k: int
     z: int
     n_buckets: int | None = None
     candidates: str = "uncovered"
+    seed: int | None = None
     n_points: int | None = None
+    coreset: DataFrame | None = None
     coreset_size: int | None = None
     solution: Solution = Solution()
     objective: float | None = None
@@ -56,6 +60,8 @@ class Run:
         self.problem = Problem(self.k, self.z, candidates=self.candidates)
         if self.n_buckets is not None:
             require_integer("L (n_buckets)", self.n_buckets, 1)
+        if self.seed is not None:
+            require_integer("seed", self.seed, -(2**63))
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
@@ -71,8 +77,8 @@ class Run:
                 self.solution = solve(points, dim, self.problem, n_rows=self.n_points)
         else:
             with self.stage("build the coreset"):
-                coreset = build_coreset(points, dim, self.problem.n_witnesses, self.n_buckets, n_rows=self.n_points)
-                self.n_points, self.coreset_size = coreset.weight, coreset.n_rows
+                coreset = build_coreset(points, dim, self.problem.n_witnesses, self.n_buckets, self.seed, self.n_points)
+                self.coreset, self.coreset_size, self.n_points = coreset
             with self.stage("solve"):
                 self.solution = solve_coreset(coreset, dim, self.k, self.z, self.candidates)
         with self.stage("score"):
@@ -125,22 +131,67 @@ def run_coreset_job(
     options: JobOptions = JobOptions(),
     dim: int | None = None,
     candidates: str = "uncovered",
+    seed: int | None = None,
 ) -> DataFrame:
-    """Like :func:`run_kcenter_job`, but solve on the coresets of ``n_buckets`` (L) buckets."""
+    """Like :func:`run_kcenter_job`, but solve on the coresets of ``n_buckets`` (L) buckets.
+
+    With a ``seed``, the buckets and their first picks are drawn at random instead of following the lines.
+    """
     require_integer("L (n_buckets)", n_buckets, 1)
-    return _run_on_files(spark, Run(k, z, n_buckets, candidates), path, options, dim)
+    return _run_on_files(spark, Run(k, z, n_buckets, candidates, seed), path, options, dim)
+
+
+def run_best_of_seeds_job(
+    spark: SparkSession,
+    path: str,
+    k: int,
+    z: int,
+    n_buckets: int,
+    seeds: Sequence[int],
+    *,
+    options: JobOptions = JobOptions(),
+    dim: int | None = None,
+) -> DataFrame:
+    """Run the coreset method from the random starts of each seed, and keep the best centers.
+
+    Points are dealt into ``n_buckets`` (L) buckets in turn, which fills them evenly whatever their ids.
+    Leaves the best run's ``centers``, a ``report`` of all runs and ``quarantine`` under the output folder.
+    Returns a row per seed; the best has the least objective, and then the least seed.
+    """
+    require_integer("L (n_buckets)", n_buckets, 1)
+    if not seeds or None in seeds:
+        raise ValueError(f"seeds must list at least one integer, not {seeds!r}")
+    runs = [Run(k, z, n_buckets, seed=seed) for seed in dict.fromkeys(seeds)]
+    folder = options.folder(spark, "kcenter")
+    points, dim, _ = take_in_points(spark, path, dim, folder, options)
+    dealt = with_position(points, ["point_id"], "bucket").withColumn("bucket", F.col("bucket") % n_buckets)
+    runs = list(map_concurrently(spark, lambda run: run.cluster(dealt, dim), runs))
+    best = min(runs, key=lambda run: (run.objective or 0.0, run.seed))
+
+    _write_centers(spark, best, folder)
+    sections = [line for run in runs for line in (f"Seed = {run.seed}", *run.report())]
+    write_report(spark, f"{folder}/report", [f"Input path = {path}", f"Best seed = {best.seed}", *sections])
+    firsts = union_all(run.coreset.where("pick_rank = 0").withColumn("seed", F.lit(run.seed)) for run in runs)
+    starts = firsts.groupBy("seed").agg(F.expr("sort_array(collect_list(struct(bucket, point_id))) AS starts"))
+    rows = [(run.seed, list(run.solution.center_ids), run.objective, run is best) for run in runs]
+    results = small_frame(spark, rows, "seed bigint, center_ids array<bigint>, objective double, is_best boolean")
+    start_ids = "coalesce(starts.point_id, array()) AS start_ids"
+    return results.join(starts, "seed", "left").selectExpr("seed", start_ids, "center_ids", "objective", "is_best")
 
 
 def _run_on_files(spark: SparkSession, run: Run, path: str, options: JobOptions, dim: int | None) -> DataFrame:
     folder = options.folder(spark, "kcenter")
     with run.stage("read"):
         points, dim, run.n_points = take_in_points(spark, path, dim, folder, options)
-    run.cluster(points, dim)
+    written = _write_centers(spark, run.cluster(points, dim), folder)
+    write_report(spark, f"{folder}/report", [f"Input path = {path}", *run.report()])
+    return written
+
+
+def _write_centers(spark: SparkSession, run: Run, folder: str) -> DataFrame:
     figures = {name: F.lit(value).cast(FIGURES[name][0]) for name, value in run.figures().items()}
     centers = run.solution.centers(spark).withColumnRenamed("point_id", "line_id").withColumns(figures)
-    written = write_table(centers.coalesce(1), f"{folder}/centers")
-    write_report(spark, f"{folder}/report", run.report())
-    return written
+    return write_table(centers.coalesce(1), f"{folder}/centers")
 
 
 def sweep_coreset_parameters(

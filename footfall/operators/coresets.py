@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.operators.kcenter import Problem, Solution, solve
 from footfall.operators.points import Sites, with_bucket
 from footfall.operators.traversal import farthest_first, shrink
+from footfall.plans.bounded import lookup_join
 from footfall.plans.ranking import with_position
 from footfall.plans.scratch import materialize_counted
 
@@ -31,11 +32,13 @@ def build_coreset(
 
     ``n_buckets`` shapes the result only: a bucket that is too large for one task is sharded. With
     a ``seed``, the buckets and their first picks are drawn by hash instead of following the ids.
-    An upper bound ``n_rows`` can save a counting pass.
+    Points that come with a ``bucket`` keep it. An upper bound ``n_rows`` can save a counting pass.
     """
-    bucketed, order = with_bucket(points, n_buckets, seed), ["point_id"]
+    bucketed, order = points if "bucket" in points.columns else with_bucket(points, n_buckets, seed), ["point_id"]
     if seed is not None:
-        bucketed, order = bucketed.withColumn("draw", F.xxhash64("point_id", F.lit(seed))), ["draw", *order]
+        starts = bucketed.groupBy("bucket").agg(F.expr(f"min_by(point_id, xxhash64({seed}L, point_id)) AS start"))
+        bucketed = lookup_join(bucketed, *materialize_counted(starts), ["bucket"])
+        bucketed, order = bucketed.withColumn("follows", F.expr("int(point_id != start)")), ["follows", *order]
     picks = farthest_first(bucketed, dim, picks_per_bucket, ["bucket"], order, n_rows)
     return Sites.stored(picks.select("bucket", "pick_rank", "point_id", "coords", "weight"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs.kcenter import Run, run_coreset_job, run_kcenter_job, sweep_coreset_parameters
+from footfall.jobs.kcenter import Run, run_best_of_seeds_job, run_coreset_job, run_kcenter_job, sweep_coreset_parameters
 from footfall.jobs.outliers import score_point_files, train_outlier_model
 from footfall.operators import approximate, coresets, greedy, means, scoring, selection, traversal
 from footfall.operators.assignment import assign_nearest, center_weights
@@ -41,6 +41,12 @@ def coreset_kcenter_job(spark: SparkSession, folder: str) -> DataFrame:
     return centers.select("center_rank", "line_id", "n_points", "coreset_size", *_SEARCH, "objective")
 
 
+def coreset_best_of_seeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five coreset runs on the raw vector files from random starts, and which of them is best."""
+    path = table_path(folder, "vector_text")
+    return run_best_of_seeds_job(spark, path, 9, 200, 16, range(1, 6), options=FROM_LINE_TABLE, dim=FEATURE_DIM)
+
+
 _HALF_CLOSEST_PAIR_SQL = f"""
     SELECT fleet, sqrt(min({squared_distance_sql("a", "b", PICKUP_DIM)})) / 2 AS guess
     FROM earliest a JOIN earliest b USING (fleet, merged) WHERE a.point_id < b.point_id"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions import text
-from footfall.jobs import incremental, loading
+from footfall.jobs import incremental, loading, withdrawals
 from footfall.jobs.popularity import run_popularity_job
 from footfall.operators import audit
 from footfall.operators.popularity import ALL_COUNTRIES
@@ -146,6 +146,24 @@ def merge_popularity_update(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.popularity_changes(store)
 
 
+_IN_NOVEMBER = "year(landed_at) = 2024 AND month(landed_at) = 11"
+POPULARITY_WITHOUT_NOVEMBER_SQL = f"""
+    SELECT product_id, count(DISTINCT customer_id) AS popularity_before,
+           count(DISTINCT customer_id) FILTER (
+               file_name NOT IN (SELECT file_name FROM retail_text WHERE {_IN_NOVEMBER})) AS popularity_after
+    FROM {PURCHASE_LINES_SQL} GROUP BY 1"""
+
+
+def withdraw_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the popularity of all raw files, take back those of November 2024, and show both counts."""
+    root, lines = new_folder(spark, "popularity-store"), read_table(spark, folder, "retail_text")
+    withdrawals.take_in_files(Store(spark, root), lines)
+    store = Store(spark, root)
+    withdrawals.withdraw_files(store, lines.where(_IN_NOVEMBER).select("file_name").distinct())
+    before = store.read("popularity", commit=0).toDF("product_id", "popularity_before")
+    return before.join(store.read("popularity").toDF("product_id", "popularity_after"), "product_id", "left").fillna(0)
+
+
 def update_coreset_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store a weighted coreset of 210 points for each vector file, and return the stored picks."""
     store = Store(spark, new_folder(spark, "coreset-store"))

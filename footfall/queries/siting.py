@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.outliers import write_clusters, write_trimmed
 from footfall.operators import assignment, scoring
 from footfall.operators.proximity import catchments
+from footfall.operators.recentering import recenter
 from footfall.plans.scratch import new_folder
 from footfall.queries.inputs import (
     PICKUP_DIM,
@@ -181,3 +182,9 @@ REMOVAL_IMPACT_SQL = f"""
 def center_removal_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The proposed plan's objective for 100 outliers with each of its centers left out in turn."""
     return scoring.removal_impact(pickups(spark, folder), plan(spark, folder, "proposed"), PICKUP_DIM, z=100)
+
+
+def recenter_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The current plan's centers, moved until each is in the middle of its pickups, allowing 100 outliers."""
+    moved = recenter(pickups(spark, folder), plan(spark, folder, "current"), z=100)
+    return moved.selectExpr("center_rank", "coords[0] AS latitude", "coords[1] AS longitude", *moved.columns[2:])

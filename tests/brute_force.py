@@ -177,3 +177,12 @@ def trimmed_cost_by_swapping(points: np.ndarray, k: int, z: int) -> float:
         costs = np.partition(np.minimum(table, without), n_kept - 1, axis=1)[:, :n_kept].sum(axis=1)
         chosen[slot] = costs.argmin()
     return costs.min()
+
+
+def enclosing_radius_at_least(points: np.ndarray, steps: int = 3000) -> float:
+    """A close lower bound on the smallest enclosing circle: the spread of ever farthest points around their mean."""
+    taken, middle = [], points[0]
+    for step in range(1, steps + 1):
+        taken.append(points[squared(points, middle[None]).argmax()])
+        middle = middle + (taken[-1] - middle) / step
+    return math.sqrt(squared(np.array(taken), middle[None]).mean())

@@ -1,11 +1,12 @@
 """Whole jobs on text files, with reruns and stops. The file contents are made up for the tests."""
 
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
 from footfall import cli
-from footfall.jobs import incremental, kcenter, loading, outliers
+from footfall.jobs import incremental, kcenter, loading, outliers, withdrawals
 from footfall.jobs.options import JobOptions
 from footfall.jobs.popularity import publish_country_listings, read_country_listings, run_popularity_job
 from footfall.operators.assignment import center_table
@@ -96,6 +97,38 @@ def test_stored_popularity_from_the_command_line(spark, tmp_path, command):
     assert rows_of(Store(spark, f"{tmp_path}/store").read("popularity")) == [("10", 1), ("9", 2), ("POST", 1)]
 
 
+@pytest.mark.parametrize("commands", list(permutations(["merge-popularity", "stream-popularity"])))
+def test_a_stream_and_a_batch_job_do_not_share_a_store(spark, tmp_path, commands):
+    cli.main([commands[0], folder_with(tmp_path / "in", week=SALES), f"{tmp_path}/store"])
+    with pytest.raises(SystemExit, match="is written by"):
+        cli.main([commands[1], folder_with(tmp_path / "in", later=SALES), f"{tmp_path}/store"])
+    assert Store(spark, f"{tmp_path}/store").n_commits == 1
+
+
+def test_seeds_repeat_their_runs_and_the_best_is_written(spark, tmp_path):
+    lines = "".join(f"{x},{y}\nno point\n" for x, y in lattice_clusters(0, 200, 2))
+    path, output = folder_with(tmp_path / "in", points=lines), tmp_path / "out"
+    runs = rows_of(kcenter.run_best_of_seeds_job(spark, path, 3, 4, 2, [7, 8], options=JobOptions(str(output))))
+    assert runs[0][1] != runs[1][1] and [start % 4 for start in runs[0][1]] == [0, 2]
+    assert rows_of(kcenter.run_best_of_seeds_job(spark, path, 3, 4, 2, [8]))[0][:4] == runs[1][:4]
+    (best,) = (run for run in runs if run[-1])
+    assert rows_of(spark.read.parquet(f"{output}/centers").select("center_rank", "line_id")) == list(enumerate(best[2]))
+    assert report_lines(output)[:3] == [f"Input path = {path}", f"Best seed = {best[0]}", "Seed = 7"]
+
+
+def test_withdrawing_files_survives_a_stop_and_ignores_reruns(spark, tmp_path):
+    root, path = f"{tmp_path}/store", folder_with(tmp_path / "in", wrong=SALES, right="1,9,mug,2,d,p,7,Talvia\n")
+    cli.main(["take-in", path, root])
+    names = Store(spark, root).read("file_states").where("file_name LIKE '%wrong'").select("file_name")
+    with pytest.raises(InterruptedError), stop_at_commit(1):
+        cli.main(["withdraw", root, names.first().file_name])
+    assert [withdrawals.withdraw_files(Store(spark, root), names) for _ in range(2)] == [1, 0]
+    assert rows_of(withdrawals.cross_check(Store(spark, root))) == [("9", 1, 1)]
+    cli.main(["take-in", folder_with(tmp_path / "in", late="1,10,jug,1,d,p,7,Talvia\n"), root])
+    cli.main(["cross-check", root, "--output", f"{tmp_path}/check"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/check")) == [("10", 1, 1), ("9", 1, 1)]
+
+
 @pytest.mark.parametrize(
     "line", ["popularity -1 5 all p", "popularity 1 2.5 all p", "kcenter p 0 1", "coreset p 1 1 0", "coreset p 1 1"]
 )
@@ -110,6 +143,8 @@ def test_jobs_reject_bad_arguments_before_they_start():
         (run_popularity_job, (1, "5", "all", "path")),
         (kcenter.run_kcenter_job, ("path", 1, -1)),
         (kcenter.run_coreset_job, ("path", 1, 0, None)),
+        (kcenter.run_best_of_seeds_job, ("path", 1, 0, 1, [])),
+        (kcenter.run_best_of_seeds_job, ("path", 1, 0, 1, [1.5])),
     ]:
         with pytest.raises(ValueError):
             job(None, *arguments)
@@ -137,11 +172,13 @@ def test_republishing_one_country_touches_only_its_folder(spark, tmp_path):
         return small_frame(spark, rows, "country string, product_id string, customer_id bigint, quantity bigint")
 
     publish_country_listings(sales(("Talvia", "a", 1, 1), ("talvia", "a", 1, 1)), str(tmp_path))
-    before = set(tmp_path.glob("country_folder=*/*/*.parquet"))
+    before = set(tmp_path.glob("country_folder=*/*.parquet"))
     publish_country_listings(sales(("Talvia", "b", 1, 1), ("talvia", "c", 1, 1)), str(tmp_path), "Talvia")
-    changed = before ^ set(tmp_path.glob("country_folder=*/*/*.parquet"))
-    assert {path.parts[-3].split("-")[0] for path in changed} == {"country_folder=Talvia"}
-    assert rows_of(read_country_listings(spark, str(tmp_path))) == [("Talvia", "b", 1, 1), ("talvia", "a", 1, 1)]
+    changed = before ^ set(tmp_path.glob("country_folder=*/*.parquet"))
+    assert {path.parts[-2].split("-")[0] for path in changed} == {"country_folder=Talvia"}
+    plainly_read = spark.read.parquet(str(tmp_path)).drop("country_folder")
+    assert rows_of(plainly_read) == [("Talvia", "b", 1, 1), ("talvia", "a", 1, 1)]
+    assert {path.name for path in before} <= {path.name for path in tmp_path.rglob("*.parquet")}
     publish_country_listings(sales(), str(tmp_path), "Talvia")
     assert rows_of(read_country_listings(spark, str(tmp_path))) == [("talvia", "a", 1, 1)]
 

@@ -135,6 +135,22 @@ def test_coreset_kcenter_job(spark, folder):
     assert rows_of(clustering.coreset_kcenter_job(spark, folder)) == expected
 
 
+def test_coreset_best_of_seeds_job(spark, folder):
+    points, runs = read_points(folder, "vector_text", 7), rows_of(clustering.coreset_best_of_seeds_job(spark, folder))
+    for _, start_ids, center_ids, objective, _ in runs:
+        positions, weights = [], []
+        for bucket, start in enumerate(map(points.ids.index, start_ids)):
+            members = np.array(sorted(range(bucket, len(points.ids), 16), key=lambda position: position != start))
+            picks, pick_weights, _ = brute_force.shrink(points.at[members], 210)
+            positions, weights = [*positions, *members[picks]], weights + pick_weights
+            assert members[0] == start
+        centers = np.array(positions)[brute_force.kcenter(points.at[positions], weights, 9, 200, alpha=2).picks]
+        assert len(start_ids) == 16 and center_ids == [points.ids[center] for center in centers]
+        assert objective == brute_force.objective(points.at, points.at[centers], 200)
+    assert [run[0] for run in runs] == [1, 2, 3, 4, 5] and len({tuple(run[1]) for run in runs}) == 5
+    assert [run for run in runs if run[-1]] == [min(runs, key=lambda run: run[3])]
+
+
 def test_coreset_kcenter_outliers(spark, folder):
     points = read_points(folder, "feature_points", 7)
     (picks, *search), _ = brute_force.coreset_kcenter(points, 9, 200, 16)

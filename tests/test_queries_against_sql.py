@@ -36,6 +36,7 @@ SQL_OF = {
     ingest.audit_transaction_files: ingest.FILE_AUDIT_SQL,
     ingest.validate_points: ingest.POINT_VERDICTS_SQL,
     ingest.merge_popularity_update: ingest.MERGED_POPULARITY_SQL,
+    ingest.withdraw_transaction_files: ingest.POPULARITY_WITHOUT_NOVEMBER_SQL,
     proximity.unit_weights: proximity.UNIT_WEIGHTS_SQL,
     proximity.weigh_locations: proximity.LOCATION_WEIGHTS_SQL,
     proximity.bucket_points: proximity.BUCKETS_SQL,

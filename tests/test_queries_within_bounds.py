@@ -197,6 +197,19 @@ def test_trimmed_kmeans(spark, folder):
 def test_choose_k_and_z(spark, folder):
     points, rows = read_points(folder, "feature_points", 7), rows_of(clustering.choose_k_and_z(spark, folder))
     ((k, z, n_points, objective),) = {row[:4] for row in rows}
-    centers = ranked_centers(points, [row[4:] for row in rows], 16)
+    centers = ranked_centers(points, [row[4:] for row in rows], math.isqrt(n_points))
     assert (k, n_points) == (len(centers), len(points.ids)) and z <= n_points // 100
     assert objective == brute_force.objective(points.at, centers, z)
+
+
+def test_recenter_plan(spark, folder):
+    points, plan = read_points(folder, "pickups", 2).at, read_plan(folder, "current")
+    rows = rows_of(siting.recenter_plan(spark, folder))
+    centers = np.array([row[1:3] for row in rows])
+    before, after = (brute_force.objective(points, places, 100) for places in (plan, centers))
+    assert len(rows) == len(plan) and {row[5:] for row in rows} == {(before, after)} and after <= before
+    owners, distances = brute_force.nearest(points, centers)
+    owners[np.argsort(-distances, kind="stable")[:100]] = -1
+    for index, (*_, n_kept, radius, _, _) in enumerate(rows):
+        assert (n_kept, radius) == ((owners == index).sum(), max(distances[owners == index], default=None))
+        assert not radius or radius <= 1.01 * brute_force.enclosing_radius_at_least(points[owners == index])
