@@ -127,6 +127,7 @@ def removal_impact(points: DataFrame, centers: DataFrame, dim: int, z: int) -> D
     """
     require_integer("z", z, 0)
     assigned = assign_nearest(points.select("point_id", "coords"), centers, dim, runner_up=True)
+    assigned = materialize(assigned.drop("coords", "distance"))
     farthest = top_rows(assigned, farthest_first_order("squared_distance"), z + 1, "place")
     staying = farthest.agg(F.expr("collect_list(struct(center_rank, squared_distance))")).scalar()
     objectives = (
