@@ -19,9 +19,15 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 def pytest_generate_tests(metafunc):
     if "folder" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", None) or ["sf0.001", "made-odd"]
+        given_odd = ["odd"] if (Path(os.environ["TEST_DATA_DIR"]) / "odd").is_dir() else []
+        names = metafunc.config.getoption("--tables", None) or ["sf0.001", "made-odd", *given_odd]
         metafunc.parametrize("folder", names, indirect=True)
 
 
