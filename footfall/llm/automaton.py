@@ -11,48 +11,77 @@ lacks. Arcs are numbered so that what one gadget takes away, now and in later me
 
 from array import array
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+
+from footfall.llm.texts import offsets_of, owners
+
 
 class Automaton(NamedTuple):
-    """Flat tables, indexed by token id unless noted."""
-
-    labels: list[bytes]
-    arcs: array
-    # The state after token t lacks the arcs in the ranges gaps[rows[t]:rows[t + 1]], given as bounds.
-    rows: array
-    gaps: array
-    # A byte trie of the labels proposes arcs: steps maps node << 8 | byte to a node, and ends each node
-    # to the longest token on the way there. shorter is a token's longest proper prefix, or -1.
-    steps: dict[int, int]
-    ends: array
-    shorter: array
-
-    def walk(self, word: bytes) -> list[int]:
-        """The labels of the accepted path that spells ``word``.
+    """Flat tables, indexed by token id unless noted. One extra id stands for the start of a word."""
+
+    lengths: np.ndarray
+    arcs: np.ndarray
+    # The state after token t lacks arc a if an odd number of these bounds are at most t * len(arcs) + a.
+    gaps: np.ndarray
+    # A byte trie of the labels proposes arcs. Per node and quarter of all bytes, branches has a bit for
+    # each child and eldest the first of them; per node, longest is the last token on the way there.
+    branches: np.ndarray
+    eldest: np.ndarray
+    longest: np.ndarray
+    # A token's longest proper prefix among the tokens, or -1.
+    shorter: np.ndarray
+
+    def walk(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens on the accepted path that spells each word, and their offsets. All words advance together.
 
         The longest label is tried first. Since each prefix has one accepted path too, stepping back
-        from a dead end never returns to a position, and the time is linear in the word's length.
+        from a dead end never returns to a position, and the steps are linear in a word's length.
         """
-        labels, arcs, rows, gaps, steps, ends, shorter = self
-        path, position = [], 0
-        while position < len(word):
-            node = 0
-            for index in range(position, len(word)):
-                if (following := steps.get(node << 8 | word[index])) is None:
-                    break
-                node = following
-            token = ends[node]
-            while path and (token < 0 or bisect_right(gaps, arcs[token], rows[path[-1]], rows[path[-1] + 1]) & 1):
-                if token < 0:
-                    token = path.pop()
-                    position -= len(labels[token])
-                token = shorter[token]
-            path.append(token)
-            position += len(labels[token])
-        return path
+        proposed, taken = self._longest_labels(data, offsets), np.full(len(data), -1, np.int32)
+        filled = offsets[1:] > offsets[:-1]
+        firsts, stops = offsets[:-1][filled], offsets[1:][filled]
+        positions, tokens = firsts.copy(), proposed[firsts]
+        while len(positions):
+            # A token on the path is noted at its last byte.
+            states = np.where(positions > firsts, taken[positions - 1], len(self.arcs) - 1).astype(np.int64)
+            stuck = np.flatnonzero(tokens < 0)
+            going = np.flatnonzero((tokens >= 0) & self._has_arc(states, tokens))
+            taken[positions[stuck] - 1], tokens[stuck] = -1, states[stuck]
+            positions[stuck] -= self.lengths[tokens[stuck]]
+            positions[going] += self.lengths[tokens[going]]
+            taken[positions[going] - 1] = tokens[going]
+            tokens = self.shorter[tokens]
+            tokens[going] = proposed[positions[going]]
+            if not (unfinished := positions < stops).all():
+                firsts, stops, positions, tokens = (values[unfinished] for values in (firsts, stops, positions, tokens))
+        lasts = np.flatnonzero(taken >= 0)
+        return taken[lasts], np.searchsorted(lasts, offsets)
+
+    def _has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        cells = (states * len(self.arcs) + self.arcs[tokens]).astype(self.gaps.dtype)
+        # Searches in ascending order stay in the processor's cache.
+        order, found = np.argsort(cells), np.empty(len(cells), bool)
+        found[order] = np.searchsorted(self.gaps, cells[order], "right") & 1 == 0
+        return found
+
+    def _longest_labels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each position, the longest token that starts there and stays within its word."""
+        starts = np.arange(len(data))
+        nodes, room = np.zeros(len(data) + 1, np.int32), offsets[1:][owners(offsets)] - starts
+        for depth in range(self.lengths.max()):
+            byte = data[starts + depth]
+            quarters, bit = 4 * nodes[starts] + (byte >> 6), np.uint64(1) << (byte & 63)
+            branches = self.branches[quarters]
+            found = np.flatnonzero(branches & bit)
+            starts = starts[found]
+            nodes[starts] = self.eldest[quarters[found]] + np.bitwise_count(branches[found] & (bit[found] - 1))
+            if not len(starts := starts[room[starts] > depth + 1]):
+                break
+        return self.longest[nodes]
 
 
 def compile_merges(labels: Sequence[bytes], byte_tokens: Sequence[int], merges: Sequence[Sequence[int]]) -> Automaton:
@@ -67,7 +96,7 @@ def compile_merges(labels: Sequence[bytes], byte_tokens: Sequence[int], merges:
     widths = [1] * len(labels)
     for left, _, merged in reversed(merges):
         widths[left] += widths[merged]
-    arcs, stops = array("i", [0]) * len(labels), [0] * len(labels)
+    arcs, stops = [0] * (len(labels) + 1), [0] * len(labels)
     for token, stop in zip(byte_tokens, accumulate(widths[token] for token in byte_tokens)):
         arcs[token], stops[token] = stop - widths[token], stop
 
@@ -82,20 +111,24 @@ def compile_merges(labels: Sequence[bytes], byte_tokens: Sequence[int], merges:
         arcs[merged], stops[merged] = stops[left] - widths[merged], stops[left]
         stops[left] = arcs[merged]
 
-    rows, gaps = array("i", [0]), array("i")
-    for token in range(len(labels)):
-        gaps.extend(targets.get(token, ()))
-        rows.append(len(gaps))
-    return Automaton(list(labels), arcs, rows, gaps, *_label_trie(labels, targets))
-
-
-def _label_trie(labels: Sequence[bytes], tokens) -> tuple[dict[int, int], array, array]:
-    steps, ends, shorter = {}, array("i", [-1]), array("i", [-1]) * len(labels)
-    for token in sorted(tokens, key=lambda token: len(labels[token])):
-        node = 0
-        for byte in labels[token]:
-            parent, node = node, steps.setdefault(node << 8 | byte, len(ends))
-            if node == len(ends):
-                ends.append(ends[parent])
-        shorter[token], ends[node] = ends[node], token
-    return steps, ends, shorter
+    cell = np.min_scalar_type(len(arcs) ** 2)
+    gaps = np.concatenate([np.array(targets[token], cell) + token * len(arcs) for token in sorted(targets)])
+    lengths = np.array([len(label) for label in labels])
+    return Automaton(lengths, np.array(arcs), gaps, *_label_trie(labels, targets))
+
+
+def _label_trie(labels: Sequence[bytes], tokens: Collection[int]) -> tuple[np.ndarray, ...]:
+    """Nodes are numbered level by level in byte order, so the children of a node are consecutive."""
+    token_of = {labels[token]: token for token in tokens}
+    prefixes = {label[:size] for label in token_of for size in range(1, len(label) + 1)}
+    node_of, longest, branches = {b"": 0}, [-1], [0] * (4 * len(prefixes) + 4)
+    shorter = np.full(len(labels), -1, np.int32)
+    for prefix in sorted(prefixes, key=lambda prefix: (len(prefix), prefix)):
+        parent, node_of[prefix] = node_of[prefix[:-1]], len(longest)
+        branches[4 * parent + (prefix[-1] >> 6)] |= 1 << (prefix[-1] & 63)
+        longest.append(token_of.get(prefix, longest[parent]))
+        if prefix in token_of:
+            shorter[token_of[prefix]] = longest[parent]
+    branches = np.array(branches, np.uint64)
+    eldest = 1 + offsets_of(np.bitwise_count(branches).astype(np.int64))
+    return branches, eldest.astype(np.int32), np.array(longest, np.int32), shorter

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of tables of texts with a tokenization automaton.
 
 The automaton is compiled once and broadcast; its size depends on the vocabulary alone. Rows are not
-shuffled, and a task walks each distinct word once as long as its bounded memo holds it.
+shuffled, and a task walks each distinct word of a slice of texts once.
 """
 
 import json
@@ -20,9 +20,6 @@ from footfall.llm.columns import column, text_udf, whole_text, with_fields
 from footfall.llm.presplit import split_words
 from footfall.llm.texts import SLICE_BYTES, batches_within, binary_array, byte_view, offsets_of
 
-# A task remembers the tokens of words until they take about this much memory, and then starts afresh.
-MEMO_BYTES = 48 << 20
-_MEMO_ENTRY_BYTES = 130
 # The bytes that tokenizer files write as themselves; the others follow U+00FF in ascending order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -59,7 +56,7 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
     automaton = compile_merges(labels, [vocabulary[written] for written in byte_of], merges)
-    return spark.sparkContext.broadcast((tuple(automaton), special))
+    return spark.sparkContext.broadcast((tuple(automaton), pa.array([*labels, b""], pa.large_binary()), special))
 
 
 class Codec:
@@ -69,26 +66,19 @@ class Codec:
     """
 
     def __init__(self, tokenizer: Broadcast, match_special: bool = True):
-        tables, self.special = tokenizer.value
-        self._automaton, self._reserved = Automaton(*tables), self.special if match_special else {}
-        self._labels = pa.array([*self._automaton.labels, b""], pa.large_binary())
-        self._memo, self._memo_bytes = {}, 0
-
-    def _tokens(self, word: bytes) -> bytes:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo.clear()
-            self._memo_bytes = 0
-        path = [self._reserved[word]] if word in self._reserved else self._automaton.walk(word)
-        self._memo[word] = packed = np.array(path, np.int32).tobytes()
-        self._memo_bytes += _MEMO_ENTRY_BYTES + len(word) + len(packed)
-        return packed
+        tables, self._labels, special = tokenizer.value
+        self._automaton, self._reserved = Automaton(*tables), special if match_special else {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each of the non-null texts."""
         words, offsets = split_words(texts, self._reserved)
-        words, known = words.dictionary_encode(), self._memo.get
-        packed = [known(word) or self._tokens(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        data, word_offsets = byte_view(pa.array(packed, pa.large_binary()).take(words.indices))
+        # Listing the reserved words first gives them the first codes.
+        words = pa.concat_arrays([pa.array(list(self._reserved), words.type), words]).dictionary_encode()
+        n_reserved = len(self._reserved)
+        tokens, bounds = self._automaton.walk(*byte_view(words.dictionary[n_reserved:]))
+        tokens = np.concatenate([np.array(list(self._reserved.values()), np.int32), tokens])
+        paths = binary_array(tokens, 4 * np.concatenate([np.arange(n_reserved), n_reserved + bounds]))
+        data, word_offsets = byte_view(paths.take(words.indices[n_reserved:]))
         return pa.ListArray.from_arrays((word_offsets[offsets] // 4).astype(np.int32), data.view(np.int32))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm import bpe, queries
+from footfall.llm import queries
 from footfall.llm.automaton import compile_merges
 from footfall.llm.bpe import Codec, decode_tokens, encode_texts, load_tokenizer
+from footfall.llm.texts import byte_view
 from footfall.plans.bounded import small_frame
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import CLASHING, odd_texts, sha256, stored_texts, text_frame
@@ -32,7 +33,8 @@ def test_the_automaton_accepts_what_merging_produces(data):
         for place in range(len(tokens)):
             if tokens[place : place + 2] == [left, right]:
                 tokens[place : place + 2] = [merged]
-    assert compile_merges(labels, [0, 1, 2], merges).walk(word) == tokens
+    automaton = compile_merges(labels, [0, 1, 2], merges)
+    assert automaton.walk(*byte_view(pa.array([word, b"", word])))[0].tolist() == 2 * tokens
 
 
 def test_any_text_is_encoded_as_by_the_public_library(tokenizer, public_tokenizer):
@@ -48,8 +50,7 @@ def test_any_text_is_encoded_as_by_the_public_library(tokenizer, public_tokenize
     compare()
 
 
-def test_every_label_and_very_long_words(tokenizer, public_tokenizer, monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_BYTES", 10_000)
+def test_every_label_and_very_long_words(tokenizer, public_tokenizer):
     texts = public_tokenizer.decode_batch([[token] for token in range(50_257)], skip_special_tokens=False)
     texts += ["a" * 50_001, " " * 20_000, "-=" * 9_000, "".join(filter(str.isalpha, texts))]
     expected = [encoding.ids for encoding in public_tokenizer.encode_batch(texts, add_special_tokens=False)]
