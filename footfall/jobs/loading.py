@@ -30,10 +30,9 @@ def take_in_points(
     spark: SparkSession, path: str, dim: int | None, folder: str, options: JobOptions
 ) -> tuple[DataFrame, int, int]:
     """Parse point files once and quarantine the rest. Returns the points, their dimension and number."""
-    checked, dim = checked_points(spark, path, dim, options.input_format)
+    checked, dim, n_points, _ = checked_points(spark, path, dim, options.input_format)
     quarantine(rejected_lines(checked), f"{folder}/quarantine", options.strict)
-    points = accepted_points(checked).select("point_id", "coords")
-    return points, dim, points.count()
+    return accepted_points(checked).select("point_id", "coords"), dim, n_points
 
 
 def load_points(

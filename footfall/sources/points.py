@@ -1,6 +1,8 @@
 """Point files: one point per line as comma-separated decimal numbers, with no header or id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import parse_vector
@@ -33,25 +35,37 @@ def accepted_points(checked: DataFrame) -> DataFrame:
     return accepted(checked).withColumnRenamed("line_id", "point_id")
 
 
-def checked_points(
-    spark: SparkSession, path: str, dim: int | None, input_format: str = "text"
-) -> tuple[DataFrame, int]:
-    """Parse point files into one checkpoint that keeps text only for malformed lines. Also returns ``dim``.
+class CheckedPoints(NamedTuple):
+    """Parsed lines, their dimension, and how many of them are points and how many are numeric at all."""
+
+    lines: DataFrame
+    dim: int
+    n_points: int
+    n_numeric: int
+
+
+def checked_points(spark: SparkSession, path: str, dim: int | None, input_format: str = "text") -> CheckedPoints:
+    """Parse point files into one checkpoint that keeps text only for malformed lines.
 
     Without ``dim``, the most common one is used. Only if the first lines mislead are the files read twice.
     """
 
-    def stored(dim: int) -> DataFrame:
-        rows = read_lines(spark, path, input_format, parse=lambda lines: without_sound_text(parse_points(lines, dim)))
-        return rows if input_format == "text" else materialize(rows)
+    def stored(dim: int) -> CheckedPoints:
+        seen, counts = Observation(), (F.expr("count_if(reason IS NULL) AS points"), F.expr("count(coords) AS numeric"))
+
+        def parse(lines: DataFrame) -> DataFrame:
+            return without_sound_text(parse_points(lines, dim)).observe(seen, *counts)
+
+        lines = read_lines(spark, path, input_format, parse=parse)
+        lines = lines if input_format == "text" else materialize(lines)
+        return CheckedPoints(lines, dim, seen.get["points"], seen.get["numeric"])
 
     if dim:
-        return stored(dim), dim
+        return stored(dim)
     first_lines = read_lines(spark, path, input_format, numbering=None).select("raw_line").limit(_GUESS_LINES).toArrow()
-    guess = usual_dimension(parse_vector(spark.createDataFrame(first_lines).coalesce(1), "raw_line"))
-    checked = stored(guess)
-    dim = usual_dimension(checked)
-    return checked if dim == guess else stored(dim), dim
+    guessed = stored(usual_dimension(parse_vector(spark.createDataFrame(first_lines).coalesce(1), "raw_line")))
+    dim = guessed.dim if 2 * guessed.n_points > guessed.n_numeric else usual_dimension(guessed.lines)
+    return guessed if dim == guessed.dim else stored(dim)
 
 
 def read_points(spark: SparkSession, path: str, dim: int | None = None, quarantine: str | None = None) -> DataFrame:
@@ -59,5 +73,4 @@ def read_points(spark: SparkSession, path: str, dim: int | None = None, quaranti
 
     A line that is no point fails the scan, unless a ``quarantine`` folder takes it.
     """
-    checked, _ = checked_points(spark, path, dim)
-    return screened(checked, quarantine).selectExpr("line_id AS point_id", "coords")
+    return screened(checked_points(spark, path, dim).lines, quarantine).selectExpr("line_id AS point_id", "coords")
