@@ -8,22 +8,36 @@ from footfall.plans.scratch import materialize_counted, materialize_measured
 
 
 class Components:
-    """The components of undirected links, given as two integer columns. A component's root is its least node.
+    """Sets of integer nodes that merge as links are added. Each set is named by one of its nodes, its root.
 
-    Each round hooks every node to its least smaller neighbour, flattens the resulting trees by pointer
-    jumping and contracts them. Two rounds at least halve the nodes, and every step is checkpointed.
+    Every step is checkpointed, and nothing but counts is collected.
     """
 
-    def __init__(self, links: DataFrame):
+    def __init__(self):
         self._rounds = []
+
+    def hook(self, parents: DataFrame) -> None:
+        """Merge along a forest, given as roots with their one parent root each, by pointer jumping."""
+        hooks, n_nodes = materialize_counted(parents.toDF("_node", "_root"))
+        n_moved = n_nodes
+        while n_moved:
+            jumped = _moved(hooks.selectExpr("_node AS node", "_root AS old", "_root AS new"), "new", hooks, n_nodes)
+            jumped, (n_moved,) = materialize_measured(jumped, "count_if(new != old)")
+            hooks = jumped.selectExpr("node AS _node", "new AS _root")
+        self._rounds.append((hooks, n_nodes))
+
+    def link(self, links: DataFrame) -> None:
+        """Merge along any undirected links between roots.
+
+        Each round hooks every node to its least smaller neighbour. Two rounds at least halve the nodes.
+        """
         links = links.toDF("one", "other")
         while True:
             links = links.where("one != other").selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
             links, n_links = materialize_counted(links.distinct())
             if not n_links:
-                break
-            hooks = links.groupBy(F.col("one").alias("_node")).agg(F.min("other").alias("_root"))
-            self._rounds.append(_flattened(hooks))
+                return
+            self.hook(links.groupBy("one").agg(F.min("other")))
             links = _moved(_moved(links, "one", *self._rounds[-1]), "other", *self._rounds[-1])
 
     def with_root(self, rows: DataFrame, node: str, name: str) -> DataFrame:
@@ -37,13 +51,3 @@ class Components:
 def _moved(rows: DataFrame, name: str, roots: DataFrame, n_nodes: int) -> DataFrame:
     joined = lookup_join(rows, roots.withColumnRenamed("_node", name), n_nodes, [name], "left")
     return joined.withColumn(name, F.coalesce("_root", name)).select(*rows.columns)
-
-
-def _flattened(hooks: DataFrame) -> tuple[DataFrame, int]:
-    hooks, n_nodes = materialize_counted(hooks)
-    while True:
-        jumped = _moved(hooks.selectExpr("_node AS node", "_root AS old", "_root AS new"), "new", hooks, n_nodes)
-        jumped, (n_moved,) = materialize_measured(jumped, "count_if(new != old)")
-        hooks = jumped.selectExpr("node AS _node", "new AS _root")
-        if not n_moved:
-            return hooks, n_nodes

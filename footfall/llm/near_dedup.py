@@ -107,11 +107,10 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     texts = lookup_join(rows, wanted, n_members, ["key"], dim=_KEY_VALUES).select("node", "text")
     texts = materialize(texts.dropDuplicates(["node"]))
 
-    links = materialize(_links_to_centres(members, texts, similarity))
-    components = Components(links)
-    more = _remaining_links(components.with_root(members, "node", "root"), texts, similarity)
-    if more is not None:
-        components = Components(links.union(more))
+    components = Components()
+    components.hook(_links_to_centres(members, texts, similarity))
+    if (more := _remaining_links(components.with_root(members, "node", "root"), texts, similarity)) is not None:
+        components.link(more)
 
     rooted = components.with_root(nodes.drop("sketches"), "node", "root")
     leaders = rooted.groupBy("root").agg(F.min("key").alias("leader"), F.sum("n_rows").alias("size"))
@@ -129,20 +128,24 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * similarity.n_sketches, sketches.ravel())
 
 
+def _per_bucket(entries: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join one row of figures per bucket, which are too many to broadcast. A crowded bucket is salted."""
+    return salted_join(entries, figures, ["bucket"])
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes that share a sketch, with those ``buckets`` and their summed sizes as ``centrality``."""
     entries = nodes.select("node", F.explode("sketches").alias("bucket"))
-    shared, n_shared = materialize_counted(entries.groupBy("bucket").count().where("count > 1"))
-    entries = lookup_join(entries, shared, n_shared, ["bucket"])
+    entries = _per_bucket(entries, entries.groupBy("bucket").count().where("count > 1"))
     return entries.groupBy("node").agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
 
 
 def _links_to_centres(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """At most one link per node, to a more central one. These links therefore form a forest."""
     entries = members.select("node", "centrality", F.explode("buckets").alias("bucket"))
     centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    entries = lookup_join(entries, *materialize_counted(centres), ["bucket"], dim=3)
-    pairs = entries.groupBy("node").agg(F.max("centre")["node"].alias("other")).where("node != other")
-    pairs = salted_join(materialize(pairs), texts.toDF("other", "other_text"), ["other"])
+    pairs = _per_bucket(entries, centres).groupBy("node").agg(F.max("centre")["node"].alias("other"))
+    pairs = salted_join(materialize(pairs.where("node != other")), texts.toDF("other", "other_text"), ["other"])
     pairs = pairs.repartition(parallelism(pairs), "node").join(texts, "node")
     return pairs.mapInArrow(partial(_aligned_pairs, similarity=similarity), "node bigint, other bigint")
 
@@ -169,7 +172,7 @@ def _open_seats(members: DataFrame) -> tuple[DataFrame, int]:
     hosts = entries.groupBy("bucket").agg(
         F.max(F.struct("centrality", "root"))["root"].alias("host"), (F.min("root") != F.max("root")).alias("open")
     )
-    entries = lookup_join(entries, *materialize_counted(hosts.where("open").drop("open")), ["bucket"])
+    entries = _per_bucket(entries, hosts.where("open"))
     seats = entries.groupBy("node", "root", "centrality", "host").agg(F.collect_list("bucket").alias("buckets"))
     return materialize_counted(seats)
 
@@ -183,14 +186,15 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     lists = texts.select("node", text_udf(partial(map, labelled), "array<bigint>")("text").alias("shingles"))
     shingles = lists.select("node", F.size("shingles").alias("size"), "shingles")
-    holders = shingles.select("node", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    # No list is empty. A plain explode would filter for that, and compute the lists a second time to do so.
+    holders = shingles.select("node", "size", F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
     held = holders.agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
     counts = held.where("n = 1").groupBy("node", "size").count()
     return counts.where(F.col("count") > F.col("size") * (1 - similarity.threshold) + 1e-9).select("node")
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """Links that complete the classes in the ``root`` column, or ``None`` if no bucket is open."""
+    """Links between the roots of classes that belong together, or ``None`` if no bucket is open."""
     seats, n_seats = _open_seats(members)
     if not n_seats:
         return None
@@ -230,8 +234,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         others = np.flatnonzero(neighbours & answers & (classes != classes[row]) & (~guests | (nodes > nodes[row])))
         for other in aligner.in_reach(row, others):
             if classes[other] != classes[row] and aligner.links(row, other):
+                links.append((classes[row], classes[other]))
                 classes = np.where(classes == classes[row], classes[other], classes)
-                links.append((nodes[row], nodes[other]))
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
 

@@ -67,7 +67,8 @@ def test_components(spark, either_join):
     dice = random.Random(1)
     chain = dice.sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *((dice.randrange(60), dice.randrange(60)) for _ in range(35))]
-    components = Components(small_frame(spark, links, "one bigint, other bigint"))
+    components = Components()
+    components.link(small_frame(spark, links, "one bigint, other bigint"))
     assert dict(components.with_root(spark.range(150), "id", "root").collect()) == roots(range(150), links)
 
 
