@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.stored import stored
 from footfall.plans.bounded import lookup_join
-from footfall.plans.scratch import materialize_counted, materialize_measured
 
 
 class Components:
@@ -18,12 +18,12 @@ class Components:
 
     def hook(self, parents: DataFrame) -> None:
         """Merge along a forest, given as roots with their one parent root each, by pointer jumping."""
-        hooks, n_nodes = materialize_counted(parents.toDF("_node", "_root"))
-        n_moved = n_nodes
-        while n_moved:
-            jumped = _moved(hooks.selectExpr("_node AS node", "_root AS old", "_root AS new"), "new", hooks, n_nodes)
-            jumped, (n_moved,) = materialize_measured(jumped, "count_if(new != old)")
-            hooks = jumped.selectExpr("node AS _node", "new AS _root")
+        hooks, n_nodes = stored(parents.toDF("_node", "_root"))
+        moving = n_nodes > 0
+        while moving:
+            paths = hooks.selectExpr("_node AS node", "_root AS old", "_root AS new")
+            jumped, _ = stored(_moved(paths, "new", hooks, n_nodes))
+            hooks, moving = jumped.selectExpr("node AS _node", "new AS _root"), not jumped.where("new != old").isEmpty()
         self._rounds.append((hooks, n_nodes))
 
     def link(self, links: DataFrame) -> None:
@@ -34,7 +34,7 @@ class Components:
         links = links.toDF("one", "other")
         while True:
             links = links.where("one != other").selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
-            links, n_links = materialize_counted(links.distinct())
+            links, n_links = stored(links.distinct())
             if not n_links:
                 return
             self.hook(links.groupBy("one").agg(F.min("other")))

@@ -28,11 +28,12 @@ from footfall.llm.alignment import allowed_edits, is_similar
 from footfall.llm.columns import column, text_udf, whole_text
 from footfall.llm.components import Components
 from footfall.llm.order_minhash import label_occurrences, order_sketches, shingle_sequences
+from footfall.llm.stored import stored
 from footfall.llm.texts import SLICE_BYTES, batches_within, byte_view, factorize, offsets_of, spread, sums_within
 from footfall.plans.bounded import lookup_join
-from footfall.plans.parallel import apply_in_arrow, parallelism
+from footfall.plans.parallel import apply_per_group, parallelism
 from footfall.plans.ranking import top_per_group
-from footfall.plans.scratch import materialize, materialize_counted
+from footfall.plans.scratch import materialize
 from footfall.plans.skew import salted_join
 
 # The text on either side of a tile; each node also counts as _NODE_BYTES, which bounds their number.
@@ -100,12 +101,12 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
     sketch = text_udf(partial(map, partial(_sketch, similarity=similarity)), "array<bigint>")
     sketched = materialize(rows.select("key", sketch("text").alias("sketches")))
     nodes = sketched.groupBy("key.digest", "sketches").agg(F.min("key").alias("key"), F.count("*").alias("n_rows"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes, _ = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "16 * size(sketches)")
 
-    members, n_members = materialize_counted(_bucket_members(nodes))
+    members, n_members = stored(_bucket_members(nodes), "32 * size(buckets)")
     wanted = lookup_join(nodes, members.select("node"), n_members, ["node"]).select("key", "node")
     texts = lookup_join(rows, wanted, n_members, ["key"], dim=_KEY_VALUES).select("node", "text")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    texts, _ = stored(texts.dropDuplicates(["node"]), f"octet_length(text) + {_NODE_BYTES}")
 
     components = Components()
     components.hook(_links_to_centres(members, texts, similarity))
@@ -114,10 +115,10 @@ def _classes(docs: DataFrame, similarity: Similarity, id_column: str, text_colum
 
     rooted = components.with_root(nodes.drop("sketches"), "node", "root")
     leaders = rooted.groupBy("root").agg(F.min("key").alias("leader"), F.sum("n_rows").alias("size"))
-    leaders, n_classes = materialize_counted(leaders.where("size > 1").drop("size"))
+    leaders, n_classes = stored(leaders.where("size > 1").drop("size"))
     grouped = lookup_join(rooted, leaders, n_classes, ["root"], dim=_KEY_VALUES).select("digest", "leader")
     keys = sketched.select("key", "key.digest")
-    labelled = lookup_join(keys, *materialize_counted(grouped), ["digest"], "left", dim=2 * _KEY_VALUES)
+    labelled = lookup_join(keys, *stored(grouped), ["digest"], "left", dim=2 * _KEY_VALUES)
     leader = F.coalesce("leader", "key")
     return labelled.select("key", leader["doc_id"].alias("class_id"), (leader == F.col("key")).alias("kept"))
 
@@ -130,7 +131,7 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
 
 def _per_bucket(entries: DataFrame, figures: DataFrame) -> DataFrame:
     """Join one row of figures per bucket, which are too many to broadcast. A crowded bucket is salted."""
-    return salted_join(entries, figures, ["bucket"])
+    return salted_join(entries, stored(figures)[0], ["bucket"])
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def _links_to_centres(members: DataFrame, texts: DataFrame, similarity: Similari
     entries = members.select("node", "centrality", F.explode("buckets").alias("bucket"))
     centres = entries.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
     pairs = _per_bucket(entries, centres).groupBy("node").agg(F.max("centre")["node"].alias("other"))
-    pairs = salted_join(materialize(pairs.where("node != other")), texts.toDF("other", "other_text"), ["other"])
+    pairs = salted_join(stored(pairs.where("node != other"))[0], texts.toDF("other", "other_text"), ["other"])
     pairs = pairs.repartition(parallelism(pairs), "node").join(texts, "node")
     return pairs.mapInArrow(partial(_aligned_pairs, similarity=similarity), "node bigint, other bigint")
 
@@ -174,7 +175,7 @@ def _open_seats(members: DataFrame) -> tuple[DataFrame, int]:
     )
     entries = _per_bucket(entries, hosts.where("open"))
     seats = entries.groupBy("node", "root", "centrality", "host").agg(F.collect_list("bucket").alias("buckets"))
-    return materialize_counted(seats)
+    return stored(seats, "32 * size(buckets)")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,18 +200,14 @@ def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     if not n_seats:
         return None
     seated_texts = lookup_join(texts, seats.select("node"), n_seats, ["node"], "left_semi")
-    loners, n_loners = materialize_counted(_loners(seated_texts, similarity))
+    loners, n_loners = stored(_loners(seated_texts, similarity))
     seats, n_seats = _open_seats(lookup_join(seats, loners, n_loners, ["node"], "left_anti"))
     if not n_seats:
         return None
 
     seats = lookup_join(texts, seats.drop("centrality"), n_seats, ["node"], dim=similarity.n_sketches)
-    share = (F.octet_length("text") + _NODE_BYTES) / TILE_BYTES
-    grids = seats.groupBy("host").agg(
-        F.ceil(F.sum(F.when(F.expr("root != host"), share))).alias("height"), F.ceil(F.sum(share)).alias("width")
-    )
     # A guest lies in one row of its host's grid, and every node in one column.
-    placed = lookup_join(seats, *materialize_counted(grids), ["host"]).withColumns({
+    placed = lookup_join(seats, *stored(_grids(seats, n_seats)), ["host"]).withColumns({
         "own_row": F.expr("if(root != host, pmod(xxhash64(node, 0), height), -1)"),
         "own_column": F.expr("pmod(xxhash64(node, 1), width)"),
     })
@@ -219,8 +216,20 @@ def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     tiles = placed.withColumn("tile", F.explode(F.expr(f"array_union({down}, {across})")))
     roles = "tile div width = own_row AS asks", "tile % width = own_column AS answers"
     tiles = tiles.selectExpr("host", "tile", "node", "root", "buckets", "text", *roles)
-    tiles = tiles.repartition(parallelism(tiles), "host", "tile").groupBy("host", "tile")
-    return apply_in_arrow(tiles, partial(_link_tile, similarity=similarity), "node bigint, other bigint")
+    link = partial(_link_tile, similarity=similarity)
+    return apply_per_group(tiles, ["host", "tile"], link, "node bigint, other bigint")
+
+
+def _grids(seats: DataFrame, n_seats: int) -> DataFrame:
+    """The ``height`` and ``width`` of each host's grid: enough to bound a tile, and to fill its share of the tasks."""
+    size = f"double(octet_length(text) + {_NODE_BYTES}) / {TILE_BYTES}"
+    sizes = seats.groupBy("host").agg(
+        F.expr(f"sum({size}) FILTER (WHERE root != host) AS guests"),
+        F.expr(f"sum({size}) AS everyone"),
+        F.expr(f"count(*) * {parallelism(seats)} / {n_seats} AS tasks"),
+    )
+    width = "ceil(greatest(everyone, least(tasks, sqrt(tasks * everyone / guests))))"
+    return sizes.selectExpr("host", f"ceil(greatest(guests, tasks / {width})) AS height", f"{width} AS width")
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
