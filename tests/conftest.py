@@ -35,6 +35,9 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler or a concurrent collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # The tests write thousands of tiny files, and checksum files would double that.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving shows up any query that lets the zone touch its times.
