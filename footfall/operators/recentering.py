@@ -1,5 +1,6 @@
 """Moving given centers until each sits in the middle of the cluster that it serves."""
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -7,8 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arrays import squared_distances, squared_norms, to_matrix
-from footfall.functions.vectors import literal
+from footfall.functions.arrays import in_blocks, squared_distances, squared_norms, to_matrix
 from footfall.operators.assignment import assign_nearest
 from footfall.operators.scoring import flag_outliers
 from footfall.plans.parallel import apply_per_group
@@ -19,6 +19,8 @@ from footfall.plans.scratch import materialize_measured
 _DIRECTIONS = 32
 # A center stays once its cluster's radius is within this factor of that circle's.
 SETTLED = 1.008
+_BLOCK_ROWS = 50_000
+_OUTERMOST = "center_rank bigint, heading bigint, x double, y double, reach double, n_kept bigint, distance double"
 
 
 def recenter(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
@@ -27,19 +29,18 @@ def recenter(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     Each round assigns all points, and moves every center that is not settled to the middle of the
     smallest circle around its kept points. That shrinks its radius, so the objective never rises.
     Returns ``center_rank`` and the final ``coords``, with the exact ``n_kept``, ``cluster_radius``,
-    ``objective_before`` and ``objective_after``. A round shuffles one row per task and center.
+    ``objective_before`` and ``objective_after``. A round shuffles only the outermost points of each block.
     """
     plain, centers, objectives = points.select("point_id", "coords"), centers.select("center_rank", "coords"), []
-    turns = np.linspace(0, 2 * np.pi, _DIRECTIONS, endpoint=False)
-    headings = ", ".join(f"{literal(np.cos(turn))} * coords[0] + {literal(np.sin(turn))} * coords[1]" for turn in turns)
     while True:
         kept = flag_outliers(assign_nearest(plain, centers, 2), z).where("NOT is_outlier")
         outermost = (
-            kept.selectExpr("center_rank", "coords", "distance", f"posexplode(array({headings})) AS (heading, reach)")
+            kept.select("center_rank", "coords", "distance")
+            .mapInArrow(_outermost_per_block, _OUTERMOST)
             .groupBy("center_rank", "heading")
             .agg(
-                F.expr("array(max_by(coords[0], reach), max_by(coords[1], reach)) AS coords"),
-                F.expr("count(*) AS n_kept"),
+                F.expr("array(max_by(x, reach), max_by(y, reach)) AS coords"),
+                F.expr("sum(n_kept) AS n_kept"),
                 F.expr("max(distance) AS cluster_radius"),
             )
         )
@@ -55,6 +56,20 @@ def recenter(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
         centers = clusters.selectExpr("center_rank", "coalesce(middle, coords) AS coords")
 
 
+def _outermost_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    turns = np.linspace(0, 2 * np.pi, _DIRECTIONS, endpoint=False)
+    for block in in_blocks(batches, _BLOCK_ROWS):
+        block = block.sort_by("center_rank")
+        ranks, firsts, sizes = np.unique(block["center_rank"].to_numpy(), return_index=True, return_counts=True)
+        (x, y), radii = to_matrix(block["coords"], 2).T, np.maximum.reduceat(block["distance"].to_numpy(), firsts)
+        for heading, turn in enumerate(turns):
+            reach = np.cos(turn) * x + np.sin(turn) * y
+            leaders = np.flatnonzero(reach == np.repeat(np.maximum.reduceat(reach, firsts), sizes))
+            rows = leaders[np.searchsorted(leaders, firsts)]
+            found = {"center_rank": ranks, "heading": np.full(len(rows), heading), "x": x[rows], "y": y[rows]}
+            yield pa.record_batch({**found, "reach": reach[rows], "n_kept": sizes, "distance": radii})
+
+
 def _better_middle(outermost: pa.Table) -> pa.Table:
     middle, radius = smallest_circle(to_matrix(outermost["coords"], 2))
     cluster = outermost.select(["center_rank", "n_kept", "cluster_radius"]).slice(0, 1)
