@@ -185,7 +185,7 @@ def _trees(encoded: Iterable[tuple[dict, list]], max_tokens: int, trained_header
 
 
 def _batched(sized_rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows, each given with its size in bytes, as batches of about a megabyte."""
+    """Rows, each given with its size in bytes, as batches of about ``SLICE_BYTES``."""
     rows, n_bytes = [], 0
     for row, size in sized_rows:
         rows.append(row)

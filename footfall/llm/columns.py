@@ -35,9 +35,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def text_udf(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], return_type: str) -> Callable:
-    """An Arrow UDF that hands ``function`` a task's texts in slices of about a megabyte."""
+    """An Arrow UDF that hands ``function`` a task's texts in small slices."""
+
+    def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from slices(texts)
+            # Workers outlive their tasks, and would keep whatever Arrow's allocator has once taken.
+            pa.default_memory_pool().release_unused()
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from function(part for texts in batches for part in slices(texts))
+        yield from function(parts(batches))
 
     return F.arrow_udf(in_slices, return_type)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 1 << 20
+# The temporaries of a slice take some fifty times its size.
+SLICE_BYTES = 1 << 18
 # The multipliers of the SplitMix64 finalizer.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -47,7 +48,7 @@ def batches_within(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Whole texts, about a megabyte of them at a time."""
+    """Whole texts, about ``SLICE_BYTES`` of them at a time."""
     return (texts[first:stop] for first, stop in batches_within(byte_view(texts)[1], SLICE_BYTES))
 
 
