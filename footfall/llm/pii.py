@@ -43,8 +43,8 @@ def fit_pii_model(
     require_integer("sample_docs", sample_docs, 1)
     require_integer("n_sentences", n_sentences, 1)
     excerpts = docs.select(F.substring(whole_text(text_column), 1, _EXCERPT).alias("text"))
-    sample = first_rows(excerpts, [F.xxhash64("text")], sample_docs).collect()
-    background = [word for (text,) in sample if not re.search(TRIGGER, text) for word in text.split()]
+    sample = first_rows(excerpts, [F.xxhash64("text")], sample_docs).toArrow()["text"].to_pylist()
+    background = [word for text in sample if not re.search(TRIGGER, text) for word in text.split()]
     return fit_on_sentences(list(made_up_sentences(background, n_sentences)))
 
 
