@@ -5,6 +5,7 @@ shuffled, and a task walks each distinct word of a slice of texts once.
 """
 
 import json
+import pickle
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -56,7 +57,10 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
     automaton = compile_merges(labels, [vocabulary[written] for written in byte_of], merges)
-    return spark.sparkContext.broadcast((tuple(automaton), pa.array([*labels, b""], pa.large_binary()), special))
+    # Every executor keeps the broadcast on disk. States share most of their gaps, so the differences compress well.
+    steps = automaton._replace(gaps=np.ediff1d(automaton.gaps, to_begin=automaton.gaps[:1]))
+    tables = pickle.dumps((tuple(steps), pa.array([*labels, b""], pa.large_binary()), special))
+    return spark.sparkContext.broadcast((pa.Codec("zstd").compress(tables, asbytes=True), len(tables)))
 
 
 class Codec:
@@ -66,8 +70,9 @@ class Codec:
     """
 
     def __init__(self, tokenizer: Broadcast, match_special: bool = True):
-        tables, self._labels, special = tokenizer.value
-        self._automaton, self._reserved = Automaton(*tables), special if match_special else {}
+        tables, self._labels, special = pickle.loads(pa.Codec("zstd").decompress(*tokenizer.value, asbytes=True))
+        steps, self._reserved = Automaton(*tables), special if match_special else {}
+        self._automaton = steps._replace(gaps=np.cumsum(steps.gaps, dtype=steps.gaps.dtype))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each of the non-null texts."""
