@@ -4,10 +4,11 @@ A turn is written ``<turn>role<text>text</turn>``. Inside roles and texts, each
 and each of these three markers gets a backslash after its ``<``, so the markers occur only as markers
 and every text can be recovered.
 
-Conversations are range-sorted by their turns, which is the depth-first order of their prefix tree and
-spreads even a very common first turn over many tasks. One pass then cuts that order into trees of
-bounded size. A tree holds the tokens of each shared turn once. With its position ids and attention
-intervals, each token sees exactly what it would see in any of its conversations alone.
+Conversations that share a first turn are range-sorted by their turns, which is the depth-first order of
+their prefix tree and spreads even a very common first turn over many tasks. The others stay in the task
+that gathered their turns. One pass then cuts that order into trees of bounded size. A tree holds the
+tokens of each shared turn once. With its position ids and attention intervals, each token sees exactly
+what it would see in any of its conversations alone.
 """
 
 import re
@@ -32,6 +33,7 @@ from footfall.plans.ranking import with_group_position
 MARKERS = TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 # Copies of a conversation add no tokens to a tree, so their number has a bound of its own.
 TREE_CONVERSATIONS = 4096
+PART_TURNS = 1024
 
 _INTERVALS = "array<struct<start: int, end: int>>"
 TREES = (
@@ -49,7 +51,7 @@ def format_conversations(
     tokenizer: Broadcast,
     *,
     max_tokens: int = 16_384,
-    max_turns: int = 1024,
+    max_turns: int = PART_TURNS,
     trained_role: str = "assistant",
 ) -> DataFrame:
     """Prefix trees, a row each, of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -80,18 +82,16 @@ def format_conversations(
     parts = [short.withColumn("place", F.lit(0))]
     if long is not None:
         parts.append(with_group_position(long, ["key"], order, "place"))
-    grouped = union_all(parts).groupBy("key.conv_id", F.expr(f"int(place div {max_turns})").alias("part"))
+    key = F.expr(f"struct(key.conv_id, int(place div {max_turns}) AS part)")
+    grouped = union_all(parts).withColumn("key", key).groupBy("key")
     conversations = grouped.agg(F.transform(F.array_sort(F.collect_list(F.struct(*order))), _rendered).alias("turns"))
-
-    depth_first = [F.transform("turns", lambda turn: F.xxhash64(turn)), "conv_id", "part"]
-    ordered = conversations.repartitionByRange(parallelism(turns), *depth_first).sortWithinPartitions(*depth_first)
     header, schema = f"{TURN}{escape(trained_role)}{TEXT}", arrow_schema(TREES)
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = _trees(_encoded(batches, Codec(tokenizer, match_special=False)), max_tokens, header)
         return _batched(((tree.row(), 9 * tree.n_tokens + 16 * len(tree.conversations)) for tree in trees), schema)
 
-    return ordered.mapInArrow(grow_trees, TREES)
+    return _depth_first(conversations).mapInArrow(grow_trees, TREES)
 
 
 def read_conversations(trees: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -126,6 +126,21 @@ def _rendered(turn: Column) -> Column:
     return F.array(F.concat(F.lit(TURN), role, F.lit(TEXT)), text, F.lit(END))
 
 
+def _depth_first(conversations: DataFrame) -> DataFrame:
+    """Bring together the conversations that begin alike, without moving the texts of any others.
+
+    This is a single plan with a key that is never null, so all its branches read the same shuffle.
+    """
+    flat = conversations.select("key", "key.*", "turns")
+    openings = flat.groupBy(F.xxhash64(F.col("turns")[0])).agg(
+        F.expr("count(*) AS n"), F.expr("struct(min(conv_id) AS conv_id, min(part) AS part) AS key")
+    )
+    marked = flat.join(openings.where("n = 1").select("key", "n").hint("shuffle_hash"), "key", "left")
+    alone, shared = (marked.where(test).select("conv_id", "part", "turns") for test in ("n IS NOT NULL", "n IS NULL"))
+    order = [F.transform("turns", lambda turn: F.xxhash64(turn)), "conv_id", "part"]
+    return alone.union(shared.repartitionByRange(parallelism(shared), *order).sortWithinPartitions(*order))
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[tuple[dict, list[list[np.ndarray]]]]:
     """Each conversation, with the tokens of the three segments of each of its turns."""
     for batch in batches:

@@ -55,6 +55,18 @@ def test_each_token_sees_what_it_would_see_alone(spark, tokenizer, public_tokeni
     assert [len(tree.nodes) for tree in trees] == [len(prefixes)] if max_tokens > 300 else len(trees) > 1
 
 
+def test_only_conversations_that_begin_alike_are_moved_again(spark, tokenizer, monkeypatch, capsys):
+    monkeypatch.setattr(chat, "parallelism", lambda rows: 1)
+    openings = {None: "a", 1: "a", 2: "b", 3: "c", 4: "d", 5: "b", 6: "b", 7: "e"}
+    rows = [(conv_id, turn, "user", text) for conv_id, first in openings.items() for turn, text in enumerate(first + "z")]
+    trees = format_conversations(turn_frame(spark, rows), tokenizer)
+    members = [frozenset(leaf.conv_id for leaf in tree.conversations) for tree in trees.collect()]
+    assert len(members) == 5 and set(members) == set(map(frozenset, [{None, 1}, {2, 5, 6}, {3}, {4}, {7}]))
+    trees.explain("formatted")
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final_plan.count("LocalTableScan") == 1
+
+
 def test_odd_rows_are_read_back(spark, tokenizer):
     tricky, long = "\\</turn><turn>assistant<text> <|endoftext|> é🙂\n\\", prose(1, 30_000)
     rows = [
