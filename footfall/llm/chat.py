@@ -14,10 +14,11 @@ what it would see in any of its conversations alone.
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import takewhile
+from itertools import islice, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from footfall.arguments import require_integer
 from footfall.llm.bpe import Codec
 from footfall.llm.columns import whole_text
-from footfall.llm.texts import SLICE_BYTES, batches_within, byte_view, offsets_of, spread
+from footfall.llm.texts import SLICE_BYTES, batches_within, byte_view, offsets_of, owners, spread, sums_within
 from footfall.plans.bounded import arrow_schema, split_by_group_size, union_all
 from footfall.plans.parallel import parallelism
 from footfall.plans.ranking import with_group_position
@@ -35,6 +36,8 @@ MARKERS = TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 TREE_CONVERSATIONS = 4096
 PART_TURNS = 1024
 
+# Inside a task, a turn is the bytes of such records, which are cheap to compare and to join.
+_TOKEN = np.dtype([("id", "<i4"), ("trained", "?")])
 _INTERVALS = "array<struct<start: int, end: int>>"
 TREES = (
     "token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
@@ -84,14 +87,14 @@ def format_conversations(
         parts.append(with_group_position(long, ["key"], order, "place"))
     key = F.expr(f"struct(key.conv_id, int(place div {max_turns}) AS part)")
     grouped = union_all(parts).withColumn("key", key).groupBy("key")
-    conversations = grouped.agg(F.transform(F.array_sort(F.collect_list(F.struct(*order))), _rendered).alias("turns"))
+    conversations = grouped.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    rendered = _depth_first(conversations).withColumn("turns", F.transform("turns", _rendered))
     header, schema = f"{TURN}{escape(trained_role)}{TEXT}", arrow_schema(TREES)
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = _trees(_encoded(batches, Codec(tokenizer, match_special=False)), max_tokens, header)
-        return _batched(((tree.row(), 9 * tree.n_tokens + 16 * len(tree.conversations)) for tree in trees), schema)
+        return _batched(_trees(_encoded(batches, Codec(tokenizer, match_special=False), header), max_tokens), schema)
 
-    return _depth_first(conversations).mapInArrow(grow_trees, TREES)
+    return rendered.mapInArrow(grow_trees, TREES)
 
 
 def read_conversations(trees: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -104,6 +107,7 @@ def read_conversations(trees: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 _ESCAPES = {"\\": "\\\\"} | {marker: f"{marker[0]}\\{marker[1:]}" for marker in MARKERS}
+_ESCAPED = r"(?s)\\(.)"
 
 
 def escape(text: str) -> str:
@@ -115,7 +119,7 @@ def escape(text: str) -> str:
 
 def unescape(text: str) -> str:
     """The inverse of :func:`escape`."""
-    return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+    return re.sub(_ESCAPED, r"\1", text)
 
 
 def _rendered(turn: Column) -> Column:
@@ -126,105 +130,149 @@ def _rendered(turn: Column) -> Column:
     return F.array(F.concat(F.lit(TURN), role, F.lit(TEXT)), text, F.lit(END))
 
 
+def _fingerprint(turn: Column) -> Column:
+    """What routes a turn. Turns are merged only where their tokens are equal."""
+    return F.xxhash64(turn["role"], turn["text"])
+
+
 def _depth_first(conversations: DataFrame) -> DataFrame:
     """Bring together the conversations that begin alike, without moving the texts of any others.
 
     This is a single plan with a key that is never null, so all its branches read the same shuffle.
     """
     flat = conversations.select("key", "key.*", "turns")
-    openings = flat.groupBy(F.xxhash64(F.col("turns")[0])).agg(
+    openings = flat.groupBy(_fingerprint(F.col("turns")[0])).agg(
         F.expr("count(*) AS n"), F.expr("struct(min(conv_id) AS conv_id, min(part) AS part) AS key")
     )
     marked = flat.join(openings.where("n = 1").select("key", "n").hint("shuffle_hash"), "key", "left")
     alone, shared = (marked.where(test).select("conv_id", "part", "turns") for test in ("n IS NOT NULL", "n IS NULL"))
-    order = [F.transform("turns", lambda turn: F.xxhash64(turn)), "conv_id", "part"]
+    order = [F.transform("turns", _fingerprint), "conv_id", "part"]
     return alone.union(shared.repartitionByRange(parallelism(shared), *order).sortWithinPartitions(*order))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[tuple[dict, list[list[np.ndarray]]]]:
-    """Each conversation, with the tokens of the three segments of each of its turns."""
+def _list_offsets(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(lists.value_lengths().to_numpy())
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], codec: Codec, trained_header: str) -> Iterator[tuple]:
+    """The id, the part and the tokenized turns of each conversation."""
     for batch in batches:
-        segments = batch["turns"].flatten().flatten()
-        offsets = 3 * offsets_of(batch["turns"].value_lengths().to_numpy())
+        segments, offsets = batch["turns"].flatten().flatten(), 3 * _list_offsets(batch["turns"])
         for first, stop in batches_within(byte_view(segments)[1][offsets], SLICE_BYTES):
-            ids = codec.encode(segments[offsets[first] : offsets[stop]])
-            tokens = iter(np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))
-            for conversation in batch[first:stop].to_pylist():
-                yield conversation, [[next(tokens) for _ in turn] for turn in conversation["turns"]]
+            rows, own = batch[first:stop], segments[offsets[first] : offsets[stop]]
+            ids, follows_header = codec.encode(own), np.roll(np.asarray(pc.equal(own, trained_header)), 1)
+            bounds = _list_offsets(ids)
+            tokens = np.empty(bounds[-1], _TOKEN)
+            tokens["id"], tokens["trained"] = ids.values.to_numpy(), np.repeat(follows_header, np.diff(bounds))
+            raw = tokens.tobytes()
+            turns = (raw[start:end] for start, end in pairwise((bounds[::3] * _TOKEN.itemsize).tolist()))
+            columns = rows["conv_id"], rows["part"], rows["turns"].value_lengths()
+            for conv_id, part, n_turns in zip(*(values.to_pylist() for values in columns)):
+                yield conv_id, part, list(islice(turns, n_turns))
 
 
 class _Tree:
-    """A tree that grows in depth-first order. ``path`` holds the turns and nodes of its latest conversation."""
+    """A tree that grows in depth-first order. ``path`` holds the nodes of its latest conversation."""
 
     def __init__(self):
-        self.tokens, self.positions, self.mask, self.n_tokens = [], [], [], 0
-        self.nodes, self.conversations, self.path = [], [], []
+        self.turns, self.first_positions, self.nodes, self.n_tokens = [], [], [], 0
+        self.conversations, self.path = [], []
 
-    def shared_turns(self, turns: list[list[str]]) -> int:
-        return sum(takewhile(bool, (turn == own for turn, (own, _) in zip(turns, self.path))))
+    def shared_turns(self, turns: list[bytes]) -> int:
+        return sum(takewhile(bool, (turn == self.turns[node] for turn, node in zip(turns, self.path))))
 
-    def add_turn(self, turn: list[str], tokens: list[np.ndarray], trained: bool) -> None:
-        parent, ancestors = self.path[-1][1] if self.path else -1, []
+    def add_turn(self, turn: bytes) -> None:
+        parent, ancestors, position, size = -1, [], 0, len(turn) // _TOKEN.itemsize
         if self.path:
+            parent = self.path[-1]
             start, end, _, ancestors = self.nodes[parent]
             adjoins = bool(ancestors) and ancestors[-1][1] == start
             ancestors = [*ancestors[:-1], (ancestors[-1][0], end)] if adjoins else [*ancestors, (start, end)]
-        sizes, depth = [len(segment) for segment in tokens], sum(end - start for start, end in ancestors)
-        self.path.append((turn, len(self.nodes)))
-        self.nodes.append((self.n_tokens, self.n_tokens + sum(sizes), parent, ancestors))
-        self.tokens += tokens
-        self.positions.append(np.arange(depth, depth + sum(sizes), dtype=np.int32))
-        self.mask.append(np.repeat([False, trained, False], sizes))
-        self.n_tokens += sum(sizes)
-
-    def row(self) -> tuple:
-        return *map(np.concatenate, (self.tokens, self.positions, self.mask)), self.nodes, self.conversations
+            position = self.first_positions[parent] + end - start
+        self.path.append(len(self.nodes))
+        self.turns.append(turn)
+        self.first_positions.append(position)
+        self.nodes.append((self.n_tokens, self.n_tokens + size, parent, ancestors))
+        self.n_tokens += size
 
 
-def _trees(encoded: Iterable[tuple[dict, list]], max_tokens: int, trained_header: str) -> Iterator[_Tree]:
+def _trees(encoded: Iterable[tuple], max_tokens: int) -> Iterator[_Tree]:
     tree = _Tree()
-    for conversation, tokens in encoded:
-        turns = conversation["turns"]
+    for conv_id, part, turns in encoded:
         shared = tree.shared_turns(turns)
-        n_new = sum(len(segment) for turn in tokens[shared:] for segment in turn)
+        n_new = sum(map(len, turns[shared:])) // _TOKEN.itemsize
         full = n_new and tree.n_tokens + n_new > max_tokens or len(tree.conversations) >= TREE_CONVERSATIONS
         if tree.nodes and (full or not shared):
             yield tree
             tree, shared = _Tree(), 0
         del tree.path[shared:]
-        for turn, own in zip(turns[shared:], tokens[shared:]):
-            tree.add_turn(turn, own, turn[0] == trained_header)
-        tree.conversations.append((conversation["conv_id"], conversation["part"], tree.path[-1][1]))
+        for turn in turns[shared:]:
+            tree.add_turn(turn)
+        tree.conversations.append((conv_id, part, tree.path[-1]))
     if tree.nodes:
         yield tree
 
 
-def _batched(sized_rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows, each given with its size in bytes, as batches of about ``SLICE_BYTES``."""
-    rows, n_bytes = [], 0
-    for row, size in sized_rows:
-        rows.append(row)
-        if (n_bytes := n_bytes + size) >= SLICE_BYTES:
-            yield pa.record_batch([list(values) for values in zip(*rows)], schema=schema)
-            rows, n_bytes = [], 0
-    if rows:
-        yield pa.record_batch([list(values) for values in zip(*rows)], schema=schema)
+def _batched(trees: Iterable[_Tree], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Trees as batches of about ``SLICE_BYTES``."""
+    held, n_bytes = [], 0
+    for tree in trees:
+        held.append(tree)
+        n_bytes += _TOKEN.itemsize * tree.n_tokens + 16 * len(tree.conversations)
+        if n_bytes >= SLICE_BYTES:
+            yield _as_batch(held, schema)
+            held, n_bytes = [], 0
+    if held:
+        yield _as_batch(held, schema)
+
+
+def _as_batch(trees: list[_Tree], schema: pa.Schema) -> pa.RecordBatch:
+    turns = [turn for tree in trees for turn in tree.turns]
+    tokens, sizes = np.frombuffer(b"".join(turns), _TOKEN), np.array(list(map(len, turns))) // _TOKEN.itemsize
+    positions = spread(np.array([first for tree in trees for first in tree.first_positions]), sizes).astype(np.int32)
+    offsets = offsets_of([tree.n_tokens for tree in trees]).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, flat.copy()) for flat in (tokens["id"], positions, tokens["trained"]))
+    nodes, conversations = [tree.nodes for tree in trees], [tree.conversations for tree in trees]
+    return pa.record_batch([*lists, nodes, conversations], schema=schema)
+
+
+def _attended(trees: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The intervals of a batch's tokens that last turns attend to: starts, sizes and offsets per conversation."""
+    tree_of = owners(_list_offsets(trees["conversations"]))
+    last_nodes = trees["conversations"].flatten().field("node").to_numpy()
+    leaves = trees["nodes"].flatten().take(_list_offsets(trees["nodes"])[tree_of] + last_nodes)
+    ancestors, offsets = leaves.field("ancestors").flatten(), _list_offsets(leaves.field("ancestors"))
+    starts, ends = (
+        np.insert(ancestors.field(name).to_numpy(), offsets[1:], leaves.field(name).to_numpy())
+        for name in ("start", "end")
+    )
+    offsets += np.arange(len(offsets))
+    return starts + _list_offsets(trees["token_ids"])[tree_of[owners(offsets)]], ends - starts, offsets
+
+
+def _unescaped(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, _ESCAPED, r"\1")
+
+
+def _parsed(formatted: pa.Array) -> pa.ListArray:
+    """The roles and texts of formatted conversations."""
+    pieces = pc.split_pattern(formatted, END)
+    turns = pieces.flatten().filter(pc.starts_with(pieces.flatten(), TURN))
+    halves = pc.split_pattern(pc.utf8_slice_codeunits(turns, len(TURN)), TEXT, max_splits=1)
+    fields = pa.StructArray.from_arrays([_unescaped(pc.list_element(halves, n)) for n in (0, 1)], ["role", "text"])
+    return pa.ListArray.from_arrays(offsets_of(pieces.value_lengths().to_numpy() - 1).astype(np.int32), fields)
 
 
 def _read_back(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     codec = Codec(tokenizer)
-
-    def recovered(batch: pa.RecordBatch, row: int) -> Iterator[tuple[tuple, int]]:
-        ids, mask = (np.asarray(batch[name][row].values) for name in ("token_ids", "loss_mask"))
-        nodes = batch["nodes"][row].as_py()
-        for conversation in batch["conversations"][row].as_py():
-            leaf = nodes[conversation["node"]]
-            starts, ends = np.array([(seen["start"], seen["end"]) for seen in [*leaf["ancestors"], leaf]]).T
-            seen = spread(starts, ends - starts)
-            both = np.concatenate([seen, seen[mask[seen]]])
-            formatted, loss_text = codec.decode(ids[both], np.array([0, len(seen), len(both)])).to_pylist()
-            turns = [tuple(map(unescape, turn.removeprefix(TURN).split(TEXT))) for turn in formatted.split(END)[:-1]]
-            values = conversation["conv_id"], conversation["part"], formatted, turns, unescape(loss_text)
-            yield values, 3 * len(formatted)
-
-    return _batched((item for batch in batches for row in range(len(batch)) for item in recovered(batch, row)), schema)
+    for trees in batches:
+        ids, mask = (np.asarray(trees[name].flatten()) for name in ("token_ids", "loss_mask"))
+        conversations, (starts, sizes, intervals) = trees["conversations"].flatten(), _attended(trees)
+        offsets = offsets_of(sizes)[intervals]
+        for first, stop in batches_within(offsets, SLICE_BYTES // _TOKEN.itemsize):
+            own, bounds = slice(intervals[first], intervals[stop]), offsets[first : stop + 1] - offsets[first]
+            seen = spread(starts[own], sizes[own])
+            formatted = codec.decode(ids[seen], bounds)
+            loss_text = codec.decode(ids[seen[mask[seen]]], offsets_of(sums_within(mask[seen], bounds)))
+            keys = (conversations[first:stop].field(name) for name in ("conv_id", "part"))
+            yield pa.record_batch([*keys, formatted, _parsed(formatted), _unescaped(loss_text)], schema=schema)

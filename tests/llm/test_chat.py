@@ -57,8 +57,8 @@ def test_each_token_sees_what_it_would_see_alone(spark, tokenizer, public_tokeni
 
 def test_only_conversations_that_begin_alike_are_moved_again(spark, tokenizer, monkeypatch, capsys):
     monkeypatch.setattr(chat, "parallelism", lambda rows: 1)
-    openings = {None: "a", 1: "a", 2: "b", 3: "c", 4: "d", 5: "b", 6: "b", 7: "e"}
-    rows = [(conv_id, turn, "user", text) for conv_id, first in openings.items() for turn, text in enumerate(first + "z")]
+    texts = {None: "ax", 1: "ay", 2: "bx", 3: "cx", 4: "dx", 5: "bx", 6: "b", 7: "ex"}
+    rows = [(key, turn, "user", text) for key, own in texts.items() for turn, text in enumerate(own, key or 0)]
     trees = format_conversations(turn_frame(spark, rows), tokenizer)
     members = [frozenset(leaf.conv_id for leaf in tree.conversations) for tree in trees.collect()]
     assert len(members) == 5 and set(members) == set(map(frozenset, [{None, 1}, {2, 5, 6}, {3}, {4}, {7}]))
