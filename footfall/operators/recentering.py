@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,20 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import in_blocks, squared_distances, squared_norms, to_matrix
-from footfall.operators.assignment import assign_nearest
+from footfall.functions.searches import CenterIndex
+from footfall.operators.assignment import assign_nearest, collect_centers
+from footfall.operators.points import earliest_point, unit_weights
 from footfall.operators.scoring import flag_outliers
 from footfall.plans.parallel import apply_per_group
-from footfall.plans.scratch import materialize_measured
+from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
 
-# A cluster is known by its outermost points in this many directions. The smallest circle around those
+# A cluster is known by its outermost points in these directions. The smallest circle around those
 # misses the other points by under 0.5% of its radius.
-_DIRECTIONS = 32
+_TURNS = np.linspace(0, 2 * np.pi, 32, endpoint=False)
 # A center stays once its cluster's radius is within this factor of that circle's.
 SETTLED = 1.008
+# A rehearsal is stricter, which leaves room for the error of its grid.
+_SETTLED_IN_REHEARSAL = 1.002
+_CELLS_PER_RADIUS = 1024
+# The most cells and rounds of a rehearsal. Rounds on all points finish whatever it leaves unsettled.
+REHEARSAL_CELLS = 50_000
+_REHEARSAL_ROUNDS = 300
 _BLOCK_ROWS = 50_000
 _OUTERMOST = "center_rank bigint, heading bigint, x double, y double, reach double, n_kept bigint, distance double"
 
 
+class _Round(NamedTuple):
+    """Centers with the exact figures of their clusters, and a better ``middle`` for those not settled."""
+
+    clusters: DataFrame
+    objective: float | None
+    n_moving: int
+
+
 def recenter(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     """Move centers in the plane to lower their objective with ``z`` outliers.
 
@@ -30,39 +47,90 @@ def recenter(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     smallest circle around its kept points. That shrinks its radius, so the objective never rises.
     Returns ``center_rank`` and the final ``coords``, with the exact ``n_kept``, ``cluster_radius``,
     ``objective_before`` and ``objective_after``. A round shuffles only the outermost points of each block.
+
+    Neighbouring centers can push each other along for dozens of rounds, so that drift is first rehearsed
+    on a bounded grid of all points. The rounds start from its end unless that is worse on the points.
     """
-    plain, centers, objectives = points.select("point_id", "coords"), centers.select("center_rank", "coords"), []
-    while True:
-        kept = flag_outliers(assign_nearest(plain, centers, 2), z).where("NOT is_outlier")
-        outermost = (
-            kept.select("center_rank", "coords", "distance")
-            .mapInArrow(_outermost_per_block, _OUTERMOST)
-            .groupBy("center_rank", "heading")
-            .agg(
-                F.expr("array(max_by(x, reach), max_by(y, reach)) AS coords"),
-                F.expr("sum(n_kept) AS n_kept"),
-                F.expr("max(distance) AS cluster_radius"),
-            )
-        )
-        schema = "center_rank bigint, n_kept bigint, cluster_radius double, middle array<double>"
-        circles = apply_per_group(outermost, ["center_rank"], _better_middle, schema)
-        clusters, (objective, n_moving) = materialize_measured(
-            centers.join(circles, "center_rank", "left"), "max(cluster_radius)", "count_if(middle != coords)"
+    plain, centers = points.select("point_id", "coords"), centers.select("center_rank", "coords")
+    first = latest = _round(plain, centers, z)
+    if first.n_moving and (known := collect_centers(centers, 2)) is not None:
+        trial = _round(plain, _rehearsed(_pooled(plain, first.objective / _CELLS_PER_RADIUS), known, z), z)
+        latest = trial if trial.objective <= first.objective else first
+    while latest.n_moving:
+        latest = _round(plain, latest.clusters.selectExpr("center_rank", "coalesce(middle, coords) AS coords"), z)
+    before, after = (F.lit(state.objective).cast("double") for state in (first, latest))
+    figures = {"objective_before": before, "objective_after": after}
+    return latest.clusters.drop("middle").fillna({"n_kept": 0}).withColumns(figures)
+
+
+def _round(points: DataFrame, centers: DataFrame, z: int) -> _Round:
+    kept = flag_outliers(assign_nearest(points, centers, 2), z).where("NOT is_outlier")
+    outermost = (
+        kept.select("center_rank", "coords", "distance")
+        .mapInArrow(_outermost_per_block, _OUTERMOST)
+        .groupBy("center_rank", "heading")
+        .agg(
+            F.expr("array(max_by(x, reach), max_by(y, reach)) AS coords"),
+            F.expr("sum(n_kept) AS n_kept"),
+            F.expr("max(distance) AS cluster_radius"),
         )
-        objectives.append(F.lit(objective).cast("double"))
-        if not n_moving:
-            figures = {"objective_before": objectives[0], "objective_after": objectives[-1]}
-            return clusters.drop("middle").fillna({"n_kept": 0}).withColumns(figures)
-        centers = clusters.selectExpr("center_rank", "coalesce(middle, coords) AS coords")
+    )
+    schema = "center_rank bigint, n_kept bigint, cluster_radius double, middle array<double>"
+    circles = apply_per_group(outermost, ["center_rank"], _better_middle, schema)
+    clusters, figures = materialize_measured(
+        centers.join(circles, "center_rank", "left"), "max(cluster_radius)", "count_if(middle != coords)"
+    )
+    return _Round(clusters, *figures)
+
+
+def _pooled(points: DataFrame, width: float) -> DataFrame:
+    """One weighted point per grid cell. The cells widen until there are at most ``REHEARSAL_CELLS``."""
+    cells = unit_weights(points)
+    while True:
+        grid = cells.groupBy(*(F.floor(F.col("coords")[axis] / width) for axis in range(2)))
+        pooled = grid.agg(*earliest_point(2), F.expr("sum(weight) AS weight"))
+        cells, n_cells = materialize_counted(pooled.select(*cells.columns))
+        if n_cells <= REHEARSAL_CELLS:
+            return cells
+        width *= 2 * (n_cells / REHEARSAL_CELLS) ** 0.5
+
+
+def _rehearsed(cells: DataFrame, centers: pa.Table, z: int) -> DataFrame:
+    """Where the rounds would take the centers if the weighted ``cells`` were the points."""
+    ranks, start = centers["center_rank"].to_numpy(), to_matrix(centers["coords"], 2)
+
+    def rehearse(block: pa.Table) -> pa.Table:
+        block, places = block.sort_by("point_id"), start
+        locations, weights = to_matrix(block["coords"], 2), block["weight"].to_numpy()
+        for _ in range(_REHEARSAL_ROUNDS):
+            places, previous = _moved(places, locations, weights, z), places
+            if np.array_equal(places, previous):
+                break
+        return pa.table({"center_rank": pa.array(ranks, pa.int64()), "coords": places.tolist()})
+
+    return materialize(apply_per_group(cells, [], rehearse, "center_rank bigint, coords array<double>"))
+
+
+def _moved(places: np.ndarray, locations: np.ndarray, weights: np.ndarray, z: int) -> np.ndarray:
+    owners, squared, _ = CenterIndex(places).nearest(locations, False)
+    farthest_first = np.argsort(-squared, kind="stable")
+    kept = farthest_first[np.cumsum(weights[farthest_first]) > z]
+    kept, moved = kept[np.argsort(owners[kept], kind="stable")], places.copy()
+    serving, firsts = np.unique(owners[kept], return_index=True)
+    for center, rows in zip(serving, np.split(kept, firsts[1:])):
+        reach = locations[rows] @ [np.cos(_TURNS), np.sin(_TURNS)]
+        middle, radius = smallest_circle(locations[rows[reach.argmax(axis=0)]])
+        if np.sqrt(squared[rows[0]]) > _SETTLED_IN_REHEARSAL * radius:
+            moved[center] = middle
+    return moved
 
 
 def _outermost_per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    turns = np.linspace(0, 2 * np.pi, _DIRECTIONS, endpoint=False)
     for block in in_blocks(batches, _BLOCK_ROWS):
         block = block.sort_by("center_rank")
         ranks, firsts, sizes = np.unique(block["center_rank"].to_numpy(), return_index=True, return_counts=True)
         (x, y), radii = to_matrix(block["coords"], 2).T, np.maximum.reduceat(block["distance"].to_numpy(), firsts)
-        for heading, turn in enumerate(turns):
+        for heading, turn in enumerate(_TURNS):
             reach = np.cos(turn) * x + np.sin(turn) * y
             leaders = np.flatnonzero(reach == np.repeat(np.maximum.reduceat(reach, firsts), sizes))
             rows = leaders[np.searchsorted(leaders, firsts)]
