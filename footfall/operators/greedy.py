@@ -25,6 +25,8 @@ from footfall.plans.parallel import apply_per_group, map_concurrently
 CANDIDATE_RULES = ("uncovered", "all")
 # The most points whose distance matrix one task holds: 200 MB.
 MATRIX_ROWS = 5_000
+# Covered points are filtered out of a stored table by centers with up to this many coordinates in all.
+FILTER_COORDINATES = 80
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,7 @@ class Cover:
 
         A search may return balls ahead of their turn. Ball weights only ever fall, so sorting
         restores the order, and those that outrank the search's ceiling have their final place.
+        The uncovered points are stored anew only once they have halved or their filter has grown long.
         """
         from_all = self.candidates == "all"
         search = BallSearch(
@@ -90,6 +93,7 @@ class Cover:
             exclusion=(self.cover_radius - self.ball_radius) * (1 - 1e-9) if from_all else self.cover_radius,
         )
         taken, n_placed, uncovered = [], 0, sites
+        n_stored, n_filtering = sites.n_rows, 0
         while uncovered.n_rows:
             if uncovered.n_rows <= MATRIX_ROWS and not (from_all and taken):
                 found, ceiling = self._in_one_task(uncovered, dim, k - n_placed), None
@@ -99,7 +103,12 @@ class Cover:
             n_placed = sum(ceiling is None or ball.rank <= ceiling.rank for ball in taken)
             if ceiling is None or n_placed >= k:
                 break
-            uncovered = Sites.stored(uncovered.rows.where(self.first_covering(found, dim).isNull()))
+            left, n_filtering = uncovered.rows.where(self.first_covering(found, dim).isNull()), n_filtering + len(found)
+            if 2 * uncovered.n_rows > n_stored and n_filtering * dim <= FILTER_COORDINATES:
+                uncovered = Sites.counted(left)
+            else:
+                uncovered = Sites.stored(left)
+                n_stored, n_filtering = uncovered.n_rows, 0
         return taken[:k]
 
     def _in_one_task(self, sites: Sites, dim: int, k: int) -> list[Ball]:

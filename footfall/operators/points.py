@@ -16,6 +16,8 @@ from footfall.functions.vectors import axis_names, flattened, is_point, per_axis
 from footfall.plans.parallel import parallelism
 from footfall.plans.scratch import materialize_measured
 
+_SIZE_AND_WEIGHT = ("count(*)", "coalesce(sum(weight), 0)")
+
 
 def valid_points(rows: DataFrame, dim: int) -> DataFrame:
     """The rows whose ``coords`` are exactly ``dim`` finite numbers."""
@@ -73,9 +75,14 @@ class Sites(NamedTuple):
     @classmethod
     def stored(cls, rows: DataFrame) -> "Sites":
         """Checkpoint weighted points as they are."""
-        stored, figures = materialize_measured(rows, "count(*)", "coalesce(sum(weight), 0)")
+        stored, figures = materialize_measured(rows, *_SIZE_AND_WEIGHT)
         return cls(stored, *figures)
 
+    @classmethod
+    def counted(cls, rows: DataFrame) -> "Sites":
+        """Measure a selection of sites that are already stored."""
+        return cls(rows, *rows.selectExpr(*_SIZE_AND_WEIGHT).first())
+
     @classmethod
     def merged(cls, points: DataFrame, dim: int) -> "Sites":
         """Checkpoint one row per location. The earliest copy would win every tie anyway."""
