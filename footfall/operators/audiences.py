@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_integer
 from footfall.operators.popularity import count_customers, distinct_pairs, most_popular, most_popular_first, purchases
-from footfall.plans.bounded import lookup_join, small_frame
+from footfall.plans.bounded import fits_broadcast, lookup_join, small_frame, union_all
 from footfall.plans.ranking import top_per_group
 from footfall.plans.scratch import materialize, materialize_measured
 
@@ -46,20 +46,26 @@ def shared_customers(transactions: DataFrame, n_leaders: int, n_others: int) ->
 def widest_reach(transactions: DataFrame, n: int) -> DataFrame:
     """Pick up to ``n`` products, each the one bought by most customers that no earlier pick reached.
 
-    Reached customers leave the pair table for good. The biggest buyers go first, so the table
-    shrinks quickly from pick to pick.
+    Reached customers are filtered out of the stored pairs. These are stored anew only once half of
+    their customers are reached, or too many to broadcast.
     """
     require_integer("n", n, 1)
-    pairs = materialize(distinct_pairs(transactions))
-    unreached = pairs.select("customer_id").distinct().count()
-    picks = []
+    pairs = stored = materialize(distinct_pairs(transactions))
+    unreached = n_stored = pairs.select("customer_id").distinct().count()
+    picks, filtering = [], []
     while unreached and len(picks) < n:
         product_id, reached = count_customers(pairs).orderBy(*most_popular_first()).first()
         unreached -= reached
         picks.append((len(picks), product_id, reached, unreached))
         if unreached and len(picks) < n:
-            customers = pairs.where(F.col("product_id") == product_id).select("customer_id")
-            pairs = materialize(lookup_join(pairs, customers, reached, ["customer_id"], "left_anti"))
+            gone = union_all([*filtering, pairs.where(F.col("product_id") == product_id).select("customer_id")])
+            n_gone = n_stored - unreached
+            if n_gone < unreached and fits_broadcast(n_gone, 1):
+                filtering = [materialize(gone)]
+                pairs = lookup_join(stored, filtering[0], n_gone, ["customer_id"], "left_anti")
+            else:
+                filtering, n_stored = [], unreached
+                pairs = stored = materialize(lookup_join(stored, gone, n_gone, ["customer_id"], "left_anti"))
     product_type = pairs.schema["product_id"].dataType.simpleString()
     schema = f"pick_rank bigint, product_id {product_type}, new_customers bigint, customers_left bigint"
     return small_frame(transactions.sparkSession, picks, schema)

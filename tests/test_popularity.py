@@ -54,5 +54,12 @@ def test_widest_reach_prefers_new_customers_and_stops_when_all_are_reached(spark
     assert rows_of(audiences.widest_reach(rows, 10)) == [(0, "a", 3, 1), (1, "c", 1, 0)]
 
 
+def test_widest_reach_keeps_reached_customers_out_whether_filtered_or_stored(spark, either_join):
+    buyers = {"a": range(4), "b": range(3, 7), "c": range(6, 10), "d": [0, 5, 10, 11], "e": [1, 8, 12], "f": [13, 14]}
+    rows = transactions(spark, *((product, customer + 1) for product, own in buyers.items() for customer in own))
+    expected = [(0, "a", 4, 11), (1, "c", 4, 7), (2, "d", 3, 4), (3, "f", 2, 2), (4, "b", 1, 1)]
+    assert rows_of(audiences.widest_reach(rows, 5)) == expected
+
+
 def test_shared_customers_without_broadcasts(spark, odd_folder, nothing_fits):
     assert_matches_sql(retail.shared_customers(spark, odd_folder), odd_folder, retail.SHARED_CUSTOMERS_SQL)
