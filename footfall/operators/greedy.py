heaviest_ball: rule out light areas before shuffling points

Symptom: heaviest_ball wrote and read 130 MB of shuffle for 200,000 points (2.5 MB of Parquet).
Evidence: At small radii the search's first cells hold about one point each and prune nothing, so every point was sorted twice, cogrouped and regrouped per radius; the two cogroups took in 435,070 and 393,469 rows.
Fix: Total the weight within reach of each coarse grid cell, weigh a few real balls, and merge and search only what can match the best of them. Ties are kept, so results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1125 -> 831 s, shuffle 1.58 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 107 MB; at 6 GB of input CPU 3080 -> 1330 s, shuffle 11.84 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.16 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 145 MB; with hot keys, at 1 GB of input CPU 1019 -> 798 s, shuffle 1.59 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 107 MB.

@@ -17,7 +17,8 @@ from footfall.functions.arrays import distance_matrix, squared_norms, to_matrix,
 from footfall.functions.searches import Boxes, weigh_block
 from footfall.functions.vectors import axes, fixed_axes, literal, squared_sql
 from footfall.operators.heaviest import Ball, BallSearch
-from footfall.operators.points import Sites
+from footfall.operators.points import Sites, weighted
+from footfall.operators.shortlist import Shortlist, shortlist
 from footfall.plans.bounded import small_frame
 from footfall.plans.parallel import apply_per_group, map_concurrently
 
@@ -160,13 +161,29 @@ def heaviest_balls(points: DataFrame, dim: int, radii: Sequence[float]) -> DataF
     """For each radius, the point with the most weight around it, and that ball's weight and size."""
     for radius in radii:
         require_non_negative("radius", radius)
-    sites = Sites.merged(points, dim)
+    stored = Sites.stored(weighted(points).selectExpr("point_id", "coords", "bigint(weight) AS weight"))
     rows = []
-    if sites.n_rows and radii:
-        searches = map_concurrently(points.sparkSession, lambda r: BallSearch(dim, r).leading(sites, sites, 1), radii)
-        winners = [balls[0] for balls, _ in searches]
+    if stored.n_rows and radii:
+        winners = _winners(stored, dim, radii)
         inside = (Cover(radius, radius).first_covering([ball], dim) for radius, ball in zip(radii, winners))
-        sizes = points.agg(*(F.count(column) for column in inside)).first()
+        sizes = stored.rows.agg(*(F.count(column) for column in inside)).first()
         rows = [(float(r), ball.point_id, ball.weight, size) for r, ball, size in zip(radii, winners, sizes)]
     schema = "radius double, point_id bigint, ball_weight bigint, ball_size bigint"
     return small_frame(points.sparkSession, rows, schema)
+
+
+def _winners(points: Sites, dim: int, radii: Sequence[float]) -> list[Ball]:
+    """The heaviest ball of each radius. Radii that rule nothing out share one merge of all the points."""
+    spark = points.rows.sparkSession
+    shortlists = list(map_concurrently(spark, lambda radius: shortlist(points, dim, radius), radii))
+    all_sites = Sites.merged(points.rows, dim) if any(listed.points is None for listed in shortlists) else None
+
+    def search(listed: Shortlist) -> Ball:
+        candidates = sources = all_sites
+        if listed.points is not None:
+            sources = Sites.merged(listed.points, dim, by=["is_open"])
+            candidates = Sites.counted(sources.rows.where("is_open"))
+        balls, _ = BallSearch(dim, listed.radius, floor=listed.floor).leading(candidates, sources, 1)
+        return balls[0]
+
+    return list(map_concurrently(spark, search, shortlists))

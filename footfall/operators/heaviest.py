@@ -77,13 +77,14 @@ class BallSearch:
     """A search for heavy balls of one ``radius``.
 
     Taking a ball can lighten the balls centered within ``influence`` of its center, and rules out
-    the candidates within ``exclusion``.
+    the candidates within ``exclusion``. Balls that weigh less than ``floor`` are not wanted.
     """
 
     dim: int
     radius: float
     influence: float = 0.0
     exclusion: float = 0.0
+    floor: int = 0
 
     def leading(self, candidates: Sites, sources: Sites, n: int) -> tuple[list[Ball], Ball | None]:
         """Up to ``n`` balls that nothing can displace, starting with the heaviest of all.
@@ -134,6 +135,7 @@ class BallSearch:
     def _best_regions(self, cells: list[DataFrame]) -> _Regions:
         table = (
             union_all(cells)
+            .where(f"most >= {self.floor}L")
             .groupBy(*cell_of("coords", self.dim, self.radius / 2))
             .agg(
                 F.expr("min(struct(-most AS lightness, point_id, least, coords)) AS best"),
@@ -152,7 +154,7 @@ class BallSearch:
 
     def _may_win(self, regions: _Regions, n: int) -> Column:
         """Whether a cell may beat the best assured weight overall, or that of a peak near it."""
-        bars = [f"{regions.assured.max(initial=0)}L"]
+        bars = [f"{regions.assured.max(initial=self.floor)}L"]
         overshadowed = np.zeros(len(regions.most), bool)
         for index in np.argsort(-regions.assured, kind="stable"):
             if not overshadowed[index] and len(bars) <= n:

@@ -84,7 +84,7 @@ class Sites(NamedTuple):
         return cls(rows, *rows.selectExpr(*_SIZE_AND_WEIGHT).first())
 
     @classmethod
-    def merged(cls, points: DataFrame, dim: int) -> "Sites":
+    def merged(cls, points: DataFrame, dim: int, by: Sequence[str] = ()) -> "Sites":
         """Checkpoint one row per location. The earliest copy would win every tie anyway."""
-        merged = merge_locations(points, dim).drop("n_points")
+        merged = merge_locations(points, dim, by).drop("n_points")
         return cls.stored(merged.repartition(parallelism(merged), "point_id"))

@@ -115,6 +115,41 @@ def test_heaviest_ball_on_a_plateau_of_ties(spark, no_task_holds_it, nothing_fit
     assert rows_of(greedy.heaviest_balls(point_frame(spark, at), 2, [5])) == [(5.0, sizes.argmax(), 81, 81)]
 
 
+def heaviest_by_brute_force(at: np.ndarray, weights: np.ndarray, radius: float) -> tuple:
+    totals, sizes = (brute_force.ball_weights(at, at, counted, radius) for counted in (weights, np.ones_like(weights)))
+    return radius, totals.argmax(), totals.max(), sizes[totals.argmax()]
+
+
+def test_only_points_near_a_heavy_spot_are_searched_for_the_heaviest_ball(spark, monkeypatch):
+    dice, searched, leading = np.random.default_rng(0), [], heaviest.BallSearch.leading
+
+    def recording(search, candidates, sources, n):
+        searched.append(sources.n_rows)
+        return leading(search, candidates, sources, n)
+
+    monkeypatch.setattr(heaviest.BallSearch, "leading", recording)
+    at = np.vstack([dice.uniform(-500, 500, (2000, 3)), dice.normal(0, 1, (60, 3))])
+    found = greedy.heaviest_balls(point_frame(spark, at), 3, [1, 3])
+    assert rows_of(found) == [heaviest_by_brute_force(at, np.ones(len(at), int), radius) for radius in (1, 3)]
+    assert len(searched) == 2 and max(searched) < 100
+
+
+@pytest.mark.parametrize("dim", [1, 5])
+def test_heaviest_ball_among_distant_ties_and_repeated_rows(spark, either_join, dim):
+    cluster = lattice_clusters(dim, 300, dim)
+    at, weights = np.vstack([cluster + 1001, cluster]), np.tile(1 + np.arange(300) % 3, 2)
+    points = point_frame(spark, at, weights)
+    expected = [heaviest_by_brute_force(np.vstack([at, at]), np.tile(weights, 2), radius) for radius in (0, 1.5, 900)]
+    assert rows_of(greedy.heaviest_balls(points.union(points).coalesce(2), dim, [0, 1.5, 900])) == expected
+
+
+def test_heaviest_ball_at_extreme_coordinates(spark):
+    at = np.array([[0, 0], [-0.0, 0], [1e-200, 0], [3, 4], [1e300, 1], [1e300, 6], [1.7e308, -1.7e308]] * 10)
+    weights, radii = np.tile([1, 1, 2, 1, 3, 3, 3], 10), (0, 5, 1e308)
+    found = greedy.heaviest_balls(point_frame(spark, at, weights), 2, radii)
+    assert rows_of(found) == [heaviest_by_brute_force(at, weights, radius) for radius in radii]
+
+
 @pytest.mark.parametrize("alpha", [0, 2])
 def test_distributed_search_counts_every_guess(spark, no_task_holds_it, alpha):
     at, weights = lattice_clusters(alpha, 500, 2), 1 + np.arange(500) % 4
