nearest_point_join: settle most probes in the first sort

Symptom: nearest_point_join wrote 74 MB and read 77 MB of shuffle for 60,000 probes and 200,000 points (3.4 MB of Parquet).
Evidence: Every probe walked the tree of boxes with no distance bound, so one window alone shuffled 1,673,325 rows (33 MB), and all points were then shuffled to their leaves twice.
Fix: Sort probes and points along the curve together and search each stretch where it lies. Only probes that could have a point as near outside their stretch walk the tree, bounded by the distance already found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 320 s, shuffle 1.26 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 1782 -> 846 s, shuffle 11.96 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 856 -> 201 MB; with hot keys, at 1 GB of input CPU 576 -> 315 s, shuffle 1.26 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -7,6 +7,7 @@ much as doubles do, anywhere in space, and depends on no other row.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,16 +26,34 @@ def curve_key(column: str, dim: int, curve: int = 0) -> Column:
 
     @F.arrow_udf("binary")
     def keys(coords: pa.Array) -> pa.Array:
-        turned = to_matrix(coords, dim) @ basis
-        exponents = np.frexp(np.maximum(np.abs(turned).max(axis=1, keepdims=True), 1e-300))[1]
-        steps = np.ascontiguousarray(np.ldexp(np.abs(turned), _BITS - exponents), ">u8")
-        bits = np.unpackbits(steps.view(np.uint8)).reshape(*steps.shape, 64)[:, :, -_BITS:]
-        packed = np.hstack([
-            np.packbits(turned < 0, axis=1),
-            (exponents + 1024).astype(">u2").view(np.uint8),
-            np.packbits(bits.transpose(0, 2, 1).reshape(len(steps), -1), axis=1),
-        ])
-        buffers = [None, pa.py_buffer(np.ascontiguousarray(packed))]
-        return pa.Array.from_buffers(pa.binary(packed.shape[1]), len(packed), buffers).cast(pa.binary())
+        return _keys(to_matrix(coords, dim) @ basis)
 
     return keys(column)
+
+
+def lies_between(locations: np.ndarray, reach: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether everything within ``reach`` of each location surely sorts between two ``ends`` on curve 0.
+
+    Within an orthant, a key never falls as a coordinate moves away from 0, so two corners decide.
+    That says nothing of a ball that touches another orthant, or of locations that are projected.
+    """
+    if locations.shape[1] > CURVE_AXES:
+        return np.zeros(len(locations), bool)
+    in_one_orthant = np.abs(locations).min(axis=1) > reach
+    outward = np.sign(locations) * np.where(in_one_orthant, reach, 0)[:, None]
+    first, last = _keys(ends)
+    between = pc.and_(pc.greater(_keys(locations - outward), first), pc.less(_keys(locations + outward), last))
+    return in_one_orthant & between.to_numpy(zero_copy_only=False)
+
+
+def _keys(turned: np.ndarray) -> pa.Array:
+    exponents = np.frexp(np.maximum(np.abs(turned).max(axis=1, keepdims=True), 1e-300))[1]
+    steps = np.ascontiguousarray(np.ldexp(np.abs(turned), _BITS - exponents), ">u8")
+    bits = np.unpackbits(steps.view(np.uint8)).reshape(*steps.shape, 64)[:, :, -_BITS:]
+    packed = np.hstack([
+        np.packbits(turned < 0, axis=1),
+        (exponents + 1024).astype(">u2").view(np.uint8),
+        np.packbits(bits.transpose(0, 2, 1).reshape(len(steps), -1), axis=1),
+    ])
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(packed))]
+    return pa.Array.from_buffers(pa.binary(packed.shape[1]), len(packed), buffers).cast(pa.binary())

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import in_blocks, row_slices, squared_distances, squared_norms, to_matrix
-from footfall.functions.curves import curve_key
+from footfall.functions.curves import curve_key, lies_between
 from footfall.functions.searches import CenterIndex
 from footfall.functions.vectors import axis_names, bounding_box, box_gap_sql, flattened, per_axis, squared_sql
 from footfall.operators.points import merge_locations
-from footfall.plans.bounded import arrow_schema, lookup_join
+from footfall.plans.bounded import arrow_schema, lookup_join, union_all
 from footfall.plans.parallel import apply_in_arrow, parallelism
 from footfall.plans.ranking import first_rows, freeze_order, with_position
 from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
@@ -21,7 +21,13 @@ LEAF_ROWS = 4096
 FANOUT = 32
 # The probes that one task searches a leaf for.
 _PROBES_PER_TASK = 50_000
+# A stretch of the curve, whose probes and sites are compared where they lie, has the rows of this many leaves.
+_LEAVES_PER_STRETCH = 4
 _FOUND = "probe bigint, squared_distance double, center_rank bigint, is_shared boolean"
+_FOUND_IN_STRETCH = (
+    "probe bigint, coords array<double>, squared_distance double, center_rank bigint, "
+    "runner_up_squared double, is_settled boolean"
+)
 
 
 class _BoxTree:
@@ -31,9 +37,8 @@ class _BoxTree:
     middle of the run. Cutting by position gives every node the same number of children on any data.
     """
 
-    def __init__(self, centers: DataFrame, dim: int):
-        sites = merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim)
-        sites = with_position(sites.withColumn("key", curve_key("coords", dim)), ["key", "point_id"], "node")
+    def __init__(self, sorted_sites: DataFrame, dim: int):
+        sites = with_position(sorted_sites, [], "node")
         self.dim, self.levels = dim, []
         self.sites = sites.selectExpr(f"node div {LEAF_ROWS} AS opened", "point_id", "coords", "n_points")
         nodes = sites.selectExpr("node", "point_id AS site_id", "coords AS site", "coords AS low", "coords AS high")
@@ -49,17 +54,23 @@ class _BoxTree:
             )
             self.levels.insert(0, (nodes, n_nodes))
 
-    def nearest(self, probes: DataFrame) -> DataFrame:
-        """The nearest site of each ``(probe, coords, skipped)``, other than the one it skips.
+    def nearest(self, probes: DataFrame, pairs_at_once: int) -> DataFrame:
+        """The nearest site of each ``(probe, coords, skipped, bound)``, other than the one it skips.
 
-        The most promising leaf settles most probes. Only leaves that could beat its answer are searched too.
+        ``bound`` is a squared distance that this site is known not to exceed. Up to ``pairs_at_once`` pairs
+        of probe and leaf are searched in one go, which shuffles the sites once. Beyond that, the most
+        promising leaf comes first, and only leaves that could beat its answer are searched too.
         """
         turn = F.expr("row_number() OVER (PARTITION BY probe ORDER BY gap, to_site NULLS LAST, opened)")
-        front = materialize(self._descend(probes).withColumn("turn", turn))
-        first = materialize(self._search_leaves(front.where("turn = 1")))
-        rivals = front.where("turn > 1").join(first, "probe", "left").where("coalesce(gap <= squared_distance, true)")
+        front, n_pairs = materialize_counted(self._descend(probes).withColumn("turn", turn))
+        if n_pairs <= pairs_at_once:
+            found = self._search_leaves(front)
+        else:
+            first = materialize(self._search_leaves(front.where("turn = 1")))
+            rivals = front.where("turn > 1").join(first, "probe", "left")
+            found = first.union(self._search_leaves(rivals.where("coalesce(gap <= squared_distance, true)")))
         best = F.expr("min(struct(squared_distance, center_rank, is_shared)) AS best")
-        return first.union(self._search_leaves(rivals)).groupBy("probe").agg(best).select("probe", "best.*")
+        return found.groupBy("probe").agg(best).select("probe", "best.*")
 
     def _descend(self, probes: DataFrame) -> DataFrame:
         """For each probe, the leaves whose boxes are no farther than the best site seen on the way down."""
@@ -72,7 +83,7 @@ class _BoxTree:
         carried = ["probe", "skipped", *at, "bound"]
         # A generated root, unlike a constant one, leaves the first join an equi-join.
         root = "explode(array(0L)) AS opened"
-        front = probes.selectExpr("*", *flattened("coords", dim), "double('inf') AS bound", root)
+        front = probes.selectExpr("*", *flattened("coords", dim), root)
         for depth, (nodes, n_nodes) in enumerate(self.levels):
             children = nodes.selectExpr(f"node div {FANOUT} AS opened", "node", "site_id", *flat_node)
             front = front.select(*carried, "opened")
@@ -107,17 +118,55 @@ class _BoxTree:
 def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_up: bool = False) -> DataFrame:
     """Add the exact nearest ``center_rank`` and ``squared_distance``, for one center or billions.
 
-    All locations walk down a tree of bounding boxes together, one equi-join per level, and then meet
+    The locations of both tables are sorted along one curve, where most find their center close by.
+    The others walk down a tree of bounding boxes together, one equi-join per level, and then meet
     the centers of the few leaves that they reach. Neither table passes through one process.
     """
-    tree = _BoxTree(centers, dim)
-    probes = freeze_order(points.select("coords").distinct()).withColumnRenamed("_row", "probe")
-    found = probes.join(tree.nearest(probes.selectExpr("*", "bigint(NULL) AS skipped")), "probe")
-    found, n_found = materialize_counted(found)
+    sites = merge_locations(centers.selectExpr("center_rank AS point_id", "coords"), dim).drop("weight")
+    keyed = union_all([sites, points.select("coords").distinct()]).withColumn("key", curve_key("coords", dim))
+    # A sort reads its input twice, first to choose the ranges.
+    curve = freeze_order(materialize(keyed).orderBy("key", "coords").drop("key"))
+    tree = _BoxTree(curve.where("n_points IS NOT NULL").drop("_row"), dim)
+    probes, n_probes = materialize_counted(_search_stretches(curve, dim, runner_up))
+
+    unsettled, answer = probes.where("NOT is_settled"), ["coords", "squared_distance", "center_rank"]
+    asked = unsettled.selectExpr("probe", "coords", "bigint(NULL) AS skipped", "squared_distance AS bound")
+    first = tree.nearest(asked, n_probes)
+    found = materialize(unsettled.selectExpr("probe", "coords", "runner_up_squared AS bound").join(first, "probe"))
     if runner_up:
-        second = tree.nearest(found.selectExpr("probe", "coords", "if(is_shared, NULL, center_rank) AS skipped"))
+        second = tree.nearest(found.selectExpr("*", "if(is_shared, NULL, center_rank) AS skipped"), n_probes)
         found = found.join(second.selectExpr("probe", "squared_distance AS runner_up_squared"), "probe", "left")
-    return lookup_join(points, found.drop("probe", "is_shared"), n_found, ["coords"], dim=dim)
+        answer.append("runner_up_squared")
+    answers = probes.where("is_settled").select(*answer).union(found.select(*answer))
+    return lookup_join(points, answers, n_probes, ["coords"], dim=dim)
+
+
+def _search_stretches(curve: DataFrame, dim: int, runner_up: bool) -> DataFrame:
+    """Each probe's nearest site in its own stretch of the sorted rows, found without a shuffle.
+
+    A probe ``is_settled`` if no site beyond the stretch can be as near. Otherwise its distances are upper bounds.
+    """
+    schema, stretch_rows = arrow_schema(_FOUND_IN_STRETCH), _LEAVES_PER_STRETCH * LEAF_ROWS
+
+    def search(stretch: pa.Table) -> pa.Table:
+        probes = stretch.filter(stretch["n_points"].is_null())
+        sites = stretch.filter(stretch["n_points"].is_valid()).sort_by("point_id")
+        ranks, settled = pa.nulls(probes.num_rows, pa.int64()), np.zeros(probes.num_rows, bool)
+        best = second = np.full(probes.num_rows, np.inf)
+        if probes.num_rows and sites.num_rows:
+            at, ends = to_matrix(probes["coords"], dim), to_matrix(stretch["coords"], dim)[[0, -1]]
+            index, best, second = CenterIndex(to_matrix(sites["coords"], dim)).nearest(at, runner_up)
+            ranks = sites["point_id"].take(index)
+            second = np.where(sites["n_points"].to_numpy()[index] > 1, best, second)
+            # The margin allows for rounding, and for offsets that vanish when squared.
+            settled = lies_between(at, np.sqrt(second if runner_up else best) * (1 + 1e-9) + 1e-150, ends)
+        return pa.table([probes["_row"], probes["coords"], best, ranks, second, settled], schema=schema)
+
+    def search_partition(batches):
+        for stretch in in_blocks(batches, stretch_rows):
+            yield from search(stretch).to_batches()
+
+    return curve.mapInArrow(search_partition, _FOUND_IN_STRETCH)
 
 
 def near_neighbours(points: DataFrame, dim: int, n_curves: int = 5, window: int = 1024) -> DataFrame:

@@ -40,9 +40,9 @@ def with_position(
 
     A range sort cuts the table into slices, and each row adds the sizes of the earlier slices to
     its place in its own. With ``running_total``, that column is also summed up to each row, into
-    a column named ``running_total``.
+    a column named ``running_total``. Rows that are stored in order need no ``order``, and no sort.
     """
-    sliced = freeze_order(rows.orderBy(*order))
+    sliced = freeze_order(rows.orderBy(*order) if order else rows)
     totals = sliced.groupBy(F.expr(_SLICE)).agg(F.count("*"), F.expr(f"sum({running_total or 0})"))
     per_slice = {index: figures for index, *figures in totals.collect()}
 

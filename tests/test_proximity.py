@@ -81,6 +81,45 @@ def test_nearest_point_join_between_two_large_tables(spark, odd_folder, nothing_
     assert_matches_sql(queries.nearest_point_join(spark, odd_folder), odd_folder, queries.NEAREST_POINTS_SQL)
 
 
+def test_most_probes_find_their_nearest_center_without_walking_the_tree(spark, monkeypatch):
+    dice, walking, descend = np.random.default_rng(0), [], neighbours._BoxTree._descend
+
+    def recording(tree, probes):
+        walking.append(probes.count())
+        return descend(tree, probes)
+
+    monkeypatch.setattr(neighbours._BoxTree, "_descend", recording)
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 200)
+    at, centers = dice.uniform(-50, 90, (1000, 2)), dice.uniform(-50, 90, (4000, 2))
+    found = neighbours.nearest_center_join(point_frame(spark, at), assignment.center_table(spark, centers), 2)
+    table = brute_force.squared(at, centers)
+    assert rows_of(found.drop("coords")) == list(zip(range(1000), table.min(axis=1), table.argmin(axis=1)))
+    assert 0 < sum(walking) < 200
+
+
+@pytest.mark.parametrize(
+    "at",
+    [*(lattice_clusters(dim, 600, dim) for dim in (1, 3, 9)), np.array(EXTREMES * 2)],
+    ids=["line", "space", "projected", "extremes"],
+)
+def test_nearest_center_join_with_ties_across_stretches_and_repeated_rows(spark, monkeypatch, at):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 1 + len(at) // 50)
+    points, centers = point_frame(spark, at), assignment.center_table(spark, at[::3])
+    found = neighbours.nearest_center_join(
+        points.union(points), centers.union(centers.where("center_rank = 1")), at.shape[1], runner_up=True
+    )
+    table = brute_force.squared(at, np.vstack([at[::3], at[3]]))
+    best, second = np.sort(table)[:, :2].T
+    assert rows_of(found.drop("coords")) == rows_of(2 * list(zip(range(len(at)), best, table.argmin(axis=1), second)))
+
+
+@pytest.mark.parametrize("empty", ["points", "centers"])
+def test_nearest_center_join_with_an_empty_side_has_no_rows(spark, empty):
+    sides = {"points": point_frame(spark, [[1], [2]]), "centers": assignment.center_table(spark, [[0]])}
+    sides[empty] = sides[empty].limit(0)
+    assert neighbours.nearest_center_join(**sides, dim=1).collect() == []
+
+
 def test_plans_too_large_to_ship_together_are_scored_in_turn(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(assignment, "SHIPPED_COORDINATES", 100)
     assert_matches_sql(siting.kcenter_objective(spark, odd_folder), odd_folder, siting.PLAN_OBJECTIVES_SQL)
