@@ -8,7 +8,11 @@ from footfall.functions.reuse import evaluated_once
 from footfall.functions.text import parse_timestamp
 from footfall.operators.popularity import PAIR, count_customers, most_popular_per_group, purchases
 from footfall.plans.bounded import lookup_join
-from footfall.plans.scratch import materialize, materialize_counted
+from footfall.plans.parallel import parallelism
+from footfall.plans.scratch import materialize, materialize_counted, materialize_measured
+
+# A product is busy if it alone would fill more than this part of an average task.
+BUSY_TASK_SHARE = 0.25
 
 _SALE_MONTH = "substring(string(month), 1, 7) AS sale_month"
 
@@ -72,26 +76,46 @@ def popularity_growth(transactions: DataFrame) -> DataFrame:
 def rolling_popularity(transactions: DataFrame, days: int) -> DataFrame:
     """Distinct customers on each day that a product sold, and over the ``days`` days up to it.
 
+    One shuffle by product serves every step of the count. Busy products would overload a task that
+    way, so they are spread by customer, and only their daily totals are brought together.
+    """
+    require_integer("days", days, 1)
+    # A task that runs every step holds more per row, so it gets half the usual rows.
+    visits, n_tasks = _dated_pairs(transactions), 2 * parallelism(transactions)
+    busy, n_busy = _products_above(transactions, BUSY_TASK_SHARE / n_tasks)
+    if not n_busy:
+        return _count_rolling(visits.repartition(n_tasks, "product_id"), days)
+    quiet_visits, busy_visits = (lookup_join(visits, busy, n_busy, ["product_id"], how) for how in ("anti", "semi"))
+    by_product = quiet_visits.repartition(n_tasks, "product_id")
+    # Unlike ``distinct``, this drops repeats with the same shuffle that the window over each pair needs.
+    by_customer = busy_visits.groupBy(*PAIR).agg(F.expr("explode(collect_set(sale_day)) AS sale_day"))
+    return _count_rolling(by_product, days).union(_count_rolling(by_customer, days))
+
+
+def _products_above(transactions: DataFrame, share: float) -> tuple[DataFrame, int]:
+    """The products with more than this share of the rows, and their number, which is below ``1 / share``."""
+    sizes, (n_rows,) = materialize_measured(transactions.groupBy("product_id").count(), "coalesce(sum(count), 0)")
+    return materialize_counted(sizes.where(F.col("count") > share * n_rows).select("product_id"))
+
+
+def _count_rolling(visits: DataFrame, days: int) -> DataFrame:
+    """The daily and rolling customers of ``(product_id, customer_id, sale_day)`` rows, which may repeat.
+
     A customer enters a product's window with a purchase and leaves it ``days`` days after their
     latest one. A running sum of those entries and exits gives the exact count without copying a
-    purchase into every window. Both window functions see at most one row per calendar day.
+    purchase into every window.
     """
-    require_integer("days", days, 1)
-    visits = "OVER (PARTITION BY product_id, customer_id ORDER BY sale_day)"
-    changes = (
-        _dated_pairs(transactions)
-        .distinct()
-        .selectExpr(
-            "product_id",
-            "sale_day",
-            f"if(datediff(sale_day, lag(sale_day) {visits}) <= {days}, 0, 1) AS enters",
-            f"if(datediff(lead(sale_day) {visits}, sale_day) <= {days}, 0, 1) AS leaves",
-        )
-        .selectExpr(
-            "product_id",
-            f"""stack(2, sale_day, 1, enters, date_add(sale_day, {days}), 0, -leaves)
-                AS (sale_day, buyers, change)""",
-        )
+    in_turn = "OVER (PARTITION BY product_id, customer_id ORDER BY sale_day)"
+    changes = visits.selectExpr(
+        "product_id",
+        "sale_day",
+        f"if(sale_day = lag(sale_day) {in_turn}, 0, 1) AS buys",
+        f"if(datediff(sale_day, lag(sale_day) {in_turn}) <= {days}, 0, 1) AS enters",
+        f"if(datediff(lead(sale_day) {in_turn}, sale_day) <= {days}, 0, 1) AS leaves",
+    ).selectExpr(
+        "product_id",
+        f"""stack(2, sale_day, buys, enters, date_add(sale_day, {days}), 0, -leaves)
+            AS (sale_day, buyers, change)""",
     )
     so_far = Window.partitionBy("product_id").orderBy("sale_day")
     return (

@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 from footfall.operators import audiences, popularity, trends
 from footfall.plans.bounded import small_frame
 from footfall.queries import retail
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, physical_plan, rows_of
 
 
 def transactions(spark, *rows):
@@ -49,6 +51,32 @@ def test_a_customer_leaves_the_window_after_exactly_its_length(spark):
     assert rows_of(trends.rolling_popularity(rows, days=3)) == expected
 
 
+def test_rolling_popularity_shuffles_each_purchase_once_and_spreads_a_busy_product(spark):
+    def shuffles_by_customer(rows) -> list[bool]:
+        plan = physical_plan(trends.rolling_popularity(transactions(spark, *rows), days=3))
+        return sorted("customer_id" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+    quiet = [(str(number), number) for number in range(200)]
+    assert shuffles_by_customer(quiet) == [False]
+    assert shuffles_by_customer(quiet + [("a", number) for number in range(50)]) == [False, False, False, True]
+
+
+@pytest.mark.parametrize("busy_share", [0, 8, 100], ids=["all busy", "one busy", "none busy"])
+def test_rolling_popularity_ignores_repeats_nulls_and_unreal_times(spark, either_join, monkeypatch, busy_share):
+    monkeypatch.setattr(trends, "BUSY_TASK_SHARE", busy_share)
+    sales = [("a", 1, 1), ("a", 1, 2), ("a", 2, 2), ("a", 2, 5), ("a", 1, 9), ("a", None, 3), ("", 1, 1), (None, 1, 1)]
+    rows = [(*pair, 1, "", f"2024-01-0{day} {hour}:00:00") for *pair, day in sales for hour in (10, 10, 15)]
+    # Broken sale times, made up for the test.
+    rows += [("a", 3, 1, "", time) for time in (None, "", "2024-02-30 12:00:00")]
+    expected = [("", 1, 1, 1), ("a", 1, 1, 1), ("a", 2, 2, 2), ("a", 5, 1, 1), ("a", 9, 1, 1)]
+    found = trends.rolling_popularity(transactions(spark, *rows), days=3)
+    assert rows_of(found) == [(product, date(2024, 1, day), *counts) for product, day, *counts in expected]
+
+
+def test_rolling_popularity_of_no_transactions_has_no_rows(spark):
+    assert trends.rolling_popularity(transactions(spark), days=3).collect() == []
+
+
 def test_widest_reach_prefers_new_customers_and_stops_when_all_are_reached(spark):
     rows = transactions(spark, ("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("c", 4))
     assert rows_of(audiences.widest_reach(rows, 10)) == [(0, "a", 3, 1), (1, "c", 1, 0)]
