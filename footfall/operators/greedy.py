heaviest_ball: keep the result when one id lies at several locations

Symptom: Once light areas were ruled out, an id that lay at two locations no longer had its two balls added up.
Evidence: With one id weighing 3 at each of two distant places and another weighing 5, the winner changed from the first (6) to the second (5).
Fix: Count the ids first, and search all points if any id lies at more than one location. Rows that are plain copies still take the cheap plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1125 -> 831 s, shuffle 1.58 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 107 MB; at 6 GB of input CPU 3080 -> 1330 s, shuffle 11.84 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.16 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 145 MB; with hot keys, at 1 GB of input CPU 1019 -> 798 s, shuffle 1.59 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 107 MB.

@@ -174,8 +174,7 @@ def heaviest_balls(points: DataFrame, dim: int, radii: Sequence[float]) -> DataF
 
 def _winners(points: Sites, dim: int, radii: Sequence[float]) -> list[Ball]:
     """The heaviest ball of each radius. Radii that rule nothing out share one merge of all the points."""
-    spark = points.rows.sparkSession
-    shortlists = list(map_concurrently(spark, lambda radius: shortlist(points, dim, radius), radii))
+    shortlists = shortlist(points, dim, radii)
     all_sites = Sites.merged(points.rows, dim) if any(listed.points is None for listed in shortlists) else None
 
     def search(listed: Shortlist) -> Ball:
@@ -186,4 +185,4 @@ def _winners(points: Sites, dim: int, radii: Sequence[float]) -> list[Ball]:
         balls, _ = BallSearch(dim, listed.radius, floor=listed.floor).leading(candidates, sources, 1)
         return balls[0]
 
-    return list(map_concurrently(spark, search, shortlists))
+    return list(map_concurrently(points.rows.sparkSession, search, shortlists))

@@ -5,16 +5,18 @@ total is at least the weight of some real ball. Only open cells can hold the bes
 and their neighbours can hold the points of its ball.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.grid import cell_of, join_keys, with_keys_near, with_own_key
-from footfall.functions.vectors import literal
+from footfall.functions.vectors import bounding_box, literal
 from footfall.operators.points import Sites
 from footfall.operators.weighing import as_boxes, weigh_boxes
 from footfall.plans.bounded import lookup_join
+from footfall.plans.parallel import map_concurrently
 from footfall.plans.ranking import first_rows, top_rows
 from footfall.plans.scratch import materialize, materialize_counted
 
@@ -36,8 +38,23 @@ class Shortlist(NamedTuple):
     points: DataFrame | None = None
 
 
-def shortlist(points: Sites, dim: int, radius: float) -> Shortlist:
-    """Where the heaviest ball of one or more points may lie. Balls that tie with it are included."""
+def shortlist(points: Sites, dim: int, radii: Sequence[float]) -> list[Shortlist]:
+    """For each radius, where the heaviest ball of one or more points may lie. Balls that tie with it are included."""
+    if _has_scattered_id(points.rows, dim):
+        return [Shortlist(radius, floor=0) for radius in radii]
+    return list(map_concurrently(points.rows.sparkSession, lambda radius: _narrow_down(points, dim, radius), radii))
+
+
+def _has_scattered_id(points: DataFrame, dim: int) -> bool:
+    """Whether some id lies at several locations. The search adds up their balls, which no one cell bounds."""
+    by_id = points.groupBy("point_id")
+    # Coordinates are shuffled only if an id repeats at all.
+    if by_id.count().where("count > 1").isEmpty():
+        return False
+    return not by_id.agg(*bounding_box("coords", "coords", dim)).where("low != high").isEmpty()
+
+
+def _narrow_down(points: Sites, dim: int, radius: float) -> Shortlist:
     keys, side = join_keys(dim), _cell_side(points, dim, radius)
     reaching = with_keys_near(points.rows, "coords", dim, side, literal(radius))
     cells = materialize(reaching.groupBy(*keys).agg(F.expr("sum(weight) AS most"), F.expr("count(*) AS n")))

@@ -143,6 +143,12 @@ def test_heaviest_ball_among_distant_ties_and_repeated_rows(spark, either_join,
     assert rows_of(greedy.heaviest_balls(points.union(points).coalesce(2), dim, [0, 1.5, 900])) == expected
 
 
+def test_balls_of_an_id_at_two_locations_add_up(spark):
+    points = point_frame(spark, 100 * np.arange(50)[:, None], [3, 3, 5] + [1] * 47)
+    found = greedy.heaviest_balls(points.replace(0, 1, "point_id"), 1, [1])
+    assert rows_of(found) == [(1.0, 1, 6, 1)]
+
+
 def test_heaviest_ball_at_extreme_coordinates(spark):
     at = np.array([[0, 0], [-0.0, 0], [1e-200, 0], [3, 4], [1e300, 1], [1e300, 6], [1.7e308, -1.7e308]] * 10)
     weights, radii = np.tile([1, 1, 2, 1, 3, 3, 3], 10), (0, 5, 1e308)
