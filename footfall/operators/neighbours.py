nearest_point_join: keep the runner-up when a center rank repeats

Symptom: In the join behind nearest_point_join, the optional runner-up distance changed when one center rank lay at two locations.
Evidence: With centers at 10, 11, 12 and 13, the middle two sharing a rank, a point at 11.25 got a squared runner-up distance of 0.5625 instead of 1.5625.
Fix: Settle only the nearest center along the curve, and find the runner-up in the tree of boxes as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 320 s, shuffle 1.26 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 1782 -> 846 s, shuffle 11.96 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 856 -> 201 MB; with hot keys, at 1 GB of input CPU 576 -> 315 s, shuffle 1.26 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -24,10 +24,7 @@ _PROBES_PER_TASK = 50_000
 # A stretch of the curve, whose probes and sites are compared where they lie, has the rows of this many leaves.
 _LEAVES_PER_STRETCH = 4
 _FOUND = "probe bigint, squared_distance double, center_rank bigint, is_shared boolean"
-_FOUND_IN_STRETCH = (
-    "probe bigint, coords array<double>, squared_distance double, center_rank bigint, "
-    "runner_up_squared double, is_settled boolean"
-)
+_FOUND_IN_STRETCH = f"{_FOUND}, coords array<double>, is_settled boolean"
 
 
 class _BoxTree:
@@ -127,40 +124,37 @@ def nearest_center_join(points: DataFrame, centers: DataFrame, dim: int, runner_
     # A sort reads its input twice, first to choose the ranges.
     curve = freeze_order(materialize(keyed).orderBy("key", "coords").drop("key"))
     tree = _BoxTree(curve.where("n_points IS NOT NULL").drop("_row"), dim)
-    probes, n_probes = materialize_counted(_search_stretches(curve, dim, runner_up))
-
-    unsettled, answer = probes.where("NOT is_settled"), ["coords", "squared_distance", "center_rank"]
+    probes, n_probes = materialize_counted(_search_stretches(curve, dim))
+    unsettled = probes.where("NOT is_settled")
     asked = unsettled.selectExpr("probe", "coords", "bigint(NULL) AS skipped", "squared_distance AS bound")
-    first = tree.nearest(asked, n_probes)
-    found = materialize(unsettled.selectExpr("probe", "coords", "runner_up_squared AS bound").join(first, "probe"))
+    searched = materialize(unsettled.select("probe", "coords").join(tree.nearest(asked, n_probes), "probe"))
+    found = searched.unionByName(probes.where("is_settled").drop("is_settled"))
     if runner_up:
-        second = tree.nearest(found.selectExpr("*", "if(is_shared, NULL, center_rank) AS skipped"), n_probes)
+        skipped = "if(is_shared, NULL, center_rank) AS skipped"
+        second = tree.nearest(found.selectExpr("probe", "coords", skipped, "double('inf') AS bound"), n_probes)
         found = found.join(second.selectExpr("probe", "squared_distance AS runner_up_squared"), "probe", "left")
-        answer.append("runner_up_squared")
-    answers = probes.where("is_settled").select(*answer).union(found.select(*answer))
-    return lookup_join(points, answers, n_probes, ["coords"], dim=dim)
+    return lookup_join(points, found.drop("probe", "is_shared"), n_probes, ["coords"], dim=dim)
 
 
-def _search_stretches(curve: DataFrame, dim: int, runner_up: bool) -> DataFrame:
+def _search_stretches(curve: DataFrame, dim: int) -> DataFrame:
     """Each probe's nearest site in its own stretch of the sorted rows, found without a shuffle.
 
-    A probe ``is_settled`` if no site beyond the stretch can be as near. Otherwise its distances are upper bounds.
+    A probe ``is_settled`` if no site beyond the stretch can be as near. Otherwise its distance is an upper bound.
     """
     schema, stretch_rows = arrow_schema(_FOUND_IN_STRETCH), _LEAVES_PER_STRETCH * LEAF_ROWS
 
     def search(stretch: pa.Table) -> pa.Table:
         probes = stretch.filter(stretch["n_points"].is_null())
         sites = stretch.filter(stretch["n_points"].is_valid()).sort_by("point_id")
-        ranks, settled = pa.nulls(probes.num_rows, pa.int64()), np.zeros(probes.num_rows, bool)
-        best = second = np.full(probes.num_rows, np.inf)
+        best, ranks = np.full(probes.num_rows, np.inf), pa.nulls(probes.num_rows, pa.int64())
+        shared, settled = np.zeros((2, probes.num_rows), bool)
         if probes.num_rows and sites.num_rows:
             at, ends = to_matrix(probes["coords"], dim), to_matrix(stretch["coords"], dim)[[0, -1]]
-            index, best, second = CenterIndex(to_matrix(sites["coords"], dim)).nearest(at, runner_up)
-            ranks = sites["point_id"].take(index)
-            second = np.where(sites["n_points"].to_numpy()[index] > 1, best, second)
+            index, best, _ = CenterIndex(to_matrix(sites["coords"], dim)).nearest(at)
+            ranks, shared = sites["point_id"].to_numpy()[index], sites["n_points"].to_numpy()[index] > 1
             # The margin allows for rounding, and for offsets that vanish when squared.
-            settled = lies_between(at, np.sqrt(second if runner_up else best) * (1 + 1e-9) + 1e-150, ends)
-        return pa.table([probes["_row"], probes["coords"], best, ranks, second, settled], schema=schema)
+            settled = lies_between(at, np.sqrt(best) * (1 + 1e-9) + 1e-150, ends)
+        return pa.table([probes["_row"], best, ranks, shared, probes["coords"], settled], schema=schema)
 
     def search_partition(batches):
         for stretch in in_blocks(batches, stretch_rows):

@@ -113,6 +113,13 @@ def test_nearest_center_join_with_ties_across_stretches_and_repeated_rows(spark,
     assert rows_of(found.drop("coords")) == rows_of(2 * list(zip(range(len(at)), best, table.argmin(axis=1), second)))
 
 
+def test_a_rank_at_two_locations_is_not_its_own_runner_up_from_another_leaf(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 2)
+    centers = assignment.center_table(spark, [[10], [11], [12], [13]]).replace(2, 1, "center_rank")
+    found = neighbours.nearest_center_join(point_frame(spark, [[11.25]]), centers, 1, runner_up=True)
+    assert rows_of(found.drop("coords")) == [(0, 0.25**2, 1, 1.25**2)]
+
+
 @pytest.mark.parametrize("empty", ["points", "centers"])
 def test_nearest_center_join_with_an_empty_side_has_no_rows(spark, empty):
     sides = {"points": point_frame(spark, [[1], [2]]), "centers": assignment.center_table(spark, [[0]])}
